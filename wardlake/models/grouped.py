@@ -1,0 +1,141 @@
+"""Many volume forests in one job: one per site, or one per fold and depth.
+
+MLlib spends seconds of coordination on a forest however few its rows, and fits one at a time. So
+groups of a checked size are fitted side by side inside tasks, and only larger ones go to MLlib,
+which spreads each over the whole cluster.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from wardlake.functions.sql import aggregate, derive, join_on, named
+from wardlake.models import task_forest
+from wardlake.models.metrics import regression_metrics
+from wardlake.models.training_rows import (
+    CATEGORIES,
+    FEATURES,
+    MIN_LABELLED_ROWS,
+    NUMERIC_FEATURES,
+    TARGET,
+    clean_features,
+    coerce_numeric,
+    feature_medians,
+    mark_holdout,
+    require_columns,
+)
+from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel, split_features
+from wardlake.session import shuffle_partitions
+from wardlake.sources.workspace import materialize
+
+# The most rows of one group that a task is given: about 100 MB.
+TASK_ROW_LIMIT = 1_000_000
+# A group's trees are divided among one task for every this many rows, so that no group holds up the job.
+ROWS_PER_TREE_TASK = 1_000
+MAX_TREE_TASKS = 10
+
+# Tasks then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(task_forest)
+
+
+def predict_by_group(
+    split: DataFrame,
+    group: str,
+    depths: Sequence[int],
+    settings: ForestSettings = DEFAULT_FOREST,
+    task_row_limit: int = TASK_ROW_LIMIT,
+) -> DataFrame:
+    """Fit a forest per group and depth on the prepared rows without ``is_test``, and predict the others.
+
+    Returns the group, ``row_id``, the target, ``max_depth`` and a ``prediction`` of at least 0.
+    """
+    split = materialize(split.select(group, "row_id", "is_test", *FEATURES, TARGET))
+    sizes = materialize(aggregate(split, [group], group_rows="count(*)", training_rows="count_if(NOT is_test)"))
+    small = join_on(split, sizes.where(f"group_rows <= {task_row_limit}"), [group])
+    predictions = [_predict_in_tasks(small, group, list(depths), settings)]
+    for large in sizes.where(f"group_rows > {task_row_limit}").toLocalIterator():
+        rows = materialize(split.where(split[group].eqNullSafe(large[group])))
+        for depth in depths:
+            model = VolumeModel.fit(rows.where("NOT is_test"), large.training_rows, {}, replace(settings, depth=depth))
+            scored = derive(model.predict(rows.where("is_test")), max_depth=str(depth))
+            predictions.append(materialize(scored.select(*predictions[0].columns)))
+    return reduce(DataFrame.unionByName, predictions)
+
+
+def _predict_in_tasks(split: DataFrame, group: str, depths: list[int], settings: ForestSettings) -> DataFrame:
+    trees, seed, bins = settings.trees, settings.seed, settings.bins
+    kept = [group, "row_id", TARGET]
+
+    def grow(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row_id")
+        is_train = ~rows["is_test"].to_numpy()
+        codes = [task_forest.bin_numbers(rows[name].to_numpy(), is_train, bins) for name in NUMERIC_FEATURES]
+        codes += [np.unique(rows[name].to_numpy(), return_inverse=True)[1] for name in CATEGORIES]
+        own_trees = range(rows["task"][0].as_py(), trees, rows["tasks"][0].as_py())
+        sums = task_forest.summed_predictions(
+            np.column_stack(codes),
+            np.isin(FEATURES, CATEGORIES),
+            rows[TARGET].to_numpy(),
+            is_train,
+            ([seed, tree] for tree in own_trees),
+            depths,
+        )
+        test = rows.filter(~is_train).select(kept)
+        return test.append_column("sums", pa.array(sums.T.tolist(), pa.list_(pa.float64())))
+
+    tasks = f"int(least(ceil(group_rows / {ROWS_PER_TREE_TASK}), {MAX_TREE_TASKS}))"
+    shared = derive(split, tasks=tasks).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
+    # A fixed count keeps adaptive execution from merging groups that are small in bytes but not in work.
+    spread = shared.repartition(4 * shuffle_partitions(split.sparkSession), group, "task")
+    result_schema = split.selectExpr(*kept, "array(double(NULL)) AS sums").schema
+    partial = spread.groupBy(group, "task").applyInArrow(grow, result_schema.toNullable())
+    by_depth = partial.selectExpr(*kept, f"inline(arrays_zip(array({', '.join(map(str, depths))}), sums)) AS (max_depth, sum)")
+    return aggregate(by_depth, [*kept, "max_depth"], prediction=f"greatest(sum(sum) / {trees}, 0)")
+
+
+def score_per_export(
+    features: DataFrame, settings: ForestSettings = DEFAULT_FOREST, task_row_limit: int = TASK_ROW_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare, split and model every ``export_name`` on its own.
+
+    Returns the scored held-out rows with their export's ``rows_used``, and the exports that have too
+    few labelled rows for a model. A feature without any value in an export is constant there, and so unused.
+    """
+    export = ["export_name"]
+    complete = require_columns(features, ["row_id", *export, *FEATURES, TARGET])
+    cleaned = materialize(clean_features(coerce_numeric(complete, [TARGET])))
+    sizes = materialize(aggregate(cleaned, export, rows_used=f"count({TARGET})"))
+    labelled = cleaned.where(f"{TARGET} IS NOT NULL")
+    usable = join_on(labelled, sizes.where(f"rows_used >= {MIN_LABELLED_ROWS}"), export, "left_semi")
+
+    medians = aggregate(feature_medians(usable, export), export, medians="map_from_entries(collect_list(struct(feature, median)))")
+    imputed = derive(
+        join_on(usable, materialize(medians), export, "left"),
+        **{name: f"coalesce({name}, medians['{name}'], 0)" for name in NUMERIC_FEATURES},
+    )
+    split = mark_holdout(imputed.drop("medians"), ["row_id"], within=export)
+    scored = predict_by_group(split, "export_name", [settings.depth], settings, task_row_limit)
+    return join_on(materialize(scored), sizes, export), sizes.where(f"rows_used < {MIN_LABELLED_ROWS}")
+
+
+def cross_validate_depth(
+    features: DataFrame,
+    depths: Sequence[int] = (4, 8, 12),
+    folds: int = 3,
+    settings: ForestSettings = DEFAULT_FOREST,
+    task_row_limit: int = TASK_ROW_LIMIT,
+) -> DataFrame:
+    """The cross-validated error of each forest depth on the training rows; held-out rows play no part."""
+    training = split_features(features)[0].where("NOT is_test")
+    # The holdout is decided by the leading digits of the draw, so its last ones are still uniform.
+    own_fold = f"pmod(bigint(conv(right(draw, 8), 16, 10)), {folds})"
+    folded = derive(training.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold"), is_test=f"fold = {own_fold}")
+    errors = regression_metrics(predict_by_group(folded, "fold", depths, settings, task_row_limit), ["max_depth"])
+    candidates = materialize(errors.select("max_depth", *named(validated_rows="test_rows", cv_mae="mae", cv_rmse="rmse")))
+    best = candidates.orderBy("cv_rmse", "max_depth").first()
+    return derive(candidates, is_best=f"max_depth = {best.max_depth}")

@@ -1,0 +1,90 @@
+"""Bagged regression trees on arrays, for the many small forests of `wardlake.models.grouped`.
+
+They are grown the way MLlib grows them: level by level, from histograms over binned features. Test
+rows travel down a tree while it grows, so no tree is ever stored.
+"""
+
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+
+
+def bin_numbers(values: np.ndarray, is_train: np.ndarray, bins: int) -> np.ndarray:
+    """Codes that keep the order of ``values``, with thresholds from the training rows' quantiles."""
+    known = values[is_train]
+    distinct = np.unique(known)
+    if len(distinct) <= bins:
+        thresholds = (distinct[:-1] + distinct[1:]) / 2
+    else:
+        thresholds = np.unique(np.quantile(known, np.arange(1, bins) / bins))
+    return np.searchsorted(thresholds, values)
+
+
+def summed_predictions(
+    codes: np.ndarray,
+    is_category: np.ndarray,
+    targets: np.ndarray,
+    is_train: np.ndarray,
+    tree_seeds: Iterable[Sequence[int]],
+    depths: Sequence[int],
+) -> np.ndarray:
+    """For each of ``depths`` and each test row, the sum of the predictions of one tree per seed.
+
+    ``codes`` has a row per example and a column per feature. A number splits at ``code <= c`` and a
+    category at ``code == c``, which is a split on its one-hot slot. A shallow tree is the top of a
+    deep one, so all depths come from one growth.
+    """
+    widths = codes.max(axis=0) + 1
+    starts = np.cumsum(widths) - widths
+    feature_of = np.repeat(np.arange(len(widths)), widths)
+    train_slots, test_slots = codes[is_train] + starts, codes[~is_train] + starts
+    train_targets = targets[is_train]
+    sums = np.zeros((len(depths), len(test_slots)))
+
+    for seed in tree_seeds:
+        draws = np.random.default_rng(seed).integers(len(train_slots), size=len(train_slots))
+        drawn, weights = np.unique(draws, return_counts=True)
+        slots, weighted = train_slots[drawn], weights * train_targets[drawn]
+        node, test_node = np.zeros(len(drawn), int), np.zeros(len(test_slots), int)
+        for depth in range(1, max(depths) + 1):
+            best = _best_slots(node, slots, weights, weighted, starts[feature_of], is_category[feature_of])
+            children, node = np.unique(_descend(node, slots, best, feature_of, is_category), return_inverse=True)
+            test_node = np.searchsorted(children, _descend(test_node, test_slots, best, feature_of, is_category))
+            if depth in depths:
+                sums[depths.index(depth)] += (np.bincount(node, weighted) / np.bincount(node, weights))[test_node]
+    return sums
+
+
+def _best_slots(
+    node: np.ndarray,
+    slots: np.ndarray,
+    weights: np.ndarray,
+    weighted: np.ndarray,
+    feature_start: np.ndarray,
+    is_category_slot: np.ndarray,
+) -> np.ndarray:
+    """For every node, the slot whose split removes the most squared error, or -1 if none removes any."""
+    nodes, width = node.max() + 1, len(feature_start)
+    cells = (node[:, None] * width + slots).ravel()
+
+    def left_and_all(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        histogram = np.bincount(cells, np.repeat(amounts, slots.shape[1]), nodes * width).reshape(nodes, width)
+        before = np.cumsum(histogram, axis=1) - histogram
+        left = histogram + np.where(is_category_slot, 0, before - before[:, feature_start])
+        return left, np.bincount(node, amounts)[:, None]
+
+    left_weight, weight = left_and_all(weights)
+    left_sum, total = left_and_all(weighted)
+    balance = left_weight * (weight - left_weight)
+    gain = np.where(balance > 0, (left_sum - left_weight * total / weight) ** 2 / np.maximum(balance, 1), 0)
+    return np.where(gain.max(axis=1) > 1e-18, gain.argmax(axis=1), -1)
+
+
+def _descend(
+    node: np.ndarray, slots: np.ndarray, best: np.ndarray, feature_of: np.ndarray, is_category: np.ndarray
+) -> np.ndarray:
+    """The child, ``2 * node`` or ``2 * node + 1``, that each row goes to; a leaf keeps its rows together."""
+    split = best[node]
+    feature = feature_of[split]
+    own = slots[np.arange(len(node)), feature]
+    return 2 * node + (np.where(is_category[feature], own != split, own > split) & (split >= 0))

@@ -1,0 +1,143 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+import re
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.functions.sql import named
+
+
+class Files:
+    """The Hadoop file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop("fs.Path")
+        self._fs = self._path(path).getFileSystem(self._conf)
+
+    def _hadoop(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob, relative to it and sorted."""
+        found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small text file, or None if there is none."""
+        if not self.exists(path):
+            return None
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file so that no reader sees half of it."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source``, creating the parent folders. A file at ``target`` is superseded."""
+        old, new = self._path(source), self._path(target)
+        if self._fs.isFile(new):
+            rename = self._hadoop("fs.Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf).rename(old, new, options)
+        elif not (self._fs.mkdirs(new.getParent()) and self._fs.rename(old, new)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def concatenate(self, head: str, parts: Sequence[str], target: str) -> None:
+        """Write ``head`` and then the bytes of ``parts`` to a new file, in constant memory."""
+        output = self._fs.create(self._path(target))
+        try:
+            output.write(head.encode())
+            for part in parts:
+                stream = self._fs.open(self._path(part))
+                try:
+                    stream.transferTo(output)
+                finally:
+                    stream.close()
+        finally:
+            output.close()
+
+    def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
+        """Create a folder under a name that nobody has used."""
+        path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._path(path))
+        return OwnFolder(path, self._fs, self._path(path))
+
+
+class OwnFolder:
+    """A folder made by `Files.new_folder` in this run, and so the only kind that a job may remove."""
+
+    def __init__(self, path: str, file_system, location) -> None:
+        self.path = path
+        self._fs = file_system
+        self._location = location
+
+    def remove_at_exit(self) -> str:
+        """Keep the folder until the application ends."""
+        self._fs.deleteOnExit(self._location)
+        return self.path
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self._fs.delete(self._location, True)
+
+
+def escape_glob(path: str) -> str:
+    """``path`` as a glob that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def percent_decoded(text: str) -> str:
+    """SQL for ``text`` with its ``%XX`` escapes undone; text that is no valid encoding stays as it is."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
+def relative_file_path(spark: SparkSession, root: str) -> str:
+    """SQL for the path below ``root`` of the file that a scanned row comes from."""
+    files = Files(spark, root)
+    if files.is_file(root):
+        return percent_decoded("_metadata.file_name")
+    depth = len(re.findall("[^/]+", files.qualified(root)))
+    return percent_decoded(f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '')")
+
+
+def folder_of(file_path: str) -> str:
+    """SQL for ``file_path`` before its last slash, empty if it has none."""
+    return f"left({file_path}, length({file_path}) - length(substring_index({file_path}, '/', -1)) - 1)"
+
+
+def data_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct folders below ``root`` that hold data files, as ``folder``. No file is opened."""
+    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    paths = listing.select(*named(file_path=relative_file_path(spark, root)))
+    return paths.select(*named(folder=folder_of("file_path"))).distinct()

@@ -1,0 +1,70 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A result that several steps read is written below ``spark.checkpoint.dir``. That cuts its lineage,
+survives the loss of any executor, and gives the optimizer its true size: a small table is then
+broadcast, and a large one goes through a shuffle join whose hot keys adaptive execution can split.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from wardlake.functions.sql import named
+from wardlake.sources.files import Files
+
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master == "local" or context.master.startswith("local["):
+        return f"file:{tempfile.gettempdir()}"
+    raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Files(spark, shared).new_folder(shared, "wardlake").remove_at_exit()
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in a block when it ends, so that a long-lived stream leaves none."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).new_folder(parent, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a scan of a scratch table."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, counting on the way the rows that satisfy ``where``."""
+    written = Observation()
+    stored = materialize(rows.observe(written, *named(rows=f"count_if({where})")))
+    return stored, written.get["rows"]
