@@ -56,7 +56,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name, left, right in zip(names, got, wanted, strict=True):
         assert left.type.id == right.type.id, f"{name} is {left.type}, expected {right.type}"
     got, wanted = (
-        sorted(zip(*(column.to_pylist() for column in columns), strict=True), key=_sort_key) for columns in (got, wanted)
+        sorted(
+            zip(*(column.to_pylist() for column in columns), strict=True), key=_sort_key
+        ) for columns in (got, wanted)
     )
     assert len(got) == len(wanted)
     for left, right in zip(got, wanted, strict=True):

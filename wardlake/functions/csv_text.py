@@ -87,13 +87,14 @@ def clean_cell(cell: str) -> str:
     """A cell less its outer Unicode white space, or null if it is a null token."""
     is_null = matches(cell, f"{_SPACE}*+(?i:{'|'.join(NULL_TOKENS)}){_SPACE}*+")
     outer_space = literal(rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z")
-    return f"IF({is_null}, NULL, regexp_replace({cell}, {outer_space}, ''))"
+    # Most cells are numbers or times, and need no regular expression.
+    is_clean = f"ascii({cell}) BETWEEN 48 AND 57 AND ascii(right({cell}, 1)) BETWEEN 48 AND 90"
+    return f"CASE WHEN {is_clean} THEN {cell} WHEN NOT {is_null} THEN regexp_replace({cell}, {outer_space}, '') END"
 
 
 def clean_cells(record: str, width: str) -> str:
-    """Exactly ``width`` cleaned cells: surplus ones are dropped and missing ones are null."""
-    padded = f"concat({split_cells(record)}, array_repeat('', {width}))"
-    return f"transform(slice({padded}, 1, {width}), raw -> {clean_cell('raw')})"
+    """The cleaned cells of a record, without those beyond the header's ``width``."""
+    return f"transform(slice({split_cells(record)}, 1, {width}), raw -> {clean_cell('raw')})"
 
 
 def cell_as_json(cell: str) -> str:

@@ -5,20 +5,35 @@ Values are held as ``VARIANT``, which keeps apart what text would blur: ``true``
 """
 
 from wardlake.functions.numbers import text_to_double, text_to_integer
-from wardlake.functions.sql import matches
+from wardlake.functions.sql import literals, matches
 
 VALUE_KINDS = ("null", "boolean", "integer", "float", "text")
 
+# Options with which Spark's JSON functions lose nothing: they keep null fields and microseconds.
+EXACT_JSON_OPTIONS = "map({})".format(
+    literals(["ignoreNullFields", "false", "timeZone", "UTC", "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"])
+)
+
 
 def is_blank(line: str) -> str:
     """Whether ``line`` is empty or only white space."""
     return matches(line, r"\p{IsWhite_Space}*+")
 
 
-def value_kind(value: str) -> str:
-    """Which of `VALUE_KINDS` a variant is; arrays and objects count as text."""
-    kinds = "map('VOID', 'null', 'BOOLEAN', 'boolean', 'BIGINT', 'integer', 'DECIMAL', 'float', 'DOUBLE', 'float')"
-    return f"coalesce(try_element_at({kinds}, substring_index(schema_of_variant({value}), '(', 1)), 'text')"
+def value_kinds(values: str) -> str:
+    """For an array of variants, what each is: one of `VALUE_KINDS`, or ``oversized`` for an integer beyond 64 bits.
+
+    Arrays and objects count as text.
+    """
+    return rf"""transform(transform({values}, value -> schema_of_variant(value)), type -> CASE
+        WHEN type = 'BIGINT' THEN 'integer'
+        WHEN type = 'STRING' THEN 'text'
+        WHEN type = 'VOID' THEN 'null'
+        WHEN type = 'BOOLEAN' THEN 'boolean'
+        WHEN endswith(type, ',0)') AND type RLIKE r'^DECIMAL\((19|[23]\d),' THEN 'oversized'
+        WHEN startswith(type, 'DECIMAL') OR type = 'DOUBLE' THEN 'float'
+        ELSE 'text'
+    END)"""
 
 
 def last_field(fields: str, name: str) -> str:
@@ -27,8 +42,9 @@ def last_field(fields: str, name: str) -> str:
 
 
 def json_string(text: str) -> str:
-    """``text`` as a JSON string with its quotes."""
-    return f"to_json(cast({text} AS VARIANT))"
+    """``text`` as a JSON string. The encoder is costly, so it sees only text that has something to escape."""
+    is_plain = matches(text, r'[^"\\\x00-\x1f]*+')
+    return f"""IF({is_plain}, concat('"', {text}, '"'), to_json(cast({text} AS VARIANT)))"""
 
 
 def lenient_cast(value: str, source: str, target: str) -> str:

@@ -21,11 +21,25 @@ def literals(values: Iterable[str]) -> str:
     return ", ".join(map(literal, values))
 
 
+def double(value: float) -> str:
+    """``value`` as a constant of type double, to the last bit."""
+    return f"double('{float(value)!r}')"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches the regular expression."""
     return f"({text} RLIKE " + literal(rf"\A(?:{pattern})\z") + ")"
 
 
+def once(value: str) -> str:
+    """``value``, computed exactly once per row; a projection may hold one such column.
+
+    The optimizer copies an ordinary column's expression into every filter and lambda that uses it,
+    however costly it is. It leaves the result of a generator alone.
+    """
+    return f"explode(array({value}))"
+
+
 def named(**expressions: str) -> list[Column]:
     """The expressions as columns, each under its keyword."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

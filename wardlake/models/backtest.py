@@ -4,7 +4,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from wardlake.functions.sql import aggregate, derive, named, unpivot
+from wardlake.functions.sql import aggregate, named, unpivot
 from wardlake.functions.times import epoch_hour
 from wardlake.models.metrics import error_measures
 from wardlake.operators.features import DEPARTMENT_HOURS, hourly_series
@@ -26,15 +26,13 @@ _TRAILING = (
 def _predictors() -> dict[str, str]:
     """What is known a day ahead: the department's mean so far, and how far each trailing mean is from its own."""
 
-    def mean(count: str, first: str) -> str:
-        return f"coalesce(avg({count}) OVER ({DEPARTMENT_HOURS} ROWS BETWEEN {first} AND {HORIZON_HOURS} PRECEDING), 0)"
+    def mean(count: str, hours: int | None = None) -> str:
+        first = "UNBOUNDED" if hours is None else HORIZON_HOURS + hours - 1
+        frame = f"ROWS BETWEEN {first} PRECEDING AND {HORIZON_HOURS} PRECEDING"
+        return f"coalesce(avg({count}) OVER ({DEPARTMENT_HOURS} {frame}), 0)"
 
-    deviations = {
-        f"{count}_{hours}h": f"{mean(count, f'{HORIZON_HOURS + hours - 1} PRECEDING')} - {mean(count, 'UNBOUNDED PRECEDING')}"
-        for count, hours in _TRAILING
-    }
-    levels = {f"usual_{count}": mean(count, "UNBOUNDED PRECEDING") for count in ("deterioration_cases", "total_records")}
-    return levels | deviations
+    levels = {f"usual_{count}": mean(count) for count in ("deterioration_cases", "total_records")}
+    return levels | {f"{count}_{hours}h": f"{mean(count, hours)} - {mean(count)}" for count, hours in _TRAILING}
 
 
 def backtest(silver: DataFrame, test_hours: int = TEST_HOURS) -> DataFrame:

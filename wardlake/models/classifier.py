@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardlake.functions.keys import digest
 from wardlake.functions.numbers import finite
-from wardlake.functions.sql import derive
+from wardlake.functions.sql import derive, double, named
 from wardlake.models.encoding import fit_encoder
 from wardlake.models.training_rows import CATEGORIES, SEED, fill_categories
 from wardlake.operators.versions import latest_versions
@@ -26,7 +26,7 @@ def _tamed_inputs(train: DataFrame) -> dict[str, str]:
     points = train.selectExpr(*(f"percentile_approx({name}, {shares}, 1000)" for name in INPUTS)).first()
     tamed = {}
     for name, found in zip(INPUTS, points, strict=True):
-        low, middle, high = (f"double('{value!r}')" for value in found or (0.0, 0.0, 0.0))
+        low, middle, high = map(double, found or (0, 0, 0))
         tamed[name] = f"least(greatest(coalesce({name}, {middle}), {low}), {high})"
     return tamed
 
@@ -37,15 +37,24 @@ def score_unseen_patients(observations: DataFrame) -> DataFrame:
     The split is by patient, because readings of one stay resemble each other too much to test on.
     Raises ``ValueError`` if no reading is left for training.
     """
-    inputs = derive(observations, actual="deterioration_next_12h", **{name: finite(f"double({name})") for name in INPUTS})
+    inputs = derive(
+        observations, actual="deterioration_next_12h", **{name: finite(f"double({name})") for name in INPUTS}
+    )
     readings = latest_versions(fill_categories(inputs), ["patient_id", "actual", *INPUTS, *CATEGORIES])
     labelled = readings.where("patient_id IS NOT NULL AND actual IN (0, 1)")
-    split, training_rows = materialize_counted(derive(labelled, is_test=f"{digest(str(SEED), 'patient_id')} < '4'"), "NOT is_test")
+    split, training_rows = materialize_counted(
+        derive(labelled, is_test=f"{digest(str(SEED), 'patient_id')} < '4'"), "NOT is_test"
+    )
     if training_rows == 0:
         raise ValueError("No labelled reading is left for training")
 
     tamed = derive(split, **_tamed_inputs(split.where("NOT is_test")))
     encoded = fit_encoder(tamed.where("NOT is_test"), CATEGORIES, INPUTS).transform(tamed)
     regression = LogisticRegression(labelCol="actual", family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    scored = regression.fit(encoded.where("NOT is_test")).transform(encoded.where("is_test"))
-    return scored.select("sim_patient_id", "patient_id", "actual", vector_to_array("probability")[1].alias("probability"))
+    model = regression.fit(encoded.where("NOT is_test"))
+    terms = [f"{double(weight)} * slots[{slot}]" for slot, weight in enumerate(model.coefficients.toArray())]
+    log_odds = " + ".join([double(model.intercept), *terms])
+    held_out = encoded.where("is_test").withColumn("slots", vector_to_array("features"))
+    return held_out.select(
+        "sim_patient_id", "patient_id", "actual", *named(probability=f"1 / (1 + exp(-({log_odds})))")
+    )

@@ -20,7 +20,9 @@ def fit_encoder(train: DataFrame, categories: Sequence[str], numeric: Sequence[s
     indexes = [f"_{name}_index" for name in categories]
     slots = [f"_{name}_slots" for name in categories]
     stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        StringIndexer(
+            inputCols=list(categories), outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
+        ),
         # The indexer puts unseen values last, and that slot is the one dropped.
         OneHotEncoder(inputCols=indexes, outputCols=slots, dropLast=True),
         VectorAssembler(inputCols=[*slots, *numeric], outputCol="features"),

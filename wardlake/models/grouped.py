@@ -27,9 +27,10 @@ from wardlake.models.training_rows import (
     coerce_numeric,
     feature_medians,
     mark_holdout,
+    prepare_and_split,
     require_columns,
 )
-from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel, split_features
+from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
 from wardlake.session import shuffle_partitions
 from wardlake.sources.workspace import materialize
 
@@ -94,7 +95,9 @@ def _predict_in_tasks(split: DataFrame, group: str, depths: list[int], settings:
     spread = shared.repartition(4 * shuffle_partitions(split.sparkSession), group, "task")
     result_schema = split.selectExpr(*kept, "array(double(NULL)) AS sums").schema
     partial = spread.groupBy(group, "task").applyInArrow(grow, result_schema.toNullable())
-    by_depth = partial.selectExpr(*kept, f"inline(arrays_zip(array({', '.join(map(str, depths))}), sums)) AS (max_depth, sum)")
+    by_depth = partial.selectExpr(
+        *kept, f"inline(arrays_zip(array({', '.join(map(str, depths))}), sums)) AS (max_depth, sum)"
+    )
     return aggregate(by_depth, [*kept, "max_depth"], prediction=f"greatest(sum(sum) / {trees}, 0)")
 
 
@@ -113,7 +116,9 @@ def score_per_export(
     labelled = cleaned.where(f"{TARGET} IS NOT NULL")
     usable = join_on(labelled, sizes.where(f"rows_used >= {MIN_LABELLED_ROWS}"), export, "left_semi")
 
-    medians = aggregate(feature_medians(usable, export), export, medians="map_from_entries(collect_list(struct(feature, median)))")
+    medians = aggregate(
+        feature_medians(usable, export), export, medians="map_from_entries(collect_list(struct(feature, median)))"
+    )
     imputed = derive(
         join_on(usable, materialize(medians), export, "left"),
         **{name: f"coalesce({name}, medians['{name}'], 0)" for name in NUMERIC_FEATURES},
@@ -131,11 +136,15 @@ def cross_validate_depth(
     task_row_limit: int = TASK_ROW_LIMIT,
 ) -> DataFrame:
     """The cross-validated error of each forest depth on the training rows; held-out rows play no part."""
-    training = split_features(features)[0].where("NOT is_test")
+    training = prepare_and_split(features).train
     # The holdout is decided by the leading digits of the draw, so its last ones are still uniform.
     own_fold = f"pmod(bigint(conv(right(draw, 8), 16, 10)), {folds})"
-    folded = derive(training.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold"), is_test=f"fold = {own_fold}")
+    folded = derive(
+        training.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold"), is_test=f"fold = {own_fold}"
+    )
     errors = regression_metrics(predict_by_group(folded, "fold", depths, settings, task_row_limit), ["max_depth"])
-    candidates = materialize(errors.select("max_depth", *named(validated_rows="test_rows", cv_mae="mae", cv_rmse="rmse")))
+    candidates = materialize(
+        errors.select("max_depth", *named(validated_rows="test_rows", cv_mae="mae", cv_rmse="rmse"))
+    )
     best = candidates.orderBy("cv_rmse", "max_depth").first()
     return derive(candidates, is_best=f"max_depth = {best.max_depth}")

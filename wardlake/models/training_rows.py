@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardlake.functions.keys import digest
 from wardlake.functions.numbers import DECIMAL, finite
-from wardlake.functions.sql import derive, literal, matches, unpivot
+from wardlake.functions.sql import derive, double, literal, matches, unpivot
 from wardlake.operators.quantiles import medians
 from wardlake.operators.sequences import Reach, Sequences, total
 from wardlake.schema import UNKNOWN_CATEGORY
@@ -48,6 +48,21 @@ class TrainingRows:
     medians: dict[str, float]
 
 
+@dataclass(frozen=True)
+class Split(TrainingRows):
+    """Training rows that are stored with ``is_test``; ``train_count`` of them are not held out."""
+
+    train_count: int
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("NOT is_test")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where("is_test")
+
+
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep exactly ``columns``, raising ``ValueError`` with the names of those that are absent."""
     if absent := [name for name in columns if name not in rows.columns]:
@@ -68,7 +83,9 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fill_categories(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
     """Call null and empty categories ``Unknown``."""
-    return derive(rows, **{name: f"coalesce(nullif(string({name}), ''), {literal(UNKNOWN_CATEGORY)})" for name in columns})
+    return derive(
+        rows, **{name: f"coalesce(nullif(string({name}), ''), {literal(UNKNOWN_CATEGORY)})" for name in columns}
+    )
 
 
 def drop_unlabelled(rows: DataFrame) -> DataFrame:
@@ -88,7 +105,7 @@ def feature_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def impute_median(rows: DataFrame, known_medians: Mapping[str, float]) -> DataFrame:
     """Fill the gaps in each numeric feature with its median."""
-    return derive(rows, **{name: f"coalesce({name}, double('{value!r}'))" for name, value in known_medians.items()})
+    return derive(rows, **{name: f"coalesce({name}, {double(value)})" for name, value in known_medians.items()})
 
 
 def prepare(features: DataFrame, keep: Sequence[str] = ()) -> TrainingRows:
@@ -118,8 +135,19 @@ def mark_holdout(
     They are the rows with the lowest ``draw``, the SHA-256 of the seed and the expressions
     ``identity``. Unlike ``randomSplit``, that depends on neither the order nor the partitioning of the input.
     """
-    drawn = derive(rows, draw=digest(str(seed), *identity), _content="xxhash64(*)", _tie="monotonically_increasing_id()")
+    drawn = derive(
+        rows, draw=digest(str(seed), *identity), _content="xxhash64(*)", _tie="monotonically_increasing_id()"
+    )
     ranked = Sequences.of(drawn, within, ["draw", "_content", "_tie"]).scan(
         _rank=total("1", Reach.THROUGH), _size=total("1", Reach.WHOLE)
     )
     return derive(ranked.rows, is_test=f"_rank <= ceil(_size * {fraction})").drop("_content", "_tie", "_rank", "_size")
+
+
+def prepare_and_split(features: DataFrame) -> Split:
+    """`prepare` feature rows and hold out a quarter, by ``row_id`` if they have one, else by hour and categories."""
+    has_ids = "row_id" in features.columns
+    prepared = prepare(features, keep=["row_id"] if has_ids else [])
+    identity = ["row_id"] if has_ids else ["try_cast(time_index AS BIGINT)", *CATEGORIES]
+    rows, train_count = materialize_counted(mark_holdout(prepared.rows, identity), "NOT is_test")
+    return Split(rows, prepared.count, prepared.medians, train_count)

@@ -21,14 +21,14 @@ from wardlake.models.training_rows import (
     NUMERIC_FEATURES,
     SEED,
     TARGET,
+    Split,
     clean_features,
     impute_median,
-    mark_holdout,
-    prepare,
+    prepare_and_split,
 )
 from wardlake.sources.datasets import small_frame
 from wardlake.sources.files import Files
-from wardlake.sources.workspace import materialize, materialize_counted
+from wardlake.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -100,34 +100,20 @@ class VolumeModel:
 
 @dataclass(frozen=True)
 class Training:
-    """A model together with the prepared rows, marked by ``is_test``, that it came from."""
+    """A model together with the split that it came from."""
 
     model: VolumeModel
-    split: DataFrame
-    rows_used: int
+    split: Split
 
     def score_held_out(self) -> DataFrame:
         """The test rows with their unrounded ``prediction``, and ``rows_used`` for the report."""
-        scored = self.model.predict(self.split.where("is_test"))
-        return materialize(derive(scored, rows_used=f"{self.rows_used}L"))
-
-
-def split_features(features: DataFrame) -> tuple[DataFrame, int, int, dict[str, float]]:
-    """Prepare and split feature rows: the rows with ``is_test``, all and training row counts, and the medians.
-
-    Rows are identified by ``row_id`` where there is one, else by their hour and categories.
-    """
-    has_ids = "row_id" in features.columns
-    prepared = prepare(features, keep=["row_id"] if has_ids else [])
-    identity = ["row_id"] if has_ids else ["try_cast(time_index AS BIGINT)", *CATEGORIES]
-    split, training_rows = materialize_counted(mark_holdout(prepared.rows, identity), "NOT is_test")
-    return split, prepared.count, training_rows, prepared.medians
+        return materialize(derive(self.model.predict(self.split.test), rows_used=f"{self.split.count}L"))
 
 
 def train(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Training:
     """Prepare ``features``, hold out a quarter of them and fit the forest on the rest."""
-    split, rows_used, training_rows, medians = split_features(features)
-    return Training(VolumeModel.fit(split.where("NOT is_test"), training_rows, medians, settings), split, rows_used)
+    split = prepare_and_split(features)
+    return Training(VolumeModel.fit(split.train, split.train_count, split.medians, settings), split)
 
 
 def forecast_results(scored: DataFrame, columns: Sequence[str]) -> DataFrame:

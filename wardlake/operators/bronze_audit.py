@@ -54,7 +54,9 @@ def schema_changes(lines: DataFrame) -> DataFrame:
             keys="map_keys(fields)",
         )
     )
-    layouts = stamped.select("source_dataset", *named(day=utc_date(parse_iso_time("ingestion_time"))), "keys").distinct()
+    layouts = stamped.select(
+        "source_dataset", *named(day=utc_date(parse_iso_time("ingestion_time"))), "keys"
+    ).distinct()
     seen = materialize(layouts.select("source_dataset", "day", *named(field_name="explode(keys)")).distinct())
     seen = seen.where("source_dataset IS NOT NULL AND day IS NOT NULL")
 
@@ -73,4 +75,6 @@ def schema_changes(lines: DataFrame) -> DataFrame:
             'removed', day, after, after IS DISTINCT FROM seen_after
         ) AS (change_kind, previous_date, change_date, happened)""",
     )
-    return changes.where("happened").select("source_dataset", "change_date", "field_name", "change_kind", "previous_date")
+    return changes.where("happened").select(
+        "source_dataset", "change_date", "field_name", "change_kind", "previous_date"
+    )

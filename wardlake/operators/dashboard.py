@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlake.functions.numbers import finite, rounded_mean
-from wardlake.functions.sql import aggregate, named
+from wardlake.functions.sql import aggregate, derive, named
 from wardlake.operators.gold import COUNTS, FLAGS, HEADLINE_MEASUREMENTS, RATES, count_measures, with_gold_inputs
 from wardlake.schema import DASHBOARD_KEYS
 
@@ -22,7 +22,8 @@ def dashboard_metrics(gold: DataFrame) -> DataFrame:
     totals = {count: f"sum({count})" for count in COUNTS}
     rates = {rate: rounded_mean(rate, 4) for rate in RATES}
     means = {f"avg_{name}": rounded_mean(f"avg_{name}", report_places(name)) for name in HEADLINE_MEASUREMENTS}
-    return aggregate(gold, DASHBOARD_KEYS, **totals, **rates, **means)
+    unmeasured = {name: "double(NULL)" for name in means if name not in gold.columns}
+    return aggregate(derive(gold, **unmeasured), DASHBOARD_KEYS, **totals, **rates, **means)
 
 
 def weighted_rollup(silver: DataFrame) -> DataFrame:

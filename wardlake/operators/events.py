@@ -5,14 +5,14 @@ key the last value counts.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from wardlake.functions.json_values import VALUE_KINDS, is_blank, value_kind
+from wardlake.functions.json_values import VALUE_KINDS, is_blank, value_kinds
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS
 from wardlake.sources.workspace import materialize
@@ -53,45 +53,52 @@ def known_events(lines: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
 
 
 def _field_counts(lines: DataFrame) -> DataFrame:
-    """Per ``field_name``, its values by kind. One more row, with a null name, counts events and lines.
+    """Per ``field_name``, its values by kind and its merged type. A row with a null name counts all lines.
 
     Lines are first counted by their keys and kinds, of which feeds use few combinations, so the
     fields are unnested once per combination and not once per line.
     """
     shapes = aggregate(
         with_fields(lines.select("raw_line").where(f"NOT {is_blank('raw_line')}")),
-        named(keys="map_keys(fields)", kinds=f"transform(map_values(fields), value -> {value_kind('value')})"),
+        named(keys="reverse(map_keys(fields))", kinds=value_kinds("reverse(map_values(fields))")),
         lines="count(*)",
     )
-    last_kind = "element_at(reverse(kinds), int(array_position(reverse(keys), field_name)))"
-    names = "explode(array_append(coalesce(array_distinct(keys), array()), string(NULL)))"
-    return materialize(
-        aggregate(
-            derive(shapes.select("*", *named(field_name=names)), kind=last_kind),
-            ["field_name"],
-            lines="sum(lines)",
-            events="sum(IF(keys IS NULL, 0, lines))",
-            **{f"{kind}_values": f"sum(IF(kind = '{kind}', lines, 0))" for kind in VALUE_KINDS},
-        )
+    unique = derive(shapes, has_repeats="size(array_distinct(keys)) < size(keys)")
+    fields = unique.selectExpr(
+        "*", "posexplode(concat(coalesce(keys, array()), array(NULL))) AS (position, field_name)"
+    )
+    last_values = fields.where(
+        "field_name IS NULL OR NOT has_repeats OR array_position(keys, field_name) = position + 1"
+    )
+    counts = aggregate(
+        last_values,
+        ["field_name"],
+        lines="sum(lines)",
+        events="sum(IF(keys IS NULL, 0, lines))",
+        **{
+            f"{kind}_values": f"sum(IF(get(kinds, position) = '{kind}', lines, 0))"
+            for kind in (*VALUE_KINDS, "oversized")
+        },
+    )
+    return derive(
+        derive(counts, integer_values="integer_values + oversized_values"),
+        merged_type="""CASE events - null_values
+            WHEN 0 THEN 'string'
+            WHEN boolean_values THEN 'boolean'
+            WHEN integer_values THEN 'long'
+            WHEN integer_values + float_values THEN 'double'
+            ELSE 'string'
+        END""",
     )
-
-
-_MERGED_TYPE = """CASE events - null_values
-    WHEN 0 THEN 'string'
-    WHEN boolean_values THEN 'boolean'
-    WHEN integer_values THEN 'long'
-    WHEN integer_values + float_values THEN 'double'
-    ELSE 'string'
-END"""
 
 
 def field_evidence(lines: DataFrame) -> DataFrame:
     """Every field of any event, with its merged type and the counts that led to it."""
-    counts = _field_counts(lines)
+    counts = materialize(_field_counts(lines))
     all_events = counts.selectExpr("max(events)").scalar()
     return counts.where("field_name IS NOT NULL").select(
         "field_name",
-        *named(merged_type=_MERGED_TYPE),
+        "merged_type",
         (all_events - F.col("events")).alias("absent_lines"),
         *(f"{kind}_values" for kind in VALUE_KINDS),
     )
@@ -110,15 +117,18 @@ class EventSchema:
         """Scan ``lines`` once. Only the known fields and the most frequent others are fetched."""
         is_extra = ~F.coalesce(F.col("field_name").isin(*EVENT_FIELDS), F.lit(True))
         ranked = _field_counts(lines).orderBy(is_extra, F.desc("lines"), "field_name")
-        found = ranked.select("field_name", "lines", *named(merged_type=_MERGED_TYPE)).take(
-            len(EVENT_FIELDS) + max_extra_columns + 2
-        )
+        storable = derive(ranked, merged_type="IF(oversized_values > 0, 'string', merged_type)")
+        found = storable.select("field_name", "lines", "merged_type").take(len(EVENT_FIELDS) + max_extra_columns + 2)
         types = {row.field_name: row.merged_type for row in found if row.field_name is not None}
         extras = [name for name in types if name not in EVENT_FIELDS]
         kept = [name for name in EVENT_FIELDS if name in types] + sorted(extras[:max_extra_columns])
         line_count = max((row.lines for row in found), default=0)
         return cls({name: types[name] for name in kept}, line_count, len(extras) > max_extra_columns)
 
+    def with_all_known_fields(self) -> "EventSchema":
+        """This schema with no known field absent, so that none gets a fallback."""
+        return replace(self, field_types=EVENT_FIELDS | self.field_types)
+
     def extra_columns(self) -> dict[str, str]:
         """The column for each unknown field: its key, numbered if a table could not tell it from another."""
         taken = {"", "raw_line", "is_event", *SILVER_COLUMNS}
@@ -136,5 +146,7 @@ class EventSchema:
         extras = self.extra_columns()
         slots = {key: f"_extra_{position}" for position, key in enumerate(extras)}
         parsed = parse_events(lines.select("raw_line"), {name: name for name in known} | slots).where("is_event")
-        typed = [F.expr(f"try_cast({slots[key]} AS {self.field_types[key]})").alias(name) for key, name in extras.items()]
+        typed = [
+            F.expr(f"try_cast({slots[key]} AS {self.field_types[key]})").alias(name) for key, name in extras.items()
+        ]
         return parsed.select(*known, *typed, *(["raw_line"] if self.has_more_fields else []))

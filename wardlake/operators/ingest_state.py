@@ -45,7 +45,9 @@ def unsent_records(records: DataFrame, sends: DataFrame, batch_size: int) -> Dat
     """The records that `plan_sends` chose, each with its ``cycle`` and continuing ``batch_id``."""
     planned = records.join(sends.where("sent_rows > 0"), "dataset_name")
     return planned.where("csv_row_number - first_row BETWEEN 0 AND sent_rows - 1").select(
-        *records.columns, "cycle", *named(batch_id=f"batch_id + {batch_number('csv_row_number - first_row', batch_size)}")
+        *records.columns, "cycle", *named(
+            batch_id=f"batch_id + {batch_number('csv_row_number - first_row', batch_size)}"
+        )
     )
 
 
@@ -82,7 +84,9 @@ def apply_run_reports(state: DataFrame, run_reports: DataFrame) -> DataFrame:
     compared = run_reports.join(state.select("dataset_name", "last_run_at"), "dataset_name", "left")
     fresh = compared.where("last_run_at IS NULL OR run_at > last_run_at").distinct()
     report = ", ".join(f"{source} AS {name}" for name, source in _REPORTED.items())
-    progress = aggregate(fresh, ["dataset_name"], newest=f"max(struct({report}))", sent="sum(sent_count)", runs="count(*)")
+    progress = aggregate(
+        fresh, ["dataset_name"], newest=f"max(struct({report}))", sent="sum(sent_count)", runs="count(*)"
+    )
     merged = derive(
         state.join(progress, "dataset_name", "full"),
         **{name: f"IF(runs IS NULL, {name}, newest.{name})" for name in _REPORTED},

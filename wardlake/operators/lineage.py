@@ -17,13 +17,13 @@ def batch_number(row_index: str, batch_size: int) -> str:
     return f"({row_index}) div {max(1, batch_size)} + 1"
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add ``row_index``, from 0 and without gaps, in the order of the columns ``order_by``.
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
+    """Number the rows in the column ``name``, from 0 and without gaps, in the order of the columns ``order_by``.
 
     The rows are stored with an id that breaks ties, so even identical rows spread over many blocks.
     """
     ordered = Sequences.of(derive(rows, _tie="monotonically_increasing_id()"), [], [*order_by, "_tie"])
-    return ordered.scan(row_index=total("1", Reach.BEFORE)).rows.drop("_tie")
+    return ordered.scan(**{name: total("1", Reach.BEFORE)}).rows.drop("_tie")
 
 
 def cut_into_batches(rows: DataFrame, order_by: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.sql import aggregate, derive, join_on, named
+from wardlake.functions.json_values import EXACT_JSON_OPTIONS
+from wardlake.functions.sql import aggregate, derive, join_on, literal, named, once
 from wardlake.session import shuffle_partitions
 from wardlake.sources.workspace import materialize_counted
 
@@ -87,10 +88,10 @@ class Sequences:
             like = rows
         else:
             row_count = like.count()
-        cuts, longest = _sample_cuts(like, row_count, keys, order)
-        if cuts is not None:
-            rows = _assign_blocks(rows, cuts, longest, keys, order)
-        return cls(rows, tuple(keys), tuple(order), cuts is not None)
+        block = _block_number(like, row_count, keys, order)
+        if block is None:
+            return cls(rows, tuple(keys), tuple(order), is_cut=False)
+        return cls(derive(rows, _block=once(block)), tuple(keys), tuple(order), is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -168,47 +169,34 @@ def _combine(scan: Scan, inside: str, others: str) -> str:
     }[scan.fold]
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    """Stands for the key when cuts are looked up. Keys that collide share their cuts, which is harmless."""
-    return f"xxhash64({', '.join(keys) or 0})"
+def _block_number(rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]) -> str | None:
+    """SQL for a row's block, null where its key is not cut; None if the sample of ``rows`` shows no large key.
 
-
-def _sample_cuts(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The sorted positions at which each large key is cut, and the greatest number that one key has.
-
-    The cuts are fixed in the plan, so a task that runs again assigns the same blocks.
+    The cuts become a constant of the plan, so a task that runs again assigns the same blocks. They
+    name a key by its hash; keys that collide are cut at the same places, which is harmless.
     """
-    spark = rows.sparkSession
-    block_rows = max(MIN_BLOCK_ROWS, row_count / min(MAX_CUTS / 2, BLOCKS_PER_TASK * shuffle_partitions(spark)))
+    blocks = min(MAX_CUTS // 2, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    block_rows = max(MIN_BLOCK_ROWS, row_count // blocks)
     if row_count <= block_rows:
-        return None, 0
-    step = min(SAMPLED_ROWS_PER_BLOCK, int(block_rows))
+        return None
+    step = min(SAMPLED_ROWS_PER_BLOCK, block_rows)
+    key = f"xxhash64({', '.join(keys) or 0})"
+    place = f"struct({key} AS _key, {', '.join(order)})"
     sample = rows.select(*keys, *order).sample(fraction=step / block_rows, seed=0)
-    ranked = sample.select(
-        *named(_key=_key_hash(keys), _cut=_position(order), _rank=_over(total("1", Reach.BEFORE), keys, order))
-    )
-    chosen = ranked.where(f"_rank > 0 AND _rank % {step} = 0").limit(MAX_CUTS)
-    cuts = aggregate(chosen, ["_key"], _cuts="sort_array(collect_list(_cut))").toArrow()
-    if cuts.num_rows == 0:
-        return None, 0
-    return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]))
-
-
-def _assign_blocks(
-    rows: DataFrame, cuts: DataFrame, longest: int, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add ``_block``: by binary search, how many of its key's cuts a row has reached; null if there are none."""
-    if keys:
-        rows = rows.join(F.broadcast(cuts), F.expr(f"_key = {_key_hash(keys)}"), "left")
-    else:
-        rows = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
-    rows = derive(rows, _block="IF(_cuts IS NULL, NULL, 0)")
-    for stride in (1 << bit for bit in reversed(range(longest.bit_length()))):
-        reached = f"try_element_at(_cuts, _block + {stride}) <= {_position(order)}"
-        rows = derive(rows, _block=f"IF({reached}, _block + {stride}, _block)")
-    return rows.drop("_key", "_cuts")
+    ranked = sample.select(*named(cut=place, rank=_over(total("1", Reach.BEFORE), keys, order)))
+    chosen = ranked.where(f"rank > 0 AND rank % {step} = 0").limit(MAX_CUTS)
+    cut_count, cut_keys, cuts_json = chosen.selectExpr(
+        "count(*)", "collect_set(cut._key)", f"to_json(collect_list(cut), {EXACT_JSON_OPTIONS})"
+    ).first()
+    if cut_count == 0:
+        return None
+
+    cut_type = literal(f"array<{ranked.schema['cut'].dataType.simpleString()}>")
+    cuts = f"sort_array(from_json({literal(cuts_json)}, {cut_type}, {EXACT_JSON_OPTIONS}))"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))
+    binary_search = f"""aggregate(array({strides}), 0,
+        (_passed, _stride) -> _passed + IF(try_element_at({cuts}, _passed + _stride) <= {place}, _stride, 0))"""
+    return f"IF({key} IN ({', '.join(f'{cut_key}L' for cut_key in cut_keys)}), {binary_search}, NULL)"
 
 
 def runs(sequences: Sequences, member: str, **measures: str) -> DataFrame:

@@ -12,17 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardlake.functions import csv_text
-from wardlake.functions.json_values import json_string, value_kind
+from wardlake.functions.json_values import json_string, value_kinds
 from wardlake.functions.keys import surrogate_key
-from wardlake.functions.sql import aggregate, derive, identifier, literal, literals, matches, named
+from wardlake.functions.sql import aggregate, derive, identifier, literal, literals, matches, named, once
 from wardlake.functions.times import iso_text
 from wardlake.operators.events import with_fields
 from wardlake.operators.lineage import batch_number
-from wardlake.schema import INTEGER_FIELDS, MEASUREMENTS
+from wardlake.schema import CLINICAL_INTEGERS, MEASUREMENTS
 from wardlake.sources.datasets import small_frame
 
-_LINEAGE_INTEGERS = ("batch_id", "cycle", "csv_row_number")
-
 # The columns that an upload is expected to have.
 SOURCE_COLUMNS = (
     "patient_id",
@@ -30,7 +28,7 @@ SOURCE_COLUMNS = (
     "department",
     "event_time",
     *MEASUREMENTS,
-    *(name for name in INTEGER_FIELDS if name not in (*_LINEAGE_INTEGERS, "patient_id")),
+    *CLINICAL_INTEGERS,
     "nurse_note",
 )
 
@@ -38,8 +36,6 @@ SOURCE_COLUMNS = (
 UPLOAD_NAME = "_upload_name"
 UPLOAD_ROW = "_upload_row"
 
-_COLUMN_TYPES = {"boolean": "boolean", "long": "bigint", "double": "double", "string": "string"}
-
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """The raw and the clean name of every column of every file, from ``(dataset_name, line_no, raw_line)``."""
@@ -49,14 +45,14 @@ def header_columns(lines: DataFrame) -> DataFrame:
     return columns.select("dataset_name", "column_index", *named(raw_name="raw_names[column_index]"), "column_name")
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    return derive(records.where("record IS NOT NULL"), cells=csv_text.clean_cells("record", "size(column_names)"))
-
-
 def source_table(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """All files as one all-text table of ``columns``; a column that a file lacks is null."""
-    cells = {name: f"get(cells, int(array_position(column_names, {literal(name)})) - 1)" for name in columns}
-    return _with_cells(records).select("dataset_name", "csv_row_number", *named(**cells))
+    cell = "get(cells, int(array_position(column_names, name)) - 1)"
+    chosen = f"transform(transform(array({literals(columns)}), name -> {cell}), raw -> {csv_text.clean_cell('raw')})"
+    split = derive(records.where("record IS NOT NULL"), cells=once(csv_text.split_cells("record")))
+    return derive(split, chosen=once(chosen)).select(
+        "dataset_name", "csv_row_number", *named(**{name: f"chosen[{index}]" for index, name in enumerate(columns)})
+    )
 
 
 def _column_type(cell: str) -> str:
@@ -67,13 +63,20 @@ def _column_type(cell: str) -> str:
         WHEN {matches(cell, csv_text.BOOLEAN)} THEN 4
         WHEN {cell} IS NOT NULL THEN 8
     END"""
-    return f"CASE bit_or({fits}) WHEN 1 THEN 'long' WHEN 2 THEN 'double' WHEN 3 THEN 'double' WHEN 4 THEN 'boolean' ELSE 'string' END"
+    return f"""CASE
+        WHEN bit_or({fits}) = 1 THEN 'long'
+        WHEN bit_or({fits}) IN (2, 1 + 2) THEN 'double'
+        WHEN bit_or({fits}) = 4 THEN 'boolean'
+        ELSE 'string'
+    END"""
 
 
 def column_types(records: DataFrame) -> DataFrame:
     """One type for every column of every file, decided from all its cells."""
     raw_cells = f"slice({csv_text.split_cells('record')}, 1, size(column_names))"
-    cells = derive(records, raw_cells=raw_cells).selectExpr("*", "posexplode(column_names) AS (column_index, column_name)")
+    cells = derive(records, raw_cells=raw_cells).selectExpr(
+        "*", "posexplode(column_names) AS (column_index, column_name)"
+    )
     return aggregate(
         derive(cells, cell=csv_text.clean_cell("get(raw_cells, column_index)")),
         ["dataset_name", "column_index", "column_name"],
@@ -104,26 +107,29 @@ def event_lines(records: DataFrame, now: datetime | None = None) -> DataFrame:
         "sim_patient_id": f"""'"' || {surrogate_key("dataset_name", "csv_row_number")} || '"'""",
         "ingestion_time": literal(f'"{iso_text(now)}"'),
     }
-    cells = f"""zip_with(column_names, cells, (name, cell) -> concat('"', name, '":', {csv_text.cell_as_json("cell")}))"""
+    field = f"""concat('"', name, '":', {csv_text.cell_as_json("cell")})"""
+    cells = f"zip_with(column_names, {csv_text.clean_cells('record', 'size(column_names)')}, (name, cell) -> {field})"
     added = ", ".join(
         f"""IF(array_contains(column_names, '{name}'), NULL, concat('"{name}":', {value}))"""
         for name, value in lineage.items()
     )
-    return _with_cells(records).select(*named(raw_line=f"concat('{{', concat_ws(',', {cells}, {added}), '}}')"))
+    line = f"concat('{{', concat_ws(',', {cells}, {added}), '}}')"
+    return records.where("record IS NOT NULL").select(*named(raw_line=line))
 
 
 def describe_events(lines: DataFrame) -> DataFrame:
     """What stored `event_lines` say: their origin and keys, three sample cells, and their cells by type."""
 
-    def number(name: str, kind: str, *value_kinds: str) -> str:
-        value = f"fields['{name}']"
-        return f"IF({value_kind(value)} IN ({literals(value_kinds)}), try_cast({value} AS {kind}), NULL)"
+    def position(name: str) -> str:
+        return f"int(array_position(map_keys(fields), '{name}')) - 1"
+
+    def number(name: str, kind: str, *accepted: str) -> str:
+        return f"IF(get(kinds, {position(name)}) IN ({literals(accepted)}), try_cast(fields['{name}'] AS {kind}), NULL)"
 
-    def count(*value_kinds: str) -> str:
-        return f"size(filter(kinds, kind -> kind IN ({literals(value_kinds)})))"
+    def count(*accepted: str) -> str:
+        return f"size(filter(slice(kinds, 1, {position(UPLOAD_NAME)}), kind -> kind IN ({literals(accepted)})))"
 
-    cells = f"slice(map_values(fields), 1, int(array_position(map_keys(fields), '{UPLOAD_NAME}')) - 1)"
-    return derive(with_fields(lines), kinds=f"transform({cells}, cell -> {value_kind('cell')})").select(
+    return derive(with_fields(lines), kinds=value_kinds("map_values(fields)")).select(
         *named(
             dataset_name=f"string(fields['{UPLOAD_NAME}'])",
             csv_row_number=f"bigint(fields['{UPLOAD_ROW}'])",
@@ -131,11 +137,11 @@ def describe_events(lines: DataFrame) -> DataFrame:
             batch_id=number("batch_id", "bigint", "integer"),
             sim_patient_id="string(fields['sim_patient_id'])",
             patient_id=number("patient_id", "bigint", "integer"),
-            heart_rate=number("heart_rate", "double", "integer", "float"),
+            heart_rate=number("heart_rate", "double", "integer", "oversized", "float"),
             admission_type="string(fields['admission_type'])",
             null_cells=count("null"),
             boolean_cells=count("boolean"),
-            number_cells=count("integer", "float"),
+            number_cells=count("integer", "oversized", "float"),
             text_cells=count("text"),
         )
     )
@@ -163,4 +169,4 @@ def cast_to_inferred_types(table: DataFrame, columns: Sequence[str] | None = Non
         return table
     inferred = table.selectExpr(*(_column_type(identifier(name)) for name in columns)).first()
     casts = zip(columns, inferred, strict=True)
-    return derive(table, **{name: f"cast({identifier(name)} AS {_COLUMN_TYPES[kind]})" for name, kind in casts})
+    return derive(table, **{name: f"cast({identifier(name)} AS {kind})" for name, kind in casts})

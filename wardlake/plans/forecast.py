@@ -61,13 +61,15 @@ def train_from_csv(spark: SparkSession, path: str, output: str, settings: Forest
     return publish_model(cast_columns(read_text_csv(spark, path), {"row_id": "bigint"}), output, settings)
 
 
-def forecast(spark: SparkSession, silver_table: str, output: str, settings: ForestSettings = DEFAULT_FOREST) -> Forecast:
+def forecast(
+    spark: SparkSession, silver_table: str, output: str, settings: ForestSettings = DEFAULT_FOREST
+) -> Forecast:
     """Run the whole forecast from the catalog table ``silver_table``, replacing all three files in ``output``."""
     return publish_model(publish_features(spark, silver_table, f"{output}/{FEATURES_FILE}"), output, settings)
 
 
 def publish_export_models(features: DataFrame, output: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Model every export on its own, publish their reports and the list of those too small, and return the forecasts."""
+    """Model every export on its own, publish the reports and the exports too small, and return the forecasts."""
     scored, too_small = score_per_export(features, settings)
     _publish_report(scored, output, ["export_name"])
     publish_csv(too_small, f"{output}/{SKIPPED_FILE}", ["export_name"])

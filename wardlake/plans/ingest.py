@@ -1,10 +1,13 @@
 """Ingesting uploaded CSV files into bronze, and keeping the ingest state."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.keys import surrogate_key
+from wardlake.functions.sql import literal
 from wardlake.functions.times import run_time, run_timestamp
 from wardlake.operators.ingest_state import (
     STATE_SCHEMA,
@@ -13,12 +16,14 @@ from wardlake.operators.ingest_state import (
     state_after_sends,
     unsent_records,
 )
-from wardlake.operators.uploads import event_lines
+from wardlake.operators.lineage import add_lineage, batch_number, number_rows
+from wardlake.operators.uploads import cast_to_inferred_types, clean_null_tokens, event_lines, normalize_column_names
 from wardlake.schema import DEFAULT_BATCH_SIZE
-from wardlake.sources.bronze import write_bronze_lines
+from wardlake.sources.bronze import write_bronze, write_bronze_lines, write_folder
+from wardlake.sources.files import Files
 from wardlake.sources.snapshots import SnapshotTable
 from wardlake.sources.uploads import read_uploads
-from wardlake.sources.workspace import materialize, scratch_scope
+from wardlake.sources.workspace import materialize_counted, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -50,15 +55,46 @@ def ingest_uploads(
     now = run_time(now)
     batch_size = max(1, batch_size)
     cursors = state_table(spark, state or f"{bronze}/_ingest_state")
+    files, write_id = Files(spark, bronze), cursors.version()
+    files.make_folder(bronze)
     with scratch_scope(spark):
         records = read_uploads(spark, source, missing_ok=True)
-        sends = materialize(plan_sends(records, cursors.read(), batch_size, max_batches, rewind))
-        events = event_lines(unsent_records(records, sends, batch_size), now)
-        sent = write_bronze_lines(events, bronze, cursors.version(), run_timestamp(now))
-        logger.info("Ingested %d rows from %s", sent, source)
+        planned = plan_sends(records, cursors.read(), batch_size, max_batches, rewind)
+        sends, sending_datasets = materialize_counted(planned, "sent_rows > 0")
+        if sending_datasets or files.exists(write_folder(bronze, write_id)):
+            events = event_lines(unsent_records(records, sends, batch_size), now)
+            sent = write_bronze_lines(events, bronze, write_id, run_timestamp(now))
+            logger.info("Ingested %d rows of %d datasets from %s", sent, sending_datasets, source)
         return cursors.commit(state_after_sends(sends, batch_size, now, rewind))
 
 
+def ingest_table(
+    table: DataFrame,
+    dataset_name: str,
+    order_by: Sequence[str],
+    bronze: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    now: datetime | None = None,
+) -> int:
+    """Backfill bronze from a table that is not CSV, such as a database extract, and return the number of rows.
+
+    Names and text cells are cleaned like those of an upload. ``order_by`` gives, by clean names, the
+    order in which rows are numbered. Ingesting the same ``dataset_name`` again replaces its events.
+    """
+    now = run_time(now)
+    typed = cast_to_inferred_types(clean_null_tokens(normalize_column_names(table)))
+    lineage = {
+        "source_dataset": literal(dataset_name),
+        "batch_id": batch_number("_row", batch_size),
+        "cycle": "0",
+        "csv_row_number": "_row",
+        "sim_patient_id": surrogate_key(literal(dataset_name), "_row"),
+    }
+    with scratch_scope(table.sparkSession):
+        events = add_lineage(number_rows(typed, order_by, "_row"), lineage, now).drop("_row")
+        return write_bronze(events, bronze, f"table-{dataset_name}", run_timestamp(now))
+
+
 def record_ingest_runs(run_reports: DataFrame, state: str) -> DataFrame:
     """Upsert the reports of ingest runs made elsewhere into the stored state, and return it."""
     table = state_table(run_reports.sparkSession, state)

@@ -16,7 +16,7 @@ from wardlake.operators.silver import to_silver
 from wardlake.plans.ingest import ingest_uploads
 from wardlake.schema import DASHBOARD_KEYS, DEFAULT_BATCH_SIZE
 from wardlake.sources import catalog
-from wardlake.sources.bronze import hour_folder, read_bronze_lines
+from wardlake.sources.bronze import discover_schema, hour_folder, read_bronze, read_bronze_lines
 from wardlake.sources.exports import publish_csv
 from wardlake.sources.files import folder_of, percent_decoded
 from wardlake.sources.partitioned import BY_DATE, BY_DATE_AND_DEPARTMENT, daily_table, silver_table
@@ -71,9 +71,8 @@ def build_silver(
 
     The schema is discovered in a first pass unless it is given.
     """
-    lines = read_bronze_lines(spark, bronze)
-    schema = schema or EventSchema.discover(lines)
-    kept = silver_table(spark, silver).overwrite(to_silver(schema.events(lines), run_time(now)))
+    schema = schema or discover_schema(spark, bronze)
+    kept = silver_table(spark, silver).overwrite(to_silver(read_bronze(spark, bronze, schema), run_time(now)))
     logger.info("Silver keeps %d of %d bronze rows", kept, schema.line_count)
     return {"bronze": schema.line_count, "silver": kept}
 
@@ -90,11 +89,11 @@ def build_gold(spark: SparkSession, silver: str, gold: str, now: datetime | None
 def register_lake(spark: SparkSession, root: str, database: str, schema: EventSchema | None = None) -> None:
     """Create or update the database and its bronze, silver and gold tables from the files."""
     lake = Lake(root)
-    schema = schema or EventSchema.discover(read_bronze_lines(spark, lake.bronze))
+    schema = schema or discover_schema(spark, lake.bronze)
     catalog.create_database(spark, database, f"{root}/database")
     catalog.register_bronze_table(spark, catalog.table_name(database, BRONZE_TABLE), lake.bronze, schema)
-    catalog.register_parquet_table(spark, catalog.table_name(database, SILVER_TABLE), lake.silver, BY_DATE_AND_DEPARTMENT)
-    catalog.register_parquet_table(spark, catalog.table_name(database, GOLD_TABLE), lake.gold, BY_DATE)
+    catalog.register_parquet_table(catalog.table_name(database, SILVER_TABLE), silver_table(spark, lake.silver))
+    catalog.register_parquet_table(catalog.table_name(database, GOLD_TABLE), daily_table(spark, lake.gold))
 
 
 def lake_inventory(spark: SparkSession, root: str, database: str) -> DataFrame:
@@ -124,18 +123,23 @@ def publish_dashboard(spark: SparkSession, gold_table: str, path: str) -> DataFr
     return dashboard
 
 
-def rebuild_tables(spark: SparkSession, root: str, database: str, now: datetime | None = None) -> dict[str, int]:
+def rebuild_tables(
+    spark: SparkSession, root: str, database: str, now: datetime | None = None, schema: EventSchema | None = None
+) -> dict[str, int]:
     """Rebuild silver and gold from bronze, register all three, and return their row counts."""
     lake, now = Lake(root), run_time(now)
-    schema = EventSchema.discover(read_bronze_lines(spark, lake.bronze))
-    row_counts = build_silver(spark, lake.bronze, lake.silver, now, schema) | build_gold(spark, lake.silver, lake.gold, now)
+    schema = schema or discover_schema(spark, lake.bronze)
+    row_counts = build_silver(spark, lake.bronze, lake.silver, now, schema)
+    row_counts |= build_gold(spark, lake.silver, lake.gold, now)
     register_lake(spark, root, database, schema)
     return row_counts
 
 
-def refresh(spark: SparkSession, root: str, database: str, now: datetime | None = None) -> Refresh:
+def refresh(
+    spark: SparkSession, root: str, database: str, now: datetime | None = None, schema: EventSchema | None = None
+) -> Refresh:
     """Run the whole refresh of the lake at ``root``. Refreshing twice changes nothing."""
-    row_counts = rebuild_tables(spark, root, database, now)
+    row_counts = rebuild_tables(spark, root, database, now, schema)
     return Refresh(row_counts, publish_dashboard(spark, catalog.table_name(database, GOLD_TABLE), Lake(root).dashboard))
 
 
@@ -147,7 +151,7 @@ def load_uploads(
     batch_size: int = DEFAULT_BATCH_SIZE,
     now: datetime | None = None,
 ) -> Refresh:
-    """Ingest whatever is new in ``source``, then `refresh` the lake."""
+    """Ingest whatever is new in ``source``, then `refresh` the lake. A column that the files lack is null."""
     lake, now = Lake(root), run_time(now)
     ingest_uploads(spark, source, lake.bronze, lake.ingest_state, batch_size, now)
-    return refresh(spark, root, database, now)
+    return refresh(spark, root, database, now, discover_schema(spark, lake.bronze).with_all_known_fields())

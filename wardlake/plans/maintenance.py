@@ -1,9 +1,12 @@
 """Jobs that keep a stored lake clean and current without rebuilding it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.json_values import is_blank
+from wardlake.functions.json_values import EXACT_JSON_OPTIONS, is_blank
 from wardlake.functions.sql import aggregate, derive, named
+from wardlake.functions.times import run_time
 from wardlake.operators.bronze_audit import rejected_lines
 from wardlake.operators.gold import to_gold
 from wardlake.operators.silver import complete_silver
@@ -37,7 +40,9 @@ def _hour_sizes(lines: DataFrame) -> DataFrame:
     return aggregate(files, named(hour_folder=hour_folder("file_path")), files="count(*)", **totals)
 
 
-def compact_bronze(spark: SparkSession, bronze: str, compacted: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_bronze(
+    spark: SparkSession, bronze: str, compacted: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Copy bronze to the new zone ``compacted``, with each hour in few files of about ``target_bytes``.
 
     Blank lines are dropped and all others are kept byte for byte. The zone is built aside and gets
@@ -50,38 +55,42 @@ def compact_bronze(spark: SparkSession, bronze: str, compacted: str, target_byte
     before = materialize(_hour_sizes(lines))
     files = Files(spark, compacted)
     if not files.exists(compacted):
-        parts = before.select("hour_folder", *named(parts=f"least(files, ceil((line_bytes + line_count) / {target_bytes}))"))
-        kept = derive(
-            lines.where(f"NOT {is_blank('raw_line')}"),
-            hour_folder=hour_folder("file_path"),
-            line_id="monotonically_increasing_id()",
-        )
-        name = "format_string('part-%05d.json', pmod(xxhash64(line_id), parts))"
-        placed = derive(kept.join(parts, "hour_folder"), file_path=f"concat_ws('/', nullif(hour_folder, ''), {name})")
-        with files.new_folder(files.qualified(compacted).rpartition("/")[0], "_compacting") as staging:
-            write_line_files(placed, f"{staging}/zone")
+        with files.new_folder(files.parent(compacted), "_compacting") as staging:
+            write_line_files(_assign_files(lines, before, target_bytes), f"{staging}/zone")
             files.move(f"{staging}/zone", compacted)
 
-    after = _hour_sizes(read_bronze_lines(spark, compacted))
-    compared = before.alias("old").join(after.alias("new"), "hour_folder", "full")
-    report = materialize(
-        compared.select(
-            "hour_folder",
-            *named(
-                files_before="old.files",
-                files_after="coalesce(new.files, 0)",
-                blank_lines="old.blank_lines",
-                line_count="coalesce(new.line_count, 0)",
-                line_bytes="coalesce(new.line_bytes, 0)",
-                intact="old.line_count <=> coalesce(new.line_count, 0) AND old.line_bytes <=> coalesce(new.line_bytes, 0)",
-            ),
-        )
-    )
+    report = materialize(_compare_hours(before, _hour_sizes(read_bronze_lines(spark, compacted))))
     if different := report.where("NOT intact").first():
         raise ValueError(f"{compacted} does not hold the lines of {bronze}, for example in {different.hour_folder!r}")
     return report.drop("intact")
 
 
+def _assign_files(lines: DataFrame, hours: DataFrame, target_bytes: int) -> DataFrame:
+    """Deal each hour's lines evenly to as many new files as its size calls for, but no more than it had."""
+    parts = derive(hours, parts=f"least(files, ceil((line_bytes + line_count) / {target_bytes}))")
+    kept = derive(
+        lines.where(f"NOT {is_blank('raw_line')}"),
+        hour_folder=hour_folder("file_path"),
+        line_hash="xxhash64(file_path, raw_line)",
+    )
+    name = "format_string('part-%05d.json', pmod(line_hash, parts))"
+    placed = kept.join(parts.select("hour_folder", "parts"), "hour_folder")
+    return derive(placed, file_path=f"concat_ws('/', nullif(hour_folder, ''), {name})")
+
+
+def _compare_hours(before: DataFrame, after: DataFrame) -> DataFrame:
+    lines, size = "coalesce(new.line_count, 0)", "coalesce(new.line_bytes, 0)"
+    compared = named(
+        files_before="old.files",
+        files_after="coalesce(new.files, 0)",
+        blank_lines="old.blank_lines",
+        line_count=lines,
+        line_bytes=size,
+        intact=f"old.line_count <=> {lines} AND old.line_bytes <=> {size}",
+    )
+    return before.alias("old").join(after.alias("new"), "hour_folder", "full").select("hour_folder", *compared)
+
+
 def observation_table(spark: SparkSession, silver: str) -> PartitionedTable:
     """A silver table of typed observations, whose values must come back exactly as they were delivered."""
     return silver_table(spark, silver, keep_empty_text=True)
@@ -116,7 +125,9 @@ def merge_delivery(delivery: DataFrame, silver: str) -> DataFrame:
     return changes
 
 
-def absorb_delivery(delivery: DataFrame, silver: str, gold: str, delivery_id: str | None = None) -> DataFrame:
+def absorb_delivery(
+    delivery: DataFrame, silver: str, gold: str, delivery_id: str | None = None, now: datetime | None = None
+) -> DataFrame:
     """Append a delivery to silver and rebuild gold for its dates only; return those dates.
 
     A delivery that has been appended before is not appended again. It is recognised by
@@ -128,18 +139,16 @@ def absorb_delivery(delivery: DataFrame, silver: str, gold: str, delivery_id: st
     observations.append_once(rows, delivery_id or _fingerprint(delivery))
 
     dates = materialize(rows.select("event_date").distinct())
-    touched = " OR ".join(f"event_date <=> {day}" for (day,) in dates.selectExpr(_DATE_LITERAL).collect())
-    metrics.overwrite_partitions(to_gold(observations.read().where(touched or "false")))
+    touched = observations.read().where(metrics.is_in(metrics.partitions_of(dates)))
+    metrics.overwrite_partitions(to_gold(touched, run_time(now)))
     return dates
 
 
-_DATE_LITERAL = "coalesce(concat('date_from_unix_date(', unix_date(event_date), ')'), 'NULL')"
-
-
 def _fingerprint(rows: DataFrame) -> str:
     """The same for equal rows in any order. JSON keeps apart rows that differ only in which column is null."""
-    count, checksum = rows.selectExpr("count(*)", "sum(decimal(0) + xxhash64(to_json(struct(*), map('timeZone', 'UTC'))))").first()
-    return f"{count}-{int(checksum or 0) % 2**64:016x}"
+    row_hash = f"cast(xxhash64(to_json(struct(*), {EXACT_JSON_OPTIONS})) AS DECIMAL(28))"
+    count, checksum = rows.selectExpr("count(*)", f"coalesce(sum({row_hash}), 0)").first()
+    return f"{count}-{int(checksum) % 2**64:016x}"
 
 
 def store_daily_sketches(silver: DataFrame, path: str) -> DataFrame:

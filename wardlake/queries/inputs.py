@@ -1,8 +1,9 @@
 """The tables of a data folder in the forms that the jobs take: DataFrames, raw files, streams and catalog names."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,26 @@ from wardlake.sources import catalog
 from wardlake.sources.datasets import load_table, stream_parquet, table_path
 from wardlake.sources.files import Files
 from wardlake.sources.line_files import restore_files, restore_uploads
-from wardlake.sources.workspace import scratch_path
+from wardlake.sources.workspace import materialize, scratch_path, scratch_scope
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 # The run time that stamps the results, fixed so that they can be compared between runs.
 RUN_TIME = datetime(2024, 2, 2, tzinfo=UTC)
 
 
+def keeps_only_its_result(query: Query) -> Query:
+    """Have a query with a small result free the files that it worked on as soon as it is done."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        result = scratch_path(spark, "result")
+        with scratch_scope(spark):
+            return materialize(query(spark, data_dir), result)
+
+    return run
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings."""
     return load_table(spark, data_dir, "observations")

@@ -6,7 +6,14 @@ from wardlake.functions.sql import derive, join_on
 from wardlake.operators import bronze_audit, events, gold, silver
 from wardlake.plans import lake, maintenance
 from wardlake.plans.lake import Lake
-from wardlake.queries.inputs import RUN_TIME, lake_with_bronze, landing_folder, observations, scratch_database
+from wardlake.queries.inputs import (
+    RUN_TIME,
+    keeps_only_its_result,
+    lake_with_bronze,
+    landing_folder,
+    observations,
+    scratch_database,
+)
 from wardlake.schema import GOLD_KEYS, OBSERVATION_COLUMNS, SILVER_COLUMNS
 from wardlake.sources.datasets import load_table, small_frame, table_path
 from wardlake.sources.partitioned import daily_table, silver_table
@@ -28,6 +35,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*GOLD_KEYS, *(name for name in stored.columns if name not in GOLD_KEYS))
 
 
+@keeps_only_its_result
 def register_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register all three zones, and count the rows in each of their partitions."""
     root = lake_with_bronze(spark, data_dir)
@@ -36,12 +44,14 @@ def register_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(lake.lake_inventory(spark, root, database))
 
 
+@keeps_only_its_result
 def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh on the raw JSON files, and return the published dashboard."""
     with scratch_database(spark) as database:
         return lake.refresh(spark, lake_with_bronze(spark, data_dir), database, RUN_TIME).dashboard
 
 
+@keeps_only_its_result
 def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new lake from the uploaded CSV files, and return the published dashboard."""
     landing, root = landing_folder(spark, data_dir), scratch_path(spark, "lake")
@@ -49,6 +59,7 @@ def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         return lake.load_uploads(spark, landing, root, database, now=RUN_TIME).dashboard
 
 
+@keeps_only_its_result
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, and return the rows that the run saw in each stage."""
     zones = Lake(lake_with_bronze(spark, data_dir))
@@ -63,7 +74,9 @@ def discover_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = events.known_events(load_table(spark, data_dir, "bronze_lines"), [*silver.FIELDS_WITH_FALLBACK, "source_dataset", "csv_row_number"])
+    raw = events.known_events(
+        load_table(spark, data_dir, "bronze_lines"), [*silver.FIELDS_WITH_FALLBACK, "source_dataset", "csv_row_number"]
+    )
     return silver.to_silver(silver.mark_absent_columns(raw), RUN_TIME)
 
 
@@ -106,6 +119,7 @@ def bronze_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_audit.schema_changes(load_table(spark, data_dir, "bronze_lines"))
 
 
+@keeps_only_its_result
 def compact_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw JSON files, and report on every hour folder."""
     bronze = Lake(lake_with_bronze(spark, data_dir)).bronze
@@ -115,7 +129,9 @@ def compact_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver table of first deliveries, each with its number of copies."""
     delivered = observations(spark, data_dir)
-    return maintenance.store_first_deliveries(delivered, scratch_path(spark, "silver")).select(*OBSERVATION_COLUMNS, "copies")
+    return maintenance.store_first_deliveries(delivered, scratch_path(spark, "silver")).select(
+        *OBSERVATION_COLUMNS, "copies"
+    )
 
 
 def merge_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +139,13 @@ def merge_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "silver")
     maintenance.store_latest_versions(observations(spark, data_dir), path)
     changes = maintenance.merge_delivery(load_table(spark, data_dir, "new_observations"), path)
-    merged = silver_table(spark, path).read().join(changes.select("sim_patient_id", "merge_action"), "sim_patient_id", "left")
+    merged = silver_table(spark, path).read().join(
+        changes.select("sim_patient_id", "merge_action"), "sim_patient_id", "left"
+    )
     return merged.fillna({"merge_action": "kept"}).select(*OBSERVATION_COLUMNS, "merge_action")
 
 
+@keeps_only_its_result
 def refresh_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gold after the new delivery has been absorbed, marking the dates that were rebuilt."""
     zones = Lake(scratch_path(spark, "lake"))

@@ -59,13 +59,15 @@ def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each labelled feature row trains or tests the model."""
     labelled = training_rows.drop_unlabelled(_feature_rows(spark, data_dir)).select("row_id")
-    return training_rows.mark_holdout(labelled, ["row_id"]).selectExpr("row_id", "IF(is_test, 'test', 'train') AS subset")
+    return training_rows.mark_holdout(labelled, ["row_id"]).selectExpr(
+        "row_id", "IF(is_test, 'test', 'train') AS subset"
+    )
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the model sees for every labelled feature row."""
-    split = volume.split_features(_feature_rows(spark, data_dir))[0]
-    encoded = fit_encoder(split.where("NOT is_test"), CATEGORIES, NUMERIC_FEATURES).transform(split)
+    split = training_rows.prepare_and_split(_feature_rows(spark, data_dir))
+    encoded = fit_encoder(split.train, CATEGORIES, NUMERIC_FEATURES).transform(split.rows)
     return encoded.select("row_id", "is_test", vector_to_array("features").alias("features"))
 
 

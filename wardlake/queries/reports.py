@@ -7,7 +7,7 @@ from wardlake.plans import lake, maintenance
 from wardlake.queries.inputs import RUN_TIME, observations, scratch_database
 from wardlake.sources import catalog
 from wardlake.sources.datasets import table_path
-from wardlake.sources.partitioned import BY_DATE
+from wardlake.sources.partitioned import daily_table
 from wardlake.sources.workspace import scratch_path
 
 
@@ -18,7 +18,7 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_database(spark) as database:
         table = catalog.table_name(database, lake.GOLD_TABLE)
         catalog.create_database(spark, database, f"{zones.root}/database")
-        catalog.register_parquet_table(spark, table, zones.gold, BY_DATE)
+        catalog.register_parquet_table(table, daily_table(spark, zones.gold))
         return lake.publish_dashboard(spark, table, zones.dashboard)
 
 

@@ -1,0 +1,26 @@
+-- with: records
+WITH files AS (SELECT dataset_name, count(*) - 1 AS file_rows FROM records GROUP BY ALL),
+sends AS (
+    SELECT
+        *,
+        coalesce(file_rows > 0 AND next_row >= file_rows, false) AS restarts,
+        IF(restarts, 0, greatest(next_row, 0)) AS first_row,
+        least(greatest(file_rows - first_row, 0), 25) AS sent_rows,
+        sent_rows > 0 AND first_row + sent_rows = file_rows AS finishes
+    FROM files FULL JOIN ingest_state USING (dataset_name)
+)
+SELECT
+    dataset_name,
+    IF(finishes, 0, first_row + sent_rows) AS next_row,
+    greatest(batch_id, 0) + 1 AS batch_id,
+    greatest(cycle, 0) + restarts::INT + finishes::INT AS cycle,
+    TIMESTAMP '2024-02-02' AS last_run_at,
+    CASE
+        WHEN file_rows IS NULL THEN 'dataset_missing'
+        WHEN sent_rows = 0 THEN 'empty_or_completed'
+        ELSE IF(finishes, 'sent_and_reset_to_start', 'sent')
+    END AS last_status,
+    sent_rows AS last_sent_count,
+    greatest(total_sent, 0) + sent_rows AS total_sent,
+    sent_rows
+FROM sends

@@ -23,16 +23,19 @@ def _paths(spark: SparkSession, *labels: str) -> list[str]:
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in bronze after all uploads have been ingested as they landed."""
     bronze, ledger, checkpoint = _paths(spark, "bronze", "ledger", "checkpoint")
-    ingest.ingest_landing(spark, landing_folder(spark, data_dir), bronze, ledger, checkpoint, now=RUN_TIME).awaitTermination()
-    return describe_events(read_bronze_lines(spark, bronze)).select(
-        "dataset_name", "csv_row_number", "source_dataset", "sim_patient_id", "patient_id", "heart_rate", "admission_type"
-    )
+    ingest.ingest_landing(
+        spark, landing_folder(spark, data_dir), bronze, ledger, checkpoint, now=RUN_TIME
+    ).awaitTermination()
+    keys = ("dataset_name", "csv_row_number", "source_dataset", "sim_patient_id")
+    return describe_events(read_bronze_lines(spark, bronze)).select(*keys, "patient_id", "heart_rate", "admission_type")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after all raw JSON files have been cleaned as a stream."""
     zones = Lake(lake_with_bronze(spark, data_dir))
-    silver.clean_bronze(spark, zones.bronze, zones.silver, scratch_path(spark, "checkpoint"), now=RUN_TIME).awaitTermination()
+    silver.clean_bronze(
+        spark, zones.bronze, zones.silver, scratch_path(spark, "checkpoint"), now=RUN_TIME
+    ).awaitTermination()
     return silver_table(spark, zones.silver).read().select(*EVENT_FIELDS, *SILVER_DERIVED)
 
 

@@ -32,6 +32,20 @@ VITALS = tuple(limit.column for limit in VITAL_LIMITS)
 LABS = ("wbc_count", "lactate", "creatinine", "crp_level", "hemoglobin")
 MEASUREMENTS = (*VITALS, "diastolic_bp", "oxygen_flow", *LABS, "sepsis_risk_score", "baseline_risk_score")
 
+# Its hours, ordinal scores and 0/1 outcomes.
+CLINICAL_INTEGERS = (
+    "hour_from_admission",
+    "mobility_score",
+    "nurse_alert",
+    "age",
+    "comorbidity_index",
+    "los_hours",
+    "deterioration_event",
+    "deterioration_within_12h_from_admission",
+    "deterioration_hour",
+    "deterioration_next_12h",
+)
+
 # The known fields of a bronze event, with the type that each has in silver.
 EVENT_FIELDS = {
     "source_dataset": "string",
@@ -48,22 +62,29 @@ EVENT_FIELDS = {
     "patient_id": "bigint",
     "admission_type": "string",
     **dict.fromkeys(MEASUREMENTS, "double"),
-    "hour_from_admission": "int",
-    "mobility_score": "int",
-    "nurse_alert": "int",
-    "age": "int",
-    "comorbidity_index": "int",
-    "los_hours": "int",
-    "deterioration_event": "int",
-    "deterioration_within_12h_from_admission": "int",
-    "deterioration_hour": "int",
-    "deterioration_next_12h": "int",
+    **dict.fromkeys(CLINICAL_INTEGERS, "int"),
 }
 INTEGER_FIELDS = {name: kind for name, kind in EVENT_FIELDS.items() if kind in ("int", "bigint")}
 TEXT_FIELDS = tuple(name for name, kind in EVENT_FIELDS.items() if kind == "string")
 
-# A typed observation has the fields of an event, with its times as timestamps.
-OBSERVATION_COLUMNS = tuple("event_timestamp" if name == "event_time" else name for name in EVENT_FIELDS)
+# A typed observation has the fields of an event, with its two times as timestamps.
+OBSERVATION_COLUMNS = (
+    "sim_patient_id",
+    "source_dataset",
+    "simulation_type",
+    "sim_device_id",
+    "sim_gateway_id",
+    "department",
+    "batch_id",
+    "cycle",
+    "csv_row_number",
+    "event_timestamp",
+    "ingestion_time",
+    "patient_id",
+    "admission_type",
+    *MEASUREMENTS,
+    *CLINICAL_INTEGERS,
+)
 
 SILVER_DERIVED = ("event_timestamp", "event_date", "abnormal_vitals_flag", "sepsis_risk_category")
 SILVER_COLUMNS = (*EVENT_FIELDS, *SILVER_DERIVED, "silver_processed_at")

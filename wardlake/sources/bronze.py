@@ -7,28 +7,35 @@ Files that lie directly in hour folders are read just the same.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.sql import named
+from wardlake.functions.json_values import EXACT_JSON_OPTIONS
+from wardlake.functions.sql import derive, named, once
 from wardlake.functions.times import epoch_hour, utc_date
 from wardlake.operators.events import EventSchema
-from wardlake.sources.files import folder_of, percent_decoded, relative_file_path
+from wardlake.sources.files import checked_name, folder_of
 from wardlake.sources.partitioned import write_partitioned
+from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 
-_JSON_OPTIONS = """map(
-    'ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX')"""
 
-
-def read_bronze_lines(spark: SparkSession, bronze: str) -> DataFrame:
+def read_bronze_lines(spark: SparkSession, bronze: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Every line below ``bronze``, byte for byte: ``file_path``, relative to it, and ``raw_line``."""
-    lines = spark.read.text(bronze, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(*named(file_path=percent_decoded(relative_file_path(spark, bronze)), raw_line="value"))
+    files = read_text_files(spark, bronze, whole_file_bytes=whole_file_bytes)
+    pieces = derive(files.whole, pieces=once(r"split(content, '\n')"))
+    lines = pieces.selectExpr("file_path", "explode(slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')))")
+    if files.lines is not None:
+        lines = lines.union(files.lines.select("file_path", "text"))
+    return lines.toDF("file_path", "raw_line")
+
+
+def discover_schema(spark: SparkSession, bronze: str) -> EventSchema:
+    """The merged schema of all events below ``bronze``."""
+    return EventSchema.discover(read_bronze_lines(spark, bronze))
 
 
 def read_bronze(spark: SparkSession, bronze: str, schema: EventSchema | None = None) -> DataFrame:
     """The events below ``bronze``. Without ``schema`` it is discovered first, at the price of a second pass."""
-    lines = read_bronze_lines(spark, bronze)
-    return (schema or EventSchema.discover(lines)).events(lines)
+    return (schema or discover_schema(spark, bronze)).events(read_bronze_lines(spark, bronze))
 
 
 def hour_folder(file_path: str) -> str:
@@ -37,21 +44,20 @@ def hour_folder(file_path: str) -> str:
 
 
 def write_bronze(events: DataFrame, bronze: str, write_id: str, write_time: str = "ingestion_time") -> int:
-    """Append typed events with all their columns, nulls too, under the hour of the column ``write_time``."""
-    lines = events.select(*named(raw_line=f"to_json(struct(*), {_JSON_OPTIONS})", _written_at=write_time))
-    return write_partitioned(_in_hours(lines, "_written_at"), _write_folder(bronze, write_id), HOUR_PARTS, "text")
+    """Append typed events with all their columns, nulls too, under the hour of the SQL ``write_time``."""
+    lines = events.select(*named(raw_line=f"to_json(struct(*), {EXACT_JSON_OPTIONS})", _written_at=write_time))
+    return write_partitioned(_in_hours(lines, "_written_at"), write_folder(bronze, write_id), HOUR_PARTS, "text")
 
 
 def write_bronze_lines(lines: DataFrame, bronze: str, write_id: str, write_time: str) -> int:
     """Append ready JSON lines under the one hour of the SQL timestamp ``write_time``; this needs no shuffle."""
-    folder = _write_folder(bronze, write_id)
+    folder = write_folder(bronze, write_id)
     return write_partitioned(_in_hours(lines, write_time), folder, HOUR_PARTS, "text", rebalance=False)
 
 
-def _write_folder(bronze: str, write_id: str) -> str:
-    if not write_id.replace("-", "").replace("_", "").isalnum():
-        raise ValueError(f"A write id has only letters, digits, '-' and '_': {write_id!r}")
-    return f"{bronze}/write={write_id}"
+def write_folder(bronze: str, write_id: str) -> str:
+    """The folder that one write owns."""
+    return f"{bronze}/write={checked_name(write_id)}"
 
 
 def _in_hours(lines: DataFrame, write_time: str) -> DataFrame:

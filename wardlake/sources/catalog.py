@@ -6,12 +6,12 @@ from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from wardlake.functions.sql import identifier, literal
 from wardlake.operators.events import EventSchema
 from wardlake.sources.bronze import HOUR_PARTS
 from wardlake.sources.files import Files, data_folders
+from wardlake.sources.partitioned import PartitionedTable, merged_parquet_schema
 
 logger = logging.getLogger(__name__)
 
@@ -42,14 +42,15 @@ def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str | Non
     return [_partition_values(name) for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def register_parquet_table(spark: SparkSession, table: str, path: str, partition_by: Mapping[str, DataType]) -> None:
-    """Create or update a table with the merged schema and the partitions of the files below ``path``."""
-    found = spark.read.parquet(path, mergeSchema=True)
-    partition_types = {name: kind.simpleString() for name, kind in partition_by.items()}
-    columns = {name: kind for name, kind in found.dtypes if name not in partition_by}
-    if known := _define_table(spark, table, "parquet", path, columns, partition_types):
-        stored = [_partition_values(folder) for (folder,) in data_folders(spark, path).collect()]
-        _log_vanished_partitions(table, known, stored)
+def register_parquet_table(table: str, stored: PartitionedTable) -> None:
+    """Create or update a table with the merged schema and the partitions of the files of ``stored``."""
+    spark = stored.spark
+    schema = merged_parquet_schema(spark, stored.path) or stored.read().schema
+    partition_types = {name: kind.simpleString() for name, kind in stored.partition_by.items()}
+    columns = {field.name: field.dataType.simpleString() for field in schema if field.name not in partition_types}
+    if known := _define_table(spark, table, "parquet", stored.path, columns, partition_types):
+        folders = data_folders(spark, stored.path).collect()
+        _log_vanished_partitions(table, known, [_partition_values(folder) for (folder,) in folders])
     spark.catalog.recoverPartitions(table)
 
 

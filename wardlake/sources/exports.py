@@ -24,7 +24,7 @@ def publish_csv(rows: DataFrame, path: str, order_by: Sequence[str], columns: Se
     """
     columns = columns or rows.columns
     files = Files(rows.sparkSession, path)
-    with files.new_folder(files.qualified(path).rpartition("/")[0], "_publishing") as staging:
+    with files.new_folder(files.parent(path), "_publishing") as staging:
         sort_nulls_last(rows, order_by).select(*columns).write.csv(f"{staging}/pieces", **_CSV_OPTIONS)
         pieces = sorted(files.find(staging, "pieces/part-*"), key=lambda piece: int(piece.split("-")[1]))
         files.concatenate(",".join(columns) + "\n", [f"{staging}/{piece}" for piece in pieces], f"{staging}/whole.csv")

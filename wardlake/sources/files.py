@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import named
 
+_PARALLEL_MOVES = 8
+
 
 class Files:
     """The Hadoop file system that holds ``path``."""
@@ -34,6 +37,9 @@ class Files:
         """``path`` made absolute, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def parent(self, path: str) -> str:
+        return self.qualified(path).rpartition("/")[0]
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob, relative to it and sorted."""
         found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
@@ -71,6 +77,11 @@ class Files:
         elif not (self._fs.mkdirs(new.getParent()) and self._fs.rename(old, new)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, source: str, pattern: str, target: str) -> None:
+        """Move the files below ``source`` that match a glob to the same places below ``target``."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda file: self.move(f"{source}/{file}", f"{target}/{file}"), self.find(source, pattern)))
+
     def concatenate(self, head: str, parts: Sequence[str], target: str) -> None:
         """Write ``head`` and then the bytes of ``parts`` to a new file, in constant memory."""
         output = self._fs.create(self._path(target))
@@ -105,11 +116,21 @@ class OwnFolder:
         self._fs.deleteOnExit(self._location)
         return self.path
 
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *failure: object) -> None:
-        self._fs.delete(self._location, True)
+        self.remove()
+
+
+def checked_name(name: str) -> str:
+    """``name``, provided that it is safe as the name of a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+        raise ValueError(f"Use only letters, digits, '-' and '_' in an id: {name!r}")
+    return name
 
 
 def escape_glob(path: str) -> str:

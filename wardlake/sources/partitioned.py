@@ -5,7 +5,7 @@ a time, and a reader that runs during an update may see only part of it.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, DateType, StringType, StructField, Struc
 
 from wardlake.functions.sql import derive, join_on, literals, named
 from wardlake.session import default_settings
-from wardlake.sources.files import Files, folder_of, relative_file_path
+from wardlake.sources.files import Files, checked_name, folder_of, relative_file_path
 from wardlake.sources.workspace import materialize
 
 BY_DATE = {"event_date": DateType()}
@@ -27,7 +27,7 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k
 def write_partitioned(
     rows: DataFrame,
     path: str,
-    partition_by: Sequence[str],
+    partition_by: Collection[str],
     file_format: str = "parquet",
     keep_other_partitions: bool = False,
     rebalance: bool = True,
@@ -53,8 +53,9 @@ def write_partitioned(
 class PartitionedTable:
     """The table at ``path``, partitioned by the columns of ``partition_by``, which also gives their types.
 
-    A folder name can't tell an empty text from null. With ``keep_empty_text`` a marker column is
-    stored that lets `read` restore the difference.
+    The schema is kept beside the data, so that an empty table can be read and a column that only
+    later files have is not missed. A folder name can't tell an empty text from null; with
+    ``keep_empty_text`` a marker column is stored from which `read` restores the difference.
     """
 
     def __init__(
@@ -62,24 +63,16 @@ class PartitionedTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self._partition_by = dict(partition_by)
-        texts = [name for name, kind in partition_by.items() if kind == StringType()]
-        self._markers = {f"_{name}_is_empty": name for name in texts}
+        self.partition_by = dict(partition_by)
+        self._markers = {f"_{name}_is_empty": name for name, kind in partition_by.items() if kind == StringType()}
         self._keep_empty_text = keep_empty_text
         self._files = Files(spark, path)
-        self._journal = f"{path}/_updates/journal"
-        self._last_update = f"{path}/_updates/last.json"
-        self._schema: StructType | None = None
-
-    def has_data(self) -> bool:
-        """Whether any data file has been written."""
-        try:
-            self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return False
-        return True
+        self._schema_file = f"{path}/_schema.json"
+        self._update_file = f"{path}/_updates/last.json"
+
+    def exists(self) -> bool:
+        """Whether the table has been written, even without rows."""
+        return self._schema() is not None
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the ``partitions`` that `partitions_of` named."""
@@ -92,13 +85,20 @@ class PartitionedTable:
         names = reduce(DataFrame.union, (rows.selectExpr(self._partition_name()) for rows in frames))
         return [name for (name,) in names.distinct().collect()]
 
+    def is_in(self, partitions: Sequence[str]) -> str:
+        """SQL for whether a row belongs to ``partitions``. It uses partition columns only, so it prunes folders."""
+        return f"{self._partition_name()} IN ({literals(partitions)})" if partitions else "false"
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, leaving no stale partition, and return the number of rows."""
-        return write_partitioned(self._stored_form(rows), self.path, list(self._partition_by))
+        rows = self._stored_form(rows)
+        written = write_partitioned(rows, self.path, self.partition_by)
+        self._files.write_text(self._schema_file, rows.schema.json())
+        return written
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` have. ``rows`` must not be read from this table."""
-        return write_partitioned(self._stored_form(rows), self.path, list(self._partition_by), keep_other_partitions=True)
+        write_partitioned(self._admit(rows), self.path, self.partition_by, keep_other_partitions=True)
 
     def append_once(self, rows: DataFrame, delivery_id: str) -> None:
         """Append ``rows`` unless that delivery has been appended before.
@@ -106,86 +106,112 @@ class PartitionedTable:
         The files are written aside and then moved into their partitions. Their folder stays as the
         record of the delivery, so a rerun only moves whatever a stopped run has left there.
         """
-        staging = f"{self.path}/_deliveries/{delivery_id}"
+        staging = f"{self.path}/_deliveries/{checked_name(delivery_id)}"
         if not self._files.exists(f"{staging}/_complete"):
-            write_partitioned(self._stored_form(rows), staging, list(self._partition_by))
+            write_partitioned(self._admit(rows), staging, self.partition_by)
             self._files.write_text(f"{staging}/_complete", "")
-        for file in self._files.find(staging, "*=*/" * len(self._partition_by) + "part-*"):
-            self._files.move(f"{staging}/{file}", f"{self.path}/{file}")
+        self._files.move_all(staging, "*=*/" * len(self.partition_by) + "part-*", self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], rows_can_move: bool = False) -> None:
-        """Replace the rows that share ``keys`` with ``changes``, and add the other changes.
+        """Replace the rows that share ``keys`` with ``changes``, and add the other changes. Safe to repeat.
 
-        Only the partitions concerned are rewritten. Set ``rows_can_move`` unless the keys decide a row's
-        partition; the stored keys are then searched for the partitions that rows leave.
+        Set ``rows_can_move`` unless the keys decide a row's partition; the stored keys are then
+        searched for the partitions that rows leave.
         """
         self.finish_update()
-        if not self.has_data():
+        if not self.exists():
             self.overwrite(changes)
             return
         changes = materialize(changes)
-        changed_keys = changes.select(*keys)
-        leaving = [join_on(self.read(), changed_keys, keys, "left_semi")] if rows_can_move else []
-        partitions = self.partitions_of(changes, *leaving)
-        if partitions:
-            kept = join_on(self.read(partitions), changed_keys, keys, "left_anti")
-            self.update(kept.unionByName(changes, allowMissingColumns=True), partitions if rows_can_move else [])
-
-    def update(self, rows: DataFrame, partitions: Sequence[str], update_id: str | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they have.
-
-        ``rows`` may be read from this table. They go to a journal before any partition is touched, so
-        that `finish_update` can complete the change if the job stops halfway.
+        replaced = join_on(self.read(), changes.select(*keys), keys, "left_semi") if rows_can_move else changes
+        self.update(changes, changes.select(*keys), self.partitions_of(changes, replaced))
+
+    def update(
+        self, added: DataFrame, removed_keys: DataFrame, partitions: Sequence[str], update_id: str | None = None
+    ) -> None:
+        """Rewrite ``partitions`` without the rows that match ``removed_keys`` and with the ``added`` ones.
+
+        ``partitions`` must include those of ``added``. Their new content goes to a journal before any
+        of them is touched, so that `finish_update` can complete the change if the job stops halfway.
         """
-        stored = self._stored_form(rows)
-        stored.write.parquet(self._journal, mode="overwrite")
-        journal = self.spark.read.schema(stored.schema).parquet(self._journal)
-        emptied = sorted(set(partitions) - set(self.partitions_of(journal))) if partitions else []
-        folders = self._scan(emptied).selectExpr(folder_of(relative_file_path(self.spark, self.path))) if emptied else None
-        pending = [folder for (folder,) in folders.distinct().collect()] if emptied else []
-        self._files.write_text(self._last_update, json.dumps({"id": update_id, "applied": False, "emptied": pending}))
+        added = self._admit(added)
+        kept = self._stored_form(join_on(self.read(partitions), removed_keys, removed_keys.columns, "left_anti"))
+        journal = self._files.new_folder(f"{self.path}/_updates", "journal")
+        kept.unionByName(added, allowMissingColumns=True).write.parquet(journal.path, mode="append")
+
+        emptied = set(partitions) - set(self.partitions_of(self._read_journal(journal.path)))
+        update = {"id": update_id, "journal": journal.path, "emptied": self._folders(sorted(emptied))}
+        self._files.write_text(self._update_file, json.dumps(update))
         self.finish_update()
+        journal.remove()
 
     def finish_update(self) -> str | None:
-        """Apply the journal if that is still to be done, and return the id of the last `update`."""
-        text = self._files.read_text(self._last_update)
-        if text is None:
-            return None
-        update = json.loads(text)
-        if not update["applied"]:
-            journal = self.spark.read.parquet(self._journal)
-            write_partitioned(journal, self.path, list(self._partition_by), keep_other_partitions=True)
+        """Apply the journal of an `update` that was cut short, if any, and return the last update's id."""
+        update = json.loads(self._files.read_text(self._update_file) or "{}")
+        if "journal" in update:
+            rows = self._read_journal(update["journal"])
+            write_partitioned(rows, self.path, self.partition_by, keep_other_partitions=True)
             for folder in update["emptied"]:
-                journal.drop(*self._partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-            self._files.write_text(self._last_update, json.dumps({"id": update["id"], "applied": True}))
-        return update["id"]
+                rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+            self._files.write_text(self._update_file, json.dumps({"id": update["id"]}))
+        return update.get("id")
+
+    def _read_journal(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(path)
+
+    def _folders(self, partitions: Sequence[str]) -> list[str]:
+        if not partitions:
+            return []
+        folders = self._scan(partitions).selectExpr(folder_of(relative_file_path(self.spark, self.path)))
+        return [folder for (folder,) in folders.distinct().collect()]
+
+    def _schema(self) -> StructType | None:
+        """The recorded schema, or that of the files where another tool wrote them."""
+        if recorded := self._files.read_text(self._schema_file):
+            return StructType.fromJson(json.loads(recorded))
+        if not self._files.exists(self.path) or (found := merged_parquet_schema(self.spark, self.path)) is None:
+            return None
+        # Spark guesses partition types from folder names, and would take ward "007" for a number.
+        return StructType([StructField(f.name, self.partition_by.get(f.name, f.dataType)) for f in found])
 
     def _scan(self, partitions: Sequence[str] | None) -> DataFrame:
-        if self._schema is None:
-            rows = self.spark.read.parquet(self.path)
-            # Spark guesses partition types from folder names, and would take ward "007" for a number.
-            fields = [StructField(f.name, self._partition_by.get(f.name, f.dataType)) for f in rows.schema]
-            if [field.dataType for field in fields] != [field.dataType for field in rows.schema]:
-                rows = self.spark.read.schema(StructType(fields)).parquet(self.path)
-        else:
-            rows = self.spark.read.schema(self._schema).parquet(self.path)
-        if partitions is None:
-            return rows
-        return rows.where(f"{self._partition_name()} IN ({literals(partitions) or 'NULL'})")
+        if (schema := self._schema()) is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if partitions is None else rows.where(self.is_in(partitions))
 
     def _partition_name(self) -> str:
-        """SQL that names a row's partition. It uses partition columns only, so a filter on it prunes folders."""
         texts = self._markers.values()
-        values = (f"nullif({name}, '') AS {name}" if name in texts else name for name in self._partition_by)
+        values = (f"nullif({name}, '') AS {name}" if name in texts else name for name in self.partition_by)
         return f"to_json(struct({', '.join(values)}))"
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        if self._keep_empty_text:
-            rows = derive(rows, **{marker: f"{name} <=> ''" for marker, name in self._markers.items()})
-        self._schema = rows.schema
+        markers = self._markers if self._keep_empty_text else {}
+        return derive(rows, **{marker: f"{name} <=> ''" for marker, name in markers.items()})
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """The stored form of rows that join the table, whose schema gains their new columns."""
+        rows = self._stored_form(rows)
+        known = {field.name: field for field in self._schema() or []}
+        for field in rows.schema:
+            if field.dataType != known.get(field.name, field).dataType:
+                stored, given = known[field.name].dataType.simpleString(), field.dataType.simpleString()
+                raise TypeError(f"Column {field.name} of {self.path} is {stored}, not {given}")
+        if new := [field for field in rows.schema if field.name not in known]:
+            self._files.write_text(self._schema_file, StructType([*known.values(), *new]).json())
         return rows
 
 
+def merged_parquet_schema(spark: SparkSession, path: str) -> StructType | None:
+    """All columns that any Parquet file below ``path`` has; None if there is no file."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def silver_table(spark: SparkSession, path: str, keep_empty_text: bool = False) -> PartitionedTable:
     """Cleaned observations, partitioned by event date and department."""
     return PartitionedTable(spark, path, BY_DATE_AND_DEPARTMENT, keep_empty_text)

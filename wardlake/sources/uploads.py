@@ -10,54 +10,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions import csv_text
-from wardlake.functions.sql import aggregate, derive, named
+from wardlake.functions.sql import aggregate, derive, named, once
 from wardlake.operators.sequences import Reach, Sequences, nearest, total
-from wardlake.session import default_settings
 from wardlake.sources.datasets import small_frame
-from wardlake.sources.files import Files, escape_glob, percent_decoded, relative_file_path
+from wardlake.sources.files import Files
+from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
 from wardlake.sources.workspace import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
-
 _RECORDS_SCHEMA = "dataset_name string, column_names array<string>, csv_row_number bigint, record string"
+_DATASET_NAME = r"regexp_replace(file_path, r'\.csv\z', '')"
 
 
 def read_uploads(
-    spark: SparkSession, source: str, missing_ok: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    source: str,
+    sizes: Mapping[str, int] | None = None,
+    missing_ok: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of one UTF-8 file, or of every file below a folder."""
+    """The records of one UTF-8 file or of all files below a folder; or only of those that ``sizes`` lists."""
     if not Files(spark, source).exists(source):
         if missing_ok:
             return small_frame(spark, [], _RECORDS_SCHEMA)
         raise FileNotFoundError(f"No upload at {source}")
-    name = _dataset_name(spark, source)
-    small = _read_text(spark, [source], whole=True).where(f"_metadata.file_size <= {whole_file_bytes}")
-    large = _read_text(spark, [source], whole=False).where(f"_metadata.file_size > {whole_file_bytes}")
-    records = _records_of_whole_files(small, name)
-    return records if large.isEmpty() else records.unionByName(_records_of_lines(large, name))
-
-
-def read_upload_files(
-    spark: SparkSession, source: str, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of chosen files below ``source``, given as their paths and sizes, without listing it."""
-    name = _dataset_name(spark, source)
-    records = small_frame(spark, [], _RECORDS_SCHEMA)
-    # Spark would otherwise start a job with one task per path, only to look the files up.
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(len(sizes))}):
-        if small := [path for path, size in sizes.items() if size <= whole_file_bytes]:
-            records = _records_of_whole_files(_read_text(spark, small, whole=True), name)
-        if large := [path for path, size in sizes.items() if size > whole_file_bytes]:
-            records = records.unionByName(_records_of_lines(_read_text(spark, large, whole=False), name))
-    return records
-
-
-def _read_text(spark: SparkSession, paths: list[str], whole: bool) -> DataFrame:
-    return spark.read.text(list(map(escape_glob, paths)), wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-
-
-def _dataset_name(spark: SparkSession, source: str) -> str:
-    return percent_decoded(rf"regexp_replace({relative_file_path(spark, source)}, r'\.csv\z', '')")
+    files = read_text_files(spark, source, sizes, whole_file_bytes)
+    records = _records_of_whole_files(files.whole)
+    return records if files.lines is None else records.unionByName(_records_of_lines(files.lines))
 
 
 def _column_names(header: str) -> str:
@@ -70,43 +48,46 @@ def _as_records(numbered: DataFrame) -> DataFrame:
     return numbered.select("dataset_name", "column_names", *row)
 
 
-def _records_of_whole_files(files: DataFrame, dataset_name: str) -> DataFrame:
-    texts = csv_text.split_records(csv_text.without_byte_order_mark("value"))
-    kept = f"explode(array(filter({texts}, (text, position) -> position = 0 OR text <> '')))"
-    headed = derive(files.select(*named(dataset_name=dataset_name, texts=kept)), column_names=_column_names("texts[0]"))
+def _records_of_whole_files(files: DataFrame) -> DataFrame:
+    kept = f"filter({csv_text.split_records('content')}, (text, position) -> position = 0 OR text <> '')"
+    split = files.select(*named(dataset_name=_DATASET_NAME, texts=once(kept)))
+    headed = derive(split, column_names=_column_names("texts[0]"))
     return _as_records(headed.selectExpr("dataset_name", "column_names", "posexplode(texts) AS (record_no, text)"))
 
 
-def _records_of_lines(lines: DataFrame, dataset_name: str) -> DataFrame:
+def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Reassemble records from physical lines.
 
     A line ends inside or outside a quoted cell. Either that is so however the line began, and the
     line *settles* the state, or it keeps or *flips* the state it began in. The state before a line is
     therefore the last settled one, flipped once for each flip since.
     """
+    has_quote, reopened = """contains(text, '"')""", """concat('"', text)"""
     placed = lines.select(
+        "split_start",
+        "text",
         *named(
-            dataset_name=dataset_name,
-            split_start="_metadata.file_block_start",
+            dataset_name=_DATASET_NAME,
             line_id="monotonically_increasing_id()",
-            text="value",
-            from_outside=f"""int(contains(value, '"') AND {csv_text.ends_inside_quotes("value")})""",
-            from_inside=f"""int(NOT contains(value, '"') OR {csv_text.ends_inside_quotes("concat('\"', value)")})""",
-        )
+            is_empty=f"{csv_text.without_carriage_return('text')} = ''",
+            from_outside=f"int({has_quote} AND {csv_text.ends_inside_quotes('text')})",
+            from_inside=f"int(NOT {has_quote} OR {csv_text.ends_inside_quotes(reopened)})",
+        ),
     )
-    ordered = Sequences.of(derive(placed, flips="int(from_outside > from_inside)"), ["dataset_name"], ["split_start", "line_id"])
+    flips = "int(from_outside > from_inside)"
     settled = "IF(from_outside = from_inside, from_outside + flips_before, NULL)"
     outside = "(coalesce(settled, 0) + flips_before) % 2 = 0"
-    skipped = f"{outside} AND lines_before > 0 AND {csv_text.without_carriage_return('text')} = ''"
+    skipped = f"({outside} AND is_empty AND lines_before > 0)"
     numbered = (
-        ordered.scan(flips_before=total("flips", Reach.BEFORE), lines_before=total("1", Reach.BEFORE))
+        Sequences.of(placed, ["dataset_name"], ["split_start", "line_id"])
+        .scan(flips_before=total(flips, Reach.BEFORE), lines_before=total("1", Reach.BEFORE))
         .scan(settled=nearest(settled, Reach.BEFORE))
-        .scan(records_begun=total(f"int({outside} AND NOT ({skipped}))", Reach.THROUGH))
+        .scan(records_begun=total(f"int({outside} AND NOT {skipped})", Reach.THROUGH))
     )
     joined = r"array_join(sort_array(collect_list(struct(split_start, line_id, text))).text, '\n')"
     records = materialize(
         aggregate(
-            numbered.rows.where(f"NOT ({skipped})"),
+            numbered.rows.where(f"NOT {skipped}"),
             ["dataset_name", *named(record_no="records_begun - 1")],
             text=csv_text.without_carriage_return(joined),
         )

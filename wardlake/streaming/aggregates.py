@@ -67,7 +67,9 @@ def maintain_department_windows(
     return _maintain(windows, table, ["window_start", "department"], checkpoint, every)
 
 
-def maintain_patient_status(observations: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def maintain_patient_status(
+    observations: DataFrame, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the `patient_status` in ``table``, by date last seen, so that those long discharged are not rewritten."""
     status = derive(patient_status(observations), event_date=utc_date("last_event_at"))
     return _maintain(status, table, ["patient_id"], checkpoint, every, rows_can_move=True)

@@ -48,11 +48,30 @@ def merge_spans(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataF
     return aggregate(numbered, ["sim_device_id", "burst"], **_JOINED_SPANS).drop("burst")
 
 
+def _dated(bursts: DataFrame) -> DataFrame:
+    return derive(bursts, event_date=utc_date("ended_at"))
+
+
+def _within_reach(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored bursts that the ``fresh`` ones of their device could touch."""
+    reach = aggregate(
+        fresh,
+        ["sim_device_id"],
+        earliest=_shifted("min(started_at)", -gap_minutes),
+        latest=_shifted("max(ended_at)", gap_minutes),
+    )
+    (first_date,) = reach.selectExpr(utc_date("min(earliest)")).first()
+    recent = stored.where(stored.event_date >= first_date).join(reach, "sim_device_id")
+    return recent.where("ended_at >= earliest AND started_at <= latest").drop("earliest", "latest")
+
+
 def maintain_alarm_bursts(
     observations: DataFrame, table: str, checkpoint: str, gap_minutes: int = BURST_GAP_MINUTES, every: str | None = None
 ) -> StreamingQuery:
     """Keep every device's bursts of abnormal readings in ``table``, by the date on which they end."""
-    alarms = observations.where(f"sim_device_id IS NOT NULL AND event_timestamp IS NOT NULL AND {has_abnormal_vitals()}")
+    alarms = observations.where(
+        f"sim_device_id IS NOT NULL AND event_timestamp IS NOT NULL AND {has_abnormal_vitals()}"
+    )
     single_spans = alarms.select(
         "sim_device_id",
         *named(
@@ -67,15 +86,13 @@ def maintain_alarm_bursts(
         bursts = daily_table(spans.sparkSession, table)
         if bursts.finish_update() == str(batch):
             return
-        merged, revisited = merge_spans(spans, gap_minutes), []
-        if bursts.has_data():
-            fresh = materialize(merged)
-            earliest = fresh.selectExpr(utc_date(_shifted("min(started_at)", -gap_minutes))).first()[0]
-            stored = bursts.read()
-            reachable = stored.where(stored.event_date >= earliest)
-            revisited = bursts.partitions_of(reachable)
-            merged = merge_spans(fresh.unionByName(reachable.drop("event_date")), gap_minutes)
-        bursts.update(derive(merged, event_date=utc_date("ended_at")), revisited, str(batch))
+        merged = materialize(merge_spans(spans, gap_minutes))
+        nearby = _dated(merged).limit(0)
+        if bursts.exists():
+            nearby = materialize(_within_reach(bursts.read(), merged, gap_minutes))
+            merged = materialize(merge_spans(merged.unionByName(nearby.drop("event_date")), gap_minutes))
+        partitions = bursts.partitions_of(_dated(merged), nearby)
+        bursts.update(_dated(merged), nearby.select("sim_device_id", "started_at"), partitions, str(batch))
 
     return for_each_batch(single_spans, absorb, checkpoint, every)
 
@@ -112,7 +129,7 @@ def maintain_alert_followups(
     def absorb(new: DataFrame, _: BatchId) -> None:
         known = daily_table(new.sparkSession, table)
         known.finish_update()
-        if known.has_data():
+        if known.exists():
             new = materialize(new)
             first, last = (utc_date(_shifted("event_timestamp", sign * answer_minutes)) for sign in (-1, 1))
             dates = new.select(*named(event_date=f"explode(sequence({first}, {last}))"))

@@ -11,7 +11,7 @@ from wardlake.schema import DEFAULT_BATCH_SIZE
 from wardlake.sources.bronze import write_bronze_lines
 from wardlake.sources.datasets import small_frame
 from wardlake.sources.files import Files
-from wardlake.sources.uploads import read_upload_files
+from wardlake.sources.uploads import read_uploads
 from wardlake.streaming.runner import BatchId, for_each_batch
 
 FILES_PER_RUN = 10_000
@@ -48,7 +48,7 @@ def ingest_landing(
     def ingest(files: DataFrame, batch: BatchId) -> None:
         session, run_at = files.sparkSession, run_time(now)
         sizes = dict(files.collect())
-        events = event_lines(in_first_batches(read_upload_files(session, landing, sizes), batch_size), run_at)
+        events = event_lines(in_first_batches(read_uploads(session, landing, sizes), batch_size), run_at)
         sent = write_bronze_lines(events, bronze, str(batch), run_timestamp(run_at))
         earlier = read_ledger(session, f"{ledger}/run={batch.number - 1}").first().total_sent if batch.number else 0
         entry = small_frame(session, [(run_at, len(sizes), sent, earlier + sent)], _LEDGER_SCHEMA)

@@ -20,12 +20,16 @@ logger = logging.getLogger(__name__)
 _VERSION_METRICS_SCHEMA = "metric string, value double, description string, version bigint"
 
 
-def score_features(features: DataFrame, model: str, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def score_features(
+    features: DataFrame, model: str, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append to ``table`` a forecast for every feature row, from the model saved at ``model``.
 
     Columns that are not features pass through. The target may be null or absent.
     """
-    labelled = coerce_numeric(features, [TARGET]) if TARGET in features.columns else derive(features, **{TARGET: "double(NULL)"})
+    labelled = coerce_numeric(features, [TARGET]) if TARGET in features.columns else derive(
+        features, **{TARGET: "double(NULL)"}
+    )
     scored = VolumeModel.load(features.sparkSession, model).predict(labelled)
     others = [name for name in features.columns if name not in (*FEATURES, TARGET)]
     return append_to_parquet(forecast_results(scored, others), table, checkpoint, every=every)

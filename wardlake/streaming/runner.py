@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.session import default_settings
+from wardlake.session import default_settings, listing_settings
 from wardlake.sources.files import Files
 from wardlake.sources.workspace import scratch_scope
 
@@ -58,5 +58,6 @@ def append_to_parquet(
 
 def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).start()

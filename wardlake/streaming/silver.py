@@ -14,11 +14,13 @@ from wardlake.operators.events import known_events
 from wardlake.operators.sequences import Reach, Sequences, greatest
 from wardlake.operators.silver import complete_silver, to_silver
 from wardlake.schema import DELIVERY_KEYS
-from wardlake.sources.partitioned import BY_DATE_AND_DEPARTMENT, daily_table, silver_table
+from wardlake.sources.files import Files
+from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.sources.snapshots import SnapshotTable
 from wardlake.sources.workspace import materialize
 from wardlake.streaming.runner import BatchId, append_to_parquet, for_each_batch
 
+_MOMENT = ["source_dataset", "ingestion_time", "event_timestamp"]
 _CLOCK_SCHEMA = "source_dataset string, ingestion_time timestamp_ltz, event_timestamp timestamp_ltz"
 
 
@@ -32,6 +34,7 @@ def clean_bronze(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the events of new bronze files to silver, under the declared schema of known fields."""
+    Files(spark, bronze).make_folder(bronze)
     lines = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").text(
         bronze, lineSep="\n", recursiveFileLookup=True
     )
@@ -61,7 +64,12 @@ def pass_once(observations: DataFrame, table: str, checkpoint: str, every: str |
 
 
 def divert_late_readings(
-    observations: DataFrame, silver: str, late: str, checkpoint: str, late_after_hours: int = 6, every: str | None = None
+    observations: DataFrame,
+    silver: str,
+    late: str,
+    checkpoint: str,
+    late_after_hours: int = 6,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append readings far behind their feed's clock to the table ``late``, and all others to silver.
 
@@ -75,17 +83,16 @@ def divert_late_readings(
         clocks = SnapshotTable(spark, f"{checkpoint}/feed_clocks", _CLOCK_SCHEMA)
         if clocks.version() == str(batch):
             return
-        known = derive(rows, _is_new="true").unionByName(clocks.read(), allowMissingColumns=True)
-        # Within one delivery rows come by event time, so none can make another of the same delivery late.
-        ordered = Sequences.of(known, ["source_dataset"], ["ingestion_time", "event_timestamp", "sim_patient_id"])
+        moments = rows.select(*_MOMENT).where("event_timestamp IS NOT NULL").union(clocks.read()).distinct()
+        # Within one delivery moments come by event time, so none can make another of that delivery late.
+        ordered = Sequences.of(moments, _MOMENT[:1], _MOMENT[1:])
         timed = materialize(ordered.scan(feed_clock=greatest("event_timestamp", Reach.BEFORE)).rows)
-
         behind = micros_between("event_timestamp", "feed_clock")
-        is_late = f"coalesce({behind} > {late_after_hours * MICROS_PER_HOUR}, false)"
-        new = complete_silver(timed.where("_is_new").drop("_is_new"))
-        diverted = derive(new.where(is_late), minutes_behind=f"{behind} / {MICROS_PER_MINUTE}")
-        daily_table(spark, late).append_once(diverted, str(batch))
-        on_time = new.where(f"NOT {is_late}").drop("feed_clock")
+        overdue = timed.where(f"{behind} > {late_after_hours * MICROS_PER_HOUR}")
+        overdue = materialize(derive(overdue, minutes_behind=f"{behind} / {MICROS_PER_MINUTE}"))
+
+        daily_table(spark, late).append_once(complete_silver(rows.join(overdue, _MOMENT)), str(batch))
+        on_time = complete_silver(rows.join(overdue, _MOMENT, "left_anti"))
         silver_table(spark, silver, keep_empty_text=True).append_once(on_time, str(batch))
         clocks.commit(_last_two_advances(timed), str(batch))
 
@@ -93,7 +100,7 @@ def divert_late_readings(
 
 
 def _last_two_advances(timed: DataFrame) -> DataFrame:
-    advancing = timed.where("event_timestamp IS NOT NULL AND (feed_clock IS NULL OR event_timestamp > feed_clock)")
+    advancing = timed.where("feed_clock IS NULL OR event_timestamp > feed_clock")
     advances = aggregate(advancing, ["source_dataset", "ingestion_time"], event_timestamp="max(event_timestamp)")
     recency = "row_number() OVER (PARTITION BY source_dataset ORDER BY ingestion_time DESC)"
     return derive(advances, recency=recency).where("recency <= 2").drop("recency")
