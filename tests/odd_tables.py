@@ -137,7 +137,7 @@ def csv_record(cells: list[str]) -> str:
 
 
 def _uploads(rng: random.Random) -> dict[str, list[str]]:
-    numbers = ["7", "007", "-3", "121.5", "5.0", " 8 ", "\t9 ", "+1", ".5", "1,000", "TRUE", "N/A", "", "9" * 20]
+    numbers = ["7", "007", "-3", "121.5", "5.0", " 8\u00a0", "\t9 ", "+1", ".5", "1,000", "TRUE", "N/A", "", "9" * 20]
     cells = {
         "Department": [" ICU", "ICU", "icu", "none", "Ward 2 "],
         "Admission-Type": ["ED", 'Transfer, "external"', "NULL"],
@@ -162,13 +162,13 @@ def _uploads(rng: random.Random) -> dict[str, list[str]]:
         "_odd: 50%25/name+é.csv": ["a", "A", "a_2", "", "%%%", "12h Flag", "Créatinine", "heart_rate", "HEART RATE"],
         "own lineage": ["Batch ID", "Source Dataset", "SIM patient id", "csv_row_number", "patient_id"],
     }
-    uploads = {"header only": ["﻿x,y"]}
+    uploads = {"header only": ["\ufeffx,y"]}
     for name, header in headers.items():
         rows = (
             [rng.choice(cells.get(column, numbers)) for column in [*header, ""]] for _ in range(rng.choice([52, 83]))
         )
         uploads[name] = [
-            "﻿" + csv_record(header),
+            "\ufeff" + csv_record(header),
             *(csv_record(row[: rng.choice([0, 2, -1, -1, -1, 99])]) for row in rows),
         ]
     return uploads

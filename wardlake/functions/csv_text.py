@@ -54,7 +54,7 @@ def split_cells(record: str) -> str:
     return f"""IF(
         contains({record}, '"'),
         transform(
-            regexp_extract_all({record} || ',', {literal(f"({_CELL}),")}, 1),
+            regexp_extract_all(',' || {record}, {literal(f",({_CELL})")}, 1),
             cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
         split({record}, ','))"""
 

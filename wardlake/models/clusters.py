@@ -35,7 +35,7 @@ def cluster_patients(observations: DataFrame, clusters: int = 4, restarts: int =
     A patient whose medians are sensor glitches can capture a centre, so the tightest of several runs is kept.
     """
     patients, count = materialize_counted(typical_vitals(observations))
-    if count == 0:
+    if patients.select(*MEDIANS).distinct().limit(2).count() < 2:
         return patients.selectExpr("*", "0 AS cluster_id")
     points = VectorAssembler(inputCols=list(MEDIANS), outputCol="medians").transform(patients)
     scaled = StandardScaler(inputCol="medians", outputCol="features", withMean=True).fit(points).transform(points)

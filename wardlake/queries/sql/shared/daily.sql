@@ -17,7 +17,8 @@ SELECT
     event_date, department, admission_type, sepsis_risk_category,
     count(*) AS total_records,
     sum(COLUMNS('(.*)_flag'))::BIGINT AS "\1_count",
-    ((20000 * sum(COLUMNS('(.*)_flag')) + count(*)) // (2 * count(*))) / 10000 AS "\1_rate",
+    sign(sum(COLUMNS('(.*)_flag')))
+        * ((20000 * abs(sum(COLUMNS('(.*)_flag'))) + count(*)) // (2 * count(*))) / 10000 AS "\1_rate",
     sign(sum(COLUMNS('avg_.*'))) * ((abs(sum(COLUMNS('avg_.*'))) + 500000 * count(COLUMNS('avg_.*')))
         // (1000000 * count(COLUMNS('avg_.*')))) / 10000 AS "\0"
 FROM units
