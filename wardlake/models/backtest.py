@@ -15,24 +15,31 @@ TEST_HOURS = 168
 
 # The trailing means that the model sees: a count of the series, and over how many hours.
 _TRAILING = (
-    ("deterioration_cases", 6),
+    ("deterioration_cases", 3),
     ("deterioration_cases", 24),
     ("deterioration_cases", 168),
-    ("abnormal_vitals_cases", 24),
-    ("total_records", 6),
+    ("total_records", 3),
+    ("total_records", 168),
 )
+# The rhythms of a hospital, in hours: the day, the week, and the half week that shapes the weekend.
+_PERIODS = (24, 168, 84)
 
 
 def _predictors() -> dict[str, str]:
-    """What is known a day ahead: the department's mean so far, and how far each trailing mean is from its own."""
+    """What is known a day ahead: trailing means, and calendar waves scaled to the department's usual volume."""
 
     def mean(count: str, hours: int | None = None) -> str:
         first = "UNBOUNDED" if hours is None else HORIZON_HOURS + hours - 1
         frame = f"ROWS BETWEEN {first} PRECEDING AND {HORIZON_HOURS} PRECEDING"
         return f"coalesce(avg({count}) OVER ({DEPARTMENT_HOURS} {frame}), 0)"
 
-    levels = {f"usual_{count}": mean(count) for count in ("deterioration_cases", "total_records")}
-    return levels | {f"{count}_{hours}h": f"{mean(count, hours)} - {mean(count)}" for count, hours in _TRAILING}
+    usual = mean("deterioration_cases")
+    waves = {
+        f"{wave}_{period}h": f"{usual} * {wave}(2 * pi() * pmod({epoch_hour('hour_start')}, {period}) / {period})"
+        for period in _PERIODS
+        for wave in ("sin", "cos")
+    }
+    return {"usual_cases": usual} | {f"{count}_{hours}h": mean(count, hours) for count, hours in _TRAILING} | waves
 
 
 def backtest(silver: DataFrame, test_hours: int = TEST_HOURS) -> DataFrame:

@@ -29,20 +29,13 @@ def typical_vitals(observations: DataFrame) -> DataFrame:
     return patients.dropna(subset=MEDIANS)
 
 
-def cluster_patients(observations: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
-    """`typical_vitals` with a ``cluster_id`` from k-means on the standardised medians.
-
-    A patient whose medians are sensor glitches can capture a centre, so the tightest of several runs is kept.
-    """
+def cluster_patients(observations: DataFrame, clusters: int = 4) -> DataFrame:
+    """`typical_vitals` with a ``cluster_id`` from k-means on the standardised medians."""
     patients, count = materialize_counted(typical_vitals(observations))
     if patients.select(*MEDIANS).distinct().limit(2).count() < 2:
         return patients.selectExpr("*", "0 AS cluster_id")
     points = VectorAssembler(inputCols=list(MEDIANS), outputCol="medians").transform(patients)
     scaled = StandardScaler(inputCol="medians", outputCol="features", withMean=True).fit(points).transform(points)
     with training_layout(scaled.select("patient_id", "features"), count, ["patient_id"]) as arranged:
-        fits = [
-            KMeans(k=clusters, seed=SEED + attempt, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(arranged)
-            for attempt in range(restarts)
-        ]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*patients.columns, "cluster_id")
+        model = KMeans(k=clusters, seed=SEED, maxIter=30, tol=0.01, predictionCol="cluster_id").fit(arranged)
+    return model.transform(scaled).select(*patients.columns, "cluster_id")
