@@ -1,5 +1,7 @@
 """The probability that a patient deteriorates within 12 hours of a reading."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,12 +15,16 @@ from wardlake.operators.versions import latest_versions
 from wardlake.schema import MEASUREMENTS
 from wardlake.sources.workspace import materialize_counted
 
+logger = logging.getLogger(__name__)
+
 # What is known at the bedside. The length of the stay and its outcomes are known only afterwards.
 INPUTS = (*MEASUREMENTS, "hour_from_admission", "age", "mobility_score", "comorbidity_index", "nurse_alert")
 
 # Inputs are clamped to these quantiles of the training rows, which tames sensor glitches such as 999.
 _CLAMP_SHARES = (0.005, 0.995)
 
+_SHOWN = ("sim_patient_id", "patient_id", "actual")
+
 
 def _tamed_inputs(train: DataFrame) -> dict[str, str]:
     """SQL for every input, clamped, and with the median in place of a missing value."""
@@ -35,7 +41,7 @@ def score_unseen_patients(observations: DataFrame) -> DataFrame:
     """Fit a logistic regression on three quarters of the patients and score the readings of the others.
 
     The split is by patient, because readings of one stay resemble each other too much to test on.
-    Raises ``ValueError`` if no reading is left for training.
+    Without any reading to train on, nothing is known and every probability is one half.
     """
     inputs = derive(
         observations, actual="deterioration_next_12h", **{name: finite(f"double({name})") for name in INPUTS}
@@ -46,15 +52,15 @@ def score_unseen_patients(observations: DataFrame) -> DataFrame:
         derive(labelled, is_test=f"{digest(str(SEED), 'patient_id')} < '4'"), "NOT is_test"
     )
     if training_rows == 0:
-        raise ValueError("No labelled reading is left for training")
+        logger.warning("No labelled reading is left for training")
+        return split.select(*_SHOWN, *named(probability="0.5D"))
 
     tamed = derive(split, **_tamed_inputs(split.where("NOT is_test")))
     encoded = fit_encoder(tamed.where("NOT is_test"), CATEGORIES, INPUTS).transform(tamed)
     regression = LogisticRegression(labelCol="actual", family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
     model = regression.fit(encoded.where("NOT is_test"))
-    terms = [f"{double(weight)} * slots[{slot}]" for slot, weight in enumerate(model.coefficients.toArray())]
-    log_odds = " + ".join([double(model.intercept), *terms])
+    weights = ", ".join(map(double, model.coefficients.toArray()))
+    terms = f"zip_with(slots, array({weights}), (slot, weight) -> slot * weight)"
+    log_odds = f"aggregate({terms}, {double(model.intercept)}, (total, term) -> total + term)"
     held_out = encoded.where("is_test").withColumn("slots", vector_to_array("features"))
-    return held_out.select(
-        "sim_patient_id", "patient_id", "actual", *named(probability=f"1 / (1 + exp(-({log_odds})))")
-    )
+    return held_out.select(*_SHOWN, *named(probability=f"1 / (1 + exp(-{log_odds}))"))

@@ -8,8 +8,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-ROWS_PER_TRAINING_TASK = 500_000
-MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 250_000
+MIN_TRAINING_TASKS = 2
 
 
 def fit_encoder(train: DataFrame, categories: Sequence[str], numeric: Sequence[str]) -> PipelineModel:

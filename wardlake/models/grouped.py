@@ -55,9 +55,9 @@ def predict_by_group(
 
     Returns the group, ``row_id``, the target, ``max_depth`` and a ``prediction`` of at least 0.
     """
-    split = materialize(split.select(group, "row_id", "is_test", *FEATURES, TARGET))
+    split = materialize(split.select(group, "row_id", "draw", "is_test", *FEATURES, TARGET))
     sizes = materialize(aggregate(split, [group], group_rows="count(*)", training_rows="count_if(NOT is_test)"))
-    small = join_on(split, sizes.where(f"group_rows <= {task_row_limit}"), [group])
+    small = join_on(split.drop("draw"), sizes.where(f"group_rows <= {task_row_limit}"), [group])
     predictions = [_predict_in_tasks(small, group, list(depths), settings)]
     for large in sizes.where(f"group_rows > {task_row_limit}").toLocalIterator():
         rows = materialize(split.where(split[group].eqNullSafe(large[group])))
@@ -92,7 +92,10 @@ def _predict_in_tasks(split: DataFrame, group: str, depths: list[int], settings:
     tasks = f"int(least(ceil(group_rows / {ROWS_PER_TREE_TASK}), {MAX_TREE_TASKS}))"
     shared = derive(split, tasks=tasks).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
     # A fixed count keeps adaptive execution from merging groups that are small in bytes but not in work.
-    spread = shared.repartition(4 * shuffle_partitions(split.sparkSession), group, "task")
+    spark = split.sparkSession
+    spread = shared.repartition(
+        max(shuffle_partitions(spark), 8 * spark.sparkContext.defaultParallelism), group, "task"
+    )
     result_schema = split.selectExpr(*kept, "array(double(NULL)) AS sums").schema
     partial = spread.groupBy(group, "task").applyInArrow(grow, result_schema.toNullable())
     by_depth = partial.selectExpr(

@@ -5,15 +5,15 @@ accuracy says how well the inputs explain the volume. `wardlake.models.backtest`
 """
 
 import json
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.sql import derive, named
+from wardlake.functions.sql import derive, identifier, named
 from wardlake.models.encoding import fit_encoder, slot_owners, training_layout
 from wardlake.models.training_rows import (
     CATEGORIES,
@@ -26,6 +26,7 @@ from wardlake.models.training_rows import (
     impute_median,
     prepare_and_split,
 )
+from wardlake.session import concurrently
 from wardlake.sources.datasets import small_frame
 from wardlake.sources.files import Files
 from wardlake.sources.workspace import materialize
@@ -43,6 +44,10 @@ class ForestSettings:
 
 DEFAULT_FOREST = ForestSettings()
 
+# MLlib ships the whole growing forest to every task at every level, and waits in between. The trees
+# are independent, so they are grown as this many smaller forests at once, which is about three times faster.
+GROVES = 5
+
 
 @dataclass(frozen=True)
 class VolumeModel:
@@ -50,52 +55,69 @@ class VolumeModel:
 
     medians: Mapping[str, float]
     encoder: PipelineModel
-    forest: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
 
     @classmethod
     def fit(
         cls, train: DataFrame, row_count: int, medians: Mapping[str, float], settings: ForestSettings = DEFAULT_FOREST
     ) -> "VolumeModel":
-        """Fit on ``row_count`` prepared rows. The same rows give the same model on any cluster."""
-        regressor = RandomForestRegressor(
-            labelCol=TARGET,
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-        )
-        with training_layout(train.select(*FEATURES, TARGET), row_count, [*FEATURES, TARGET]) as arranged:
+        """Fit on ``row_count`` rows of a `Split`. The same rows give the same model on any cluster."""
+        regressors = [
+            RandomForestRegressor(
+                labelCol=TARGET,
+                predictionCol=f"_grove_{grove}",
+                numTrees=len(range(grove, settings.trees, GROVES)),
+                maxDepth=settings.depth,
+                maxBins=settings.bins,
+                # MLlib adds the partition's number to the seed, so the groves' seeds must lie far apart.
+                seed=settings.seed + grove * 2**24,
+                featureSubsetStrategy="all",
+            )
+            for grove in range(min(GROVES, settings.trees))
+        ]
+        with training_layout(
+            train.select(*FEATURES, TARGET, "draw"), row_count, ["draw", *FEATURES, TARGET]
+        ) as arranged:
             encoder = fit_encoder(arranged, CATEGORIES, NUMERIC_FEATURES)
-            return cls(medians, encoder, regressor.fit(encoder.transform(arranged)))
+            examples = encoder.transform(arranged)
+            groves = concurrently(train.sparkSession, [partial(regressor.fit, examples) for regressor in regressors])
+        return cls(medians, encoder, groves)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Prepare raw or prepared feature rows, batch or stream, and add a ``prediction`` of at least 0."""
         encoded = self.encoder.transform(impute_median(clean_features(rows), self.medians))
-        return self.forest.transform(encoded).select(*rows.columns, *named(prediction="greatest(prediction, 0)"))
+        votes = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in self.groves)
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        scored = PipelineModel(list(self.groves)).transform(encoded)
+        return scored.select(*map(identifier, rows.columns), *named(prediction=f"greatest(({votes}) / {trees}, 0)"))
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the reduction in squared error, ranked; a category's slots are added up."""
-        shares: Counter[str] = Counter(dict.fromkeys(FEATURES, 0.0))
-        for feature, share in zip(slot_owners(self.encoder), self.forest.featureImportances.toArray(), strict=True):
+        by_slot = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
+        shares = dict.fromkeys(FEATURES, 0.0)
+        for feature, share in zip(slot_owners(self.encoder), by_slot / (by_slot.sum() or 1), strict=True):
             shares[feature] += float(share)
         ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return small_frame(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder. The medians come last and mark it as complete."""
-        PipelineModel([*self.encoder.stages, self.forest]).save(f"{path}/stages")
-        Files(spark, path).write_text(f"{path}/medians.json", json.dumps(dict(self.medians)))
+        """Store the model in a new folder. Its description comes last and marks it as complete."""
+        parts = {"encoder": self.encoder} | {f"grove-{number}": grove for number, grove in enumerate(self.groves)}
+        concurrently(spark, [partial(part.save, f"{path}/{name}") for name, part in parts.items()])
+        description = {"medians": dict(self.medians), "groves": len(self.groves)}
+        Files(spark, path).write_text(f"{path}/model.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VolumeModel":
         """A model that `save` stored."""
-        medians = Files(spark, path).read_text(f"{path}/medians.json")
-        if medians is None:
+        text = Files(spark, path).read_text(f"{path}/model.json")
+        if text is None:
             raise FileNotFoundError(f"No complete model at {path}")
-        *encoding, forest = PipelineModel.load(f"{path}/stages").stages
-        return cls(json.loads(medians), PipelineModel(encoding), forest)
+        description = json.loads(text)
+        loaders = [partial(RandomForestRegressionModel.load, f"{path}/grove-{n}") for n in range(description["groves"])]
+        encoder, *groves = concurrently(spark, [partial(PipelineModel.load, f"{path}/encoder"), *loaders])
+        return cls(description["medians"], encoder, groves)
 
 
 @dataclass(frozen=True)

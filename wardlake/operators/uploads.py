@@ -16,7 +16,7 @@ from wardlake.functions.json_values import json_string, value_kinds
 from wardlake.functions.keys import surrogate_key
 from wardlake.functions.sql import aggregate, derive, identifier, literal, literals, matches, named, once
 from wardlake.functions.times import iso_text
-from wardlake.operators.events import with_fields
+from wardlake.operators.events import parse_events, with_fields
 from wardlake.operators.lineage import batch_number
 from wardlake.schema import CLINICAL_INTEGERS, MEASUREMENTS
 from wardlake.sources.datasets import small_frame
@@ -36,6 +36,14 @@ SOURCE_COLUMNS = (
 UPLOAD_NAME = "_upload_name"
 UPLOAD_ROW = "_upload_row"
 
+# The counts of a row's cells by type, each with the kinds of JSON value that it covers.
+CELL_COUNTS = {
+    "null_cells": ("null",),
+    "boolean_cells": ("boolean",),
+    "number_cells": ("integer", "oversized", "float"),
+    "text_cells": ("text",),
+}
+
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """The raw and the clean name of every column of every file, from ``(dataset_name, line_no, raw_line)``."""
@@ -117,34 +125,31 @@ def event_lines(records: DataFrame, now: datetime | None = None) -> DataFrame:
     return records.where("record IS NOT NULL").select(*named(raw_line=line))
 
 
-def describe_events(lines: DataFrame) -> DataFrame:
-    """What stored `event_lines` say: their origin and keys, three sample cells, and their cells by type."""
-
-    def position(name: str) -> str:
-        return f"int(array_position(map_keys(fields), '{name}')) - 1"
+def describe_events(lines: DataFrame, *carried: str) -> DataFrame:
+    """What stored `event_lines` say: their origin, their keys and three of their cells, then ``carried``."""
 
     def number(name: str, kind: str, *accepted: str) -> str:
-        return f"IF(get(kinds, {position(name)}) IN ({literals(accepted)}), try_cast(fields['{name}'] AS {kind}), NULL)"
-
-    def count(*accepted: str) -> str:
-        return f"size(filter(slice(kinds, 1, {position(UPLOAD_NAME)}), kind -> kind IN ({literals(accepted)})))"
-
-    return derive(with_fields(lines), kinds=value_kinds("map_values(fields)")).select(
-        *named(
-            dataset_name=f"string(fields['{UPLOAD_NAME}'])",
-            csv_row_number=f"bigint(fields['{UPLOAD_ROW}'])",
-            source_dataset="string(fields['source_dataset'])",
-            batch_id=number("batch_id", "bigint", "integer"),
-            sim_patient_id="string(fields['sim_patient_id'])",
-            patient_id=number("patient_id", "bigint", "integer"),
-            heart_rate=number("heart_rate", "double", "integer", "oversized", "float"),
-            admission_type="string(fields['admission_type'])",
-            null_cells=count("null"),
-            boolean_cells=count("boolean"),
-            number_cells=count("integer", "oversized", "float"),
-            text_cells=count("text"),
-        )
+        return f"IF({value_kinds(f'array({name})')}[0] IN ({literals(accepted)}), try_cast({name} AS {kind}), NULL)"
+
+    fields = ("source_dataset", "batch_id", "sim_patient_id", "patient_id", "heart_rate", "admission_type")
+    described = named(
+        dataset_name=f"string({UPLOAD_NAME})",
+        csv_row_number=f"bigint({UPLOAD_ROW})",
+        source_dataset="string(source_dataset)",
+        batch_id=number("batch_id", "bigint", "integer"),
+        sim_patient_id="string(sim_patient_id)",
+        patient_id=number("patient_id", "bigint", "integer"),
+        heart_rate=number("heart_rate", "double", *CELL_COUNTS["number_cells"]),
+        admission_type="string(admission_type)",
     )
+    return parse_events(lines, [UPLOAD_NAME, UPLOAD_ROW, *fields]).select(*described, *carried)
+
+
+def count_cells(lines: DataFrame) -> DataFrame:
+    """Add the `CELL_COUNTS` to stored `event_lines`, whose cells are the fields before the lineage."""
+    cells = f"slice(map_values(fields), 1, int(array_position(map_keys(fields), '{UPLOAD_NAME}')) - 1)"
+    counts = {name: f"size(filter(kinds, kind -> kind IN ({literals(kinds)})))" for name, kinds in CELL_COUNTS.items()}
+    return derive(with_fields(lines), kinds=once(value_kinds(cells))).select(*lines.columns, *named(**counts))
 
 
 def normalize_column_names(table: DataFrame) -> DataFrame:

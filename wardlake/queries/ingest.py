@@ -18,7 +18,7 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all uploads into a new bronze zone, and describe every event that it then holds."""
     bronze = scratch_path(spark, "bronze")
     ingest_uploads(spark, landing_folder(spark, data_dir), bronze, now=RUN_TIME)
-    return uploads.describe_events(read_bronze_lines(spark, bronze))
+    return uploads.describe_events(uploads.count_cells(read_bronze_lines(spark, bronze)), *uploads.CELL_COUNTS)
 
 
 def _stored_state(spark: SparkSession, data_dir: str) -> str:

@@ -45,14 +45,17 @@ def hour_folder(file_path: str) -> str:
 
 def write_bronze(events: DataFrame, bronze: str, write_id: str, write_time: str = "ingestion_time") -> int:
     """Append typed events with all their columns, nulls too, under the hour of the SQL ``write_time``."""
-    lines = events.select(*named(raw_line=f"to_json(struct(*), {EXACT_JSON_OPTIONS})", _written_at=write_time))
-    return write_partitioned(_in_hours(lines, "_written_at"), write_folder(bronze, write_id), HOUR_PARTS, "text")
+    placed = events.select(*named(event="struct(*)", **_hour_parts(write_time)))
+    # Events are shuffled and sorted while they are typed; as JSON they are several times larger.
+    gathered = placed.hint("rebalance", *HOUR_PARTS).sortWithinPartitions(*HOUR_PARTS)
+    lines = gathered.select(*named(raw_line=f"to_json(event, {EXACT_JSON_OPTIONS})"), *HOUR_PARTS)
+    return write_partitioned(lines, write_folder(bronze, write_id), HOUR_PARTS, "text", rebalance=False)
 
 
 def write_bronze_lines(lines: DataFrame, bronze: str, write_id: str, write_time: str) -> int:
     """Append ready JSON lines under the one hour of the SQL timestamp ``write_time``; this needs no shuffle."""
-    folder = write_folder(bronze, write_id)
-    return write_partitioned(_in_hours(lines, write_time), folder, HOUR_PARTS, "text", rebalance=False)
+    placed = lines.select("raw_line", *named(**_hour_parts(write_time)))
+    return write_partitioned(placed, write_folder(bronze, write_id), HOUR_PARTS, "text", rebalance=False)
 
 
 def write_folder(bronze: str, write_id: str) -> str:
@@ -60,14 +63,11 @@ def write_folder(bronze: str, write_id: str) -> str:
     return f"{bronze}/write={checked_name(write_id)}"
 
 
-def _in_hours(lines: DataFrame, write_time: str) -> DataFrame:
+def _hour_parts(write_time: str) -> dict[str, str]:
     day = utc_date(write_time)
-    return lines.select(
-        "raw_line",
-        *named(
-            year=f"lpad(year({day}), 4, '0')",
-            month=f"lpad(month({day}), 2, '0')",
-            day=f"lpad(day({day}), 2, '0')",
-            hour=f"lpad(pmod({epoch_hour(write_time)}, 24), 2, '0')",
-        ),
-    )
+    return {
+        "year": f"lpad(year({day}), 4, '0')",
+        "month": f"lpad(month({day}), 2, '0')",
+        "day": f"lpad(day({day}), 2, '0')",
+        "hour": f"lpad(pmod({epoch_hour(write_time)}, 24), 2, '0')",
+    }

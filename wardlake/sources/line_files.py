@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive, named
-from wardlake.session import shuffle_partitions
+from wardlake.session import MANY_FILES_SETTINGS, default_settings
 from wardlake.sources.files import Files
 
 LINES_PER_CHUNK = 1024
@@ -69,7 +69,8 @@ def write_line_files(lines: DataFrame, root: str, order_by: Sequence[str] = ())
             file_system.move(draft, target)
         yield from ()
 
-    ordered = lines.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", *order_by)
+    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", *order_by)
     contents = ordered.select("file_path", *named(content=r"binary(raw_line || '\n')"))
-    contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    with default_settings(spark, MANY_FILES_SETTINGS):
+        contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     files.write_text(f"{root}/_SUCCESS", "")

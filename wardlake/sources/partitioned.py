@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from wardlake.functions.sql import derive, join_on, literals, named
-from wardlake.session import default_settings
+from wardlake.session import MANY_FILES_SETTINGS, default_settings
 from wardlake.sources.files import Files, checked_name, folder_of, relative_file_path
 from wardlake.sources.workspace import materialize
 
 BY_DATE = {"event_date": DateType()}
 BY_DATE_AND_DEPARTMENT = {**BY_DATE, "department": StringType()}
 
-# A partitioned write costs time per file as well as per byte, so even a small one should use every core.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 
 def write_partitioned(
     rows: DataFrame,
@@ -39,7 +36,7 @@ def write_partitioned(
     if rebalance:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
-    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS):
         rows.observe(written, *named(rows="count(*)")).write.save(
             path,
             format=file_format,
@@ -89,6 +86,16 @@ class PartitionedTable:
         """SQL for whether a row belongs to ``partitions``. It uses partition columns only, so it prunes folders."""
         return f"{self._partition_name()} IN ({literals(partitions)})" if partitions else "false"
 
+    def add_columns(self, schema: StructType) -> None:
+        """Give the table, which may be new, the columns of ``schema`` that it lacks. No type may change."""
+        known = {field.name: field for field in self._schema() or []}
+        for field in schema:
+            stored, given = known.get(field.name, field).dataType.simpleString(), field.dataType.simpleString()
+            if stored != given:
+                raise TypeError(f"Column {field.name} of {self.path} is {stored}, not {given}")
+        if new := [field for field in schema if field.name not in known]:
+            self._files.write_text(self._schema_file, StructType([*known.values(), *new]).json())
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, leaving no stale partition, and return the number of rows."""
         rows = self._stored_form(rows)
@@ -190,15 +197,8 @@ class PartitionedTable:
         return derive(rows, **{marker: f"{name} <=> ''" for marker, name in markers.items()})
 
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """The stored form of rows that join the table, whose schema gains their new columns."""
         rows = self._stored_form(rows)
-        known = {field.name: field for field in self._schema() or []}
-        for field in rows.schema:
-            if field.dataType != known.get(field.name, field).dataType:
-                stored, given = known[field.name].dataType.simpleString(), field.dataType.simpleString()
-                raise TypeError(f"Column {field.name} of {self.path} is {stored}, not {given}")
-        if new := [field for field in rows.schema if field.name not in known]:
-            self._files.write_text(self._schema_file, StructType([*known.values(), *new]).json())
+        self.add_columns(rows.schema)
         return rows
 
 

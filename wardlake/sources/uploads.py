@@ -56,7 +56,19 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Reassemble records from physical lines.
+    """Only the records that span several lines are shuffled to be put together."""
+    keys = ["dataset_name", "record_no"]
+    numbered = materialize(_number_records(lines))
+    joined = r"array_join(sort_array(collect_list(struct(split_start, line_id, text))).text, '\n')"
+    reassembled = materialize(aggregate(numbered.where("NOT is_whole_record"), keys, text=joined))
+    records = numbered.where("is_whole_record").select(*keys, "text").union(reassembled)
+    records = derive(records, text=csv_text.without_carriage_return("text"))
+    headers = records.where("record_no = 0").select("dataset_name", *named(column_names=_column_names("text")))
+    return _as_records(records.join(materialize(headers), "dataset_name"))
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give every physical line the number of the record that it belongs to, and drop empty records.
 
     A line ends inside or outside a quoted cell. Either that is so however the line began, and the
     line *settles* the state, or it keeps or *flips* the state it began in. The state before a line is
@@ -84,13 +96,5 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         .scan(settled=nearest(settled, Reach.BEFORE))
         .scan(records_begun=total(f"int({outside} AND NOT {skipped})", Reach.THROUGH))
     )
-    joined = r"array_join(sort_array(collect_list(struct(split_start, line_id, text))).text, '\n')"
-    records = materialize(
-        aggregate(
-            numbered.rows.where(f"NOT {skipped}"),
-            ["dataset_name", *named(record_no="records_begun - 1")],
-            text=csv_text.without_carriage_return(joined),
-        )
-    )
-    headers = records.where("record_no = 0").select("dataset_name", *named(column_names=_column_names("text")))
-    return _as_records(records.join(materialize(headers), "dataset_name"))
+    placing = named(record_no="records_begun - 1", is_whole_record=f"{outside} AND from_outside = 0")
+    return numbered.rows.where(f"NOT {skipped}").select("dataset_name", "split_start", "line_id", "text", *placing)

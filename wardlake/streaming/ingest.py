@@ -37,7 +37,8 @@ def ingest_landing(
     read like any upload, each by its own header and large ones in parallel. A file must be complete
     when it appears, so upload it under a hidden name or elsewhere and rename it.
     """
-    Files(spark, landing).make_folder(landing)
+    for folder in (landing, bronze):
+        Files(spark, folder).make_folder(folder)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)

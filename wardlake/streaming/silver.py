@@ -38,11 +38,13 @@ def clean_bronze(
     lines = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").text(
         bronze, lineSep="\n", recursiveFileLookup=True
     )
+    cleaned = to_silver(known_events(lines.toDF("raw_line")), now)
+    silver_table(spark, silver).add_columns(cleaned.schema)
 
     def append(rows: DataFrame, batch: BatchId) -> None:
         silver_table(rows.sparkSession, silver).append_once(rows, str(batch))
 
-    return for_each_batch(to_silver(known_events(lines.toDF("raw_line")), now), append, checkpoint, every)
+    return for_each_batch(cleaned, append, checkpoint, every)
 
 
 def pass_once(observations: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
