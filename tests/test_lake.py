@@ -13,6 +13,7 @@ from wardlake.plans import lake, maintenance
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.inputs import RUN_TIME, scratch_database
 from wardlake.queries.lake import compact_bronze_files
+from wardlake.session import default_settings
 from wardlake.sources import catalog, partitioned
 from wardlake.sources.exports import publish_csv
 from wardlake.sources.files import Files
@@ -86,6 +87,13 @@ def test_a_failed_export_leaves_the_previous_file(spark, tmp_path):
     assert not list(tmp_path.glob("_publishing*"))
 
 
+def test_an_export_uses_the_file_systems_own_concatenation(spark, tmp_path):
+    can_concatenate = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    with default_settings(spark, can_concatenate):
+        publish_csv(spark.range(3, numPartitions=4), str(tmp_path / "report.csv"), ["id"])
+    assert (tmp_path / "report.csv").read_text() == "id\n0\n1\n2\n"
+
+
 def test_the_catalog_follows_storage_and_only_logs_what_vanished(spark, tmp_path, zones, database, caplog):
     write_events(tmp_path / f"bronze/{HOUR}/a.json", [event(0, department="Closed", old=1, battery=1)])
     lake.rebuild_tables(spark, zones.root, database)
@@ -148,6 +156,8 @@ def test_deduplicating_its_own_output_removes_nothing(spark, tmp_path):
     once = maintenance.store_first_deliveries(observations(spark, rows), str(tmp_path / "once"))
     twice = maintenance.store_first_deliveries(once, str(tmp_path / "twice"))
     assert sorted(once.select("department", "copies").collect()) == [("", 2), ("ICU", 1)]
+    with pytest.raises(ValueError, match="being read"):
+        maintenance.store_first_deliveries(once, str(tmp_path / "once"))
     assert_same_rows(twice.drop("copies"), once.drop("copies"))
 
 

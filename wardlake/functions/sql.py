@@ -55,9 +55,10 @@ def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **measures: str)
     return rows.groupBy(*keys).agg(*named(**measures))
 
 
-def unpivot(rows: DataFrame, keep: Sequence[str], values: Mapping[str, str], label: str) -> DataFrame:
-    """One row per input row and entry of ``values``: its key in ``label``, its result in ``value``."""
-    pairs = ", ".join(f"{literal(name)}, {sql}" for name, sql in values.items())
+def unpivot(rows: DataFrame, keep: Sequence[str], values: Sequence[str] | Mapping[str, str], label: str) -> DataFrame:
+    """One row per input row and column (or named expression) of ``values``, as ``label`` and ``value``."""
+    expressions = values if isinstance(values, Mapping) else {name: name for name in values}
+    pairs = ", ".join(f"{literal(name)}, {sql}" for name, sql in expressions.items())
     return rows.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({label}, value)")
 
 

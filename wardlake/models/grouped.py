@@ -5,7 +5,7 @@ groups of a checked size are fitted side by side inside tasks, and only larger o
 which spreads each over the whole cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -34,11 +34,11 @@ from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
 from wardlake.session import shuffle_partitions
 from wardlake.sources.workspace import materialize
 
-# The most rows of one group that a task is given: about 100 MB.
-TASK_ROW_LIMIT = 1_000_000
+# The most rows of one group that a task is given: about 30 MB.
+TASK_ROW_LIMIT = 250_000
 # A group's trees are divided among one task for every this many rows, so that no group holds up the job.
 ROWS_PER_TREE_TASK = 1_000
-MAX_TREE_TASKS = 10
+MAX_TREE_TASKS = 5
 
 # Tasks then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(task_forest)
@@ -51,21 +51,31 @@ def predict_by_group(
     settings: ForestSettings = DEFAULT_FOREST,
     task_row_limit: int = TASK_ROW_LIMIT,
 ) -> DataFrame:
-    """Fit a forest per group and depth on the prepared rows without ``is_test``, and predict the others.
+    """Fit a forest per group and depth on the training rows of ``split``, and predict its test rows.
 
     Returns the group, ``row_id``, the target, ``max_depth`` and a ``prediction`` of at least 0.
     """
     split = materialize(split.select(group, "row_id", "draw", "is_test", *FEATURES, TARGET))
     sizes = materialize(aggregate(split, [group], group_rows="count(*)", training_rows="count_if(NOT is_test)"))
     small = join_on(split.drop("draw"), sizes.where(f"group_rows <= {task_row_limit}"), [group])
-    predictions = [_predict_in_tasks(small, group, list(depths), settings)]
-    for large in sizes.where(f"group_rows > {task_row_limit}").toLocalIterator():
-        rows = materialize(split.where(split[group].eqNullSafe(large[group])))
+    in_tasks = _predict_in_tasks(small, group, list(depths), settings)
+    by_mllib = _predict_with_mllib(split, sizes.where(f"group_rows > {task_row_limit}"), group, depths, settings)
+    return reduce(DataFrame.unionByName, by_mllib, in_tasks)
+
+
+def _predict_with_mllib(
+    split: DataFrame, sizes: DataFrame, group: str, depths: Sequence[int], settings: ForestSettings
+) -> Iterator[DataFrame]:
+    if sizes.isEmpty():
+        return
+    # Sorted by group, so that each fit skips the row groups of all the others.
+    large = materialize(join_on(split, sizes, [group], "left_semi").orderBy(group, "draw"))
+    for size in sizes.toLocalIterator():
+        rows = large.where(large[group].eqNullSafe(size[group]))
         for depth in depths:
-            model = VolumeModel.fit(rows.where("NOT is_test"), large.training_rows, {}, replace(settings, depth=depth))
+            model = VolumeModel.fit(rows.where("NOT is_test"), size.training_rows, {}, replace(settings, depth=depth))
             scored = derive(model.predict(rows.where("is_test")), max_depth=str(depth))
-            predictions.append(materialize(scored.select(*predictions[0].columns)))
-    return reduce(DataFrame.unionByName, predictions)
+            yield materialize(scored.select(group, "row_id", TARGET, "max_depth", "prediction"))
 
 
 def _predict_in_tasks(split: DataFrame, group: str, depths: list[int], settings: ForestSettings) -> DataFrame:
@@ -91,17 +101,14 @@ def _predict_in_tasks(split: DataFrame, group: str, depths: list[int], settings:
 
     tasks = f"int(least(ceil(group_rows / {ROWS_PER_TREE_TASK}), {MAX_TREE_TASKS}))"
     shared = derive(split, tasks=tasks).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
-    # A fixed count keeps adaptive execution from merging groups that are small in bytes but not in work.
     spark = split.sparkSession
-    spread = shared.repartition(
-        max(shuffle_partitions(spark), 8 * spark.sparkContext.defaultParallelism), group, "task"
-    )
-    result_schema = split.selectExpr(*kept, "array(double(NULL)) AS sums").schema
-    partial = spread.groupBy(group, "task").applyInArrow(grow, result_schema.toNullable())
-    by_depth = partial.selectExpr(
-        *kept, f"inline(arrays_zip(array({', '.join(map(str, depths))}), sums)) AS (max_depth, sum)"
-    )
-    return aggregate(by_depth, [*kept, "max_depth"], prediction=f"greatest(sum(sum) / {trees}, 0)")
+    # A fixed count keeps adaptive execution from merging groups that are small in bytes but not in work.
+    partitions = max(shuffle_partitions(spark), 8 * spark.sparkContext.defaultParallelism)
+    result_schema = split.selectExpr(*kept, "array(double(NULL)) AS sums").schema.toNullable()
+    votes = shared.repartition(partitions, group, "task").groupBy(group, "task").applyInArrow(grow, result_schema)
+    per_depth = f"inline(arrays_zip(array({', '.join(map(str, depths))}), sums)) AS (max_depth, votes)"
+    prediction = f"greatest(sum(votes) / {trees}, 0)"
+    return aggregate(votes.selectExpr(*kept, per_depth), [*kept, "max_depth"], prediction=prediction)
 
 
 def score_per_export(

@@ -100,7 +100,7 @@ def clean_features(rows: DataFrame) -> DataFrame:
 
 def feature_medians(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The exact ``median`` of every numeric ``feature`` that has a value, within each group of ``keys``."""
-    return medians(unpivot(rows, keys, {name: name for name in NUMERIC_FEATURES}, "feature"), [*keys, "feature"])
+    return medians(unpivot(rows, keys, NUMERIC_FEATURES, "feature"), [*keys, "feature"])
 
 
 def impute_median(rows: DataFrame, known_medians: Mapping[str, float]) -> DataFrame:

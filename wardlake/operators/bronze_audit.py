@@ -33,7 +33,7 @@ def cast_failures(lines: DataFrame) -> DataFrame:
     }
     used = events.where("string(sim_patient_id) IS NOT NULL")
     judged = used.select(*named(source_dataset="string(source_dataset)", **outcomes))
-    cells = unpivot(judged, ["source_dataset"], {name: name for name in numeric}, "column_name")
+    cells = unpivot(judged, ["source_dataset"], list(numeric), "column_name")
     keys = ["source_dataset", "column_name"]
     # Counting first keeps the large aggregation a hash aggregation, which a minimum of strings can't be.
     counts = aggregate(cells, [*keys, "value.outcome", "value.example"], cells="count(*)")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from wardlake.functions.sql import aggregate, derive
 from wardlake.sources.workspace import materialize, materialize_counted
 
-# Once this few edges are left (16 MB), one task finishes them faster than further passes would.
-TASK_EDGE_LIMIT = 1_000_000
+# Once this few edges are left (4 MB), one task finishes them faster than further passes would.
+TASK_EDGE_LIMIT = 250_000
 
 
 def connected_components(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:

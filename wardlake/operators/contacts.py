@@ -6,6 +6,7 @@ from wardlake.functions.clinical import is_high_risk
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import utc_date
 from wardlake.operators.components import TASK_EDGE_LIMIT, connected_components
+from wardlake.operators.sequences import Reach, Sequences, least, total
 from wardlake.sources.workspace import materialize
 
 
@@ -29,7 +30,10 @@ def contact_groups(observations: DataFrame, task_edge_limit: int = TASK_EDGE_LIM
     labels = connected_components(edges, task_edge_limit).withColumnRenamed("node", "patient_id")
 
     patients = aggregate(uses, ["patient_id"], high_risk="bool_or(high_risk)").join(labels, "patient_id", "left")
-    members = materialize(derive(patients, component="coalesce(component, patient_id)"))
-    measures = {"group_id": "min(patient_id)", "group_size": "count(*)", "high_risk_patients": "count_if(high_risk)"}
-    groups = materialize(aggregate(members, ["component"], **measures))
-    return members.join(groups, "component").select("patient_id", *measures)
+    groups = Sequences.of(derive(patients, component="coalesce(component, patient_id)"), ["component"], ["patient_id"])
+    measures = {
+        "group_id": least("patient_id", Reach.WHOLE),
+        "group_size": total("1", Reach.WHOLE),
+        "high_risk_patients": total("int(high_risk)", Reach.WHOLE),
+    }
+    return groups.scan(**measures).rows.select("patient_id", *measures)

@@ -82,7 +82,8 @@ def apply_run_reports(state: DataFrame, run_reports: DataFrame) -> DataFrame:
     state, so applying a log twice changes nothing.
     """
     compared = run_reports.join(state.select("dataset_name", "last_run_at"), "dataset_name", "left")
-    fresh = compared.where("last_run_at IS NULL OR run_at > last_run_at").distinct()
+    # Left in the join's partitioning, all reports of a busy dataset would be deduplicated by one task.
+    fresh = compared.where("last_run_at IS NULL OR run_at > last_run_at").repartition(*run_reports.columns).distinct()
     report = ", ".join(f"{source} AS {name}" for name, source in _REPORTED.items())
     progress = aggregate(
         fresh, ["dataset_name"], newest=f"max(struct({report}))", sent="sum(sent_count)", runs="count(*)"

@@ -22,12 +22,12 @@ _RANGE_KEYS = ("department", "vital")
 
 
 def _finite_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
-    return unpivot(rows, keep, {name: name for name in columns}, label).where(is_finite("value"))
+    return unpivot(rows, keep, columns, label).where(is_finite("value"))
 
 
 def profile_measurements(observations: DataFrame) -> DataFrame:
     """Completeness, range and spread of every measurement per feed."""
-    cells = unpivot(observations, ["source_dataset"], {name: name for name in MEASUREMENTS}, "measurement")
+    cells = unpivot(observations, ["source_dataset"], MEASUREMENTS, "measurement")
     return aggregate(
         derive(cells, usable=finite("value")),
         ["source_dataset", "measurement"],
@@ -74,19 +74,24 @@ def weekly_drift(observations: DataFrame, columns: Sequence[str] = (*VITALS, "se
 def correlations(
     observations: DataFrame, columns: Sequence[str] = (*MEASUREMENTS, "deterioration_next_12h")
 ) -> DataFrame:
-    """Pearson's coefficient for every two of ``columns``, each over the rows where both are finite."""
+    """Pearson's coefficient for every two of ``columns``, each over the rows where both are finite.
+
+    A row is unnested into its pairs of cells inside the scan and folded straight into one small hash
+    table, which stays in generated code where a hundred separate aggregates would not.
+    """
     pairs = list(combinations(sorted(columns), 2))
-    usable = observations.select(*named(**{name: finite(f"double({name})") for name in columns}))
-    cells = ", ".join(sorted(columns))
-    firsts = derive(usable, cells=f"array({cells})").selectExpr("cells", "posexplode(cells) AS (i, a)")
-    seconds = firsts.where(f"a IS NOT NULL AND i < {len(columns) - 1}").selectExpr(
+    cells = ", ".join(finite(f"double({name})") for name in sorted(columns))
+    firsts = derive(observations, cells=f"array({cells})").selectExpr("cells", "posexplode(cells) AS (i, a)")
+    seconds = firsts.where("a IS NOT NULL").selectExpr(
         "i", "a", f"posexplode(slice(cells, i + 2, {len(columns)})) AS (step, b)"
     )
+    # Spelled out because `corr` raises an error on a constant under ANSI mode.
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     measured = aggregate(
         seconds.where("b IS NOT NULL"),
         named(pair=f"int(i * ({2 * len(columns) - 1} - i) div 2) + step"),
         pair_count="count(*)",
-        correlation="IF(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, corr(a, b))), NULL)",
+        correlation=f"IF(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, {pearson})), NULL)",
     )
     names = small_frame(
         observations.sparkSession,

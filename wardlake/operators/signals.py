@@ -5,58 +5,57 @@ from pyspark.sql import DataFrame
 from wardlake.functions.clinical import ONSET_HOUR, in_run_up, warning_signals
 from wardlake.functions.numbers import is_finite
 from wardlake.functions.sql import aggregate, derive, named, unpivot
-from wardlake.operators.sequences import Reach, Sequences, total
+from wardlake.operators.sequences import Reach, Sequences, least, total
 from wardlake.operators.versions import latest_versions
-from wardlake.sources.workspace import materialize
 
 _LABELLED = "deterioration_next_12h IN (0, 1)"
 _POSITIVE = "deterioration_next_12h = 1"
 
 
-def _readings_with_onset(observations: DataFrame, **carried: str) -> DataFrame:
-    """Readings of known patients, each with its patient's earliest recorded hour of deterioration."""
+def _patient_readings(observations: DataFrame, **carried: str) -> DataFrame:
+    """The last version of every reading that has a patient, with its hours and the expressions ``carried``."""
     columns = ["patient_id", "hour_from_admission", "deterioration_hour", *carried]
-    readings = materialize(latest_versions(derive(observations, **carried), columns).where("patient_id IS NOT NULL"))
-    onsets = aggregate(readings.where(f"{ONSET_HOUR} IS NOT NULL"), ["patient_id"], onset_hour=f"min({ONSET_HOUR})")
-    return readings.join(materialize(onsets), "patient_id", "left")
+    return latest_versions(derive(observations, **carried), columns).where("patient_id IS NOT NULL")
 
 
 def lead_times(observations: DataFrame) -> DataFrame:
     """For each deteriorating patient and signal, how many hours before the onset it first fired."""
     signals = warning_signals()
-    readings = _readings_with_onset(observations, **signals).where("onset_hour IS NOT NULL")
-    lead = "onset_hour - hour_from_admission"
-    patients = aggregate(
-        derive(readings, run_up=in_run_up("hour_from_admission", "onset_hour")),
-        ["patient_id", "onset_hour"],
-        run_up_readings="count_if(run_up)",
-        **{
-            name: f"struct(count_if(run_up AND {name}) AS fired_readings, "
-            f"max(IF(run_up AND {name}, {lead}, NULL)) AS lead_hours)"
-            for name in signals
-        },
+    # One row per hour of a stay, so the window below is small even for a shared patient id.
+    hours = aggregate(
+        _patient_readings(observations, **signals),
+        ["patient_id", "hour_from_admission"],
+        onset=f"min({ONSET_HOUR})",
+        readings="count(*)",
+        **{name: f"count_if({name})" for name in signals},
     )
-    by_signal = unpivot(
-        patients, ["patient_id", "onset_hour", "run_up_readings"], {name: name for name in signals}, "signal_name"
+    stays = derive(hours, onset_hour="min(onset) OVER (PARTITION BY patient_id)").where("onset_hour IS NOT NULL")
+    fired = unpivot(
+        stays, ["patient_id", "onset_hour", "hour_from_admission", "readings"], list(signals), "signal_name"
+    )
+    run_up = in_run_up("hour_from_admission", "onset_hour")
+    return aggregate(
+        fired,
+        ["patient_id", "signal_name", "onset_hour"],
+        run_up_readings=f"sum(IF({run_up}, readings, 0))",
+        fired_readings=f"sum(IF({run_up}, value, 0))",
+        lead_hours=f"max(IF({run_up} AND value > 0, onset_hour - hour_from_admission, NULL))",
     )
-    return by_signal.select("patient_id", "signal_name", "onset_hour", "run_up_readings", "value.*")
 
 
 def label_disagreements(observations: DataFrame) -> DataFrame:
-    """Readings whose 12-hour label is missing or contradicts the patient's hour of deterioration."""
-    readings = _readings_with_onset(observations, stored_label="deterioration_next_12h")
-    checked = readings.where("hour_from_admission IS NOT NULL").select(
-        "sim_patient_id",
-        "patient_id",
-        "hour_from_admission",
-        "onset_hour",
-        "stored_label",
-        *named(
-            expected_label=f"int({in_run_up('hour_from_admission', 'onset_hour')})",
-            finding="IF(stored_label IS NULL, 'missing', 'wrong')",
-        ),
+    """Readings whose 12-hour label is missing or contradicts the patient's earliest hour of deterioration."""
+    readings = _patient_readings(observations, stored_label="deterioration_next_12h")
+    patients = Sequences.of(readings, ["patient_id"], ["sim_patient_id"], like=observations)
+    checked = patients.scan(onset_hour=least(ONSET_HOUR, Reach.WHOLE)).rows.where("hour_from_admission IS NOT NULL")
+    verdict = named(
+        expected_label=f"int({in_run_up('hour_from_admission', 'onset_hour')})",
+        finding="IF(stored_label IS NULL, 'missing', 'wrong')",
+    )
+    judged = checked.select(
+        "sim_patient_id", "patient_id", "hour_from_admission", "onset_hour", "stored_label", *verdict
     )
-    return checked.where("stored_label IS DISTINCT FROM expected_label")
+    return judged.where("stored_label IS DISTINCT FROM expected_label")
 
 
 def signal_accuracy(observations: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def signal_accuracy(observations: DataFrame) -> DataFrame:
     outcomes = aggregate(
         observations.where(_LABELLED), ["department", *named(positive=_POSITIVE, **signals)], records="count(*)"
     )
-    fired = unpivot(outcomes, ["department", "positive", "records"], {name: name for name in signals}, "signal_name")
+    fired = unpivot(outcomes, ["department", "positive", "records"], list(signals), "signal_name")
     matrix = aggregate(
         fired,
         ["department", "signal_name"],

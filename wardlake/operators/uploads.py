@@ -64,7 +64,10 @@ def source_table(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) ->
 
 
 def _column_type(cell: str) -> str:
-    """Aggregate: the narrowest of boolean, long, double and string that holds all cleaned cells."""
+    """Aggregate: the narrowest of boolean, long, double and string that holds all cleaned cells.
+
+    Each cell sets one bit for what it is, so the test is made once per cell and combines before the shuffle.
+    """
     fits = f"""CASE
         WHEN {matches(cell, csv_text.INTEGER)} AND try_cast({cell} AS BIGINT) IS NOT NULL THEN 1
         WHEN {matches(cell, csv_text.NUMBER)} THEN 2

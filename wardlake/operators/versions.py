@@ -36,7 +36,7 @@ def newer_versions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
     The semi join lets a small delivery filter the stored table in its scan, without shuffling it.
     """
-    known = stored.join(delivery.select("sim_patient_id"), "sim_patient_id", "left_semi")
+    known = stored.join(delivery.select("sim_patient_id").distinct(), "sim_patient_id", "left_semi")
     stored_times = aggregate(known, ["sim_patient_id"], _stored_time="max(ingestion_time)")
     compared = latest_versions(delivery).join(stored_times, "sim_patient_id", "left")
     return compared.where("_stored_time IS NULL OR ingestion_time > _stored_time").select(

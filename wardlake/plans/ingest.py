@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,7 +93,9 @@ def ingest_table(
     }
     with scratch_scope(table.sparkSession):
         events = add_lineage(number_rows(typed, order_by, "_row"), lineage, now).drop("_row")
-        return write_bronze(events, bronze, f"table-{dataset_name}", run_timestamp(now))
+        return write_bronze(
+            events, bronze, f"table-{sha256(dataset_name.encode()).hexdigest()[:32]}", run_timestamp(now)
+        )
 
 
 def record_ingest_runs(run_reports: DataFrame, state: str) -> DataFrame:

@@ -99,6 +99,8 @@ def observation_table(spark: SparkSession, silver: str) -> PartitionedTable:
 def store_observations(observations: DataFrame, silver: str) -> DataFrame:
     """Replace ``silver`` with typed observations, adding their date, flag and band, and return it."""
     table = observation_table(observations.sparkSession, silver)
+    if table.exists() and not set(table.read().inputFiles()).isdisjoint(observations.inputFiles()):
+        raise ValueError(f"{silver} would be replaced while it is being read; write to another path")
     table.overwrite(complete_silver(observations))
     return table.read()
 

@@ -128,10 +128,8 @@ def compact_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver table of first deliveries, each with its number of copies."""
-    delivered = observations(spark, data_dir)
-    return maintenance.store_first_deliveries(delivered, scratch_path(spark, "silver")).select(
-        *OBSERVATION_COLUMNS, "copies"
-    )
+    stored = maintenance.store_first_deliveries(observations(spark, data_dir), scratch_path(spark, "silver"))
+    return stored.select(*OBSERVATION_COLUMNS, "copies")
 
 
 def merge_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +137,8 @@ def merge_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "silver")
     maintenance.store_latest_versions(observations(spark, data_dir), path)
     changes = maintenance.merge_delivery(load_table(spark, data_dir, "new_observations"), path)
-    merged = silver_table(spark, path).read().join(
-        changes.select("sim_patient_id", "merge_action"), "sim_patient_id", "left"
-    )
+    actions = changes.select("sim_patient_id", "merge_action")
+    merged = silver_table(spark, path).read().join(actions, "sim_patient_id", "left")
     return merged.fillna({"merge_action": "kept"}).select(*OBSERVATION_COLUMNS, "merge_action")
 
 

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from wardlake.sources.files import Files, escape_glob
 
+# By default a stream skips files that are a week older than its newest, such as those of a backfill.
+NEVER_TOO_OLD = "36500d"
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
@@ -20,13 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files as a stream, oldest first. Without ``schema`` at least one must already be there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Parquet files as a stream. Without ``schema`` at least one must already be there."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("maxFileAge", NEVER_TOO_OLD)
     if Files(spark, path).is_file(path):
         # The file source accepts a folder or a glob, so a single file is named by a glob.
         folder, slash, name = path.rpartition("/")

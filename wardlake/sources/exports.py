@@ -25,10 +25,12 @@ def publish_csv(rows: DataFrame, path: str, order_by: Sequence[str], columns: Se
     columns = columns or rows.columns
     files = Files(rows.sparkSession, path)
     with files.new_folder(files.parent(path), "_publishing") as staging:
-        sort_nulls_last(rows, order_by).select(*columns).write.csv(f"{staging}/pieces", **_CSV_OPTIONS)
-        pieces = sorted(files.find(staging, "pieces/part-*"), key=lambda piece: int(piece.split("-")[1]))
-        files.concatenate(",".join(columns) + "\n", [f"{staging}/{piece}" for piece in pieces], f"{staging}/whole.csv")
-        files.move(f"{staging}/whole.csv", path)
+        folder = f"{staging}/pieces"
+        sort_nulls_last(rows, order_by).select(*columns).write.csv(folder, **_CSV_OPTIONS)
+        files.write_text(f"{folder}/header", ",".join(columns) + "\n")
+        pieces = ["header", *sorted(files.find(folder, "part-*"), key=lambda piece: int(piece.split("-")[1]))]
+        files.concatenate([f"{folder}/{piece}" for piece in pieces], f"{folder}/whole.csv")
+        files.move(f"{folder}/whole.csv", path)
 
 
 def write_csv_parts(rows: DataFrame, path: str) -> None:

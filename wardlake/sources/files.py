@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ class Files:
     def _hadoop(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
+    def _array(self, java_class, items: Sequence):
+        array = self._gateway.new_array(java_class, len(items))
+        array[:] = items
+        return array
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -47,32 +53,29 @@ class Files:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def read_text(self, path: str) -> str | None:
-        """The content of a small text file, or None if there is none."""
-        if not self.exists(path):
-            return None
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        """What `write_text` last wrote to ``path``, or None."""
+        for candidate in (path, f"{path}.next"):
+            if self.exists(candidate):
+                with closing(self._fs.open(self._path(candidate))) as stream:
+                    return bytes(stream.readAllBytes()).decode()
+        return None
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small text file so that no reader sees half of it."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft))
-        try:
+        """Write a small text file so that a stop at any moment leaves the old or the new text readable.
+
+        Most file systems replace a file in two steps. In between, the finished text waits in ``.next``.
+        """
+        with closing(self._fs.create(self._path(f"{path}.draft"))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, path)
+        self.move(f"{path}.draft", f"{path}.next")
+        self.move(f"{path}.next", path)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source``, creating the parent folders. A file at ``target`` is superseded."""
         old, new = self._path(source), self._path(target)
         if self._fs.isFile(new):
             rename = self._hadoop("fs.Options$Rename")
-            options = self._gateway.new_array(rename, 1)
-            options[0] = rename.OVERWRITE
+            options = self._array(rename, [rename.OVERWRITE])
             self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf).rename(old, new, options)
         elif not (self._fs.mkdirs(new.getParent()) and self._fs.rename(old, new)):
             raise OSError(f"Could not move {source} to {target}")
@@ -82,19 +85,21 @@ class Files:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(lambda file: self.move(f"{source}/{file}", f"{target}/{file}"), self.find(source, pattern)))
 
-    def concatenate(self, head: str, parts: Sequence[str], target: str) -> None:
-        """Write ``head`` and then the bytes of ``parts`` to a new file, in constant memory."""
-        output = self._fs.create(self._path(target))
-        try:
-            output.write(head.encode())
-            for part in parts:
-                stream = self._fs.open(self._path(part))
-                try:
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Make the new file ``target`` from ``parts``, which lie in the same folder and may be used up.
+
+        HDFS only relinks their blocks. Elsewhere the bytes are copied, in constant memory.
+        """
+        whole = self._path(target)
+        filled = [path for path in map(self._path, parts) if self._fs.getFileStatus(path).getLen()]
+        if self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+            self._fs.create(whole).close()
+            self._fs.concat(whole, self._array(self._path, filled))
+            return
+        with closing(self._fs.create(whole)) as output:
+            for part in filled:
+                with closing(self._fs.open(part)) as stream:
                     stream.transferTo(output)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         """Create a folder under a name that nobody has used."""

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from wardlake.functions.sql import named
 from wardlake.sources.files import Files
 
+# Small row groups let the next step use many tasks even where few wrote the table.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -59,7 +62,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a new table, by default a scratch one."""
     path = path or scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

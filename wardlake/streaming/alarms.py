@@ -133,7 +133,8 @@ def maintain_alert_followups(
             new = materialize(new)
             first, last = (utc_date(_shifted("event_timestamp", sign * answer_minutes)) for sign in (-1, 1))
             dates = new.select(*named(event_date=f"explode(sequence({first}, {last}))"))
-            nearby = known.read(known.partitions_of(dates)).join(new.select("patient_id"), "patient_id", "left_semi")
+            patients = materialize(new.select("patient_id").distinct())
+            nearby = known.read(known.partitions_of(dates)).join(patients, "patient_id", "left_semi")
             new = new.unionByName(nearby.drop("event_date"))
         answered = derive(answer_alarms(new, answer_minutes), event_date=utc_date("event_timestamp"))
         known.upsert(answered, ["patient_id", "event_timestamp"])

@@ -9,7 +9,7 @@ from wardlake.functions.times import run_time, run_timestamp
 from wardlake.operators.uploads import event_lines, in_first_batches
 from wardlake.schema import DEFAULT_BATCH_SIZE
 from wardlake.sources.bronze import write_bronze_lines
-from wardlake.sources.datasets import small_frame
+from wardlake.sources.datasets import NEVER_TOO_OLD, small_frame
 from wardlake.sources.files import Files
 from wardlake.sources.uploads import read_uploads
 from wardlake.streaming.runner import BatchId, for_each_batch
@@ -42,7 +42,7 @@ def ingest_landing(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .load(landing, maxFilesPerTrigger=files_per_run, recursiveFileLookup=True, maxFileAge="36500d")
+        .load(landing, maxFilesPerTrigger=files_per_run, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD)
         .select("path", "length")
     )
 

@@ -14,6 +14,7 @@ from wardlake.operators.events import known_events
 from wardlake.operators.sequences import Reach, Sequences, greatest
 from wardlake.operators.silver import complete_silver, to_silver
 from wardlake.schema import DELIVERY_KEYS
+from wardlake.sources.datasets import NEVER_TOO_OLD
 from wardlake.sources.files import Files
 from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.sources.snapshots import SnapshotTable
@@ -35,7 +36,7 @@ def clean_bronze(
 ) -> StreamingQuery:
     """Append the events of new bronze files to silver, under the declared schema of known fields."""
     Files(spark, bronze).make_folder(bronze)
-    lines = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").text(
+    lines = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD).text(
         bronze, lineSep="\n", recursiveFileLookup=True
     )
     cleaned = to_silver(known_events(lines.toDF("raw_line")), now)
