@@ -13,7 +13,7 @@ from wardlake.functions.sql import aggregate
 from wardlake.functions.times import parse_iso_time
 from wardlake.operators.events import field_evidence, known_events
 from wardlake.operators.silver import cast_integers, cast_measurements, complete_silver, to_silver
-from wardlake.sources.datasets import small_frame
+from wardlake.session import small_frame
 
 # JSON values, corrupted on purpose, with what a double and an integer column make of them.
 CASTS = [

@@ -13,9 +13,9 @@ from tests.odd_tables import START, observation
 from wardlake.functions.csv_text import split_cells
 from wardlake.operators.uploads import normalize_column_names
 from wardlake.plans.ingest import ingest_table, ingest_uploads, record_ingest_runs
-from wardlake.session import default_settings
+from wardlake.session import default_settings, small_frame
 from wardlake.sources.bronze import write_bronze
-from wardlake.sources.datasets import load_table, small_frame
+from wardlake.sources.datasets import load_table
 from wardlake.sources.snapshots import SnapshotTable
 from wardlake.sources.uploads import read_uploads
 

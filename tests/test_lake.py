@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, duck
 from tests.helpers import csv_rows, data_files, observations, stopped_at, stored_lines, write_events, write_file
 from tests.odd_tables import START, observation
+from wardlake.files import Files
 from wardlake.plans import lake, maintenance
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.inputs import RUN_TIME, scratch_database
@@ -16,7 +17,6 @@ from wardlake.queries.lake import compact_bronze_files
 from wardlake.session import default_settings
 from wardlake.sources import catalog, partitioned
 from wardlake.sources.exports import publish_csv
-from wardlake.sources.files import Files
 from wardlake.sources.partitioned import daily_table, silver_table
 
 HOUR = "year=2024/month=01/day=01/hour=00"

@@ -22,7 +22,8 @@ from wardlake.queries import models
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.inputs import observations_in_catalog
 from wardlake.schema import FEATURE_KEYS
-from wardlake.sources.datasets import load_table, small_frame
+from wardlake.session import small_frame
+from wardlake.sources.datasets import load_table
 from wardlake.sources.exports import write_csv_parts
 
 ACTUAL, FORECAST = "actual_deterioration_cases", "forecasted_deterioration_cases"

@@ -19,7 +19,7 @@ from wardlake.queries.inputs import landing_folder
 from wardlake.sources.datasets import load_table
 from wardlake.sources.partitioned import silver_table
 from wardlake.sources.uploads import read_uploads
-from wardlake.sources.workspace import materialize, scratch_scope, shared_folder
+from wardlake.workspace import materialize, scratch_scope, shared_folder
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ from wardlake.operators.quantiles import quantile, ranked_values
 from wardlake.operators.sequences import Reach, Scan, Sequences
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.inputs import observations
-from wardlake.sources.datasets import small_frame
+from wardlake.session import small_frame
 
 pytestmark = pytest.mark.usefixtures("small_blocks")
 

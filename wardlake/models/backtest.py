@@ -8,7 +8,7 @@ from wardlake.functions.sql import aggregate, named, unpivot
 from wardlake.functions.times import epoch_hour
 from wardlake.models.metrics import error_measures
 from wardlake.operators.features import DEPARTMENT_HOURS, hourly_series
-from wardlake.sources.workspace import materialize_counted
+from wardlake.workspace import materialize_counted
 
 HORIZON_HOURS = 24
 TEST_HOURS = 168

@@ -13,7 +13,7 @@ from wardlake.models.encoding import fit_encoder
 from wardlake.models.training_rows import CATEGORIES, SEED, fill_categories
 from wardlake.operators.versions import latest_versions
 from wardlake.schema import MEASUREMENTS
-from wardlake.sources.workspace import materialize_counted
+from wardlake.workspace import materialize_counted
 
 logger = logging.getLogger(__name__)
 

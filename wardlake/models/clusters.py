@@ -10,7 +10,7 @@ from wardlake.models.encoding import training_layout
 from wardlake.models.training_rows import SEED
 from wardlake.operators.quantiles import medians
 from wardlake.schema import VITALS
-from wardlake.sources.workspace import materialize_counted
+from wardlake.workspace import materialize_counted
 
 MEDIANS = tuple(f"median_{vital}" for vital in VITALS)
 

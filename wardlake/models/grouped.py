@@ -32,7 +32,7 @@ from wardlake.models.training_rows import (
 )
 from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
 from wardlake.session import shuffle_partitions
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 # The most rows of one group that a task is given: about 30 MB.
 TASK_ROW_LIMIT = 250_000

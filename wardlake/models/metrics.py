@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import aggregate, literal, named
 from wardlake.models.training_rows import CATEGORIES, TARGET
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 # The lines of the model report, in order: metric, value and description.
 _REPORT = (

@@ -11,7 +11,7 @@ from wardlake.functions.sql import derive, double, literal, matches, unpivot
 from wardlake.operators.quantiles import medians
 from wardlake.operators.sequences import Reach, Sequences, total
 from wardlake.schema import UNKNOWN_CATEGORY
-from wardlake.sources.workspace import materialize_counted
+from wardlake.workspace import materialize_counted
 
 # The volume model's target and inputs.
 TARGET = "deterioration_cases"

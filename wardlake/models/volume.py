@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files
 from wardlake.functions.sql import derive, identifier, named
 from wardlake.models.encoding import fit_encoder, slot_owners, training_layout
 from wardlake.models.training_rows import (
@@ -26,10 +27,8 @@ from wardlake.models.training_rows import (
     impute_median,
     prepare_and_split,
 )
-from wardlake.session import concurrently
-from wardlake.sources.datasets import small_frame
-from wardlake.sources.files import Files
-from wardlake.sources.workspace import materialize
+from wardlake.session import concurrently, small_frame
+from wardlake.workspace import materialize
 
 
 @dataclass(frozen=True)

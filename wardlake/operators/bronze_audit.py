@@ -7,7 +7,7 @@ from wardlake.functions.sql import aggregate, derive, named, unpivot
 from wardlake.functions.times import parse_iso_time, utc_date
 from wardlake.operators.events import known_events, parse_events, with_fields
 from wardlake.schema import EVENT_FIELDS, TEXT_FIELDS
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

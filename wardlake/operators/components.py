@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive
-from wardlake.sources.workspace import materialize, materialize_counted
+from wardlake.workspace import materialize, materialize_counted
 
 # Once this few edges are left (4 MB), one task finishes them faster than further passes would.
 TASK_EDGE_LIMIT = 250_000

@@ -7,7 +7,7 @@ from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import utc_date
 from wardlake.operators.components import TASK_EDGE_LIMIT, connected_components
 from wardlake.operators.sequences import Reach, Sequences, least, total
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 
 def contact_groups(observations: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from wardlake.functions.json_values import VALUE_KINDS, is_blank, value_kinds
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 # Beyond this many unknown fields, the rarest get no column and silver keeps the raw line for them.
 MAX_EXTRA_COLUMNS = 500

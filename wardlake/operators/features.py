@@ -8,7 +8,7 @@ from wardlake.functions.times import epoch_hour, hour_start
 from wardlake.operators.dashboard import report_places
 from wardlake.operators.silver import complete_silver
 from wardlake.schema import FEATURE_KEYS
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 _AVERAGED = ("sepsis_risk_score", "heart_rate", "respiratory_rate", "spo2_pct", "temperature_c")
 

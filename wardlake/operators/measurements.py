@@ -12,8 +12,8 @@ from wardlake.functions.sql import aggregate, derive, join_on, named, unpivot
 from wardlake.functions.times import utc_date
 from wardlake.operators.sequences import Reach, Sequences, total
 from wardlake.schema import MEASUREMENTS, VITALS
-from wardlake.sources.datasets import small_frame
-from wardlake.sources.workspace import materialize, materialize_counted
+from wardlake.session import small_frame
+from wardlake.workspace import materialize, materialize_counted
 
 # The most distinct values of one group that a single task is given to trim: 16 MB.
 TASK_VALUE_LIMIT = 1_000_000

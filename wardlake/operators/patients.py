@@ -85,6 +85,16 @@ def abnormal_episodes(observations: DataFrame) -> DataFrame:
     return ordered.scan(episode_no=total("1", Reach.THROUGH)).rows.select("patient_id", "episode_no", *measures)
 
 
+def _echo_into_next_tile(readings: DataFrame, hours: int) -> DataFrame:
+    """Every reading twice: in its own ``tile`` of time, and as an echo at the same offset in the next."""
+    length = hours * MICROS_PER_HOUR
+    offset = f"pmod(unix_micros(event_timestamp), {length})"
+    doubled = derive(readings, is_echo="explode(array(false, true))")
+    return derive(
+        doubled, tile=f"unix_micros(event_timestamp) - {offset} + IF(is_echo, {length}, 0)", tile_offset=offset
+    )
+
+
 def vital_trends(observations: DataFrame, hours: int = 6) -> DataFrame:
     """For every reading, the patient's means over the last ``hours`` and the change of heart rate.
 
@@ -95,20 +105,12 @@ def vital_trends(observations: DataFrame, hours: int = 6) -> DataFrame:
     values = {"heart_rate": "heart_rate", "spo2_pct": "spo2_pct", "sepsis_score": "sepsis_risk_score"}
     readings = timed_readings(observations, **{name: finite(column) for name, column in values.items()})
     paired = timelines(readings, observations).scan(previous=nearest("struct(heart_rate)", Reach.BEFORE)).rows
-
-    length = hours * MICROS_PER_HOUR
-    offset = f"pmod(unix_micros(event_timestamp), {length})"
-    tile = {"tile": f"unix_micros(event_timestamp) - {offset}", "tile_offset": offset}
-    echoed = paired.select(
-        *_READING,
-        *values,
-        *named(heart_rate_change="heart_rate - previous.heart_rate", is_echo="explode(array(false, true))", **tile),
-    )
+    changed = derive(paired, heart_rate_change="heart_rate - previous.heart_rate").drop("previous")
     tiles = Sequences.of(
-        derive(echoed, tile=f"tile + IF(is_echo, {length}, 0)"),
+        _echo_into_next_tile(changed, hours),
         ["patient_id", "tile"],
         ["tile_offset"],
-        like=derive(observations.where(_all_known(_READING)), **tile),
+        like=_echo_into_next_tile(observations.where(_all_known(_READING)), hours),
     )
 
     terms = {"readings": "1"}

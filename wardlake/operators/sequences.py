@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.json_values import EXACT_JSON_OPTIONS
 from wardlake.functions.sql import aggregate, derive, join_on, literal, named, once
 from wardlake.session import shuffle_partitions
-from wardlake.sources.workspace import materialize_counted
+from wardlake.workspace import materialize_counted
 
 MIN_BLOCK_ROWS = 1024
 BLOCKS_PER_TASK = 4

@@ -26,7 +26,7 @@ from wardlake.schema import (
     VITALS,
     VitalLimit,
 )
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 ABSENT_COLUMNS = "_absent_columns"
 

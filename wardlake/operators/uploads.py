@@ -19,7 +19,7 @@ from wardlake.functions.times import iso_text
 from wardlake.operators.events import parse_events, with_fields
 from wardlake.operators.lineage import batch_number
 from wardlake.schema import CLINICAL_INTEGERS, MEASUREMENTS
-from wardlake.sources.datasets import small_frame
+from wardlake.session import small_frame
 
 # The columns that an upload is expected to have.
 SOURCE_COLUMNS = (

@@ -15,7 +15,7 @@ from wardlake.operators.features import hourly_features
 from wardlake.operators.silver import cast_columns
 from wardlake.schema import FEATURE_KEYS
 from wardlake.sources.exports import publish_csv, read_text_csv
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files
 from wardlake.functions.keys import surrogate_key
 from wardlake.functions.sql import literal
 from wardlake.functions.times import run_time, run_timestamp
@@ -21,10 +22,9 @@ from wardlake.operators.lineage import add_lineage, batch_number, number_rows
 from wardlake.operators.uploads import cast_to_inferred_types, clean_null_tokens, event_lines, normalize_column_names
 from wardlake.schema import DEFAULT_BATCH_SIZE
 from wardlake.sources.bronze import write_bronze, write_bronze_lines, write_folder
-from wardlake.sources.files import Files
 from wardlake.sources.snapshots import SnapshotTable
 from wardlake.sources.uploads import read_uploads
-from wardlake.sources.workspace import materialize_counted, scratch_scope
+from wardlake.workspace import materialize_counted, scratch_scope
 
 logger = logging.getLogger(__name__)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import folder_of, percent_decoded
 from wardlake.functions.json_values import is_blank
 from wardlake.functions.sql import aggregate, named
 from wardlake.functions.times import run_time
@@ -18,9 +19,8 @@ from wardlake.schema import DASHBOARD_KEYS, DEFAULT_BATCH_SIZE
 from wardlake.sources import catalog
 from wardlake.sources.bronze import discover_schema, hour_folder, read_bronze, read_bronze_lines
 from wardlake.sources.exports import publish_csv
-from wardlake.sources.files import folder_of, percent_decoded
 from wardlake.sources.partitioned import BY_DATE, BY_DATE_AND_DEPARTMENT, daily_table, silver_table
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

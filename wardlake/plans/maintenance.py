@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files
 from wardlake.functions.json_values import EXACT_JSON_OPTIONS, is_blank
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import run_time
@@ -13,10 +14,9 @@ from wardlake.operators.silver import complete_silver
 from wardlake.operators.sketches import daily_sketches
 from wardlake.operators.versions import first_deliveries, latest_versions, newer_versions
 from wardlake.sources.bronze import hour_folder, read_bronze_lines
-from wardlake.sources.files import Files
 from wardlake.sources.line_files import write_line_files
 from wardlake.sources.partitioned import PartitionedTable, daily_table, silver_table
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 

@@ -11,13 +11,14 @@ from wardlake.queries.inputs import RUN_TIME, keeps_only_its_result, landing_fol
 from wardlake.sources.bronze import hour_folder, read_bronze_lines, write_bronze
 from wardlake.sources.datasets import load_table
 from wardlake.sources.uploads import read_uploads
-from wardlake.sources.workspace import scratch_path
+from wardlake.workspace import scratch_path, scratch_scope
 
 
 def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all uploads into a new bronze zone, and describe every event that it then holds."""
     bronze = scratch_path(spark, "bronze")
-    ingest_uploads(spark, landing_folder(spark, data_dir), bronze, now=RUN_TIME)
+    with scratch_scope(spark):
+        ingest_uploads(spark, landing_folder(spark, data_dir), bronze, now=RUN_TIME)
     return uploads.describe_events(uploads.count_cells(read_bronze_lines(spark, bronze)), *uploads.CELL_COUNTS)
 
 

@@ -8,11 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files
 from wardlake.sources import catalog
 from wardlake.sources.datasets import load_table, stream_parquet, table_path
-from wardlake.sources.files import Files
 from wardlake.sources.line_files import restore_files, restore_uploads
-from wardlake.sources.workspace import materialize, scratch_path, scratch_scope
+from wardlake.workspace import materialize, scratch_path, scratch_scope
 
 Query = Callable[[SparkSession, str], DataFrame]
 

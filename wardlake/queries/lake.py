@@ -15,16 +15,18 @@ from wardlake.queries.inputs import (
     scratch_database,
 )
 from wardlake.schema import GOLD_KEYS, OBSERVATION_COLUMNS, SILVER_COLUMNS
-from wardlake.sources.datasets import load_table, small_frame, table_path
+from wardlake.session import small_frame
+from wardlake.sources.datasets import load_table, table_path
 from wardlake.sources.partitioned import daily_table, silver_table
-from wardlake.sources.workspace import materialize, scratch_path
+from wardlake.workspace import materialize, scratch_path, scratch_scope
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the raw JSON files, and return its known columns."""
-    zones = Lake(lake_with_bronze(spark, data_dir))
-    lake.build_silver(spark, zones.bronze, zones.silver, RUN_TIME)
-    return silver.with_known_fields(silver_table(spark, zones.silver).read()).select(*SILVER_COLUMNS)
+    path = scratch_path(spark, "silver")
+    with scratch_scope(spark):
+        lake.build_silver(spark, Lake(lake_with_bronze(spark, data_dir)).bronze, path, RUN_TIME)
+    return silver.with_known_fields(silver_table(spark, path).read()).select(*SILVER_COLUMNS)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wardlake.plans import forecast
 from wardlake.queries.inputs import observations, observations_in_catalog
 from wardlake.sources.datasets import load_table
 from wardlake.sources.exports import write_csv_parts
-from wardlake.sources.workspace import scratch_path
+from wardlake.workspace import scratch_path
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

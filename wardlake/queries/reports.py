@@ -8,7 +8,7 @@ from wardlake.queries.inputs import RUN_TIME, observations, scratch_database
 from wardlake.sources import catalog
 from wardlake.sources.datasets import table_path
 from wardlake.sources.partitioned import daily_table
-from wardlake.sources.workspace import scratch_path
+from wardlake.workspace import scratch_path
 
 
 def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,2 @@
--- with: objects, fields, converted, cast_events, typed=identified_events, flagged
-SELECT
-    * EXCLUDE (abnormal, high_risk, alerted),
-    abnormal::INT AS abnormal_vitals_flag,
-    TIMESTAMP '2024-02-02' AS silver_processed_at
-FROM flagged
+-- with: objects, fields, converted, cast_events, typed=identified_events, flagged, silver
+SELECT *, TIMESTAMP '2024-02-02' AS silver_processed_at FROM silver

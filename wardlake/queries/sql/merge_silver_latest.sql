@@ -1,6 +1,7 @@
+-- with: delivered_twice
 SELECT
     * EXCLUDE (is_new),
     CASE WHEN NOT is_new THEN 'kept' WHEN bool_and(is_new) OVER (PARTITION BY sim_patient_id) THEN 'inserted'
         ELSE 'updated' END AS merge_action
-FROM (SELECT *, false AS is_new FROM observations UNION ALL BY NAME SELECT *, true AS is_new FROM new_observations)
+FROM delivered_twice
 QUALIFY row_number() OVER (PARTITION BY sim_patient_id ORDER BY ingestion_time DESC, is_new) = 1

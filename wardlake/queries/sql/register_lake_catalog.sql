@@ -1,5 +1,7 @@
 -- with: objects, fields, converted, cast_events, typed=identified_events, flagged
-SELECT 'bronze' AS lake_zone, regexp_replace(file_path, '/?[^/]*$', '') AS hour_folder, count(*) AS row_count
+SELECT
+    'bronze' AS lake_zone, regexp_replace(file_path, '/?[^/]*$', '') AS hour_folder,
+    NULL::DATE AS event_date, NULL::VARCHAR AS department, count(*) AS row_count
 FROM bronze_lines
 WHERE regexp_matches(raw_line, '[^\s\pZ]')
 GROUP BY ALL

@@ -11,7 +11,6 @@ WITH maps AS (
     GROUP BY file_path, line_no
 )
 SELECT
-    names, event_timestamp,
     t['source_dataset'] AS source_dataset, t['simulation_type'] AS simulation_type,
     l['batch_id'] AS batch_id, i['cycle'] AS cycle, l['csv_row_number'] AS csv_row_number,
     t['sim_patient_id'] AS sim_patient_id, t['sim_device_id'] AS sim_device_id, t['sim_gateway_id'] AS sim_gateway_id,
@@ -26,5 +25,6 @@ SELECT
     i['nurse_alert'] AS nurse_alert, i['age'] AS age, i['comorbidity_index'] AS comorbidity_index,
     i['los_hours'] AS los_hours, i['deterioration_event'] AS deterioration_event,
     i['deterioration_within_12h_from_admission'] AS deterioration_within_12h_from_admission,
-    i['deterioration_hour'] AS deterioration_hour, i['deterioration_next_12h'] AS deterioration_next_12h
+    i['deterioration_hour'] AS deterioration_hour, i['deterioration_next_12h'] AS deterioration_next_12h,
+    event_timestamp, names
 FROM maps

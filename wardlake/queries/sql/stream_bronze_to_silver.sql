@@ -1,2 +1,2 @@
--- with: objects, fields, converted, cast_events, typed=identified_events, flagged
-SELECT * EXCLUDE (abnormal, high_risk, alerted), abnormal::INT AS abnormal_vitals_flag FROM flagged
+-- with: objects, fields, converted, cast_events, typed=identified_events, flagged, silver
+SELECT * FROM silver

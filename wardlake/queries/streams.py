@@ -7,13 +7,20 @@ from wardlake.models import volume
 from wardlake.operators.gold import HEADLINE_COLUMNS
 from wardlake.operators.uploads import describe_events
 from wardlake.plans.lake import Lake
-from wardlake.queries.inputs import RUN_TIME, lake_with_bronze, landing_folder, observation_stream, observations
+from wardlake.queries.inputs import (
+    RUN_TIME,
+    keeps_only_its_result,
+    lake_with_bronze,
+    landing_folder,
+    observation_stream,
+    observations,
+)
 from wardlake.schema import DELIVERY_KEYS, EVENT_FIELDS, SILVER_DERIVED
 from wardlake.sources.bronze import read_bronze_lines
 from wardlake.sources.datasets import load_table, stream_parquet, table_path
 from wardlake.sources.partitioned import daily_table, silver_table
-from wardlake.sources.workspace import scratch_path
 from wardlake.streaming import aggregates, alarms, ingest, models, silver
+from wardlake.workspace import scratch_path, scratch_scope
 
 
 def _paths(spark: SparkSession, *labels: str) -> list[str]:
@@ -23,20 +30,20 @@ def _paths(spark: SparkSession, *labels: str) -> list[str]:
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in bronze after all uploads have been ingested as they landed."""
     bronze, ledger, checkpoint = _paths(spark, "bronze", "ledger", "checkpoint")
-    ingest.ingest_landing(
-        spark, landing_folder(spark, data_dir), bronze, ledger, checkpoint, now=RUN_TIME
-    ).awaitTermination()
+    with scratch_scope(spark):
+        landing = landing_folder(spark, data_dir)
+        ingest.ingest_landing(spark, landing, bronze, ledger, checkpoint, now=RUN_TIME).awaitTermination()
     keys = ("dataset_name", "csv_row_number", "source_dataset", "sim_patient_id")
     return describe_events(read_bronze_lines(spark, bronze)).select(*keys, "patient_id", "heart_rate", "admission_type")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after all raw JSON files have been cleaned as a stream."""
-    zones = Lake(lake_with_bronze(spark, data_dir))
-    silver.clean_bronze(
-        spark, zones.bronze, zones.silver, scratch_path(spark, "checkpoint"), now=RUN_TIME
-    ).awaitTermination()
-    return silver_table(spark, zones.silver).read().select(*EVENT_FIELDS, *SILVER_DERIVED)
+    table, checkpoint = _paths(spark, "silver", "checkpoint")
+    with scratch_scope(spark):
+        bronze = Lake(lake_with_bronze(spark, data_dir)).bronze
+        silver.clean_bronze(spark, bronze, table, checkpoint, now=RUN_TIME).awaitTermination()
+    return silver_table(spark, table).read().select(*EVENT_FIELDS, *SILVER_DERIVED)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +90,7 @@ def stream_alert_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.read_followups(spark, table)
 
 
+@keeps_only_its_result
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arrived more than six hours behind their feed's clock."""
     on_time, late, checkpoint = _paths(spark, "silver", "late", "checkpoint")
@@ -100,6 +108,7 @@ def stream_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("row_id", "actual_deterioration_cases", "forecasted_deterioration_cases")
 
 
+@keeps_only_its_result
 def stream_retrain_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the last two hourly retrainings, and return the report that each version published.
 

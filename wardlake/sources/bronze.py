@@ -7,11 +7,11 @@ Files that lie directly in hour folders are read just the same.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import checked_name, folder_of
 from wardlake.functions.json_values import EXACT_JSON_OPTIONS
 from wardlake.functions.sql import derive, named, once
 from wardlake.functions.times import epoch_hour, utc_date
 from wardlake.operators.events import EventSchema
-from wardlake.sources.files import checked_name, folder_of
 from wardlake.sources.partitioned import write_partitioned
 from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
 

@@ -7,10 +7,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files, data_folders
 from wardlake.functions.sql import identifier, literal
 from wardlake.operators.events import EventSchema
 from wardlake.sources.bronze import HOUR_PARTS
-from wardlake.sources.files import Files, data_folders
 from wardlake.sources.partitioned import PartitionedTable, merged_parquet_schema
 
 logger = logging.getLogger(__name__)

@@ -1,13 +1,9 @@
 """Named input tables: one ``<name>.parquet`` file or folder each, side by side in a data folder."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlake.sources.files import Files, escape_glob
+from wardlake.files import Files, escape_glob
 
 # By default a stream skips files that are a week older than its newest, such as those of a backfill.
 NEVER_TOO_OLD = "36500d"
@@ -31,10 +27,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = N
         folder, slash, name = path.rpartition("/")
         path = f"{escape_glob(folder)}{slash}{{{escape_glob(name)}}}"
     return reader.parquet(path)
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
-    """A handful of Python rows as a local relation, whose size Spark knows and which needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

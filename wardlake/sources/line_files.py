@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
+from wardlake.files import Files
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.session import MANY_FILES_SETTINGS, default_settings
-from wardlake.sources.files import Files
 
 LINES_PER_CHUNK = 1024
 

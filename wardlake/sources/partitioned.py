@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
+from wardlake.files import Files, checked_name, folder_of, relative_file_path
 from wardlake.functions.sql import derive, join_on, literals, named
 from wardlake.session import MANY_FILES_SETTINGS, default_settings
-from wardlake.sources.files import Files, checked_name, folder_of, relative_file_path
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 BY_DATE = {"event_date": DateType()}
 BY_DATE_AND_DEPARTMENT = {**BY_DATE, "department": StringType()}

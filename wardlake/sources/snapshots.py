@@ -5,8 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.sources.datasets import small_frame
-from wardlake.sources.files import Files
+from wardlake.files import Files
+from wardlake.session import small_frame
 
 
 class SnapshotTable:

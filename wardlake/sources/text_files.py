@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import escape_glob, percent_decoded, relative_file_path
 from wardlake.functions.sql import named
 from wardlake.session import default_settings, listing_settings
-from wardlake.sources.files import escape_glob, percent_decoded, relative_file_path
 
 WHOLE_FILE_BYTES = 16 * 2**20
 

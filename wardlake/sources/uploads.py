@@ -9,13 +9,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.files import Files
 from wardlake.functions import csv_text
 from wardlake.functions.sql import aggregate, derive, named, once
 from wardlake.operators.sequences import Reach, Sequences, nearest, total
-from wardlake.sources.datasets import small_frame
-from wardlake.sources.files import Files
+from wardlake.session import small_frame
 from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
-from wardlake.sources.workspace import materialize
+from wardlake.workspace import materialize
 
 _RECORDS_SCHEMA = "dataset_name string, column_names array<string>, csv_row_number bigint, record string"
 _DATASET_NAME = r"regexp_replace(file_path, r'\.csv\z', '')"

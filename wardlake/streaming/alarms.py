@@ -14,8 +14,8 @@ from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import MICROS_PER_MINUTE, micros_between, utc_date
 from wardlake.operators.sequences import Reach, Sequences, least
 from wardlake.sources.partitioned import daily_table
-from wardlake.sources.workspace import materialize
 from wardlake.streaming.runner import BatchId, for_each_batch
+from wardlake.workspace import materialize
 
 BURST_GAP_MINUTES = 90
 ANSWER_MINUTES = 120

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.files import Files
 from wardlake.functions.times import run_time, run_timestamp
 from wardlake.operators.uploads import event_lines, in_first_batches
 from wardlake.schema import DEFAULT_BATCH_SIZE
+from wardlake.session import small_frame
 from wardlake.sources.bronze import write_bronze_lines
-from wardlake.sources.datasets import NEVER_TOO_OLD, small_frame
-from wardlake.sources.files import Files
+from wardlake.sources.datasets import NEVER_TOO_OLD
 from wardlake.sources.uploads import read_uploads
 from wardlake.streaming.runner import BatchId, for_each_batch
 

@@ -5,15 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.files import Files, escape_glob
 from wardlake.functions.sql import derive
 from wardlake.models.training_rows import FEATURES, TARGET, NotEnoughData, coerce_numeric
 from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel, forecast_results
 from wardlake.operators.features import hourly_features
 from wardlake.plans.forecast import METRICS_FILE, publish_model
-from wardlake.sources.datasets import small_frame
-from wardlake.sources.files import Files, escape_glob
-from wardlake.sources.workspace import materialize
+from wardlake.session import small_frame
 from wardlake.streaming.runner import BatchId, append_to_parquet, for_each_batch
+from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

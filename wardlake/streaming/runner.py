@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlake.files import Files
 from wardlake.session import default_settings, listing_settings
-from wardlake.sources.files import Files
-from wardlake.sources.workspace import scratch_scope
+from wardlake.workspace import scratch_scope
 
 # State that never expires must not live on the heap.
 _STATE_SETTINGS = {

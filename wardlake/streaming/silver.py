@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.files import Files
 from wardlake.functions.sql import aggregate, derive
 from wardlake.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between
 from wardlake.operators.events import known_events
@@ -15,11 +16,10 @@ from wardlake.operators.sequences import Reach, Sequences, greatest
 from wardlake.operators.silver import complete_silver, to_silver
 from wardlake.schema import DELIVERY_KEYS
 from wardlake.sources.datasets import NEVER_TOO_OLD
-from wardlake.sources.files import Files
 from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.sources.snapshots import SnapshotTable
-from wardlake.sources.workspace import materialize
 from wardlake.streaming.runner import BatchId, append_to_parquet, for_each_batch
+from wardlake.workspace import materialize
 
 _MOMENT = ["source_dataset", "ingestion_time", "event_timestamp"]
 _CLOCK_SCHEMA = "source_dataset string, ingestion_time timestamp_ltz, event_timestamp timestamp_ltz"
@@ -87,23 +87,28 @@ def divert_late_readings(
         if clocks.version() == str(batch):
             return
         moments = rows.select(*_MOMENT).where("event_timestamp IS NOT NULL").union(clocks.read()).distinct()
-        # Within one delivery moments come by event time, so none can make another of that delivery late.
-        ordered = Sequences.of(moments, _MOMENT[:1], _MOMENT[1:])
-        timed = materialize(ordered.scan(feed_clock=greatest("event_timestamp", Reach.BEFORE)).rows)
-        behind = micros_between("event_timestamp", "feed_clock")
-        overdue = timed.where(f"{behind} > {late_after_hours * MICROS_PER_HOUR}")
-        overdue = materialize(derive(overdue, minutes_behind=f"{behind} / {MICROS_PER_MINUTE}"))
-
+        notable = _late_or_advancing(moments, late_after_hours)
+        overdue = notable.where("minutes_behind > 0")
         daily_table(spark, late).append_once(complete_silver(rows.join(overdue, _MOMENT)), str(batch))
         on_time = complete_silver(rows.join(overdue, _MOMENT, "left_anti"))
         silver_table(spark, silver, keep_empty_text=True).append_once(on_time, str(batch))
-        clocks.commit(_last_two_advances(timed), str(batch))
+        clocks.commit(_last_two_advances(notable), str(batch))
 
     return for_each_batch(observations, divert, checkpoint, every)
 
 
-def _last_two_advances(timed: DataFrame) -> DataFrame:
-    advancing = timed.where("feed_clock IS NULL OR event_timestamp > feed_clock")
+def _late_or_advancing(moments: DataFrame, late_after_hours: int) -> DataFrame:
+    """The few moments that are late or that move their feed's clock, with ``feed_clock`` and ``minutes_behind``."""
+    # Within one delivery moments come by event time, so none can make another of that delivery late.
+    ordered = Sequences.of(moments, ["source_dataset"], ["ingestion_time", "event_timestamp"])
+    timed = ordered.scan(feed_clock=greatest("event_timestamp", Reach.BEFORE)).rows
+    behind = micros_between("event_timestamp", "feed_clock")
+    notable = timed.where(f"feed_clock IS NULL OR {behind} NOT BETWEEN 0 AND {late_after_hours * MICROS_PER_HOUR}")
+    return materialize(derive(notable, minutes_behind=f"{behind} / {MICROS_PER_MINUTE}"))
+
+
+def _last_two_advances(moments: DataFrame) -> DataFrame:
+    advancing = moments.where("feed_clock IS NULL OR event_timestamp > feed_clock")
     advances = aggregate(advancing, ["source_dataset", "ingestion_time"], event_timestamp="max(event_timestamp)")
     recency = "row_number() OVER (PARTITION BY source_dataset ORDER BY ingestion_time DESC)"
     return derive(advances, recency=recency).where("recency <= 2").drop("recency")

@@ -13,8 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from wardlake.files import Files
 from wardlake.functions.sql import named
-from wardlake.sources.files import Files
 
 # Small row groups let the next step use many tasks even where few wrote the table.
 _ROW_GROUP_BYTES = 16 * 2**20
