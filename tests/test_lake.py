@@ -16,6 +16,7 @@ from wardlake.queries.inputs import RUN_TIME, scratch_database
 from wardlake.queries.lake import compact_bronze_files
 from wardlake.session import default_settings
 from wardlake.sources import catalog, partitioned
+from wardlake.sources.bronze import read_bronze_lines
 from wardlake.sources.exports import publish_csv
 from wardlake.sources.partitioned import daily_table, silver_table
 
@@ -126,6 +127,13 @@ def test_loading_uploads_works_on_nothing_and_ingests_a_file_once(spark, tmp_pat
     assert load() == first
 
 
+def test_large_and_small_bronze_files_give_the_same_lines(spark, tmp_path):
+    write_file(tmp_path / "a b/c.json", "\ufeffone\r\n\n é\nlast")
+    for whole_file_bytes in (0, 1000):
+        found = read_bronze_lines(spark, str(tmp_path), whole_file_bytes).collect()
+        assert found == [("a b/c.json", line) for line in ("one\r", "", " é", "last")]
+
+
 def test_compaction_reports_every_hour(spark, odd_dir):
     report = compact_bronze_files(spark, odd_dir)
     assert_same_rows(report.drop("files_after"), duck(odd_dir, expected_sql("bronze_hour_sizes")))

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, duck
 from tests.helpers import csv_rows, data_files, observations
 from tests.odd_tables import START, observation
 from wardlake.functions.sql import derive
-from wardlake.models import grouped, volume
+from wardlake.models import per_export, volume
 from wardlake.models.backtest import backtest, backtest_errors
 from wardlake.models.clusters import MEDIANS, cluster_patients
 from wardlake.models.metrics import regression_metrics
@@ -155,11 +155,13 @@ def test_cross_validation_predicts_every_training_row_once(spark, small_dir):
 
 def test_forests_in_tasks_are_as_accurate_as_those_of_mllib(features):
     settings = volume.ForestSettings(trees=40)
+    one_export = derive(features, export_name="string(NULL)")
     in_tasks, by_mllib = (
-        grouped.cross_validate_depth(features, [5], 2, settings, limit).first() for limit in (grouped.TASK_ROW_LIMIT, 0)
+        regression_metrics(per_export.score_per_export(one_export, settings, limit)[0]).first()
+        for limit in (per_export.TASK_ROW_LIMIT, 0)
     )
-    assert in_tasks.validated_rows == by_mllib.validated_rows
-    assert in_tasks.cv_mae == pytest.approx(by_mllib.cv_mae, rel=0.05)
+    assert in_tasks.test_rows == by_mllib.test_rows
+    assert in_tasks.mae == pytest.approx(by_mllib.mae, rel=0.05)
 
 
 def test_the_backtest_beats_repeating_yesterday_without_looking_ahead(spark, small_dir):

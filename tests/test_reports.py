@@ -7,6 +7,11 @@ import pytest
 from tests.helpers import observations
 from tests.odd_tables import START, observation
 from wardlake.operators import departments, measurements, patients
+from wardlake.operators.dashboard import dashboard_metrics
+from wardlake.operators.features import hourly_features
+from wardlake.operators.gold import to_gold
+from wardlake.operators.silver import to_silver, with_known_fields
+from wardlake.session import small_frame
 
 HOUR = timedelta(hours=1)
 TICK = timedelta(microseconds=1)
@@ -18,6 +23,28 @@ def readings(spark, *timed):
     return observations(spark, rows)
 
 
+def test_four_events_from_silver_to_dashboard_and_features(spark):
+    events = small_frame(
+        spark,
+        [
+            ("P-1", "2024-01-01T23:59:59Z", 0, 130, 0.3, 1),
+            ("P-2", "2024-01-02T00:00:00Z", 0, 70, 0.1, 1),
+            ("P-3", "2024-01-02T00:00:01Z", 1, 80, None, None),
+            ("P-3", "2024-01-02T00:00:02Z", None, None, 0.2, 0),
+            (None, "2024-01-02T00:00:03Z", 1, 200, 0.9, 1),
+        ],
+        "sim_patient_id string, event_time string, hour_from_admission int, "
+        "heart_rate int, sepsis_risk_score double, nurse_alert int",
+    )
+    silver = to_silver(with_known_fields(events))
+    gold = to_gold(silver)
+    shown = ("total_records", "abnormal_vitals_rate", "nurse_alert_rate", "avg_heart_rate", "avg_sepsis_risk_score")
+    assert gold.orderBy("event_date").select(*shown).collect() == [(1, 1, 1, 130, 0.3), (3, 0, 0.3333, 75, 0.15)]
+    assert dashboard_metrics(gold).select(*shown).collect() == [(4, 0.5, 0.6667, 102.5, 0.225)]
+    hours = hourly_features(silver).orderBy("time_index").select("total_records", "nurse_alert_cases", "avg_heart_rate")
+    assert hours.collect() == [(2, 2, 100), (1, None, 80)]
+
+
 def test_a_trend_window_includes_both_ends_and_forgets_a_glitch(spark):
     rows = readings(
         spark,

@@ -1,4 +1,4 @@
-"""Bagged regression trees on arrays, for the many small forests of `wardlake.models.grouped`.
+"""Bagged regression trees on arrays, for the many small forests of `wardlake.models.per_export`.
 
 They are grown the way MLlib grows them: level by level, from histograms over binned features. Test
 rows travel down a tree while it grows, so no tree is ever stored.
@@ -26,32 +26,30 @@ def summed_predictions(
     targets: np.ndarray,
     is_train: np.ndarray,
     tree_seeds: Iterable[Sequence[int]],
-    depths: Sequence[int],
+    depth: int,
 ) -> np.ndarray:
-    """For each of ``depths`` and each test row, the sum of the predictions of one tree per seed.
+    """For each test row, the sum of the predictions of one tree per seed.
 
     ``codes`` has a row per example and a column per feature. A number splits at ``code <= c`` and a
-    category at ``code == c``, which is a split on its one-hot slot. A shallow tree is the top of a
-    deep one, so all depths come from one growth.
+    category at ``code == c``, which is a split on its one-hot slot.
     """
     widths = codes.max(axis=0) + 1
     starts = np.cumsum(widths) - widths
     feature_of = np.repeat(np.arange(len(widths)), widths)
     train_slots, test_slots = codes[is_train] + starts, codes[~is_train] + starts
     train_targets = targets[is_train]
-    sums = np.zeros((len(depths), len(test_slots)))
+    sums = np.zeros(len(test_slots))
 
     for seed in tree_seeds:
         draws = np.random.default_rng(seed).integers(len(train_slots), size=len(train_slots))
         drawn, weights = np.unique(draws, return_counts=True)
         slots, weighted = train_slots[drawn], weights * train_targets[drawn]
         node, test_node = np.zeros(len(drawn), int), np.zeros(len(test_slots), int)
-        for depth in range(1, max(depths) + 1):
+        for _ in range(depth):
             best = _best_slots(node, slots, weights, weighted, starts[feature_of], is_category[feature_of])
             children, node = np.unique(_descend(node, slots, best, feature_of, is_category), return_inverse=True)
             test_node = np.searchsorted(children, _descend(test_node, test_slots, best, feature_of, is_category))
-            if depth in depths:
-                sums[depths.index(depth)] += (np.bincount(node, weighted) / np.bincount(node, weights))[test_node]
+        sums += (np.bincount(node, weighted) / np.bincount(node, weights))[test_node]
     return sums
 
 

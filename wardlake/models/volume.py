@@ -60,7 +60,7 @@ class VolumeModel:
     def fit(
         cls, train: DataFrame, row_count: int, medians: Mapping[str, float], settings: ForestSettings = DEFAULT_FOREST
     ) -> "VolumeModel":
-        """Fit on ``row_count`` rows of a `Split`. The same rows give the same model on any cluster."""
+        """Fit on at most ``row_count`` rows of a `Split`. The same rows give the same model on any cluster."""
         regressors = [
             RandomForestRegressor(
                 labelCol=TARGET,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wardlake.functions.sql import aggregate, derive
 from wardlake.workspace import materialize, materialize_counted
 
-# Once this few edges are left (4 MB), one task finishes them faster than further passes would.
+# Once contraction has left this few edges (4 MB), one task finishes them faster than further passes would.
 TASK_EDGE_LIMIT = 250_000
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMI
     """
     edges, edge_count = materialize_counted(_simple(edges))
     contractions: list[DataFrame] = []
-    while edge_count > task_edge_limit:
+    while not contractions or edge_count > task_edge_limit:
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges, edge_count = materialize_counted(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.models.backtest import backtest, backtest_errors
-from wardlake.models.grouped import score_per_export
 from wardlake.models.metrics import REPORT_COLUMNS, model_report
+from wardlake.models.per_export import score_per_export
 from wardlake.models.training_rows import FEATURES
 from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel, forecast_results, train
 from wardlake.operators.features import hourly_features

@@ -3,7 +3,7 @@
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.models import classifier, clusters, grouped, metrics, training_rows, volume
+from wardlake.models import classifier, clusters, metrics, training_rows, tuning, volume
 from wardlake.models.encoding import fit_encoder
 from wardlake.models.training_rows import CATEGORIES, NUMERIC_FEATURES, TARGET
 from wardlake.operators.features import calendar_features
@@ -84,7 +84,7 @@ def volume_models_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of forests of depth 4, 8 and 12."""
-    return grouped.cross_validate_depth(_feature_rows(spark, data_dir))
+    return tuning.cross_validate_depth(_feature_rows(spark, data_dir))
 
 
 def volume_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
