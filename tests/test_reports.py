@@ -1,11 +1,13 @@
 """Reports on a few hand-written readings whose answers can be checked by eye."""
 
+import math
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import observations
-from tests.odd_tables import START, observation
+from tests.odd_tables import START, observation, observation_table
 from wardlake.operators import departments, measurements, patients
 from wardlake.operators.dashboard import dashboard_metrics
 from wardlake.operators.features import hourly_features
@@ -74,6 +76,12 @@ def test_a_correction_can_take_a_reading_away_from_its_patient(spark):
     assert patients.stay_summaries(rows).isEmpty()
 
 
+def test_a_nan_is_abnormal_although_the_files_statistics_leave_it_out(spark, tmp_path):
+    pq.write_table(observation_table([observation(0), observation(1, heart_rate=math.nan)]), tmp_path / "rows.parquet")
+    [row] = departments.abnormal_breakdown(spark.read.parquet(str(tmp_path))).collect()
+    assert (row.triggered_by, row.abnormal_records) == ("heart_rate", 1)
+
+
 def test_a_constant_has_no_correlation_and_no_spread(spark):
     rows = readings(
         spark, *((HOUR, {"heart_rate": 60.0 + step, "lactate": 5.0 - step, "spo2_pct": 0.1}) for step in range(7))

@@ -33,7 +33,7 @@ def rounded_mean(value: str, places: int) -> str:
     """Aggregate: the mean of the finite values, rounded half up to at most six ``places``.
 
     Readings are summed as whole millionths, which doubles add without error, so a mean that lies
-    exactly between two results rounds the same way on any partitioning. It costs no more than
+    exactly between two results is rounded the same way on any partitioning. It costs no more than
     ``avg``, unlike a decimal sum. Values with more decimals, and totals beyond 2**53 millionths,
     fall back to ordinary floating-point accuracy instead of overflowing.
     """

@@ -28,7 +28,7 @@ MAX_CUTS = 65_536
 
 
 class Reach(Enum):
-    """Which rows of its sequence a scan covers for each row."""
+    """Which rows of its sequence a scan covers for each row. BEFORE and AFTER need an order without ties."""
 
     THROUGH = "the row, the rows that tie with it, and all earlier ones"
     BEFORE = "all earlier rows"

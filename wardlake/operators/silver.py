@@ -44,7 +44,7 @@ FIELDS_WITH_FALLBACK = (
 
 
 def mark_absent_columns(events: DataFrame) -> DataFrame:
-    """Make later steps judge absence feed by feed instead of for the whole table.
+    """Make later steps decide absence feed by feed instead of for the whole table.
 
     ``events`` has variant columns, in which only a missing key is SQL null.
     """
