@@ -82,17 +82,16 @@ def test_quantiles_equal_numpy(spark):
         assert points == pytest.approx(np.quantile(groups[key], shares))
 
 
-@pytest.mark.parametrize("task_edge_limit", [0, 10_000])
-def test_components_of_a_long_chain_and_a_hub(spark, task_edge_limit):
+def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(2).sample(range(400), 400)
     edges = [*zip(chain, chain[1:], strict=False), *((1000, spoke) for spoke in range(1000, 1200)), (-1, -2), (-2, -1)]
-    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"), task_edge_limit)
-    members = aggregate(labels, ["component"], nodes="sort_array(collect_list(node))").collect()
-    assert sorted(row.nodes for row in members) == [[-2, -1], list(range(400)), list(range(1000, 1200))]
+    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
+    members = dict(aggregate(labels, ["component"], nodes="sort_array(collect_list(node))").collect())
+    assert members == {-2: [-2, -1], 0: list(range(400)), 1000: list(range(1000, 1200))}
 
 
-def test_contact_groups_are_the_same_when_too_large_for_a_task(spark, odd_dir):
-    groups = contact_groups(observations(spark, odd_dir), task_edge_limit=5)
+def test_contact_groups_of_odd_rows(spark, odd_dir):
+    groups = contact_groups(observations(spark, odd_dir))
     assert_same_rows(groups, duck(odd_dir, expected_sql("device_contact_groups")))
 
 

@@ -1,70 +1,54 @@
-"""Connected components by randomised contraction.
-
-In every pass each node joins the neighbour, or itself, with the least hash. That shrinks the graph
-by a constant factor whatever its shape, so even one long chain takes a logarithmic number of
-passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). A hub
-is never gathered anywhere: choosing is an aggregate, and relabelling joins two stored tables.
+"""Connected components by repeated contraction.
+
+In every pass each node joins the neighbour, or itself, that comes first in some order, until no
+edge is left. The first passes order by id, which finishes stars and cliques at once. Later ones
+order by a hash, which shrinks a graph of any shape by a constant factor, so even one long chain
+takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020). A hub is never gathered anywhere: choosing is an aggregate, and relabelling
+joins two stored tables.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive
 from wardlake.workspace import materialize, materialize_counted
 
-# Once contraction has left this few edges (4 MB), one task finishes them faster than further passes would.
-TASK_EDGE_LIMIT = 250_000
+_PASSES_BY_ID = 4
 
 
-def connected_components(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """Label every ``node`` of the bigint edges ``(a, b)`` with a ``component``, which is one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the bigint edges ``(a, b)`` with a ``component``: the least node it can reach.
 
-    A node that is linked only to itself gets no row.
+    A node that is linked only to itself gets no row. ``edges`` is read twice, so it should be a stored table.
     """
-    edges, edge_count = materialize_counted(_simple(edges))
+    edges, edge_count = edges.select("a", "b").where("a <> b"), None
     contractions: list[DataFrame] = []
-    while not contractions or edge_count > task_edge_limit:
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
+    while edge_count != 0:
+        leaders = materialize(_choose_leaders(edges, len(contractions)))
         contractions.append(leaders)
         edges, edge_count = materialize_counted(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
 
-    labels = _label_in_one_task(edges)
-    for leaders in reversed(contractions):
-        labels = _relabel(leaders, "component", materialize(labels))
-    return labels
+    labels = contractions[-1]
+    for leaders in reversed(contractions[:-1]):
+        labels = materialize(_relabel(leaders, "component", labels))
+    if len(contractions) <= _PASSES_BY_ID:
+        return labels
+    # Only a pass by hash can take the lead away from a component's least node.
+    return _relabel(labels, "component", materialize(aggregate(labels, ["component"], least_node="min(node)")))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS leader"
-    )
-    return aggregate(offers, ["node"], component=f"min_by(leader, xxhash64(leader, {seed}))")
+def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    def place(node: str) -> str:
+        return node if pass_number < _PASSES_BY_ID else f"xxhash64({node}, {pass_number})"
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({place('a')} < {place('b')}, a, b) AS leader")
+    return aggregate(offers, ["node"], component=f"min_by(leader, {place('leader')})")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = rows.join(labels.toDF(column, "_label"), column, "left")
     return derive(labelled, **{column: f"coalesce(_label, {column})"}).select(*rows.columns)
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

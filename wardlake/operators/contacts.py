@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from wardlake.functions.clinical import is_high_risk
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import utc_date
-from wardlake.operators.components import TASK_EDGE_LIMIT, connected_components
+from wardlake.operators.components import connected_components
 from wardlake.operators.sequences import Reach, Sequences, least, total
 from wardlake.workspace import materialize
 
 
-def contact_groups(observations: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def contact_groups(observations: DataFrame) -> DataFrame:
     """Group the patients connected by any chain of devices shared on the same UTC day.
 
     A device's patients of one day are linked to the least of them rather than to each other, which
@@ -27,7 +27,7 @@ def contact_groups(observations: DataFrame, task_edge_limit: int = TASK_EDGE_LIM
     linking = uses.where("sim_device_id IS NOT NULL AND day IS NOT NULL")
     hubs = aggregate(linking, device_day, hub="min(patient_id)", patients="count(*)").where("patients > 1")
     edges = linking.join(materialize(hubs), device_day).selectExpr("patient_id AS a", "hub AS b")
-    labels = connected_components(edges, task_edge_limit).withColumnRenamed("node", "patient_id")
+    labels = connected_components(materialize(edges)).withColumnRenamed("node", "patient_id")
 
     patients = aggregate(uses, ["patient_id"], high_risk="bool_or(high_risk)").join(labels, "patient_id", "left")
     groups = Sequences.of(derive(patients, component="coalesce(component, patient_id)"), ["component"], ["patient_id"])
