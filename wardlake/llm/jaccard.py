@@ -126,7 +126,8 @@ def _shingle_sets(texts: DataFrame, rule: JaccardRule) -> DataFrame:
 
     counted = texts.join(lonely, "id", "left").select("id", "lonely", _shingles(rule.words).alias("shingles"))
     may_link = f"{probes(size)} - coalesce(lonely, 0) > {extra_probes(rule.least_overlap(size))}"
-    return materialize(counted.selectExpr("id", f"bigint({size}) AS size", f"IF({may_link}, shingles, NULL) AS shingles"))
+    sets = counted.selectExpr("id", f"bigint({size}) AS size", f"IF({may_link}, shingles, NULL) AS shingles")
+    return materialize(sets)
 
 
 def _shingles(words: int) -> Column:

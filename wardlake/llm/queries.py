@@ -12,13 +12,24 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# What `archived_pages` returns, in plain DuckDB SQL and without any archive.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``pages`` as WARC files, read them back through the index, and describe each page's record."""
     root = scratch_path(spark, "archive")
     index = warc.write_warc(load_table(spark, data_dir, "pages"), root)
     pages = warc.read_pages(index, root, payload_bytes="bigint(length(payload))", payload_digest="sha2(payload, 256)")
-    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
