@@ -94,6 +94,17 @@ def test_rounded_means_equal_decimal_arithmetic(spark):
     assert means == dict(enumerate(map(float, exact)))
 
 
+def test_means_stay_exact_with_many_decimals_large_totals_and_glitches(spark):
+    groups = [[0.4748512, 0.47485214, 0.47484666], [1e303], [1.7e308, 1.7e308], [1e303, 3.0, -1e303], [math.nan, None]]
+    rows = small_frame(spark, [(key, value) for key, group in enumerate(groups) for value in group], "k int, v double")
+    means = aggregate(rows, ["k"], mean=rounded_mean("v", 4)).orderBy("k").collect()
+    assert [row.mean for row in means] == [0.4749, 1e303, 1.7e308, 1.0, None]
+
+    for partitions in (1, 4):
+        large = spark.range(0, 20_000, 1, partitions).selectExpr("IF(id % 2 = 0, 12e7D + 49e-6, 12e7D + 51e-6) AS v")
+        assert large.selectExpr(rounded_mean("v", 4)).first() == (120_000_000.0001,)
+
+
 def test_ratios_round_half_up(spark):
     ratios = spark.range(1, 2000, 2).selectExpr("id", rounded_ratio("id", "20000", 4)).collect()
     assert all(ratio == (count + 1) // 2 / 10000 for count, ratio in ratios)

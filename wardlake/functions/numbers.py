@@ -30,16 +30,25 @@ def text_to_integer(text: str, kind: str) -> str:
 
 
 def rounded_mean(value: str, places: int) -> str:
-    """Aggregate: the mean of the finite values, rounded half up to at most six ``places``.
+    """Aggregate: the mean of the finite values as decimals, rounded half up, the same on any partitioning.
 
-    Readings are summed as whole millionths, which doubles add without error, so a mean that lies
-    exactly between two results is rounded the same way on any partitioning. It costs no more than
-    ``avg``, unlike a decimal sum. Values with more decimals, and totals beyond 2**53 millionths,
-    fall back to ordinary floating-point accuracy instead of overflowing.
+    Values are summed exactly to 18 places and the sum is divided in whole half-units, so nothing is
+    rounded twice. Only glitches of 1e10 and more, which that sum has no room for, are added as doubles.
     """
-    scaled = f"{value} * 1e6"
-    millionths = f"IF(rint({scaled}) / 1e6 = {value}, rint({scaled}), {scaled})"
-    return f"round(avg(IF({is_finite(value)}, {millionths}, NULL)) / 1e{6 - places}) / 1e{places}"
+    is_usual = f"abs({value}) < 1e10"
+    millionths = f"rint({value} * 1e6)"
+    # A plain cast prints the double and parses it again, which few readings need.
+    decimal = f"""IF({millionths} / 1e6 = {value},
+        CAST(CAST(bigint({millionths}) AS DECIMAL(17)) * 0.000001 AS DECIMAL(28, 18)),
+        CAST({value} AS DECIMAL(28, 18)))"""
+    usual_sum, count = f"sum(IF({is_usual}, {decimal}, NULL))", f"nullif(count({finite(value)}), 0)"
+    half_units = f"({usual_sum} DIV ({count} * 0.{'0' * places}5))"
+    exact = f"({half_units} - {half_units} DIV 2) / 1e{places}"
+
+    # Scaling by a power of two loses nothing and keeps the sum from overflowing.
+    glitch_sum = f"sum(IF({is_usual}, NULL, {finite(value)}) / {2**64}D)"
+    with_glitches = f"round({glitch_sum} / {count} * {2**64}D + coalesce(double({usual_sum}), 0) / {count}, {places})"
+    return f"coalesce({with_glitches}, {exact})"
 
 
 def rounded_ratio(count: str, total: str, places: int) -> str:
