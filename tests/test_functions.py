@@ -11,7 +11,7 @@ from tests.odd_tables import observation
 from wardlake.functions.numbers import rounded_mean, rounded_ratio
 from wardlake.functions.sql import aggregate
 from wardlake.functions.times import parse_iso_time
-from wardlake.operators.events import EventSchema, field_evidence, known_events
+from wardlake.operators.events import field_evidence, known_events
 from wardlake.operators.silver import cast_integers, cast_measurements, complete_silver, to_silver
 from wardlake.session import small_frame
 
@@ -59,9 +59,10 @@ def test_keys_are_case_sensitive_and_the_last_value_counts(spark):
     assert sorted(evidence.collect()) == [("AGE", "double", 0, 0), ("age", "long", 0, 0), ("id", "long", 0, 0)]
 
 
-def test_fields_too_many_for_columns_stay_in_the_raw_line(spark):
-    raw = lines(spark, *(f'{{"age": 1, "common": 1, "rare_{number}": 1}}' for number in range(60)))
-    assert EventSchema.discover(raw, max_extra_columns=1).events(raw).columns == ["age", "common", "raw_line"]
+def test_the_tail_of_an_array_is_no_event(spark):
+    raw = lines(spark, '{"age": 1},{"age": 2}]', '{"age": 3},null]', '{"age": 4}]', '\ufeff{"age": 5}')
+    assert cast_integers(known_events(raw, ["age"])).collect() == [(5,)]
+    assert field_evidence(raw).select("integer_values").collect() == [(1,)]
 
 
 def test_iso_times(spark):

@@ -63,7 +63,7 @@ def test_the_top_patients_are_chosen_before_the_shuffle_too(spark, tiny_dir, pla
 
 def test_reading_named_partitions_opens_no_other_file(spark, tmp_path):
     rows = complete_silver(observations(spark, [observation(0), observation(1, event_timestamp=START + timedelta(1))]))
-    table = silver_table(spark, str(tmp_path), keep_empty_text=True)
+    table = silver_table(spark, str(tmp_path))
     table.overwrite(rows)
     for file in tmp_path.glob("event_date=2024-01-07/*/part-*"):
         file.write_text("corrupted for the test")

@@ -1,6 +1,7 @@
 """Glue between SQL expressions and the DataFrame API."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,17 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each key: itself, or with the first free ``_<n>`` if it is empty or taken in any case."""
+    used = {"", *(name.lower() for name in taken)}
+    names = {}
+    for key in keys:
+        numbered = (key if number == 1 else f"{key}_{number}" for number in count(1))
+        names[key] = next(name for name in numbered if name.lower() not in used)
+        used.add(names[key].lower())
+    return names
+
+
 def literal(value: str) -> str:
     """``value`` as a string literal; ``$`` is escaped so that Spark substitutes no variable in it."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,37 +1,38 @@
 """From raw JSON lines (``raw_line``) to events, and the schema that those lines turn out to have.
 
-Only a line that is exactly one JSON object is an event. Keys are case-sensitive, and of a repeated
-key the last value counts.
+Only a line that is exactly one JSON object, after an optional byte-order mark, is an event. Keys are
+case-sensitive, and of a repeated key the last value counts.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import count
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
+from wardlake.functions.csv_text import without_byte_order_mark
 from wardlake.functions.json_values import VALUE_KINDS, is_blank, value_kinds
-from wardlake.functions.sql import aggregate, derive, named
-from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS
+from wardlake.functions.sql import aggregate, derive, distinct_names, named
+from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS, WORKING_COLUMNS
 from wardlake.workspace import materialize
 
-# Beyond this many unknown fields, the rarest get no column and silver keeps the raw line for them.
-MAX_EXTRA_COLUMNS = 500
+# A key that no line can know.
+_SENTINEL = f"end_{uuid4().hex}"
 
 
 def _parse(lines: DataFrame, shape: DataType) -> DataFrame:
     """Add ``_parsed``: the line as ``shape``, or null unless it is one whole JSON object.
 
-    ``from_json`` ignores whatever follows the first value. As the first of exactly two array
-    elements, a line with anything left over no longer parses. The generator keeps later filters from
-    being pushed below the parser, where each would parse the line again.
+    ``from_json`` ignores whatever follows the first value. So the line is parsed as the first element
+    of an array, and counts only if the second is the sentinel that was put after it. The generator
+    keeps later filters from being pushed below the parser, where each would parse the line again.
     """
-    padded = F.concat(F.lit("["), "raw_line", F.lit(",null]"))
+    padded = F.expr(f"""concat('[', {without_byte_order_mark("raw_line")}, ',{{"{_SENTINEL}":0}}]')""")
     elements = F.from_json(padded, ArrayType(shape), {"allowSingleQuotes": "false"})
     parsed = lines.withColumn("_parsed", F.explode(F.array(elements)))
-    return derive(parsed, _parsed="IF(size(_parsed) = 2, _parsed[0], NULL)")
+    return derive(parsed, _parsed=f"IF(get(_parsed, 1)['{_SENTINEL}'] IS NULL, NULL, get(_parsed, 0))")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
 def parse_events(lines: DataFrame, columns: Mapping[str, str] | Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
     """Every line with ``is_event`` and one variant column per field; ``columns`` may map keys to other names."""
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    parsed = _parse(lines, StructType([StructField(key, VariantType()) for key in names]))
-    values = F.inline(F.array("_parsed")).alias(*names.values())
-    return parsed.select(*lines.columns, *named(is_event="_parsed IS NOT NULL"), values)
+    parsed = _parse(lines, StructType([StructField(key, VariantType()) for key in (*names, _SENTINEL)]))
+    values = F.inline(F.array("_parsed")).alias(*names.values(), _SENTINEL)
+    return parsed.select(*lines.columns, *named(is_event="_parsed IS NOT NULL"), values).drop(_SENTINEL)
 
 
 def known_events(lines: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
@@ -106,39 +107,33 @@ def field_evidence(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventSchema:
-    """What one pass over raw lines found: the merged type of each field, and the lines that aren't blank."""
+    """What one pass over raw lines found, and how many of them aren't blank.
 
+    ``merged_types`` has each field's type, None while it has only been null. ``field_types`` has the
+    type that stores all its values, which is text for an integer beyond 64 bits.
+    """
+
+    merged_types: dict[str, str | None]
     field_types: dict[str, str]
     line_count: int
-    has_more_fields: bool = False
 
     @classmethod
-    def discover(cls, lines: DataFrame, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> "EventSchema":
-        """Scan ``lines`` once. Only the known fields and the most frequent others are fetched."""
-        is_extra = ~F.coalesce(F.col("field_name").isin(*EVENT_FIELDS), F.lit(True))
-        ranked = _field_counts(lines).orderBy(is_extra, F.desc("lines"), "field_name")
-        storable = derive(ranked, merged_type="IF(oversized_values > 0, 'string', merged_type)")
-        found = storable.select("field_name", "lines", "merged_type").take(len(EVENT_FIELDS) + max_extra_columns + 2)
-        types = {row.field_name: row.merged_type for row in found if row.field_name is not None}
-        extras = [name for name in types if name not in EVENT_FIELDS]
-        kept = [name for name in EVENT_FIELDS if name in types] + sorted(extras[:max_extra_columns])
-        line_count = max((row.lines for row in found), default=0)
-        return cls({name: types[name] for name in kept}, line_count, len(extras) > max_extra_columns)
-
-    def with_all_known_fields(self) -> "EventSchema":
-        """This schema with no known field absent, so that none gets a fallback."""
-        return replace(self, field_types=EVENT_FIELDS | self.field_types)
+    def discover(cls, lines: DataFrame) -> "EventSchema":
+        """Scan ``lines`` once, and fetch one row for every field."""
+        found = {row.field_name: row for row in _field_counts(lines).collect()}
+        line_count = found.pop(None).lines if found else 0
+        names = [name for name in EVENT_FIELDS if name in found] + sorted(found.keys() - EVENT_FIELDS.keys())
+        fields = [found[name] for name in names]
+        return cls(
+            {field.field_name: field.merged_type if field.events > field.null_values else None for field in fields},
+            {field.field_name: "string" if field.oversized_values else field.merged_type for field in fields},
+            line_count,
+        )
 
     def extra_columns(self) -> dict[str, str]:
         """The column for each unknown field: its key, numbered if a table could not tell it from another."""
-        taken = {"", "raw_line", "is_event", *SILVER_COLUMNS}
-        columns = {}
-        for key in self.field_types:
-            if key not in EVENT_FIELDS:
-                numbered = (key if number == 1 else f"{key}_{number}" for number in count(1))
-                columns[key] = next(name for name in numbered if name.lower() not in taken)
-                taken.add(columns[key].lower())
-        return columns
+        extras = [key for key in self.field_types if key not in EVENT_FIELDS]
+        return distinct_names(extras, taken=(*SILVER_COLUMNS, *WORKING_COLUMNS))
 
     def events(self, lines: DataFrame) -> DataFrame:
         """The events with the columns that were found: known fields as variants, others in their merged type."""
@@ -149,4 +144,4 @@ class EventSchema:
         typed = [
             F.expr(f"try_cast({slots[key]} AS {self.field_types[key]})").alias(name) for key, name in extras.items()
         ]
-        return parsed.select(*known, *typed, *(["raw_line"] if self.has_more_fields else []))
+        return parsed.select(*known, *typed)

@@ -15,6 +15,7 @@ from wardlake.functions.json_values import lenient_cast
 from wardlake.functions.sql import aggregate, derive, join_on, literal, literals
 from wardlake.functions.times import parse_iso_time, run_timestamp, utc_date
 from wardlake.schema import (
+    ABSENT_COLUMNS,
     EVENT_FIELDS,
     HIGH_RISK_SCORE,
     INTEGER_FIELDS,
@@ -28,8 +29,6 @@ from wardlake.schema import (
 )
 from wardlake.workspace import materialize
 
-ABSENT_COLUMNS = "_absent_columns"
-
 # The fields whose absence changes what silver or gold computes.
 FIELDS_WITH_FALLBACK = (
     "sim_patient_id",

@@ -15,6 +15,7 @@ from wardlake.operators.features import hourly_features
 from wardlake.operators.silver import cast_columns
 from wardlake.schema import FEATURE_KEYS
 from wardlake.sources.exports import publish_csv, read_text_csv
+from wardlake.sources.partitioned import with_exact_partition_values
 from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ class Forecast:
 
 def publish_features(spark: SparkSession, silver_table: str, path: str) -> DataFrame:
     """Publish the model's input CSV from the catalog table ``silver_table``, and return its rows."""
-    features = materialize(hourly_features(spark.table(silver_table)))
+    features = materialize(hourly_features(with_exact_partition_values(spark.table(silver_table))))
     publish_csv(features, path, FEATURE_KEYS)
     return features
 

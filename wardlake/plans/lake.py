@@ -151,7 +151,10 @@ def load_uploads(
     batch_size: int = DEFAULT_BATCH_SIZE,
     now: datetime | None = None,
 ) -> Refresh:
-    """Ingest whatever is new in ``source``, then `refresh` the lake. A column that the files lack is null."""
+    """Ingest whatever is new in ``source``, then `refresh` the lake.
+
+    A column that a file lacks is null in its rows. One that all files lack is absent, and gets its fallback.
+    """
     lake, now = Lake(root), run_time(now)
     ingest_uploads(spark, source, lake.bronze, lake.ingest_state, batch_size, now)
-    return refresh(spark, root, database, now, discover_schema(spark, lake.bronze).with_all_known_fields())
+    return refresh(spark, root, database, now)

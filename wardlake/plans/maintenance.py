@@ -15,7 +15,7 @@ from wardlake.operators.sketches import daily_sketches
 from wardlake.operators.versions import first_deliveries, latest_versions, newer_versions
 from wardlake.sources.bronze import hour_folder, read_bronze_lines
 from wardlake.sources.line_files import write_line_files
-from wardlake.sources.partitioned import PartitionedTable, daily_table, silver_table
+from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -91,14 +91,9 @@ def _compare_hours(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.alias("old").join(after.alias("new"), "hour_folder", "full").select("hour_folder", *compared)
 
 
-def observation_table(spark: SparkSession, silver: str) -> PartitionedTable:
-    """A silver table of typed observations, whose values must come back exactly as they were delivered."""
-    return silver_table(spark, silver, keep_empty_text=True)
-
-
 def store_observations(observations: DataFrame, silver: str) -> DataFrame:
     """Replace ``silver`` with typed observations, adding their date, flag and band, and return it."""
-    table = observation_table(observations.sparkSession, silver)
+    table = silver_table(observations.sparkSession, silver)
     if table.exists() and not set(table.read().inputFiles()).isdisjoint(observations.inputFiles()):
         raise ValueError(f"{silver} would be replaced while it is being read; write to another path")
     table.overwrite(complete_silver(observations))
@@ -120,7 +115,7 @@ def merge_delivery(delivery: DataFrame, silver: str) -> DataFrame:
 
     Returns the rows that were inserted or updated, with their ``merge_action``.
     """
-    table = observation_table(delivery.sparkSession, silver)
+    table = silver_table(delivery.sparkSession, silver)
     table.finish_update()
     changes = materialize(newer_versions(table.read(), delivery))
     table.upsert(complete_silver(changes.drop("merge_action")), ["sim_patient_id"], rows_can_move=True)
@@ -136,7 +131,7 @@ def absorb_delivery(
     ``delivery_id``, or else by its content.
     """
     spark = delivery.sparkSession
-    observations, metrics = observation_table(spark, silver), daily_table(spark, gold)
+    observations, metrics = silver_table(spark, silver), daily_table(spark, gold)
     rows = complete_silver(delivery)
     observations.append_once(rows, delivery_id or _fingerprint(delivery))
 

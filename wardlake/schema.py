@@ -89,6 +89,10 @@ OBSERVATION_COLUMNS = (
 SILVER_DERIVED = ("event_timestamp", "event_date", "abnormal_vitals_flag", "sepsis_risk_category")
 SILVER_COLUMNS = (*EVENT_FIELDS, *SILVER_DERIVED, "silver_processed_at")
 
+# Names that the jobs or Spark give a meaning of their own in silver, and that no source field may take.
+ABSENT_COLUMNS = "_absent_columns"
+WORKING_COLUMNS = (ABSENT_COLUMNS, "_feed", "_exact_department", "_metadata", "raw_line", "is_event")
+
 DASHBOARD_KEYS = ("department", "admission_type", "sepsis_risk_category")
 GOLD_KEYS = ("event_date", *DASHBOARD_KEYS)
 FEATURE_KEYS = ("time_index", "department", "admission_type")

@@ -20,6 +20,29 @@ from wardlake.workspace import materialize
 BY_DATE = {"event_date": DateType()}
 BY_DATE_AND_DEPARTMENT = {**BY_DATE, "department": StringType()}
 
+# What Spark calls a null value in the name of a partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_EXACT = "_exact_"
+# Escaping can triple a text, and a folder name ends at 255 bytes.
+_MAX_FOLDER_TEXT_BYTES = 72
+
+
+def folder_name(text: str) -> str:
+    """SQL for ``text``, or for its digest if it is empty, too long, has a control character or would read as null."""
+    is_safe = (
+        f"octet_length({text}) BETWEEN 1 AND {_MAX_FOLDER_TEXT_BYTES}"
+        rf" AND {text} <> '{NULL_PARTITION}' AND {text} NOT RLIKE r'\p{{Cntrl}}'"
+    )
+    return f"IF({is_safe}, {text}, concat('~', sha2({text}, 256)))"
+
+
+def with_exact_partition_values(rows: DataFrame, partition_by: Collection[str] = BY_DATE_AND_DEPARTMENT) -> DataFrame:
+    """Undo `folder_name` in the rows of a `PartitionedTable`, however they were read."""
+    stored = {name: f"{_EXACT}{name}" for name in partition_by if f"{_EXACT}{name}" in rows.columns}
+    restored = derive(rows, **{name: f"coalesce({exact}, {name})" for name, exact in stored.items()})
+    return restored.drop(*stored.values())
+
 
 def write_partitioned(
     rows: DataFrame,
@@ -51,18 +74,15 @@ class PartitionedTable:
     """The table at ``path``, partitioned by the columns of ``partition_by``, which also gives their types.
 
     The schema is kept beside the data, so that an empty table can be read and a column that only
-    later files have is not missed. A folder name can't tell an empty text from null; with
-    ``keep_empty_text`` a marker column is stored from which `read` restores the difference.
+    later files have is not missed. A text that can't name a folder is filed under its `folder_name`
+    and stored in a column of its own, from which `read` restores it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Mapping[str, DataType], keep_empty_text: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, DataType]) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = dict(partition_by)
-        self._markers = {f"_{name}_is_empty": name for name, kind in partition_by.items() if kind == StringType()}
-        self._keep_empty_text = keep_empty_text
+        self._texts = [name for name, kind in partition_by.items() if kind == StringType()]
         self._files = Files(spark, path)
         self._schema_file = f"{path}/_schema.json"
         self._update_file = f"{path}/_updates/last.json"
@@ -73,9 +93,7 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the ``partitions`` that `partitions_of` named."""
-        rows = self._scan(partitions)
-        markers = {marker: name for marker, name in self._markers.items() if marker in rows.columns}
-        return derive(rows, **{name: f"IF({marker}, '', {name})" for marker, name in markers.items()}).drop(*markers)
+        return with_exact_partition_values(self._scan(partitions), self.partition_by)
 
     def partitions_of(self, *frames: DataFrame) -> list[str]:
         """Names for the partitions that the rows of ``frames`` belong to."""
@@ -188,13 +206,12 @@ class PartitionedTable:
         return rows if partitions is None else rows.where(self.is_in(partitions))
 
     def _partition_name(self) -> str:
-        texts = self._markers.values()
-        values = (f"nullif({name}, '') AS {name}" if name in texts else name for name in self.partition_by)
+        values = (f"{folder_name(name)} AS {name}" if name in self._texts else name for name in self.partition_by)
         return f"to_json(struct({', '.join(values)}))"
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        markers = self._markers if self._keep_empty_text else {}
-        return derive(rows, **{marker: f"{name} <=> ''" for marker, name in markers.items()})
+        exact = {f"{_EXACT}{name}": f"nullif({name}, {folder_name(name)})" for name in self._texts}
+        return derive(rows, **exact, **{name: folder_name(name) for name in self._texts})
 
     def _admit(self, rows: DataFrame) -> DataFrame:
         rows = self._stored_form(rows)
@@ -212,9 +229,9 @@ def merged_parquet_schema(spark: SparkSession, path: str) -> StructType | None:
         return None
 
 
-def silver_table(spark: SparkSession, path: str, keep_empty_text: bool = False) -> PartitionedTable:
+def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Cleaned observations, partitioned by event date and department."""
-    return PartitionedTable(spark, path, BY_DATE_AND_DEPARTMENT, keep_empty_text)
+    return PartitionedTable(spark, path, BY_DATE_AND_DEPARTMENT)
 
 
 def daily_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -91,7 +91,7 @@ def divert_late_readings(
         overdue = notable.where("minutes_behind > 0")
         daily_table(spark, late).append_once(complete_silver(rows.join(overdue, _MOMENT)), str(batch))
         on_time = complete_silver(rows.join(overdue, _MOMENT, "left_anti"))
-        silver_table(spark, silver, keep_empty_text=True).append_once(on_time, str(batch))
+        silver_table(spark, silver).append_once(on_time, str(batch))
         clocks.commit(_last_two_advances(notable), str(batch))
 
     return for_each_batch(observations, divert, checkpoint, every)
