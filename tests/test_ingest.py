@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import os
 from datetime import UTC, datetime, timedelta
 from random import Random
 
@@ -11,15 +12,18 @@ import pytest
 from tests.helpers import data_files, observations, stopped_at, stored_events, write_file
 from tests.odd_tables import START, observation
 from wardlake.functions.csv_text import split_cells
-from wardlake.operators.uploads import normalize_column_names
-from wardlake.plans.ingest import ingest_table, ingest_uploads, record_ingest_runs
+from wardlake.operators.uploads import normalize_column_names, upload_report
+from wardlake.plans.ingest import ingest_records, ingest_table, ingest_uploads, record_ingest_runs
 from wardlake.session import default_settings, small_frame
+from wardlake.sources import line_files
 from wardlake.sources.bronze import write_bronze
 from wardlake.sources.datasets import load_table
 from wardlake.sources.snapshots import SnapshotTable
-from wardlake.sources.uploads import read_uploads
+from wardlake.sources.uploads import read_uploads, records_of_table
+from wardlake.streaming.ingest import ingest_landing
 
 NOW = datetime(2024, 3, 4, 5, 6, 7, 8, UTC)
+LINES_SCHEMA = "dataset_name string, line_no bigint, raw_line string"
 
 
 @pytest.fixture
@@ -39,7 +43,7 @@ def numbers(count: int) -> str:
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
 def test_random_quoting_is_read_like_pythons_csv(spark, tmp_path, whole_file_bytes):
     rng = Random(4)
-    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", "\\", " "]
+    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\\", " "]
     contents = {f"file{number}": "".join(rng.choices(pieces, k=3000)) + "z" for number in range(3)}
     for name, content in contents.items():
         write_file(tmp_path / f"{name}.csv", f'\ufeff"Two\nLines",b\r\n{content}')
@@ -108,12 +112,58 @@ def test_a_stop_before_the_state_is_saved_doubles_no_row(ingest, tmp_path):
     assert [event["n"] for event in stored_events(tmp_path / "bronze")] == [0, 1, 2, 3, 4]
 
 
-def test_rewinding_sends_the_file_again_in_a_new_cycle(ingest, tmp_path):
-    write_file(tmp_path / "landing/ward.csv", numbers(2))
-    assert ingest(batch_size=0, rewind=True)["ward"].last_status == "sent_and_reset_to_start"
-    ingest(batch_size=0, rewind=True)
-    stored = [(event["cycle"], event["n"], event["batch_id"]) for event in stored_events(tmp_path / "bronze")]
-    assert stored == [(0, 0, 1), (0, 1, 2), (1, 0, 3), (1, 1, 4)]
+def test_a_finished_file_is_not_opened_again_until_it_changes(ingest, tmp_path):
+    finished = tmp_path / "landing/ward.csv"
+    write_file(finished, "n\n100\n")
+    ingest()
+    # Another row under the same size and time: only a run that opens the file could find it.
+    written = finished.stat().st_mtime_ns
+    write_file(finished, numbers(2))
+    os.utime(finished, ns=(written, written))
+    write_file(tmp_path / "landing/new.csv", numbers(1))
+    assert {name: row.last_status for name, row in ingest().items()} == {"ward": "empty_or_completed", "new": "sent"}
+    write_file(finished, numbers(3))
+    assert ingest()["ward"].sent_rows == 2
+
+
+def test_real_file_names_are_not_decoded(ingest, tmp_path):
+    for name in ("a b", "a%20b"):
+        write_file(tmp_path / f"landing/{name}.csv", "n\r1\r2\r")
+    assert {name: row.sent_rows for name, row in ingest().items()} == {"a b": 2, "a%20b": 2}
+
+
+def test_an_unclosed_quote_in_an_archived_line_swallows_no_other(spark, tmp_path):
+    lines = [("ward", 10 * n, line) for n, line in enumerate(["n,note", "1", "2", "", '3,"cut off', "4", "5"])]
+    records = records_of_table(small_frame(spark, lines, LINES_SCHEMA))
+    assert ingest_records(records, f"{tmp_path}/bronze", f"{tmp_path}/state").first().sent_rows == 5
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
+def test_the_upload_report_is_the_same_for_every_line_end(spark, tmp_path, whole_file_bytes):
+    records = ['"a\nb",c', "1,2", "", "1", '"x\r\n\ry",2,3', "", ""]
+    ends = {"CR": "\r", "CRLF": "\r\n", "LF": "\n"}
+    for name, end in ends.items():
+        write_file(tmp_path / f"{name}.csv", "\ufeff" * (name != "LF") + end.join(records) + end)
+    write_file(tmp_path / "headless.csv", "\r\r1")
+    report = upload_report(read_uploads(spark, str(tmp_path), whole_file_bytes)).collect()
+    assert sorted(report) == [
+        *((name, name, name != "LF", 2, 3, 3, 1, 1, 1) for name in ends),
+        ("headless", "CR", False, 0, 1, 1, 0, 1, 0),
+    ]
+
+
+def test_a_large_file_is_restored_in_parts_and_read_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_files, "LINES_PER_CHUNK", 2)
+    monkeypatch.setattr(line_files, "CHUNKS_PER_PART", 2)
+    sizes = {"_large: 50%": 45, "small.parts/1": 2}
+    lines = [(name, n, line) for name, size in sizes.items() for n, line in enumerate(numbers(size).split(), 8)]
+    line_files.restore_uploads(small_frame(spark, lines, LINES_SCHEMA), f"{tmp_path}/landing")
+    assert len(data_files(tmp_path / "landing")) == 12 + 1
+
+    paths = (f"{tmp_path}/{name}" for name in ("landing", "bronze", "ledger", "checkpoint"))
+    ingest_landing(spark, *paths, files_per_run=7).awaitTermination()
+    stored = [(event["source_dataset"], event["n"]) for event in stored_events(tmp_path / "bronze")]
+    assert stored == [(name, number) for name, size in sizes.items() for number in range(size)]
 
 
 def test_applying_a_log_of_runs_again_changes_nothing(spark, odd_dir, tmp_path):

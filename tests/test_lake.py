@@ -1,5 +1,6 @@
 """What the batch jobs leave on storage, also when they are stopped or repeated. All events are made up."""
 
+import json
 import shutil
 from collections import Counter
 from datetime import date, timedelta
@@ -7,18 +8,20 @@ from datetime import date, timedelta
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from tests.helpers import csv_rows, data_files, observations, stopped_at, stored_lines, write_events, write_file
+from tests.helpers import csv_rows, data_files, observations, stopped_at, write_events, write_file
 from tests.odd_tables import START, observation
 from wardlake.files import Files
 from wardlake.plans import lake, maintenance
+from wardlake.plans.compaction import compact_bronze
 from wardlake.queries.expected import expected_sql
 from wardlake.queries.inputs import RUN_TIME, scratch_database
 from wardlake.queries.lake import compact_bronze_files
 from wardlake.session import default_settings
 from wardlake.sources import catalog, partitioned
-from wardlake.sources.bronze import read_bronze_lines
-from wardlake.sources.exports import publish_csv
+from wardlake.sources.bronze import BronzeZone, read_bronze_lines
+from wardlake.sources.exports import publish_csv, read_text_csv
 from wardlake.sources.partitioned import daily_table, silver_table
+from wardlake.streaming.silver import clean_bronze
 
 HOUR = "year=2024/month=01/day=01/hour=00"
 DAY = timedelta(days=1)
@@ -54,6 +57,35 @@ def test_silver_passes_unknown_fields_through_and_leaves_no_stale_partition(spar
     assert stored.items() >= (passed | {"department": "007", "id": str(10**20)}).items()
 
 
+def test_no_line_stops_silver_and_every_line_is_accounted_for(spark, tmp_path, zones, database):
+    departments = ["x" * 300, "a\x00b", "/" * 72, catalog.NULL_PARTITION, "ICU"]
+    good = [json.dumps(event(n, department=name, _absent_columns=n)) for n, name in enumerate(departments)]
+    # The tail of an array and a blank line, corrupted on purpose.
+    write_file(tmp_path / "bronze/a.json", "\ufeff" + "\n".join([*good, f"{good[0]},{good[1]}]", " "]))
+
+    assert lake.rebuild_tables(spark, zones.root, database) == {"bronze": 6, "silver": 5, "gold": 5}
+    stored = catalog.read_table(spark, database, lake.SILVER_TABLE).select("_absent_columns_2", "department")
+    assert sorted(stored.collect()) == list(enumerate(departments))
+    rejected = maintenance.quarantine_lines(read_bronze_lines(spark, zones.bronze), f"{tmp_path}/quarantine")
+    assert [row.reason for row in rejected.collect()] == ["malformed"]
+
+    clean_bronze(spark, zones.bronze, f"{tmp_path}/streamed", f"{tmp_path}/checkpoint").awaitTermination()
+    streamed = silver_table(spark, f"{tmp_path}/streamed").read().orderBy("sim_patient_id")
+    assert [row.department for row in streamed.collect()] == departments
+
+
+def test_every_field_becomes_a_column_however_many_there_are(spark, tmp_path, zones, database):
+    fields = {f"channel_{number}": number for number in range(600)} | {"year": 1999, "folder": "x"}
+    write_events(tmp_path / f"bronze/{HOUR}/a.json", [event(0, source_dataset="a", **fields), {"unidentified": 1}])
+    lake.rebuild_tables(spark, zones.root, database)
+    for name in (lake.BRONZE_TABLE, lake.SILVER_TABLE):
+        stored = catalog.read_table(spark, database, name).where("sim_patient_id = 'P-0'").first()
+        assert stored.asDict().items() >= fields.items()
+    report = {row.field_name: row[1:] for row in lake.extra_field_report(spark, database).collect()}
+    day = date(2024, 1, 1)
+    assert report == dict.fromkeys(fields, (1, 1, day, day)) | {"unidentified": (0, 0, None, None)}
+
+
 def test_columns_that_no_event_has_get_fallbacks(spark, tmp_path, zones, database):
     write_events(tmp_path / "bronze/a.json", [{"heart_rate": 130}])
     [row] = lake.refresh(spark, zones.root, database, RUN_TIME).dashboard.collect()
@@ -116,6 +148,31 @@ def test_the_catalog_follows_storage_and_only_logs_what_vanished(spark, tmp_path
     assert catalog.read_table(spark, database, lake.BRONZE_TABLE).selectExpr("sum(battery)").first() == (1 + 0.5,)
 
 
+def test_a_type_changes_in_place_and_a_vanished_partition_outlives_it(spark, tmp_path, zones, database, caplog):
+    def land(day, *events):
+        write_events(tmp_path / f"bronze/day={day}/hour=00/a.json", list(events))
+        return sorted(lake.update_bronze_table(spark, zones.root, database, f"day={day}"))
+
+    assert land(1, {}) == []
+    assert land(2, {"battery": 1, "bed": None}) == [("battery", None, "long"), ("bed", None, "string")]
+    shutil.rmtree(tmp_path / "bronze/day=1")
+    widening = {"battery": 0.5, "bed": True, "Bed": 1}
+    assert land(3, widening) == [("Bed", None, "long"), ("battery", "long", "double"), ("bed", "string", "boolean")]
+    assert land(3, widening) == land(4, {"battery": 2, "bed": None}) == []
+
+    table = catalog.table_name(database, lake.BRONZE_TABLE)
+    assert catalog.bronze_folders(spark, table).count() == 4 and "'write_day': '1'" in caplog.text
+    assert spark.table(table).selectExpr("sum(battery)").first() == (3.5,)
+
+
+def test_a_large_csv_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    write_file(tmp_path / "features.csv", "n,note\n" + "".join(f'{n},"a\nb"\n' for n in range(500)) + "500,")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_text_csv(spark, f"{tmp_path}/features.csv", whole_file_bytes=1000)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert dict(rows.collect()) == {str(n): "a\nb" for n in range(500)} | {"500": None}
+
+
 def test_loading_uploads_works_on_nothing_and_ingests_a_file_once(spark, tmp_path, zones, database):
     def load():
         return lake.load_uploads(spark, str(tmp_path / "landing"), zones.root, database).dashboard.collect()
@@ -123,7 +180,7 @@ def test_loading_uploads_works_on_nothing_and_ingests_a_file_once(spark, tmp_pat
     assert load() == []
     write_file(tmp_path / "landing/ward.csv", "heart_rate\n130\n70\n")
     first = load()
-    assert [row[:5] for row in first] == [(None, None, "LOW", 2, 1)]
+    assert [row[:5] for row in first] == [("Unknown", "Unknown", "UNKNOWN", 2, None)]
     assert load() == first
 
 
@@ -131,7 +188,7 @@ def test_large_and_small_bronze_files_give_the_same_lines(spark, tmp_path):
     write_file(tmp_path / "a b/c.json", "\ufeffone\r\n\n é\nlast")
     for whole_file_bytes in (0, 1000):
         found = read_bronze_lines(spark, str(tmp_path), whole_file_bytes).collect()
-        assert found == [("a b/c.json", line) for line in ("one\r", "", " é", "last")]
+        assert found == [("a b/c.json", line) for line in ("\ufeffone\r", "", " é", "last")]
 
 
 def test_compaction_reports_every_hour(spark, odd_dir):
@@ -140,23 +197,33 @@ def test_compaction_reports_every_hour(spark, odd_dir):
     assert all(row.files_after == min(row.line_count, 1) for row in report.collect())
 
 
-def test_compaction_keeps_every_byte_and_survives_a_stop(spark, tmp_path, zones):
-    lines = [f'{{"n": {number % 150:3}, "é"\r' for number in range(200)]
-    for number in range(20):
-        write_file(tmp_path / f"bronze/write={number}/{HOUR}/a.json", "\n".join(lines[number::20]) + "\n \n")
-    target = tmp_path / "compacted"
+def test_compaction_keeps_every_byte_survives_a_stop_and_follows_changes(spark, tmp_path, zones):
+    def read():
+        found = read_bronze_lines(spark, zones.bronze).collect()
+        return len({row.file_path for row in found}), Counter(row.raw_line for row in found if row.raw_line != " ")
 
-    with stopped_at(Files, "move"):
-        maintenance.compact_bronze(spark, zones.bronze, str(target), target_bytes=1000)
-    assert not target.exists()
-    for _ in range(2):
-        [report] = maintenance.compact_bronze(spark, zones.bronze, str(target), target_bytes=1000).collect()
-        assert report[:4] == (HOUR, 20, 4, 20)
-        assert Counter(stored_lines(target / HOUR)) == Counter(lines)
+    def compact():
+        return [report[:4] for report in compact_bronze(spark, zones.bronze, target_bytes=1000).sort(1).collect()]
 
-    write_file(tmp_path / f"bronze/{HOUR}/later.json", "{}\n")
-    with pytest.raises(ValueError, match="does not hold"):
-        maintenance.compact_bronze(spark, zones.bronze, str(target))
+    lines = [f'\ufeff{{"n": {number % 150:3}, "é"\r' for number in range(200)]
+    for number in range(20):
+        write_file(tmp_path / f"bronze/write={number}/{HOUR}/a.json", "\n".join(lines[number::20]) + "\n \n")
+    write_file(tmp_path / "bronze/write=0/year=2025/a.json", "retried\n")
+
+    with stopped_at(BronzeZone, "write_manifest"):
+        compact()
+    assert read() == (21, Counter([*lines, "retried"]))
+    assert compact() == [(HOUR, 20, 4, 20), ("year=2025", 1, 1, 0)]
+    assert read() == (5, Counter([*lines, "retried"]))
+    assert compact() == []
+
+    write_file(tmp_path / "bronze/write=0/year=2025/a.json", "replaced\n")
+    write_events(tmp_path / "bronze/year=2025/later.json", [{"sim_patient_id": "later"}])
+    changed = Counter([*lines, "replaced", '{"sim_patient_id": "later"}'])
+    assert read() == (6, changed)
+    assert compact() == [("year=2025", 2, 1, 0)]
+    assert read() == (5, changed)
+    assert lake.build_silver(spark, zones.bronze, zones.silver) == {"bronze": 202, "silver": 1}
 
 
 def test_deduplicating_its_own_output_removes_nothing(spark, tmp_path):

@@ -14,7 +14,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.plans import forecast, ingest, lake, maintenance
+from wardlake.plans import compaction, forecast, ingest, lake, maintenance
 from wardlake.queries.registry import all_queries
 from wardlake.session import build_session
 from wardlake.sources.bronze import read_bronze_lines
@@ -30,6 +30,11 @@ def quarantine(spark: SparkSession, bronze: str, table: str) -> None:
     maintenance.quarantine_lines(read_bronze_lines(spark, bronze), table)
 
 
+def extra_fields(spark: SparkSession, database: str, output: str) -> None:
+    """Replace the Parquet table output with how far silver's passed-through columns are filled."""
+    lake.extra_field_report(spark, database).write.parquet(output, mode="overwrite")
+
+
 def train(spark: SparkSession, features_csv: str, output: str, save_model: str | None = None) -> None:
     """Train the volume model on a feature CSV and publish its predictions and metrics."""
     trained = forecast.train_from_csv(spark, features_csv, output)
@@ -51,11 +56,14 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 BATCH_COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_uploads,
+    "upload-report": ingest.report_uploads,
     "ingest-table": ingest.ingest_table,
     "record-runs": ingest.record_ingest_runs,
     "silver": lake.build_silver,
     "gold": lake.build_gold,
     "register": lake.register_lake,
+    "register-landed": lake.update_bronze_table,
+    "extra-fields": extra_fields,
     "dashboard": lake.publish_dashboard,
     "refresh": lake.refresh,
     "load": lake.load_uploads,
@@ -65,7 +73,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "site-models": forecast.publish_export_models,
     "backtest": forecast.publish_backtest,
     "quarantine": quarantine,
-    "compact": maintenance.compact_bronze,
+    "compact": compaction.compact_bronze,
     "dedupe": maintenance.store_first_deliveries,
     "latest": maintenance.store_latest_versions,
     "merge": maintenance.merge_delivery,
@@ -91,9 +99,7 @@ STREAM_COMMANDS: dict[str, Callable[..., StreamingQuery]] = {
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     option = "--" + parameter.name.replace("_", "-")
-    if kind is bool:
-        parser.add_argument(option, action="store_true")
-    elif parameter.annotation == Sequence[str]:
+    if parameter.annotation == Sequence[str]:
         parser.add_argument(option, nargs="+", required=True)
     elif kind in _PARSERS and parameter.default is parameter.empty:
         parser.add_argument(parameter.name, type=_PARSERS[kind], help="a Parquet path" if kind is DataFrame else None)

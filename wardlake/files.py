@@ -2,21 +2,21 @@
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import named
-
-_PARALLEL_MOVES = 8
+from wardlake.session import default_settings, listing_settings
+from wardlake.task_files import concatenate_files, move_files
 
 
 class Files:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop("fs.Path")
@@ -80,26 +80,22 @@ class Files:
         elif not (self._fs.mkdirs(new.getParent()) and self._fs.rename(old, new)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def move_all(self, source: str, pattern: str, target: str) -> None:
-        """Move the files below ``source`` that match a glob to the same places below ``target``."""
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda file: self.move(f"{source}/{file}", f"{target}/{file}"), self.find(source, pattern)))
+    def move_all(self, source: str, target: str) -> None:
+        """Have tasks move the data files below ``source`` to the same places below ``target``."""
+        move_files(data_files(self._spark, source), self.qualified(source), self.qualified(target))
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Make the new file ``target`` from ``parts``, which lie in the same folder and may be used up.
+    def concatenate(self, folder: str, parts: Sequence[str], target: str) -> None:
+        """Make the new file ``target`` from ``parts``, which may be used up. All are names in ``folder``.
 
-        HDFS only relinks their blocks. Elsewhere the bytes are copied, in constant memory.
+        HDFS only relinks their blocks. Elsewhere a task copies the bytes, in constant memory.
         """
-        whole = self._path(target)
-        filled = [path for path in map(self._path, parts) if self._fs.getFileStatus(path).getLen()]
-        if self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
-            self._fs.create(whole).close()
-            self._fs.concat(whole, self._array(self._path, filled))
+        whole = self._path(f"{folder}/{target}")
+        if not self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+            concatenate_files(self._spark, self.qualified(folder), parts, target)
             return
-        with closing(self._fs.create(whole)) as output:
-            for part in filled:
-                with closing(self._fs.open(part)) as stream:
-                    stream.transferTo(output)
+        paths = [self._path(f"{folder}/{part}") for part in parts]
+        self._fs.create(whole).close()
+        self._fs.concat(whole, self._array(self._path, [path for path in paths if self._fs.getLength(path)]))
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         """Create a folder under a name that nobody has used."""
@@ -162,8 +158,13 @@ def folder_of(file_path: str) -> str:
     return f"left({file_path}, length({file_path}) - length(substring_index({file_path}, '/', -1)) - 1)"
 
 
+def data_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path``, relative to ``root``, of every data file below it. No file is opened."""
+    with default_settings(spark, listing_settings(spark)):
+        listing = spark.read.load(escape_glob(root), "binaryFile", recursiveFileLookup=True)
+    return listing.select(*named(file_path=relative_file_path(spark, root)))
+
+
 def data_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The distinct folders below ``root`` that hold data files, as ``folder``. No file is opened."""
-    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    paths = listing.select(*named(file_path=relative_file_path(spark, root)))
-    return paths.select(*named(folder=folder_of("file_path"))).distinct()
+    """The distinct folders below ``root`` that hold data files, as ``folder``."""
+    return data_files(spark, root).select(*named(folder=folder_of("file_path"))).distinct()

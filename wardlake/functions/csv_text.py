@@ -4,7 +4,7 @@ Spark's CSV source applies one schema to all files. Uploads each bring their own
 records are split into arrays here and matched with that header's names.
 
 Quoting is that of RFC 4180: a quote is special only at the start of a cell, doubles to stand for
-itself, and lets the cell hold commas and line breaks. Records end in LF or CRLF.
+itself, and lets the cell hold commas and line breaks. Records end in LF, CRLF or CR.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -22,7 +22,9 @@ NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
+_OPENING_QUOTES = rf'(?:"{_QUOTED_TEXT}"?)?+'
+_CELL = rf"{_OPENING_QUOTES}[^,\r\n]*+"
+_LINE_END = r"\r\n|\r|\n"
 _SPACE = r"\p{IsWhite_Space}"
 
 
@@ -31,15 +33,30 @@ def without_byte_order_mark(text: str) -> str:
     return rf"IF(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
 
 
-def without_carriage_return(record: str) -> str:
-    """A record less what a CRLF line end leaves behind."""
-    return rf"trim(TRAILING '\r' FROM {record})"
+def without_line_end(record: str) -> str:
+    """A record less the line end after it."""
+    return rf"trim(TRAILING '\r\n' FROM {record})"
+
+
+def line_end_name(record: str) -> str:
+    """Which line end follows a record: CRLF, CR or LF; null if the file ends without one."""
+    return rf"""CASE
+        WHEN endswith({record}, '\r\n') THEN 'CRLF'
+        WHEN endswith({record}, '\r') THEN 'CR'
+        WHEN endswith({record}, '\n') THEN 'LF'
+    END"""
 
 
 def split_records(content: str) -> str:
-    """The records of a whole file, empty ones included."""
-    record = literal(rf"({_CELL}(?:,{_CELL})*+)(?:\n|\z)")
-    return f"transform(regexp_extract_all({content}, {record}, 1), record -> {without_carriage_return('record')})"
+    """The records of a whole file with their line ends, empty ones included, and then an empty text."""
+    record = literal(rf"{_CELL}(?:,{_CELL})*+(?:{_LINE_END}|\z)")
+    return f"regexp_extract_all({content}, {record}, 0)"
+
+
+def split_lines(text: str) -> str:
+    """The physical lines of a text that ends with a line end, each with its own."""
+    line = literal(rf"[^\r\n]*+(?:{_LINE_END})")
+    return f"regexp_extract_all({text}, {line}, 0)"
 
 
 def ends_inside_quotes(line: str) -> str:
@@ -54,7 +71,7 @@ def split_cells(record: str) -> str:
     return f"""IF(
         contains({record}, '"'),
         transform(
-            regexp_extract_all(',' || {record}, {literal(f",({_CELL})")}, 1),
+            regexp_extract_all(',' || {record}, {literal(f",({_OPENING_QUOTES}[^,]*+)")}, 1),
             cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
         split({record}, ','))"""
 

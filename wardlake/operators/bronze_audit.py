@@ -1,12 +1,15 @@
-"""What the lenient silver job hides: dropped lines, failed casts and shifting feed schemas."""
+"""What the lenient silver job hides: dropped lines, failed casts, shifting feed schemas and sparse columns."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from wardlake.functions.json_values import is_blank, last_field, lenient_cast
-from wardlake.functions.sql import aggregate, derive, named, unpivot
+from wardlake.functions.sql import aggregate, derive, identifier, named, unpivot
 from wardlake.functions.times import parse_iso_time, utc_date
 from wardlake.operators.events import known_events, parse_events, with_fields
 from wardlake.schema import EVENT_FIELDS, TEXT_FIELDS
+from wardlake.session import small_frame
 from wardlake.workspace import materialize
 
 
@@ -78,3 +81,20 @@ def schema_changes(lines: DataFrame) -> DataFrame:
     return changes.where("happened").select(
         "source_dataset", "change_date", "field_name", "change_kind", "previous_date"
     )
+
+
+def filled_columns(silver: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Per field, the rows, feeds and dates in which its column has a value. Only filled cells are unnested."""
+    numbers = "".join(f", IF({identifier(name)} IS NULL, NULL, {n})" for n, name in enumerate(columns.values()))
+    feed = "source_dataset" if "source_dataset" in silver.columns else "string(NULL)"
+    cells = silver.select("event_date", *named(feed=feed, number=f"explode(array_compact(array(int(NULL){numbers})))"))
+    counts = aggregate(
+        cells,
+        ["number"],
+        filled_rows="count(*)",
+        feed_count="count(DISTINCT feed)",
+        first_date="min(event_date)",
+        last_date="max(event_date)",
+    )
+    fields = small_frame(silver.sparkSession, list(enumerate(columns)), "number int, field_name string")
+    return fields.join(counts, "number", "left").drop("number").fillna(0)

@@ -4,7 +4,7 @@ Only a line that is exactly one JSON object, after an optional byte-order mark,
 case-sensitive, and of a repeated key the last value counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -105,6 +105,19 @@ def field_evidence(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_types(one: str | None, other: str | None) -> str | None:
+    """The merged type of a field over two sets of lines; None stands for lines in which it has no value."""
+    kinds = {one, other} - {None}
+    if len(kinds) < 2:
+        return one or other
+    return "double" if kinds == {"long", "double"} else "string"
+
+
+def extra_columns(fields: Iterable[str]) -> dict[str, str]:
+    """Silver's column for each unknown field: its key, numbered if a table could not tell it from another."""
+    return distinct_names(sorted(set(fields) - EVENT_FIELDS.keys()), taken=(*SILVER_COLUMNS, *WORKING_COLUMNS))
+
+
 @dataclass(frozen=True)
 class EventSchema:
     """What one pass over raw lines found, and how many of them aren't blank.
@@ -130,15 +143,10 @@ class EventSchema:
             line_count,
         )
 
-    def extra_columns(self) -> dict[str, str]:
-        """The column for each unknown field: its key, numbered if a table could not tell it from another."""
-        extras = [key for key in self.field_types if key not in EVENT_FIELDS]
-        return distinct_names(extras, taken=(*SILVER_COLUMNS, *WORKING_COLUMNS))
-
     def events(self, lines: DataFrame) -> DataFrame:
         """The events with the columns that were found: known fields as variants, others in their merged type."""
         known = [name for name in self.field_types if name in EVENT_FIELDS] or ["source_dataset"]
-        extras = self.extra_columns()
+        extras = extra_columns(self.field_types)
         slots = {key: f"_extra_{position}" for position, key in enumerate(extras)}
         parsed = parse_events(lines.select("raw_line"), {name: name for name in known} | slots).where("is_event")
         typed = [

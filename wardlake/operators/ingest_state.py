@@ -24,52 +24,51 @@ _REPORTED = {
 }
 
 
-def plan_sends(
-    records: DataFrame, state: DataFrame, batch_size: int, max_batches: int | None = None, rewind: bool = False
-) -> DataFrame:
-    """For every dataset with a file or a cursor, the rows to send: ``sent_rows`` from ``first_row`` on.
+def plan_sends(records: DataFrame, state: DataFrame, batch_size: int, max_batches: int | None = None) -> DataFrame:
+    """For every dataset with a file or a cursor, the rows to send: ``sent_rows`` from ``next_row`` on.
 
-    Missing, null and negative counters mean 0. ``max_batches`` paces a catch-up, leaving the rest
-    to later runs. With ``rewind`` a finished file starts again in a new cycle.
+    Missing, null and negative counters mean 0. ``max_batches`` paces a catch-up, leaving the rest to
+    later runs. ``state`` also has the ``file_stamp`` of every file that exists, even if it was not read.
     """
     sizes = aggregate(records, ["dataset_name"], file_rows="count(record)")
     counters = {name: f"greatest({name}, 0)" for name in ("next_row", "batch_id", "cycle", "total_sent")}
-    cursors = sizes.join(state, "dataset_name", "full").select("dataset_name", "file_rows", *named(**counters))
-    restarts = f"{rewind} AND file_rows > 0 AND next_row >= file_rows"
-    starts = derive(cursors, first_row=f"IF({restarts}, 0, next_row)", cycle=f"cycle + IF({restarts}, 1, 0)")
+    cursors = sizes.join(state, "dataset_name", "full")
     allowance = "NULL" if max_batches is None else max_batches * batch_size
-    return derive(starts, sent_rows=f"least(greatest(file_rows - first_row, 0), {allowance})").drop("next_row")
+    return derive(
+        cursors.select("dataset_name", "file_rows", "file_stamp", *named(**counters)),
+        sent_rows=f"least(greatest(file_rows - next_row, 0), {allowance})",
+    )
 
 
 def unsent_records(records: DataFrame, sends: DataFrame, batch_size: int) -> DataFrame:
     """The records that `plan_sends` chose, each with its ``cycle`` and continuing ``batch_id``."""
     planned = records.join(sends.where("sent_rows > 0"), "dataset_name")
-    return planned.where("csv_row_number - first_row BETWEEN 0 AND sent_rows - 1").select(
-        *records.columns, "cycle", *named(
-            batch_id=f"batch_id + {batch_number('csv_row_number - first_row', batch_size)}"
-        )
-    )
+    chosen = planned.where("csv_row_number - next_row BETWEEN 0 AND sent_rows - 1")
+    batch_id = f"batch_id + {batch_number('csv_row_number - next_row', batch_size)}"
+    return chosen.select(*records.columns, "cycle", *named(batch_id=batch_id))
 
 
-def state_after_sends(sends: DataFrame, batch_size: int, now: datetime, rewind: bool = False) -> DataFrame:
-    """The state once `plan_sends` has been carried out. A run that sends nothing still uses up a batch id."""
+def state_after_sends(sends: DataFrame, batch_size: int, now: datetime) -> DataFrame:
+    """The state once `plan_sends` has been carried out. A run that sends nothing still uses up a batch id.
+
+    ``finished_stamp`` is the stamp of a file of which no row is left to send.
+    """
     batches = f"IF(sent_rows = 0, 1, {batch_number('sent_rows - 1', batch_size)})"
-    wraps = f"{rewind} AND sent_rows > 0 AND first_row + sent_rows = file_rows"
     return sends.select(
         "dataset_name",
         *named(
-            next_row=f"IF({wraps}, 0, first_row + sent_rows)",
+            next_row="next_row + sent_rows",
             batch_id=f"batch_id + {batches}",
-            cycle=f"cycle + IF({wraps}, 1, 0)",
+            cycle="cycle",
             last_run_at=run_timestamp(now),
-            last_status=f"""CASE
-                WHEN {wraps} THEN 'sent_and_reset_to_start'
+            last_status="""CASE
                 WHEN sent_rows > 0 THEN 'sent'
-                WHEN file_rows IS NULL THEN 'dataset_missing'
+                WHEN file_rows IS NULL AND file_stamp IS NULL THEN 'dataset_missing'
                 ELSE 'empty_or_completed'
             END""",
             last_sent_count=f"sent_rows - ({batches} - 1) * {batch_size}",
             total_sent="total_sent + sent_rows",
+            finished_stamp="IF(next_row + sent_rows < file_rows, NULL, file_stamp)",
         ),
         "sent_rows",
     )

@@ -97,6 +97,23 @@ def column_types(records: DataFrame) -> DataFrame:
     )
 
 
+def upload_report(records: DataFrame) -> DataFrame:
+    """Per file, its ``layout`` and how many rows are short, long or span several lines, from records of files."""
+    cells = f"IF(record IS NULL, NULL, size({csv_text.split_cells('record')}))"
+    return aggregate(
+        derive(records, surplus=f"{cells} - size(column_names)"),
+        ["dataset_name"],
+        line_end="max(layout.line_end)",
+        has_bom="bool_or(layout.has_bom)",
+        header_cells="max(size(column_names))",
+        data_rows="count(record)",
+        empty_lines="max(layout.empty_lines)",
+        short_rows="count_if(surplus < 0)",
+        long_rows="count_if(surplus > 0)",
+        multiline_rows=r"count_if(contains(record, '\n') OR contains(record, '\r'))",
+    )
+
+
 def in_first_batches(records: DataFrame, batch_size: int) -> DataFrame:
     """Give the records of files that have no cursor their ``cycle`` and ``batch_id``."""
     return derive(records, cycle="0", batch_id=batch_number("csv_row_number", batch_size))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.files import Files
 from wardlake.functions.keys import surrogate_key
-from wardlake.functions.sql import literal
+from wardlake.functions.sql import aggregate, derive, literal, literals
 from wardlake.functions.times import run_time, run_timestamp
 from wardlake.operators.ingest_state import (
     STATE_SCHEMA,
@@ -19,19 +19,27 @@ from wardlake.operators.ingest_state import (
     unsent_records,
 )
 from wardlake.operators.lineage import add_lineage, batch_number, number_rows
-from wardlake.operators.uploads import cast_to_inferred_types, clean_null_tokens, event_lines, normalize_column_names
+from wardlake.operators.uploads import (
+    cast_to_inferred_types,
+    clean_null_tokens,
+    event_lines,
+    normalize_column_names,
+    upload_report,
+)
 from wardlake.schema import DEFAULT_BATCH_SIZE
+from wardlake.session import small_frame
 from wardlake.sources.bronze import write_bronze, write_bronze_lines, write_folder
 from wardlake.sources.snapshots import SnapshotTable
-from wardlake.sources.uploads import read_uploads
+from wardlake.sources.text_files import TextFiles
+from wardlake.sources.uploads import DATASET_NAME, RECORDS_SCHEMA, read_uploads, records_of_files
 from wardlake.workspace import materialize_counted, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 
 def state_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The stored ingest state."""
-    return SnapshotTable(spark, path, STATE_SCHEMA)
+    """The stored ingest state, with the stamps of the files that have been sent to their end."""
+    return SnapshotTable(spark, path, f"{STATE_SCHEMA}, finished_stamp bigint")
 
 
 def ingest_uploads(
@@ -42,31 +50,69 @@ def ingest_uploads(
     batch_size: int = DEFAULT_BATCH_SIZE,
     now: datetime | None = None,
     max_batches: int | None = None,
-    rewind: bool = False,
 ) -> DataFrame:
     """Append the rows beyond each file's cursor to bronze, then advance the cursors.
 
-    ``source`` is a CSV file or a folder of them; a missing one is no error. The state lives in
-    ``state``, by default inside the bronze folder. The write is named after the state that it starts
-    from, so a run that stopped before saving its cursors is replaced, not repeated, by the next.
-    See `plan_sends` for ``max_batches`` and ``rewind``.
+    ``source`` is a CSV file or a folder of them; a missing one is no error. A file that has been sent
+    to its end is not opened again until its size or its time changes. The state lives in ``state``,
+    by default inside the bronze folder. ``max_batches`` paces a catch-up.
 
     Returns the new state, with each dataset's ``sent_rows`` of this run.
     """
-    now = run_time(now)
-    batch_size = max(1, batch_size)
-    cursors = state_table(spark, state or f"{bronze}/_ingest_state")
+    state = state or f"{bronze}/_ingest_state"
+    records, stamps = small_frame(spark, [], RECORDS_SCHEMA), None
+    with scratch_scope(spark):
+        if Files(spark, source).exists(source):
+            files = TextFiles.below(spark, source)
+            stamps = aggregate(files.stamps(), ["file_path"], file_stamp="bit_xor(stamp)")
+            stamps = derive(stamps, dataset_name=DATASET_NAME)
+            records = records_of_files(_unfinished(files, stamps, state_table(spark, state)))
+        return ingest_records(records, bronze, state, batch_size, now, max_batches, stamps)
+
+
+def _unfinished(files: TextFiles, stamps: DataFrame, cursors: SnapshotTable) -> TextFiles:
+    """Spark skips a file only by a constant of the plan, so the names of the new and changed ones are fetched."""
+    if not cursors.exists():
+        return files
+    finished = cursors.read().selectExpr("dataset_name", "finished_stamp AS file_stamp")
+    changed = stamps.join(finished, finished.columns, "left_anti").select("file_path").collect()
+    return files.where(f"{files.file_path} IN ({literals(path for (path,) in changed)})" if changed else "false")
+
+
+def ingest_records(
+    records: DataFrame,
+    bronze: str,
+    state: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    now: datetime | None = None,
+    max_batches: int | None = None,
+    stamps: DataFrame | None = None,
+) -> DataFrame:
+    """`ingest_uploads` for records from any reader. ``stamps`` has the ``file_stamp`` of each ``dataset_name``.
+
+    The write is named after the state that it starts from, so a run that stopped before saving its
+    cursors is replaced, not repeated, by the next.
+    """
+    spark, now, batch_size = records.sparkSession, run_time(now), max(1, batch_size)
+    cursors = state_table(spark, state)
     files, write_id = Files(spark, bronze), cursors.version()
     files.make_folder(bronze)
+    stamps = stamps or small_frame(spark, [], "dataset_name string, file_stamp bigint")
+    before = cursors.read().join(stamps, "dataset_name", "full")
     with scratch_scope(spark):
-        records = read_uploads(spark, source, missing_ok=True)
-        planned = plan_sends(records, cursors.read(), batch_size, max_batches, rewind)
-        sends, sending_datasets = materialize_counted(planned, "sent_rows > 0")
-        if sending_datasets or files.exists(write_folder(bronze, write_id)):
+        sends, sending = materialize_counted(plan_sends(records, before, batch_size, max_batches), "sent_rows > 0")
+        if sending or files.exists(write_folder(bronze, write_id)):
             events = event_lines(unsent_records(records, sends, batch_size), now)
             sent = write_bronze_lines(events, bronze, write_id, run_timestamp(now))
-            logger.info("Ingested %d rows of %d datasets from %s", sent, sending_datasets, source)
-        return cursors.commit(state_after_sends(sends, batch_size, now, rewind))
+            logger.info("Ingested %d rows of %d datasets", sent, sending)
+        return cursors.commit(state_after_sends(sends, batch_size, now))
+
+
+def report_uploads(spark: SparkSession, source: str, report: str) -> DataFrame:
+    """Replace the table ``report`` with each upload's line end and the rows that ingesting skips, pads or cuts."""
+    described = upload_report(read_uploads(spark, source))
+    described.write.parquet(report, mode="overwrite")
+    return spark.read.schema(described.schema).parquet(report)
 
 
 def ingest_table(
@@ -101,4 +147,4 @@ def ingest_table(
 def record_ingest_runs(run_reports: DataFrame, state: str) -> DataFrame:
     """Upsert the reports of ingest runs made elsewhere into the stored state, and return it."""
     table = state_table(run_reports.sparkSession, state)
-    return table.commit(apply_run_reports(table.read(), run_reports))
+    return table.commit(apply_run_reports(table.read().drop("finished_stamp"), run_reports))

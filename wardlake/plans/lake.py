@@ -3,23 +3,26 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.files import folder_of, percent_decoded
 from wardlake.functions.json_values import is_blank
-from wardlake.functions.sql import aggregate, named
+from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import run_time
+from wardlake.operators.bronze_audit import filled_columns
 from wardlake.operators.dashboard import dashboard_metrics
-from wardlake.operators.events import EventSchema
+from wardlake.operators.events import EventSchema, extra_columns
 from wardlake.operators.gold import to_gold
 from wardlake.operators.silver import to_silver
 from wardlake.plans.ingest import ingest_uploads
-from wardlake.schema import DASHBOARD_KEYS, DEFAULT_BATCH_SIZE
+from wardlake.schema import DASHBOARD_KEYS, DEFAULT_BATCH_SIZE, SILVER_COLUMNS
+from wardlake.session import concurrently
 from wardlake.sources import catalog
-from wardlake.sources.bronze import discover_schema, hour_folder, read_bronze, read_bronze_lines
+from wardlake.sources.bronze import BronzeZone, hour_folder, lines_of
 from wardlake.sources.exports import publish_csv
 from wardlake.sources.partitioned import BY_DATE, BY_DATE_AND_DEPARTMENT, daily_table, silver_table
+from wardlake.sources.text_files import TextFiles
 from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -47,6 +50,10 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def database(self) -> str:
+        return f"{self.root}/database"
+
     @property
     def ingest_state(self) -> str:
         return f"{self.root}/ingest_state"
@@ -64,17 +71,25 @@ class Refresh:
     dashboard: DataFrame
 
 
+class ColumnChange(NamedTuple):
+    """A column of the bronze table that is new, with no ``previous_type``, or that has changed its type."""
+
+    field_name: str
+    previous_type: str | None
+    column_type: str
+
+
 def build_silver(
-    spark: SparkSession, bronze: str, silver: str, now: datetime | None = None, schema: EventSchema | None = None
+    spark: SparkSession, bronze: str, silver: str, now: datetime | None = None, zone: BronzeZone | None = None
 ) -> dict[str, int]:
     """Replace silver with the cleaned events of all bronze files, and return both row counts.
 
-    The schema is discovered in a first pass unless it is given.
+    A caller that has listed ``bronze`` already passes it as ``zone``.
     """
-    schema = schema or discover_schema(spark, bronze)
-    kept = silver_table(spark, silver).overwrite(to_silver(read_bronze(spark, bronze, schema), run_time(now)))
-    logger.info("Silver keeps %d of %d bronze rows", kept, schema.line_count)
-    return {"bronze": schema.line_count, "silver": kept}
+    zone = zone or BronzeZone(spark, bronze)
+    kept = silver_table(spark, silver).overwrite(to_silver(zone.events(), run_time(now)))
+    logger.info("Silver keeps %d of %d bronze rows", kept, zone.schema.line_count)
+    return {"bronze": zone.schema.line_count, "silver": kept}
 
 
 def build_gold(spark: SparkSession, silver: str, gold: str, now: datetime | None = None) -> dict[str, int]:
@@ -86,34 +101,71 @@ def build_gold(spark: SparkSession, silver: str, gold: str, now: datetime | None
     return {"silver": records, "gold": groups}
 
 
-def register_lake(spark: SparkSession, root: str, database: str, schema: EventSchema | None = None) -> None:
+def register_lake(spark: SparkSession, root: str, database: str, zone: BronzeZone | None = None) -> None:
     """Create or update the database and its bronze, silver and gold tables from the files."""
     lake = Lake(root)
-    schema = schema or discover_schema(spark, lake.bronze)
-    catalog.create_database(spark, database, f"{root}/database")
-    catalog.register_bronze_table(spark, catalog.table_name(database, BRONZE_TABLE), lake.bronze, schema)
-    catalog.register_parquet_table(catalog.table_name(database, SILVER_TABLE), silver_table(spark, lake.silver))
-    catalog.register_parquet_table(catalog.table_name(database, GOLD_TABLE), daily_table(spark, lake.gold))
+    zone = zone or BronzeZone(spark, lake.bronze)
+    catalog.create_database(spark, database, lake.database)
+    bronze, silver, gold = (catalog.table_name(database, name) for name in (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE))
+    if vanished := catalog.bronze_field_types(spark, bronze).keys() - zone.schema.merged_types.keys():
+        logger.warning("Fields of %s are no longer in its files and are kept: %s", bronze, ", ".join(sorted(vanished)))
+    registrations = [
+        lambda: catalog.register_bronze_table(bronze, zone, zone.schema.merged_types),
+        lambda: catalog.register_parquet_table(silver, silver_table(spark, lake.silver)),
+        lambda: catalog.register_parquet_table(gold, daily_table(spark, lake.gold)),
+    ]
+    concurrently(spark, registrations)
+
+
+def update_bronze_table(spark: SparkSession, root: str, database: str, landed: str) -> list[ColumnChange]:
+    """Bring the bronze catalog table up to date after files have landed, and return the columns that changed.
+
+    Only the files in ``landed``, a folder relative to bronze, are read. Types change in place, and no
+    column or partition is ever removed. Updating again for the same files changes nothing.
+    """
+    lake, table = Lake(root), catalog.table_name(database, BRONZE_TABLE)
+    catalog.create_database(spark, database, lake.database)
+    found = EventSchema.discover(lines_of(TextFiles.below(spark, f"{lake.bronze}/{landed}")))
 
+    def held_types() -> dict[str, str]:
+        return {field: kind or "string" for field, kind in catalog.bronze_field_types(spark, table).items()}
+
+    before = held_types()
+    catalog.register_bronze_table(table, BronzeZone(spark, lake.bronze), found.merged_types)
+    changes = [ColumnChange(field, before.get(field), kind) for field, kind in held_types().items()]
+    changes = [change for change in changes if change.previous_type != change.column_type]
+    for change in changes:
+        logger.info("Column %r of %s was %s and is now %s", change.field_name, table, *change[1:])
+    return changes
 
-def lake_inventory(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """The rows in every partition that the catalog holds for the three zones.
 
-    Bronze partitions are counted as text, since the JSON reader would expand a line that is an array.
+def bronze_inventory(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """The ``row_count`` of every ``hour_folder`` in the partitions that the catalog holds for bronze.
+
+    The lines are counted as text, since the JSON reader would expand one that is an array.
     """
-    partitions = spark.sql(f"SHOW PARTITIONS {catalog.table_name(database, BRONZE_TABLE)}")
-    stored_name = f"replace(substring_index(partition, 'folder=', -1), '{catalog.NULL_PARTITION}', '')"
-    folders = partitions.select(*named(folder=percent_decoded(percent_decoded(stored_name))))
-    lines = read_bronze_lines(spark, Lake(root).bronze).where(f"NOT {is_blank('raw_line')}")
-    listed = lines.select(*named(folder=folder_of("file_path"), hour_folder=hour_folder("file_path")))
-    zones = {
-        "bronze": listed.join(folders, "folder", "left_semi").select("hour_folder"),
-        "silver": catalog.read_table(spark, database, SILVER_TABLE).select(*BY_DATE_AND_DEPARTMENT),
-        "gold": catalog.read_table(spark, database, GOLD_TABLE).select(*BY_DATE),
-    }
-    bronze, silver, gold = (rows.select(*named(lake_zone=f"'{zone}'"), "*") for zone, rows in zones.items())
-    everything = bronze.unionByName(silver, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
-    return aggregate(everything, everything.columns, row_count="count(*)")
+    zone = BronzeZone(spark, Lake(root).bronze)
+    known = catalog.bronze_folders(spark, catalog.table_name(database, BRONZE_TABLE))
+    registered = zone.folders().join(known, "folder")
+    sizes = aggregate(lines_of(zone.files).where(f"NOT {is_blank('raw_line')}"), ["file_path"], lines="count(*)")
+    listed = sizes.join(registered, "file_path", "left_semi")
+    return aggregate(listed, named(hour_folder=hour_folder("file_path")), row_count="sum(lines)")
+
+
+def lake_inventory(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """The rows in every partition that the catalog holds for the three zones."""
+    inventory = derive(bronze_inventory(spark, root, database), lake_zone="'bronze'")
+    for zone, table, keys in (("silver", SILVER_TABLE, BY_DATE_AND_DEPARTMENT), ("gold", GOLD_TABLE, BY_DATE)):
+        counts = aggregate(catalog.read_table(spark, database, table), list(keys), row_count="count(*)")
+        inventory = inventory.unionByName(derive(counts, lake_zone=f"'{zone}'"), allowMissingColumns=True)
+    return inventory.select("lake_zone", "hour_folder", *BY_DATE_AND_DEPARTMENT, "row_count")
+
+
+def extra_field_report(spark: SparkSession, database: str) -> DataFrame:
+    """For every source field that silver passes through, in how many rows, feeds and dates its column is filled."""
+    columns = extra_columns(catalog.bronze_field_types(spark, catalog.table_name(database, BRONZE_TABLE)))
+    passed = {field: column for field, column in columns.items() if field not in SILVER_COLUMNS}
+    return materialize(filled_columns(catalog.read_table(spark, database, SILVER_TABLE), passed))
 
 
 def publish_dashboard(spark: SparkSession, gold_table: str, path: str) -> DataFrame:
@@ -123,23 +175,19 @@ def publish_dashboard(spark: SparkSession, gold_table: str, path: str) -> DataFr
     return dashboard
 
 
-def rebuild_tables(
-    spark: SparkSession, root: str, database: str, now: datetime | None = None, schema: EventSchema | None = None
-) -> dict[str, int]:
-    """Rebuild silver and gold from bronze, register all three, and return their row counts."""
+def rebuild_tables(spark: SparkSession, root: str, database: str, now: datetime | None = None) -> dict[str, int]:
+    """Rebuild silver and gold from one listing of bronze, register all three, and return their row counts."""
     lake, now = Lake(root), run_time(now)
-    schema = schema or discover_schema(spark, lake.bronze)
-    row_counts = build_silver(spark, lake.bronze, lake.silver, now, schema)
+    zone = BronzeZone(spark, lake.bronze)
+    row_counts = build_silver(spark, lake.bronze, lake.silver, now, zone)
     row_counts |= build_gold(spark, lake.silver, lake.gold, now)
-    register_lake(spark, root, database, schema)
+    register_lake(spark, root, database, zone)
     return row_counts
 
 
-def refresh(
-    spark: SparkSession, root: str, database: str, now: datetime | None = None, schema: EventSchema | None = None
-) -> Refresh:
+def refresh(spark: SparkSession, root: str, database: str, now: datetime | None = None) -> Refresh:
     """Run the whole refresh of the lake at ``root``. Refreshing twice changes nothing."""
-    row_counts = rebuild_tables(spark, root, database, now, schema)
+    row_counts = rebuild_tables(spark, root, database, now)
     return Refresh(row_counts, publish_dashboard(spark, catalog.table_name(database, GOLD_TABLE), Lake(root).dashboard))
 
 

@@ -17,7 +17,11 @@ def has_expected_sql(query: str) -> bool:
 
 def expected_sql(query: str) -> str:
     """One self-contained statement over views that are named like the input tables."""
-    statement = (_SQL / f"{query}.sql").read_text("utf-8")
+    return with_shared_tables((_SQL / f"{query}.sql").read_text("utf-8"))
+
+
+def with_shared_tables(statement: str) -> str:
+    """``statement`` after the shared tables that its ``-- with:`` line names."""
     shared = re.search(r"^-- with: (.+)$", statement, re.MULTILINE)
     if not shared:
         return statement

@@ -6,11 +6,11 @@ from wardlake.functions.sql import aggregate, named
 from wardlake.functions.times import parse_iso_time
 from wardlake.operators import ingest_audit, lineage, uploads
 from wardlake.operators.events import parse_events
-from wardlake.plans.ingest import ingest_uploads, record_ingest_runs, state_table
+from wardlake.plans.ingest import ingest_records, ingest_uploads, record_ingest_runs, state_table
 from wardlake.queries.inputs import RUN_TIME, keeps_only_its_result, landing_folder, observations
 from wardlake.sources.bronze import hour_folder, read_bronze_lines, write_bronze
 from wardlake.sources.datasets import load_table
-from wardlake.sources.uploads import read_uploads
+from wardlake.sources.uploads import read_uploads, records_of_table
 from wardlake.workspace import scratch_path, scratch_scope
 
 
@@ -31,21 +31,12 @@ def _stored_state(spark: SparkSession, data_dir: str) -> str:
 @keeps_only_its_result
 def ingest_resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the rows beyond every saved cursor, and return each dataset's state after catching up."""
-    landing, state = landing_folder(spark, data_dir), _stored_state(spark, data_dir)
-    return ingest_uploads(spark, landing, scratch_path(spark, "bronze"), state, now=RUN_TIME).select(
+    records, state = records_of_table(load_table(spark, data_dir, "csv_lines")), _stored_state(spark, data_dir)
+    return ingest_records(records, scratch_path(spark, "bronze"), state, now=RUN_TIME).select(
         "dataset_name", "sent_rows", "next_row", "batch_id", "cycle", "last_status", "last_sent_count", "total_sent"
     )
 
 
-@keeps_only_its_result
-def ingest_replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One step of a paced replay: send every file's next batch, rewinding finished files into a new cycle."""
-    landing, state = landing_folder(spark, data_dir), _stored_state(spark, data_dir)
-    return ingest_uploads(
-        spark, landing, scratch_path(spark, "bronze"), state, now=RUN_TIME, max_batches=1, rewind=True
-    )
-
-
 def ingest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ingest state after the log of runs has been applied to it."""
     return record_ingest_runs(load_table(spark, data_dir, "ingest_runs"), _stored_state(spark, data_dir))
@@ -64,7 +55,7 @@ def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_its_result
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every upload, with its numbers of values and nulls."""
-    return uploads.column_types(read_uploads(spark, landing_folder(spark, data_dir)))
+    return uploads.column_types(records_of_table(load_table(spark, data_dir, "csv_lines")))
 
 
 def number_rows_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:

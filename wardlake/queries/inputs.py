@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.files import Files
+from wardlake.functions.sql import derive
 from wardlake.sources import catalog
 from wardlake.sources.datasets import load_table, stream_parquet, table_path
 from wardlake.sources.line_files import restore_files, restore_uploads
@@ -56,6 +57,18 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def land_bronze_by_day(spark: SparkSession, data_dir: str, bronze: str) -> Iterator[tuple[str, str]]:
+    """Put the files of ``bronze_lines`` into ``bronze`` as one write per day, yielding each day and its write."""
+    day_folder = "IF(contains(file_path, '/hour='), substring_index(file_path, '/hour=', 1), '')"
+    lines = derive(load_table(spark, data_dir, "bronze_lines"), day_folder=day_folder)
+    lines = derive(lines, write_folder="concat('write=', sha2(day_folder, 256))")
+    waiting = scratch_path(spark, "waiting")
+    restore_files(derive(lines, file_path="concat(write_folder, '/', file_path)"), waiting)
+    for day, folder in sorted(lines.select("day_folder", "write_folder").distinct().collect()):
+        Files(spark, bronze).move(f"{waiting}/{folder}", f"{bronze}/{folder}")
+        yield day, folder
+
+
 @contextmanager
 def scratch_database(spark: SparkSession) -> Iterator[str]:
     """The name for a database that lasts as long as the block. Its tables are external and keep their files."""

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import derive, join_on
 from wardlake.operators import bronze_audit, events, gold, silver
-from wardlake.plans import lake, maintenance
+from wardlake.plans import compaction, lake, maintenance
 from wardlake.plans.lake import Lake
 from wardlake.queries.inputs import (
     RUN_TIME,
     keeps_only_its_result,
     lake_with_bronze,
+    land_bronze_by_day,
     landing_folder,
     observations,
     scratch_database,
@@ -46,6 +47,19 @@ def register_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(lake.lake_inventory(spark, root, database))
 
 
+@keeps_only_its_result
+def evolve_catalog_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the bronze catalog table as each day's files land, and list its new and retyped columns."""
+    root, history = scratch_path(spark, "lake"), []
+    with scratch_database(spark) as database:
+        for day_folder, landed in land_bronze_by_day(spark, data_dir, Lake(root).bronze):
+            if changes := lake.update_bronze_table(spark, root, database, landed):
+                (table_rows,) = lake.bronze_inventory(spark, root, database).selectExpr("sum(row_count)").first()
+                history += [(day_folder, *change, table_rows) for change in changes]
+    schema = "day_folder string, field_name string, previous_type string, column_type string, table_rows bigint"
+    return small_frame(spark, history, schema)
+
+
 @keeps_only_its_result
 def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh on the raw JSON files, and return the published dashboard."""
@@ -124,8 +138,7 @@ def bronze_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_its_result
 def compact_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw JSON files, and report on every hour folder."""
-    bronze = Lake(lake_with_bronze(spark, data_dir)).bronze
-    return maintenance.compact_bronze(spark, bronze, f"{bronze}-compacted")
+    return compaction.compact_bronze(spark, Lake(lake_with_bronze(spark, data_dir)).bronze)
 
 
 def dedupe_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:

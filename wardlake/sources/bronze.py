@@ -3,39 +3,121 @@
 Every write owns a folder, ``write=<id>/year=YYYY/month=MM/day=DD/hour=HH``, which it overwrites.
 A retry therefore replaces its own output, even in a later hour, and never touches another write's.
 Files that lie directly in hour folders are read just the same.
+
+Compacted copies of hours lie in the hidden folder ``_compacted``. Its manifest notes from which
+files each was made. While those files are unchanged the copy is read instead of them, and once
+anything in the hour changes the originals count again.
 """
 
+import json
+from collections.abc import Mapping
+from functools import cached_property
+from hashlib import sha256
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.files import checked_name, folder_of
+from wardlake.files import Files, checked_name, folder_of, relative_file_path
 from wardlake.functions.json_values import EXACT_JSON_OPTIONS
-from wardlake.functions.sql import derive, named, once
+from wardlake.functions.sql import aggregate, derive, literals, named, once
 from wardlake.functions.times import epoch_hour, utc_date
 from wardlake.operators.events import EventSchema
+from wardlake.session import small_frame
 from wardlake.sources.partitioned import write_partitioned
-from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
+from wardlake.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 
 HOUR_PARTS = ("year", "month", "day", "hour")
-
-
-def read_bronze_lines(spark: SparkSession, bronze: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Every line below ``bronze``, byte for byte: ``file_path``, relative to it, and ``raw_line``."""
-    files = read_text_files(spark, bronze, whole_file_bytes=whole_file_bytes)
-    pieces = derive(files.whole, pieces=once(r"split(content, '\n')"))
+# A compaction run files its output by the SHA-256 of the hour folder and by the number of the file.
+COMPACTED_KEYS = ("hour_key", "file")
+
+
+class CompactedHour(NamedTuple):
+    """An entry of the manifest: the ``stamp`` of the hour's files, and the ``run`` that holds their copy."""
+
+    stamp: int
+    run: str
+
+
+class BronzeZone:
+    """The zone at ``path`` as of one listing, which all steps of a job can share."""
+
+    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+        self.spark = spark
+        self.path = path
+        self.compacted_root = f"{path}/_compacted"
+        self.files = TextFiles.below(spark, path, whole_file_bytes=whole_file_bytes)
+        self._manifest = f"{self.compacted_root}/manifest.json"
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line, byte for byte, as ``raw_line`` with a ``file_path`` in its hour folder."""
+        lines = self.uncompacted_lines()
+        return lines.union(self.compacted_lines(self.compacted_hours)) if self.compacted_hours else lines
+
+    @cached_property
+    def schema(self) -> EventSchema:
+        """The merged schema of all events."""
+        return EventSchema.discover(self.lines)
+
+    def events(self) -> DataFrame:
+        """All events with all their fields. Finding the fields takes a pass of its own."""
+        return self.schema.events(self.lines)
+
+    def folders(self) -> DataFrame:
+        """The ``file_path`` of every original file, and the ``folder`` on storage that holds it."""
+        folder = folder_of(relative_file_path(self.spark, self.path))
+        return self.files.listing.select(*named(file_path=self.files.file_path, folder=folder))
+
+    @cached_property
+    def hour_stamps(self) -> dict[str, int]:
+        """For each hour folder, a number that changes whenever one of its files comes, goes or changes."""
+        hours = aggregate(self.files.stamps(), named(hour=hour_folder("file_path")), stamp="bit_xor(stamp)")
+        return dict(hours.collect())
+
+    @cached_property
+    def compacted_hours(self) -> dict[str, CompactedHour]:
+        """The hours whose compacted copy is up to date."""
+        manifest = json.loads(Files(self.spark, self.path).read_text(self._manifest) or "{}")
+        hours = {hour: CompactedHour(*entry) for hour, entry in manifest.items()}
+        return {hour: entry for hour, entry in hours.items() if entry.stamp == self.hour_stamps.get(hour)}
+
+    def write_manifest(self, hours: Mapping[str, CompactedHour]) -> None:
+        """Have later readers use the copies of these ``hours``."""
+        Files(self.spark, self.path).write_text(self._manifest, json.dumps(hours))
+
+    def uncompacted_lines(self) -> DataFrame:
+        """The lines of the hours that have no current copy. The files of the others are not opened."""
+        if not self.compacted_hours:
+            return lines_of(self.files)
+        hour = hour_folder(self.files.file_path)
+        return lines_of(self.files.where(f"{hour} NOT IN ({literals(self.compacted_hours)})"))
+
+    def compacted_lines(self, hours: Mapping[str, CompactedHour]) -> DataFrame:
+        """The lines in the copies of these ``hours``."""
+        if not hours:
+            return lines_of(self.files.where("false"))
+        key = COMPACTED_KEYS[0]
+        places = {f"{entry.run}/{key}={sha256(hour.encode()).hexdigest()}": hour for hour, entry in hours.items()}
+        runs = sorted({f"{self.compacted_root}/{entry.run}" for entry in hours.values()})
+        files = TextFiles.below(self.spark, self.compacted_root, runs, self.files.whole_file_bytes)
+        lines = lines_of(files.where(f"substring_index({files.file_path}, '/', 2) IN ({literals(places)})"))
+        named_hours = small_frame(self.spark, list(places.items()), "place string, hour string")
+        placed = derive(lines, place="substring_index(file_path, '/', 2)").join(named_hours, "place")
+        return placed.selectExpr("concat_ws('/', nullif(hour, ''), split(file_path, '/')[2]) AS file_path", "raw_line")
+
+
+def lines_of(files: TextFiles) -> DataFrame:
+    """The ``file_path`` and ``raw_line`` of every line of ``files``."""
+    pieces = derive(files.whole(), pieces=once(r"split(content, '\n')"))
     lines = pieces.selectExpr("file_path", "explode(slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')))")
-    if files.lines is not None:
-        lines = lines.union(files.lines.select("file_path", "text"))
+    if (large := files.lines()) is not None:
+        lines = lines.union(large.select("file_path", "text"))
     return lines.toDF("file_path", "raw_line")
 
 
-def discover_schema(spark: SparkSession, bronze: str) -> EventSchema:
-    """The merged schema of all events below ``bronze``."""
-    return EventSchema.discover(read_bronze_lines(spark, bronze))
-
-
-def read_bronze(spark: SparkSession, bronze: str, schema: EventSchema | None = None) -> DataFrame:
-    """The events below ``bronze``. Without ``schema`` it is discovered first, at the price of a second pass."""
-    return (schema or discover_schema(spark, bronze)).events(read_bronze_lines(spark, bronze))
+def read_bronze_lines(spark: SparkSession, bronze: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Every line below ``bronze``: ``file_path``, relative to it, and ``raw_line``."""
+    return BronzeZone(spark, bronze, whole_file_bytes).lines
 
 
 def hour_folder(file_path: str) -> str:

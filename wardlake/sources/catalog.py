@@ -1,25 +1,34 @@
-"""Catalog tables over folders of files. They are external, so nothing here can delete data."""
+"""Catalog tables over folders of files. They are external and updated in place, so nothing here can lose data."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wardlake.files import Files, data_folders
-from wardlake.functions.sql import identifier, literal
-from wardlake.operators.events import EventSchema
-from wardlake.sources.bronze import HOUR_PARTS
-from wardlake.sources.partitioned import PartitionedTable, merged_parquet_schema
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from wardlake.files import Files, data_folders, percent_decoded
+from wardlake.functions.sql import derive, distinct_names, identifier, literal, named
+from wardlake.operators.events import merge_types
+from wardlake.sources.bronze import HOUR_PARTS, BronzeZone
+from wardlake.sources.partitioned import (
+    NULL_PARTITION,
+    PartitionedTable,
+    merged_parquet_schema,
+    with_exact_partition_values,
+)
 
 logger = logging.getLogger(__name__)
 
-# What Spark calls a null value in the name of a partition.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The prefix leaves the plain names to the events, which may well have a field called ``year`` or ``hour``.
+BRONZE_PARTITIONS = tuple(f"write_{name}" for name in (*HOUR_PARTS, "folder"))
 
+_COLUMN_TYPES = {"boolean": BooleanType(), "long": LongType(), "double": DoubleType()}
 _PARTITIONS_PER_STATEMENT = 1000
 
+Partition = Mapping[str, str | None]
+
 
 def table_name(database: str, name: str) -> str:
     """The qualified name of a table."""
@@ -28,7 +37,7 @@ def table_name(database: str, name: str) -> str:
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """A table by its catalog name."""
-    return spark.table(table_name(database, name))
+    return with_exact_partition_values(spark.table(table_name(database, name)))
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -37,67 +46,69 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(location)}")
 
 
-def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str | None]]:
-    """The partitions that the catalog holds for a table."""
-    return [_partition_values(name) for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-
-
 def register_parquet_table(table: str, stored: PartitionedTable) -> None:
     """Create or update a table with the merged schema and the partitions of the files of ``stored``."""
     spark = stored.spark
     schema = merged_parquet_schema(spark, stored.path) or stored.read().schema
-    partition_types = {name: kind.simpleString() for name, kind in stored.partition_by.items()}
-    columns = {field.name: field.dataType.simpleString() for field in schema if field.name not in partition_types}
-    if known := _define_table(spark, table, "parquet", stored.path, columns, partition_types):
-        folders = data_folders(spark, stored.path).collect()
-        _log_vanished_partitions(table, known, [_partition_values(folder) for (folder,) in folders])
-    spark.catalog.recoverPartitions(table)
+    columns = [StructField(field.name, field.dataType) for field in schema if field.name not in stored.partition_by]
+    _define_table(spark, table, "parquet", stored.path, columns, stored.partition_by)
+    known = spark.sql(f"SHOW PARTITIONS {table}").toDF("folder")
+    _add_partitions(table, stored.path, data_folders(spark, stored.path), known, _partition_values)
 
 
-def register_bronze_table(spark: SparkSession, table: str, path: str, schema: EventSchema) -> None:
-    """Create or update a JSON table with one partition per folder of files.
+def register_bronze_table(table: str, zone: BronzeZone, found: Mapping[str, str | None]) -> None:
+    """Create or update a JSON table with one partition per folder of files, and a column for every field.
 
-    Several writes can have a folder for the same hour, at different depths, which Spark's own
-    discovery refuses. Each is added with its location, under its hour and its ``folder``.
+    The types ``found`` are merged with those that the table has seen before, so they may be those of
+    the newest files alone. Several writes can have a folder for the same hour, at different depths,
+    which Spark's own discovery refuses. Each is added with its location.
     """
-    partition_types = dict.fromkeys((*HOUR_PARTS, "folder"), "string")
-    columns: dict[str, str] = {}
-    taken = {"", *partition_types}
-    for name, kind in (schema.field_types or {"sim_patient_id": "string"}).items():
-        if name.lower() in taken:
-            logger.warning("Field %r can't be told from another column of %s and is left out", name, table)
-        else:
-            columns[name] = "bigint" if kind == "long" else kind
-            taken.add(name.lower())
-    known = _define_table(spark, table, "json", path, columns, partition_types)
-
-    stored = [
-        {part: _partition_values(folder).get(part) for part in HOUR_PARTS} | {"folder": folder or None}
-        for (folder,) in data_folders(spark, path).collect()
-    ]
-    _log_vanished_partitions(table, known, stored)
-    known_folders = {partition["folder"] for partition in known}
-    root = Files(spark, path).qualified(path)
-    clauses = [
-        "PARTITION ({}) LOCATION {}".format(
-            ", ".join(f"{name} = {'NULL' if value is None else literal(value)}" for name, value in partition.items()),
-            literal(f"{root}/{partition['folder'] or ''}"),
-        )
-        for partition in stored
-        if partition["folder"] not in known_folders
-    ]
-    for some in batched(clauses, _PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(some)}")
-    spark.catalog.refreshTable(table)
+    spark = zone.spark
+    names = {column.metadata["field"]: column.name for column in _field_columns(spark, table)}
+    names |= distinct_names([key for key in found if key not in names], [*BRONZE_PARTITIONS, *names.values()])
+    before = bronze_field_types(spark, table)
+    columns = [_field_column(key, name, merge_types(before.get(key), found.get(key))) for key, name in names.items()]
+    if renamed := [key for key in found if key not in before and names[key] != key]:
+        logger.warning("Spark can't read these fields of %s apart from others; silver has them: %s", table, renamed)
+
+    # A table needs one column besides its partitions, even before the first event.
+    columns = columns or [StructField("sim_patient_id", StringType())]
+    _define_table(spark, table, "json", zone.path, columns, dict.fromkeys(BRONZE_PARTITIONS, StringType()))
+    folders = zone.folders().select("folder").distinct()
+    _add_partitions(table, zone.path, folders, bronze_folders(spark, table), _bronze_partition)
+
+
+def bronze_field_types(spark: SparkSession, table: str) -> dict[str, str | None]:
+    """The type that a bronze table, if it exists, holds for each field; None for text that has only been null."""
+    return {
+        column.metadata["field"]: column.dataType.typeName() if column.metadata["has_values"] else None
+        for column in _field_columns(spark, table)
+    }
 
 
-def _partition_values(folder: str) -> dict[str, str | None]:
+def bronze_folders(spark: SparkSession, table: str) -> DataFrame:
+    """The ``folder`` of every partition that the catalog holds for a bronze table."""
+    value = f"replace(substring_index(partition, '=', -1), '{NULL_PARTITION}', '')"
+    return spark.sql(f"SHOW PARTITIONS {table}").select(*named(folder=percent_decoded(value)))
+
+
+def _field_column(key: str, name: str, kind: str | None) -> StructField:
+    return StructField(name, _COLUMN_TYPES.get(kind, StringType()), metadata={"field": key, "has_values": bool(kind)})
+
+
+def _field_columns(spark: SparkSession, table: str) -> list[StructField]:
+    columns = spark.table(table).schema if spark.catalog.tableExists(table) else []
+    return [column for column in columns if "field" in column.metadata]
+
+
+def _partition_values(folder: str) -> Partition:
     pairs = (segment.split("=", 1) for segment in folder.split("/") if "=" in segment)
     return {name: None if value in ("", NULL_PARTITION) else unquote(value) for name, value in pairs}
 
 
-def _column_list(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+def _bronze_partition(folder: str) -> Partition:
+    values = [*map(_partition_values(folder).get, HOUR_PARTS), folder or None]
+    return dict(zip(BRONZE_PARTITIONS, values, strict=True))
 
 
 def _define_table(
@@ -105,36 +116,44 @@ def _define_table(
     table: str,
     file_format: str,
     path: str,
-    columns: Mapping[str, str],
-    partition_types: Mapping[str, str],
-) -> list[dict[str, str | None]]:
-    """Create the table or add its new columns, and return the partitions that it already has."""
-    if spark.catalog.tableExists(table):
-        known = {name: kind for name, kind in spark.table(table).dtypes if name not in partition_types}
-        known_types = {name.lower(): kind for name, kind in known.items()}
-        found_types = {name.lower(): kind for name, kind in columns.items()}
-        vanished = {name: kind for name, kind in known.items() if name.lower() not in found_types}
-        if vanished:
-            logger.warning("Columns of %s are no longer in its files and are kept: %s", table, ", ".join(vanished))
-        if all(known_types.get(name, kind) == kind for name, kind in found_types.items()):
-            if added := {name: kind for name, kind in columns.items() if name.lower() not in known_types}:
-                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
-            return list_partitions(spark, table)
-        # Spark can't change the type of a column in place, so the definition is made anew.
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; redefining it would delete its data")
-        logger.warning("Column types of %s have changed; the table is defined again", table)
-        spark.sql(f"DROP TABLE {table}")
-        columns = {**columns, **vanished}
-    spark.sql(
-        f"CREATE TABLE {table} ({_column_list({**columns, **partition_types})}) USING {file_format} "
-        f"PARTITIONED BY ({', '.join(partition_types)}) LOCATION {literal(Files(spark, path).qualified(path))}"
-    )
-    return []
-
-
-def _log_vanished_partitions(table: str, known: Sequence[Mapping], stored: Sequence[Mapping]) -> None:
-    on_storage = {frozenset(partition.items()) for partition in stored}
-    for partition in known:
-        if frozenset(partition.items()) not in on_storage:
-            logger.warning("Partition %s of %s has no files any more and is kept", partition, table)
+    columns: Sequence[StructField],
+    partition_by: Mapping[str, DataType],
+) -> None:
+    """Create the table, or add its new columns and change the types of others. No column is removed."""
+    if not spark.catalog.tableExists(table):
+        definition = StructType([*columns, *(StructField(*column) for column in partition_by.items())]).toDDL()
+        spark.sql(
+            f"CREATE TABLE {table} ({definition}) USING {file_format} "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {literal(Files(spark, path).qualified(path))}"
+        )
+    known = {column.name.lower(): column for column in spark.table(table).schema if column.name not in partition_by}
+    found = {column.name.lower(): column for column in columns}
+    if vanished := [column.name for name, column in known.items() if name not in found]:
+        logger.warning("Columns of %s are no longer in its files and are kept: %s", table, ", ".join(vanished))
+    if known | found != known:
+        # ALTER COLUMN refuses to change a type in a table of files, but the session catalog beneath it can.
+        session = spark._jsparkSession
+        schema = session.parseDataType(StructType(list((known | found).values())).json())
+        state = session.sessionState()
+        state.catalog().alterTableDataSchema(state.sqlParser().parseTableIdentifier(table), schema)
+
+
+def _add_partitions(
+    table: str, path: str, stored: DataFrame, known: DataFrame, partition_of: Callable[[str], Partition]
+) -> None:
+    """Add the ``stored`` folders that are not ``known``, and log the reverse. Only the differences are fetched."""
+    spark = stored.sparkSession
+    root = Files(spark, path).qualified(path)
+
+    def clause(folder: str) -> str:
+        values = (f"{name} = {literal(value) if value else 'NULL'}" for name, value in partition_of(folder).items())
+        return f"PARTITION ({', '.join(values)}) LOCATION {literal(f'{root}/{folder}')}"
+
+    compared = derive(stored, is_stored="true").join(derive(known, is_known="true"), "folder", "full")
+    differences = compared.where("is_stored IS NULL OR is_known IS NULL").toLocalIterator()
+    for some in batched(differences, _PARTITIONS_PER_STATEMENT):
+        for gone in (row for row in some if row.is_known):
+            logger.warning("Partition %s of %s has no files any more and is kept", partition_of(gone.folder), table)
+        if clauses := [clause(row.folder) for row in some if row.is_stored]:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+    spark.catalog.refreshTable(table)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.files import Files
+from wardlake.functions.csv_text import split_cells
+from wardlake.functions.sql import named, once
+from wardlake.sources.text_files import WHOLE_FILE_BYTES
+from wardlake.sources.uploads import read_uploads
 
 # RFC 4180 quoting, with cells kept exactly as they are.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,7 +33,7 @@ def publish_csv(rows: DataFrame, path: str, order_by: Sequence[str], columns: Se
         sort_nulls_last(rows, order_by).select(*columns).write.csv(folder, **_CSV_OPTIONS)
         files.write_text(f"{folder}/header", ",".join(columns) + "\n")
         pieces = ["header", *sorted(files.find(folder, "part-*"), key=lambda piece: int(piece.split("-")[1]))]
-        files.concatenate([f"{folder}/{piece}" for piece in pieces], f"{folder}/whole.csv")
+        files.concatenate(folder, pieces, "whole.csv")
         files.move(f"{folder}/whole.csv", path)
 
 
@@ -38,9 +42,14 @@ def write_csv_parts(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode="overwrite", header=True, **_CSV_OPTIONS)
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file or folder with one common header, all columns as text.
+def read_text_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """A CSV file or folder with one common header, as text under clean column names; an empty cell is null.
 
-    Pass ``multiline=False`` where no cell holds a line break: large files can then be split among tasks.
+    Unlike Spark's own reader, this splits a large file among tasks even if its cells hold line breaks.
     """
-    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, **_CSV_OPTIONS)
+    records = read_uploads(spark, path, whole_file_bytes)
+    headers = [names for (names,) in records.where("record IS NULL").select("column_names").distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"{path} must have one common header, but has {headers}")
+    split = records.where("record IS NOT NULL").select(*named(cells=once(split_cells("record"))))
+    return split.select(*named(**{name: f"nullif(get(cells, {index}), '')" for index, name in enumerate(headers[0])}))

@@ -1,76 +1,54 @@
-"""Writing lines into files whose names the data decides, which Spark's own writers can't do.
+"""Restoring raw files from the line tables in which they are archived.
 
-It restores raw files from the line tables in which they are archived, and writes compacted bronze.
-Files are written by the executors through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+The data decides the files' names, which Spark's own writers can't do, so tasks write them.
 """
 
-import os
-import re
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from wardlake.files import Files
-from wardlake.functions.sql import aggregate, derive, named
+from wardlake.functions.sql import aggregate, derive, literal, named
 from wardlake.session import MANY_FILES_SETTINGS, default_settings
+from wardlake.sources.text_files import ENCODED_NAMES_MARKER, PARTS_SUFFIX
+from wardlake.task_files import write_files
 
 LINES_PER_CHUNK = 1024
+CHUNKS_PER_PART = 256
 
 
-def restore_files(lines: DataFrame, root: str) -> None:
+def restore_files(lines: DataFrame, root: str, line_end: str = r"'\n'") -> None:
     """Recreate, below ``root``, the files of a table of ``(file_path, line_no, raw_line)``.
 
-    Lines are ordered and joined in chunks on all executors, so that the task that writes a large
-    file only copies bytes.
+    Lines are ordered and joined in chunks on all executors. A file of more than `CHUNKS_PER_PART`
+    chunks is written by many tasks, as the numbered parts that `TextFiles` reads as one file. Characters
+    that would hide a file from Spark, upset Hadoop or lead out of ``root`` are percent-encoded, and a
+    marker tells the readers so. ``line_end`` is SQL for what follows each line.
     """
     chunks = aggregate(
-        lines,
+        derive(lines, text=f"concat(raw_line, {line_end})"),
         ["file_path", *named(chunk=f"floor(line_no / {LINES_PER_CHUNK})")],
-        raw_line=r"array_join(sort_array(collect_list(struct(line_no, raw_line))).raw_line, '\n')",
+        content="binary(array_join(sort_array(collect_list(struct(line_no, text))).text, ''))",
     )
-    write_line_files(chunks, root, ["chunk"])
-
-
-def restore_uploads(lines: DataFrame, landing: str) -> None:
-    """Recreate ``<dataset_name>.csv`` files from a table of ``(dataset_name, line_no, raw_line)``."""
-    restore_files(derive(lines, file_path="dataset_name || '.csv'"), landing)
-
-
-def write_line_files(lines: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
-    """Write every ``raw_line`` to its ``file_path`` below ``root``.
+    numbered = derive(
+        chunks.select("file_path", "chunk"),
+        part=f"(row_number() OVER (PARTITION BY file_path ORDER BY chunk) - 1) DIV {CHUNKS_PER_PART}",
+        chunks="count(*) OVER (PARTITION BY file_path)",
+    )
+    placed = chunks.join(numbered.where(f"chunks > {CHUNKS_PER_PART}"), ["file_path", "chunk"], "left")
+    placed = derive(placed, file_path=f"concat_ws('{PARTS_SUFFIX}/', {_encoded('file_path')}, part)")
 
-    A file is renamed into place when it is complete, so a task can safely run twice. Characters that
-    would hide a file from Spark, upset Hadoop or lead out of ``root`` are percent-encoded, and the
-    readers of this package decode them.
-    """
     spark = lines.sparkSession
     files = Files(spark, root)
-    location = files.qualified(root)
+    files.write_text(f"{root}/{ENCODED_NAMES_MARKER}", "")
+    with default_settings(spark, MANY_FILES_SETTINGS):
+        write_files(placed.repartition("file_path").sortWithinPartitions("file_path", "chunk"), files.qualified(root))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if location.startswith("file:"):
-            file_system, base = LocalFileSystem(), location.removeprefix("file:")
-        else:
-            file_system, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for file_path, contents in groupby(rows, itemgetter(0)):
-            safe_path = re.sub(r"[%:\x00-\x1f]|(?<![^/])[_./]|/$", lambda found: f"%{ord(found[0]):02X}", file_path)
-            target = f"{base}/{safe_path}"
-            draft = f"{os.path.dirname(target)}/.{uuid4().hex}.draft"
-            file_system.create_dir(os.path.dirname(target))
-            with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
-                for _, content in contents:
-                    stream.write(content)
-            file_system.move(draft, target)
-        yield from ()
 
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", *order_by)
-    contents = ordered.select("file_path", *named(content=r"binary(raw_line || '\n')"))
-    with default_settings(spark, MANY_FILES_SETTINGS):
-        contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-    files.write_text(f"{root}/_SUCCESS", "")
+def restore_uploads(lines: DataFrame, landing: str, line_end: str = r"'\n'") -> None:
+    """Recreate ``<dataset_name>.csv`` files from a table of ``(dataset_name, line_no, raw_line)``."""
+    restore_files(derive(lines, file_path="dataset_name || '.csv'"), landing, line_end)
+
+
+def _encoded(path: str) -> str:
+    unsafe = literal(rf"[%:\x00-\x1f]|(?<![^/])[_./]|/\z|\.(?={PARTS_SUFFIX[1:]}/)")
+    escaped = "(kept, found) -> concat_ws('%', kept, lpad(hex(found), 2, '0'))"
+    return f"array_join(zip_with(split({path}, {unsafe}), regexp_extract_all({path}, {unsafe}, 0), {escaped}), '')"

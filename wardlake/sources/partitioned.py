@@ -135,7 +135,7 @@ class PartitionedTable:
         if not self._files.exists(f"{staging}/_complete"):
             write_partitioned(self._admit(rows), staging, self.partition_by)
             self._files.write_text(f"{staging}/_complete", "")
-        self._files.move_all(staging, "*=*/" * len(self.partition_by) + "part-*", self.path)
+        self._files.move_all(staging, self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], rows_can_move: bool = False) -> None:
         """Replace the rows that share ``keys`` with ``changes``, and add the other changes. Safe to repeat.

@@ -19,6 +19,10 @@ class SnapshotTable:
         self._files = Files(spark, path)
         self._pointer = f"{path}/current.json"
 
+    def exists(self) -> bool:
+        """Whether a snapshot has been committed."""
+        return self._folder() is not None
+
     def version(self) -> str:
         """An id that no other table or snapshot has, and that changes only with `commit`."""
         if self._current() is None:

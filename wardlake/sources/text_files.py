@@ -3,55 +3,133 @@
 Spark's text source spends milliseconds on every file before it reads a byte, and most files here
 are a few kilobytes. Small plain files are therefore fetched whole. Large ones go through the text
 source, which splits them among tasks, and so do compressed ones.
+
+A file that many tasks wrote is a folder ``<name>.parts`` of numbered parts, cut at line ends. It is
+read as the one file ``<name>``.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.files import escape_glob, percent_decoded, relative_file_path
-from wardlake.functions.sql import named
+from wardlake.files import Files, escape_glob, percent_decoded, relative_file_path
+from wardlake.functions.sql import derive, literals, named
 from wardlake.session import default_settings, listing_settings
+from wardlake.task_files import file_heads
 
 WHOLE_FILE_BYTES = 16 * 2**20
+PARTS_SUFFIX = ".parts"
+# A root that holds this file has percent-encoded names.
+ENCODED_NAMES_MARKER = "_ENCODED_NAMES"
 
+_PART = re.escape(PARTS_SUFFIX) + "/([0-9]{1,18})$"
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+_HEAD_BYTES = 2**20
+_LOCATION = percent_decoded("_metadata.file_path")
+
+
+def whole_file(path: str) -> tuple[str, int]:
+    """What to read to get the whole of the file that ``path`` is a part of, and which part it is, from 0."""
+    part = re.search(_PART, path)
+    return (path.rpartition("/")[0], int(part[1])) if part else (path, 0)
 
 
-class TextFiles(NamedTuple):
-    """Files in one of two forms, both with ``file_path`` relative to the root and without a byte-order mark.
+@dataclass(frozen=True)
+class TextFiles:
+    """One listing of text files. Each is read either `whole` or as `lines`, with a leading byte-order mark kept.
 
-    ``whole`` has each small file's ``content``. ``lines`` has each ``text`` line of the other files,
-    in the order of ``split_start`` and then of the scan; it is None if there are no such files.
+    ``file_path`` is SQL for a file's path relative to the root, and ``chosen`` for whether it is to be read.
     """
 
-    whole: DataFrame
-    lines: DataFrame | None
-
-
-def read_text_files(
-    spark: SparkSession, root: str, sizes: Mapping[str, int] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> TextFiles:
-    """The file ``root`` or all files below it; or only those of them that ``sizes`` lists by path."""
-    compressed = " OR ".join(f"endswith(_metadata.file_name, '{suffix}')" for suffix in _COMPRESSED)
-    by_line = f"(_metadata.file_size > {whole_file_bytes} OR {compressed})"
-    if sizes is None:
-        paths = line_paths = [root]
-    else:
-        paths = list(sizes)
-        line_paths = [path for path, size in sizes.items() if size > whole_file_bytes or path.endswith(_COMPRESSED)]
-    with default_settings(spark, listing_settings(spark)):
-        whole = spark.read.load(list(map(escape_glob, paths)), "binaryFile", recursiveFileLookup=True)
-        lines = None
-        if line_paths and not whole.where(by_line).isEmpty():
-            lines = spark.read.text(list(map(escape_glob, line_paths)), lineSep="\n", recursiveFileLookup=True)
-
-    file_path = percent_decoded(relative_file_path(spark, root))
-    content = "string(IF(startswith(content, X'EFBBBF'), substring(content, 4), content))"
-    whole = whole.where(f"NOT {by_line}").select(*named(file_path=file_path, content=content))
-    if lines is not None:
-        lines = lines.where(by_line).select(
-            *named(file_path=file_path, split_start="_metadata.file_block_start", text="value")
-        )
-    return TextFiles(whole, lines)
+    listing: DataFrame
+    paths: Sequence[str]
+    file_path: str
+    whole_file_bytes: int
+    chosen: str = "true"
+
+    @classmethod
+    def below(
+        cls, spark: SparkSession, root: str, only: Sequence[str] = (), whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> "TextFiles":
+        """The file ``root`` or all files below it; or those at or below the paths ``only``."""
+        paths = [escape_glob(path) for path in only or [root]]
+        with default_settings(spark, listing_settings(spark)):
+            listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        file_path = f"regexp_replace({relative_file_path(spark, root)}, r'{_PART}', '')"
+        if Files(spark, root).exists(f"{root}/{ENCODED_NAMES_MARKER}"):
+            file_path = percent_decoded(file_path)
+        return cls(listing, paths, file_path, whole_file_bytes)
+
+    def where(self, condition: str) -> "TextFiles":
+        """Only the files that meet a condition on `file_path`; the others are not opened."""
+        return replace(self, chosen=f"{self.chosen} AND ({condition})")
+
+    def stamps(self) -> DataFrame:
+        """Each file or part as ``file_path`` and a ``stamp`` that changes when it is rewritten."""
+        stamp = f"xxhash64({self.file_path}, _metadata.file_name, length, modificationTime)"
+        return self.listing.where(self.chosen).select(*named(file_path=self.file_path, stamp=stamp))
+
+    def whole(self) -> DataFrame:
+        """The small files: ``file_path`` and ``content``."""
+        small = self.listing.where(f"{self.chosen} AND NOT {self._is_read_by_line}")
+        return small.select(*named(file_path=self.file_path, content="string(content)"))
+
+    def lines(self, ends_in_cr: str = "false") -> DataFrame | None:
+        """The other files, or None without any: ``file_path``, each line's ``text`` and ``separator``, and its place.
+
+        A file's lines are in the order of ``part``, ``split_start`` and ``line_id``. They are split at LF,
+        or at CR in the files for whose first text, ``head``, the condition ``ends_in_cr`` holds.
+        ``has_bom`` marks the line that begins its file with a byte-order mark.
+        """
+        if not self._has_lines:
+            return None
+        spark, is_large = self.listing.sparkSession, f"{self.chosen} AND {self._is_read_by_line}"
+        heads = file_heads(self.listing.where(is_large).select(*named(location=_LOCATION)), _HEAD_BYTES)
+        kinds = derive(derive(heads, head="string(head)"), is_marked=r"startswith(head, '\uFEFF')", uses_cr=ends_in_cr)
+        unusual = kinds.where("is_marked OR uses_cr").drop("head").collect()
+        marked = [file.location for file in unusual if file.is_marked]
+        with_cr = [file.location for file in unusual if file.uses_cr]
+
+        def scan(separator: str, condition: str) -> DataFrame:
+            with default_settings(spark, listing_settings(spark)):
+                scanned = spark.read.text(list(self.paths), lineSep=separator, recursiveFileLookup=True)
+            columns = named(
+                file_path=self.file_path,
+                part=f"coalesce(try_cast(regexp_extract(_metadata.file_path, r'{_PART}') AS BIGINT), 0)",
+                split_start="_metadata.file_block_start",
+                line_id="monotonically_increasing_id()",
+                text="value",
+                separator=f"chr({ord(separator)})",
+                has_bom="false",
+            )
+            lost_mark = f"_metadata.file_block_start = 0 AND {_is_among(marked)}"
+            scanned = scanned.where(f"{is_large} AND {condition}")
+            intact = scanned.where(f"NOT ({lost_mark})").select(*columns)
+            return intact.union(_with_marks_restored(scanned.where(lost_mark).select(*columns))) if marked else intact
+
+        usual = scan("\n", f"NOT {_is_among(with_cr)}")
+        return usual.union(scan("\r", _is_among(with_cr))) if with_cr else usual
+
+    @property
+    def _is_read_by_line(self) -> str:
+        compressed = " OR ".join(f"endswith(_metadata.file_name, '{suffix}')" for suffix in _COMPRESSED)
+        is_part = f"_metadata.file_path RLIKE r'{_PART}'"
+        return f"(_metadata.file_size > {self.whole_file_bytes} OR {is_part} OR {compressed})"
+
+    @cached_property
+    def _has_lines(self) -> bool:
+        return not self.listing.where(f"{self.chosen} AND {self._is_read_by_line}").isEmpty()
+
+
+def _is_among(locations: Sequence[str]) -> str:
+    return f"({_LOCATION} IN ({literals(locations)}))" if locations else "false"
+
+
+def _with_marks_restored(first_splits: DataFrame) -> DataFrame:
+    """Put back the byte-order mark that the text source drops from the first line of a file."""
+    is_first = "row_number() OVER (PARTITION BY file_path, part ORDER BY line_id) = 1"
+    marked = rf"IF({is_first}, concat('\uFEFF', text), text)"
+    return derive(first_splits, text=marked, has_bom=f"{is_first} AND part = 0")

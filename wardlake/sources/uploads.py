@@ -5,96 +5,134 @@ need no shuffle. A large file is read in parallel as physical lines. Which of th
 depends on the quotes in all lines before, and that is worked out by running sums.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.files import Files
 from wardlake.functions import csv_text
 from wardlake.functions.sql import aggregate, derive, named, once
 from wardlake.operators.sequences import Reach, Sequences, nearest, total
-from wardlake.session import small_frame
-from wardlake.sources.text_files import WHOLE_FILE_BYTES, read_text_files
+from wardlake.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 from wardlake.workspace import materialize
 
-_RECORDS_SCHEMA = "dataset_name string, column_names array<string>, csv_row_number bigint, record string"
-_DATASET_NAME = r"regexp_replace(file_path, r'\.csv\z', '')"
+RECORDS_SCHEMA = "dataset_name string, column_names array<string>, csv_row_number bigint, record string"
+DATASET_NAME = r"regexp_replace(file_path, r'\.csv\z', '')"
+
+_LINE_ORDER = ("part", "split_start", "line_id", "piece")
 
 
-def read_uploads(
-    spark: SparkSession,
-    source: str,
-    sizes: Mapping[str, int] | None = None,
-    missing_ok: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of one UTF-8 file or of all files below a folder; or only of those that ``sizes`` lists."""
+def read_uploads(spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of one UTF-8 file or of all files below a folder."""
     if not Files(spark, source).exists(source):
-        if missing_ok:
-            return small_frame(spark, [], _RECORDS_SCHEMA)
         raise FileNotFoundError(f"No upload at {source}")
-    files = read_text_files(spark, source, sizes, whole_file_bytes)
-    records = _records_of_whole_files(files.whole)
-    return records if files.lines is None else records.unionByName(_records_of_lines(files.lines))
+    return records_of_files(TextFiles.below(spark, source, whole_file_bytes=whole_file_bytes))
+
+
+def records_of_files(files: TextFiles) -> DataFrame:
+    """The records of ``files``. A file's row without a record also describes it, as ``layout``.
+
+    That has the ``line_end`` after the header, whether it ``has_bom``, and its number of ``empty_lines``.
+    """
+    records = _records_of_whole_files(files.whole())
+    header = f"{csv_text.split_records(csv_text.without_byte_order_mark('head'))}[0]"
+    lines = files.lines(ends_in_cr=rf"endswith({header}, '\r')")
+    return records if lines is None else records.unionByName(_records_of_lines(lines))
+
+
+def records_of_table(lines: DataFrame) -> DataFrame:
+    """The records of uploads that are archived as ``(dataset_name, line_no, raw_line)``, one record to a row."""
+    headers = materialize(
+        aggregate(
+            lines,
+            ["dataset_name"],
+            header_no="min(line_no)",
+            column_names=_column_names(csv_text.without_byte_order_mark("min_by(raw_line, line_no)")),
+        )
+    )
+    kept = lines.join(headers, "dataset_name").where("raw_line <> '' OR line_no = header_no")
+    numbered = Sequences.of(kept, ["dataset_name"], ["line_no"], like=lines).scan(record_no=total("1", Reach.BEFORE))
+    return _as_records(numbered.rows.withColumnRenamed("raw_line", "text"))
 
 
 def _column_names(header: str) -> str:
     return csv_text.clean_names(csv_text.header_cells(header))
 
 
-def _as_records(numbered: DataFrame) -> DataFrame:
+def _layout(ended_header: str, has_bom: str, empty_lines: str) -> str:
+    fields = f"{csv_text.line_end_name(ended_header)} AS line_end, {has_bom} AS has_bom"
+    return f"IF(record_no = 0, struct({fields}, bigint({empty_lines}) AS empty_lines), NULL)"
+
+
+def _as_records(numbered: DataFrame, **more: str) -> DataFrame:
     """``numbered`` has the ``text`` of a file's header at ``record_no`` 0 and its rows from 1."""
-    row = named(csv_row_number="nullif(record_no, 0) - 1L", record="IF(record_no = 0, NULL, text)")
+    row = named(csv_row_number="nullif(record_no, 0) - 1L", record="IF(record_no = 0, NULL, text)", **more)
     return numbered.select("dataset_name", "column_names", *row)
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    kept = f"filter({csv_text.split_records('content')}, (text, position) -> position = 0 OR text <> '')"
-    split = files.select(*named(dataset_name=_DATASET_NAME, texts=once(kept)))
-    headed = derive(split, column_names=_column_names("texts[0]"))
-    return _as_records(headed.selectExpr("dataset_name", "column_names", "posexplode(texts) AS (record_no, text)"))
+    ended = csv_text.split_records(csv_text.without_byte_order_mark("content"))
+    has_bom = r"startswith(content, '\uFEFF')"
+    split = files.select(*named(dataset_name=DATASET_NAME, has_bom=has_bom, ended=once(ended)))
+    bare = f"transform(ended, text -> {csv_text.without_line_end('text')})"
+    kept = derive(split, texts=once(f"filter({bare}, (text, position) -> position = 0 OR text <> '')"))
+    # The end of the file always matches as one more, empty record.
+    described = named(
+        column_names=_column_names("texts[0]"), header="ended[0]", empty="greatest(size(ended) - size(texts) - 1, 0)"
+    )
+    numbered = kept.select("dataset_name", "has_bom", "texts", *described).selectExpr(
+        "*", "posexplode(texts) AS (record_no, text)"
+    )
+    return _as_records(numbered, layout=_layout("header", "has_bom", "empty"))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Only the records that span several lines are shuffled to be put together."""
     keys = ["dataset_name", "record_no"]
-    numbered = materialize(_number_records(lines))
-    joined = r"array_join(sort_array(collect_list(struct(split_start, line_id, text))).text, '\n')"
-    reassembled = materialize(aggregate(numbered.where("NOT is_whole_record"), keys, text=joined))
-    records = numbered.where("is_whole_record").select(*keys, "text").union(reassembled)
-    records = derive(records, text=csv_text.without_carriage_return("text"))
+    numbered = materialize(_number_records(_physical_lines(lines)))
+    kept = numbered.where("NOT is_skipped")
+    joined = f"array_join(sort_array(collect_list(struct({', '.join(_LINE_ORDER)}, text))).text, '')"
+    reassembled = materialize(aggregate(kept.where("NOT is_whole_record"), keys, text=joined))
+    records = kept.where("is_whole_record").select(*keys, "text").union(reassembled)
+    records = derive(records, ended="text", text=csv_text.without_line_end("text"))
+
     headers = records.where("record_no = 0").select("dataset_name", *named(column_names=_column_names("text")))
-    return _as_records(records.join(materialize(headers), "dataset_name"))
+    counts = aggregate(numbered, ["dataset_name"], has_bom="bool_or(has_bom)", empty="count_if(is_skipped)")
+    described = records.join(materialize(headers.join(counts, "dataset_name")), "dataset_name")
+    return _as_records(described, layout=_layout("ended", "has_bom", "empty"))
+
+
+def _physical_lines(lines: DataFrame) -> DataFrame:
+    """Split further at the line ends that the scan did not look for. Each ``text`` keeps its own end."""
+    pieces = csv_text.split_lines("concat(IF(has_bom, substring(text, 2), text), separator)")
+    return lines.selectExpr(
+        f"{DATASET_NAME} AS dataset_name", "has_bom", *_LINE_ORDER[:-1], f"posexplode({pieces}) AS (piece, text)"
+    )
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give every physical line the number of the record that it belongs to, and drop empty records.
+    """Give every physical line the number of the record that it belongs to, and mark empty records as skipped.
 
     A line ends inside or outside a quoted cell. Either that is so however the line began, and the
     line *settles* the state, or it keeps or *flips* the state it began in. The state before a line is
     therefore the last settled one, flipped once for each flip since.
     """
     has_quote, reopened = """contains(text, '"')""", """concat('"', text)"""
-    placed = lines.select(
-        "split_start",
-        "text",
-        *named(
-            dataset_name=_DATASET_NAME,
-            line_id="monotonically_increasing_id()",
-            is_empty=f"{csv_text.without_carriage_return('text')} = ''",
-            from_outside=f"int({has_quote} AND {csv_text.ends_inside_quotes('text')})",
-            from_inside=f"int(NOT {has_quote} OR {csv_text.ends_inside_quotes(reopened)})",
-        ),
+    placed = derive(
+        lines,
+        is_empty=f"{csv_text.without_line_end('text')} = ''",
+        from_outside=f"int({has_quote} AND {csv_text.ends_inside_quotes('text')})",
+        from_inside=f"int(NOT {has_quote} OR {csv_text.ends_inside_quotes(reopened)})",
     )
     flips = "int(from_outside > from_inside)"
     settled = "IF(from_outside = from_inside, from_outside + flips_before, NULL)"
     outside = "(coalesce(settled, 0) + flips_before) % 2 = 0"
     skipped = f"({outside} AND is_empty AND lines_before > 0)"
     numbered = (
-        Sequences.of(placed, ["dataset_name"], ["split_start", "line_id"])
+        Sequences.of(placed, ["dataset_name"], _LINE_ORDER)
         .scan(flips_before=total(flips, Reach.BEFORE), lines_before=total("1", Reach.BEFORE))
         .scan(settled=nearest(settled, Reach.BEFORE))
         .scan(records_begun=total(f"int({outside} AND NOT {skipped})", Reach.THROUGH))
     )
-    placing = named(record_no="records_begun - 1", is_whole_record=f"{outside} AND from_outside = 0")
-    return numbered.rows.where(f"NOT {skipped}").select("dataset_name", "split_start", "line_id", "text", *placing)
+    placing = named(
+        record_no="records_begun - 1", is_whole_record=f"{outside} AND from_outside = 0", is_skipped=skipped
+    )
+    return numbered.rows.select("dataset_name", "has_bom", *_LINE_ORDER, "text", *placing)

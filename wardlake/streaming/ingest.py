@@ -12,7 +12,8 @@ from wardlake.schema import DEFAULT_BATCH_SIZE
 from wardlake.session import small_frame
 from wardlake.sources.bronze import write_bronze_lines
 from wardlake.sources.datasets import NEVER_TOO_OLD
-from wardlake.sources.uploads import read_uploads
+from wardlake.sources.text_files import TextFiles, whole_file
+from wardlake.sources.uploads import records_of_files
 from wardlake.streaming.runner import BatchId, for_each_batch
 
 FILES_PER_RUN = 10_000
@@ -34,9 +35,10 @@ def ingest_landing(
 ) -> StreamingQuery:
     """Append every file that lands to bronze, once, and note each run in the ``ledger`` table.
 
-    The stream carries only the names and sizes of at most ``files_per_run`` new files. They are then
+    The stream carries only the names of at most ``files_per_run`` new files. They are then
     read like any upload, each by its own header and large ones in parallel. A file must be complete
-    when it appears, so upload it under a hidden name or elsewhere and rename it.
+    when it appears, so upload it under a hidden name or elsewhere and rename it. A file in
+    parts is ingested whole, by the run that sees its first part.
     """
     for folder in (landing, bronze):
         Files(spark, folder).make_folder(folder)
@@ -44,16 +46,18 @@ def ingest_landing(
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .load(landing, maxFilesPerTrigger=files_per_run, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD)
-        .select("path", "length")
+        .select("path")
     )
 
     def ingest(files: DataFrame, batch: BatchId) -> None:
         session, run_at = files.sparkSession, run_time(now)
-        sizes = dict(files.collect())
-        events = event_lines(in_first_batches(read_uploads(session, landing, sizes), batch_size), run_at)
-        sent = write_bronze_lines(events, bronze, str(batch), run_timestamp(run_at))
+        uploads = [upload for upload, part in (whole_file(path) for (path,) in files.collect()) if part == 0]
+        sent = 0
+        if uploads:
+            records = in_first_batches(records_of_files(TextFiles.below(session, landing, uploads)), batch_size)
+            sent = write_bronze_lines(event_lines(records, run_at), bronze, str(batch), run_timestamp(run_at))
         earlier = read_ledger(session, f"{ledger}/run={batch.number - 1}").first().total_sent if batch.number else 0
-        entry = small_frame(session, [(run_at, len(sizes), sent, earlier + sent)], _LEDGER_SCHEMA)
+        entry = small_frame(session, [(run_at, len(uploads), sent, earlier + sent)], _LEDGER_SCHEMA)
         entry.write.parquet(f"{ledger}/run={batch.number}", mode="overwrite")
 
     return for_each_batch(arrivals, ingest, checkpoint, every)
