@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive, double, join_on, literal
-from wardlake.llm.rows import one_per_id
+from wardlake.llm.rows import attach, one_per_id
 from wardlake.operators.sequences import Reach, Sequences, total
 from wardlake.workspace import materialize
 
@@ -113,8 +113,8 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, unchanged, each as many times as ``plan`` says."""
     packed = one_per_id(docs, "doc_id").selectExpr("doc_id", "struct(*) AS doc")
-    chosen = materialize(plan.where("copies > 0").select("doc_id", "copies"))
-    return packed.join(chosen, "doc_id").selectExpr("inline(array_repeat(doc, copies))")
+    chosen = plan.where("copies > 0").select("doc_id", "copies")
+    return attach(packed, chosen, "doc_id").selectExpr("inline(array_repeat(doc, copies))")
 
 
 def _words_before(docs: DataFrame, order: Sequence[str], words: str) -> DataFrame:

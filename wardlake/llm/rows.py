@@ -35,6 +35,14 @@ def with_group_first(rows: DataFrame, keys: Sequence[str], position: str) -> Dat
     return derive(joined, group_first=f"coalesce(group_first, {position})", group_size="coalesce(group_size, 1)")
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` with narrow ``facts`` about each of them.
+
+    The facts grow with the corpus, so they are never broadcast, and a hash join spares the wide rows a sort.
+    """
+    return rows.join(facts.hint("shuffle_hash"), key, how)
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL for ``body`` with ``name`` bound to ``value``, which is computed once however often ``body`` uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"
