@@ -19,7 +19,6 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardlake.files import Files
 from wardlake.functions.sql import aggregate, derive
 from wardlake.llm.rows import one_per_id
+from wardlake.task_files import open_location
 from wardlake.workspace import materialize
 
 INDEX_SCHEMA = pa.schema(
@@ -81,7 +81,7 @@ def write_warc(
     if files.exists(f"{root}/index"):
         raise FileExistsError(f"{root} already holds an archive")
     files.make_folder(f"{root}/records")
-    folder = _records_uri(spark, root)
+    folder = files.qualified(f"{root}/records")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     namespace = uuid.uuid4()
 
@@ -94,7 +94,7 @@ def write_warc(
     records = joined.selectExpr("page_id", "url", "digest", "payload", "nullif(response, page_id) AS refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = open_location(folder)
         rows = _rows(batches)
         for first in rows:
             name, entries = f"{uuid.uuid4().hex}.warc.gz", []
@@ -125,10 +125,10 @@ def read_records(selected: DataFrame, root: str) -> DataFrame:
 
     A record that fails its gzip checksum, its stated length or its digest raises an error.
     """
-    folder = _records_uri(selected.sparkSession, root)
+    folder = Files(selected.sparkSession, root).qualified(f"{root}/records")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = open_location(folder)
         for name, entries in groupby(_rows(batches), itemgetter("file")):
             with file_system.open_input_file(f"{path}/{name}") as file:
                 for ranges in coalesce_ranges(map(itemgetter("offset", "length"), entries)):
@@ -175,11 +175,6 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[in
         yield group
 
 
-def _records_uri(spark: SparkSession, root: str) -> str:
-    """The folder of the record files, in the form that Arrow's file systems take."""
-    return quote(re.sub("^s3[an]:", "s3:", Files(spark, root).qualified(f"{root}/records")), safe="/:@")
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
