@@ -20,11 +20,11 @@ from wardlake.models.training_rows import CATEGORIES, FEATURES, TARGET, NotEnoug
 from wardlake.plans import forecast
 from wardlake.queries import models
 from wardlake.queries.expected import expected_sql
-from wardlake.queries.inputs import observations_in_catalog
 from wardlake.schema import FEATURE_KEYS
 from wardlake.session import small_frame
 from wardlake.sources.datasets import load_table
 from wardlake.sources.exports import write_csv_parts
+from wardlake.workspace import scratch_path
 
 ACTUAL, FORECAST = "actual_deterioration_cases", "forecasted_deterioration_cases"
 
@@ -48,22 +48,31 @@ def check_held_out(predictions, expected) -> pd.DataFrame:
     return rows
 
 
-def test_the_volume_model_beats_the_mean_and_publishes_what_it_returns(spark, features, small_dir, tmp_path):
-    write_csv_parts(features, str(tmp_path / "input"))
-    trained = forecast.train_from_csv(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+@pytest.fixture
+def output(monkeypatch, tmp_path):
+    """The folder in which the model queries publish."""
+
+    def path(spark, label):
+        return str(tmp_path) if label == "forecast" else scratch_path(spark, label)
+
+    monkeypatch.setattr(models, "scratch_path", path)
+    return tmp_path
 
-    rows = check_held_out(trained.predictions, duck(small_dir, expected_sql("held_out_feature_rows")))
+
+def test_the_volume_model_beats_the_mean_and_publishes_what_it_returns(spark, small_dir, output):
+    predictions = models.train_volume_model(spark, small_dir)
+    rows = check_held_out(predictions, duck(small_dir, expected_sql("held_out_feature_rows")))
     assert mean_error(rows, FORECAST) <= 0.7 * mean_error(rows, "training_mean")
-    published = csv_rows(tmp_path / "output/predictions.csv")
+    published = csv_rows(output / "predictions.csv")
     order = [(float(row["time_index"]), row["department"], row["admission_type"]) for row in published]
     assert len(order) == len(rows) and order == sorted(order)
 
-    report = {row["metric"]: float(row["value"]) for row in csv_rows(tmp_path / "output/metrics.csv")}
+    report = {row["metric"]: float(row["value"]) for row in csv_rows(output / "metrics.csv")}
     used = duck(small_dir, expected_sql("split_holdout")).num_rows
     assert list(report) == ["Rows used", "Training rows", "Testing rows", "MAE", "RMSE", "R2 score"]
     assert list(report.values())[:3] == [used, used - len(rows), len(rows)]
     assert report["MAE"] == pytest.approx(mean_error(rows, FORECAST), abs=0.006) and report["MAE"] <= report["RMSE"]
-    assert report == dict(trained.report.select("metric", "value").collect())
+    assert report == dict(models.volume_model_report(spark, small_dir).select("metric", "value").collect())
 
 
 def test_odd_feature_rows_survive_the_csv(spark, odd_dir, tmp_path):
@@ -72,10 +81,9 @@ def test_odd_feature_rows_survive_the_csv(spark, odd_dir, tmp_path):
     check_held_out(trained.predictions, duck(odd_dir, expected_sql("held_out_feature_rows")))
 
 
-def test_the_forecast_runs_from_silver_to_three_files(spark, small_dir, tmp_path):
-    with observations_in_catalog(spark, small_dir) as table:
-        rows = forecast.forecast(spark, table, str(tmp_path)).predictions.toArrow().to_pandas()
-    assert data_files(tmp_path) == {"features.csv", "predictions.csv", "metrics.csv"}
+def test_the_forecast_runs_from_silver_to_three_files(spark, small_dir, output):
+    rows = models.run_forecast(spark, small_dir).toArrow().to_pandas()
+    assert data_files(output) == {"features.csv", "predictions.csv", "metrics.csv"}
     hours = duck(small_dir, expected_sql("export_hourly_features")).to_pandas().dropna(subset=TARGET)
     hours = hours.fillna(dict.fromkeys(CATEGORIES, "Unknown"))
     names = [":".join(map(str, [42, *key])) for key in hours[list(FEATURE_KEYS)].values]
@@ -93,9 +101,10 @@ def test_forecasts_ignore_held_out_targets_and_the_layout_of_the_input(features)
     assert dict(volume.train(spoiled, SMALL_FOREST).score_held_out().select("row_id", "prediction").collect()) == first
 
 
-def test_importances_add_up_and_are_zero_for_a_constant(spark, features):
-    model = volume.train(derive(features, avg_spo2_pct="'97'", department="'ICU'"), SMALL_FOREST).model
-    ranked = model.feature_importances(spark).orderBy("importance_rank").collect()
+def test_importances_add_up_and_are_zero_for_a_constant(spark, tiny_dir, tmp_path):
+    constant = derive(load_table(spark, tiny_dir, "feature_rows"), avg_spo2_pct="'97'", department="'ICU'")
+    constant.write.parquet(f"{tmp_path}/feature_rows.parquet")
+    ranked = models.volume_feature_importance(spark, str(tmp_path)).orderBy("importance_rank").collect()
     shares = {row.feature: row.importance for row in ranked}
     assert set(shares) == set(FEATURES) and sum(shares.values()) == pytest.approx(1)
     assert shares["avg_spo2_pct"] == shares["department"] == 0
@@ -153,15 +162,12 @@ def test_cross_validation_predicts_every_training_row_once(spark, small_dir):
     assert candidates[0].cv_mae <= 0.7 * np.abs(targets - targets.mean()).mean()
 
 
-def test_forests_in_tasks_are_as_accurate_as_those_of_mllib(features):
+def test_a_grouped_forest_is_as_accurate_as_that_of_mllib(features):
     settings = volume.ForestSettings(trees=40)
-    one_export = derive(features, export_name="string(NULL)")
-    in_tasks, by_mllib = (
-        regression_metrics(per_export.score_per_export(one_export, settings, limit)[0]).first()
-        for limit in (per_export.TASK_ROW_LIMIT, 0)
-    )
-    assert in_tasks.test_rows == by_mllib.test_rows
-    assert in_tasks.mae == pytest.approx(by_mllib.mae, rel=0.05)
+    grouped = regression_metrics(per_export.score_per_export(derive(features, export_name="string(NULL)"), settings)[0])
+    by_mllib = regression_metrics(volume.train(features, settings).score_held_out())
+    assert grouped.first().test_rows == by_mllib.first().test_rows
+    assert grouped.first().mae == pytest.approx(by_mllib.first().mae, rel=0.05)
 
 
 def test_the_backtest_beats_repeating_yesterday_without_looking_ahead(spark, small_dir):
@@ -179,6 +185,7 @@ def test_the_backtest_beats_repeating_yesterday_without_looking_ahead(spark, sma
     in_last_day = f"unix_seconds(event_timestamp) >= {last_hour - 23 * 3600}"
     spoiled = backtest(derive(delivered, deterioration_next_12h=f"IF({in_last_day}, 1, deterioration_next_12h)"))
     assert_same_rows(spoiled.drop("actual_cases"), forecasts.drop("actual_cases"))
+    assert_same_rows(models.forecast_backtest_by_time(spark, small_dir), forecasts.drop("repeated_cases"))
 
 
 def test_the_backtest_needs_hours_to_train_on_but_no_cases(spark):

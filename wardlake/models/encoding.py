@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-ROWS_PER_TRAINING_TASK = 250_000
+ROWS_PER_TRAINING_TASK = 50_000
 MIN_TRAINING_TASKS = 2
 
 

@@ -1,22 +1,10 @@
-"""One volume forest for every site's export, in one job.
+"""One volume forest for every site's export, in one job."""
 
-MLlib spends seconds of coordination on a forest however few its rows, which thousands of sites
-can't afford. So exports of a checked size are fitted side by side inside tasks, and only larger
-ones go to MLlib, which spreads each over the whole cluster.
-"""
-
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive, join_on
-from wardlake.models import task_forest
+from wardlake.models.grouped_forest import predict_held_out
 from wardlake.models.training_rows import (
-    CATEGORIES,
     FEATURES,
     MIN_LABELLED_ROWS,
     NUMERIC_FEATURES,
@@ -27,26 +15,13 @@ from wardlake.models.training_rows import (
     mark_holdout,
     require_columns,
 )
-from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
-from wardlake.session import shuffle_partitions
+from wardlake.models.volume import DEFAULT_FOREST, ForestSettings
 from wardlake.workspace import materialize
 
-# The most rows of one export that a task is given: about 30 MB.
-TASK_ROW_LIMIT = 250_000
-# An export's trees are divided among one task for every this many rows, so that none holds up the job.
-ROWS_PER_TREE_TASK = 10_000
-MAX_TREE_TASKS = 5
-
 EXPORT = "export_name"
-_SCORED = (EXPORT, "row_id", TARGET, "rows_used")
 
-# Tasks then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(task_forest)
 
-
-def score_per_export(
-    features: DataFrame, settings: ForestSettings = DEFAULT_FOREST, task_row_limit: int = TASK_ROW_LIMIT
-) -> tuple[DataFrame, DataFrame]:
+def score_per_export(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> tuple[DataFrame, DataFrame]:
     """Prepare, split and model every ``export_name`` on its own.
 
     Returns the held-out rows with their ``prediction`` and their export's ``rows_used``, and the
@@ -57,12 +32,11 @@ def score_per_export(
     sizes = materialize(aggregate(cleaned, [EXPORT], rows_used=f"count({TARGET})"))
     modelled = sizes.where(f"rows_used >= {MIN_LABELLED_ROWS}")
     labelled = join_on(cleaned.where(f"{TARGET} IS NOT NULL"), modelled, [EXPORT])
-    split = mark_holdout(_impute_own_medians(labelled), ["row_id"], within=[EXPORT])
+    split = materialize(mark_holdout(_impute_own_medians(labelled), ["row_id"], within=[EXPORT]))
 
-    fits_a_task = f"rows_used <= {task_row_limit}"
-    small = _score_in_tasks(split.where(fits_a_task), settings)
-    large = _score_with_mllib(split.where(f"NOT {fits_a_task}"), modelled.where(f"NOT {fits_a_task}"), settings)
-    return materialize(reduce(DataFrame.unionByName, large, small)), sizes.where(f"rows_used < {MIN_LABELLED_ROWS}")
+    predictions = predict_held_out(split, [EXPORT], settings)
+    scored = split.where("is_test").select(EXPORT, "row_id", TARGET, "rows_used").join(predictions, "row_id")
+    return materialize(scored), sizes.where(f"rows_used < {MIN_LABELLED_ROWS}")
 
 
 def _impute_own_medians(labelled: DataFrame) -> DataFrame:
@@ -71,38 +45,3 @@ def _impute_own_medians(labelled: DataFrame) -> DataFrame:
     own_medians = materialize(aggregate(feature_medians(labelled, [EXPORT]), [EXPORT], medians=by_feature))
     filled = {name: f"coalesce({name}, medians['{name}'], 0)" for name in NUMERIC_FEATURES}
     return derive(join_on(labelled, own_medians, [EXPORT], "left"), **filled).drop("medians")
-
-
-def _score_in_tasks(split: DataFrame, settings: ForestSettings) -> DataFrame:
-    trees, depth, seed, bins = settings.trees, settings.depth, settings.seed, settings.bins
-
-    def grow(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row_id")
-        is_train = ~rows["is_test"].to_numpy()
-        codes = [task_forest.bin_numbers(rows[name].to_numpy(), is_train, bins) for name in NUMERIC_FEATURES]
-        codes += [np.unique(rows[name].to_numpy(), return_inverse=True)[1] for name in CATEGORIES]
-        seeds = [(seed, tree) for tree in range(rows["task"][0].as_py(), trees, rows["tasks"][0].as_py())]
-        votes = task_forest.summed_predictions(
-            np.column_stack(codes), np.isin(FEATURES, CATEGORIES), rows[TARGET].to_numpy(), is_train, seeds, depth
-        )
-        return rows.filter(~is_train).select(_SCORED).append_column("votes", pa.array(votes))
-
-    spark = split.sparkSession
-    tasks = f"int(least(ceil(rows_used / {ROWS_PER_TREE_TASK}), {MAX_TREE_TASKS}))"
-    shared = derive(split.drop("draw"), tasks=tasks).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
-    # A fixed count keeps adaptive execution from merging exports that are small in bytes but not in work.
-    partitions = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    schema = split.selectExpr(*_SCORED, "0D AS votes").schema.toNullable()
-    votes = shared.repartition(partitions, EXPORT, "task").groupBy(EXPORT, "task").applyInArrow(grow, schema)
-    return aggregate(votes, _SCORED, prediction=f"greatest(sum(votes) / {trees}, 0)")
-
-
-def _score_with_mllib(split: DataFrame, exports: DataFrame, settings: ForestSettings) -> Iterator[DataFrame]:
-    if exports.isEmpty():
-        return
-    # Sorted by export, so that each fit skips the row groups of all the others.
-    stored = materialize(split.orderBy(EXPORT, "draw"))
-    for name, rows_used in exports.toLocalIterator():
-        rows = stored.where(stored[EXPORT].eqNullSafe(name))
-        model = VolumeModel.fit(rows.where("NOT is_test"), rows_used, {}, settings)
-        yield materialize(model.predict(rows.where("is_test")).select(*_SCORED, "prediction"))

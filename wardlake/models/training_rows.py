@@ -1,5 +1,6 @@
 """Turning hourly feature rows, typed or as CSV text, into complete numeric rows for the volume model."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -50,7 +51,7 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class Split(TrainingRows):
-    """Training rows that are stored with ``is_test``; ``train_count`` of them are not held out."""
+    """Training rows with ``is_test``; ``train_count`` of them are not held out."""
 
     train_count: int
 
@@ -147,7 +148,16 @@ def mark_holdout(
 def prepare_and_split(features: DataFrame) -> Split:
     """`prepare` feature rows and hold out a quarter, by ``row_id`` if they have one, else by hour and categories."""
     has_ids = "row_id" in features.columns
-    prepared = prepare(features, keep=["row_id"] if has_ids else [])
+    numbered = derive(features, _tie="monotonically_increasing_id()")
+    prepared = prepare(numbered, keep=["_tie", "row_id"] if has_ids else ["_tie"])
     identity = ["row_id"] if has_ids else ["try_cast(time_index AS BIGINT)", *CATEGORIES]
-    rows, train_count = materialize_counted(mark_holdout(prepared.rows, identity), "NOT is_test")
-    return Split(rows, prepared.count, prepared.medians, train_count)
+    content = f"xxhash64({', '.join(FEATURES)}, {TARGET})"
+    drawn = derive(prepared.rows, draw=digest(str(SEED), *identity), _content=content)
+
+    # The same rows as `mark_holdout` would choose, but only their keys are ranked and the last one becomes a filter.
+    order, test_count = ["draw", "_content", "_tie"], math.ceil(prepared.count * TEST_FRACTION)
+    keys = drawn.select(*order)
+    ranked = Sequences.of(keys, [], order, like=keys).scan(rank=total("1", Reach.THROUGH)).rows
+    [(draw, content, tie)] = ranked.where(f"rank = {test_count}").select(*order).collect()
+    rows = derive(drawn, is_test=f"({', '.join(order)}) <= ({literal(draw)}, {content}L, {tie}L)")
+    return Split(rows.drop("_content", "_tie"), prepared.count, prepared.medians, prepared.count - test_count)

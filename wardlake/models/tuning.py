@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,6 @@ from wardlake.functions.sql import derive, named
 from wardlake.models.metrics import regression_metrics
 from wardlake.models.training_rows import TARGET, prepare_and_split
 from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
-from wardlake.session import concurrently
 from wardlake.workspace import materialize
 
 
@@ -26,15 +25,13 @@ def cross_validate_depth(
     # The holdout is decided by the leading digits of the draw, so its last ones are still uniform.
     rows = derive(split.train, fold=f"pmod(bigint(conv(right(draw, 8), 16, 10)), {folds})")
 
-    def validate(fold: int, depth: int) -> DataFrame:
-        candidate = replace(settings, depth=depth)
-        model = VolumeModel.fit(rows.where(f"fold <> {fold}"), split.train_count, split.medians, candidate)
-        predicted = model.predict(rows.where(f"fold = {fold}"))
-        return materialize(predicted.select(TARGET, "prediction", *named(max_depth=str(depth))))
-
+    candidates = [replace(settings, depth=depth) for depth in depths]
     scored = []
     for fold in range(folds):
-        scored += concurrently(features.sparkSession, [partial(validate, fold, depth) for depth in depths])
+        models = VolumeModel.fit_each(rows.where(f"fold <> {fold}"), split.train_count, split.medians, candidates)
+        for depth, model in zip(depths, models, strict=True):
+            predicted = model.predict(rows.where(f"fold = {fold}"))
+            scored.append(materialize(predicted.select(TARGET, "prediction", *named(max_depth=str(depth)))))
     errors = materialize(regression_metrics(reduce(DataFrame.union, scored), ["max_depth"]))
     best = errors.orderBy("rmse", "max_depth").first().max_depth
     verdict = named(validated_rows="test_rows", cv_mae="mae", cv_rmse="rmse", is_best=f"max_depth = {best}")

@@ -5,7 +5,7 @@ accuracy says how well the inputs explain the volume. `wardlake.models.backtest`
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,7 +38,7 @@ class ForestSettings:
     trees: int = 150
     depth: int = 8
     seed: int = SEED
-    bins: int = 32
+    bins: int = 128
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -47,6 +47,24 @@ DEFAULT_FOREST = ForestSettings()
 # are independent, so they are grown as this many smaller forests at once, which is about three times faster.
 GROVES = 5
 
+_PLACE = f"xxhash64(draw, {', '.join(FEATURES)}, {TARGET})"
+
+
+def _grove_regressors(settings: ForestSettings) -> list[RandomForestRegressor]:
+    return [
+        RandomForestRegressor(
+            labelCol=TARGET,
+            predictionCol=f"_grove_{grove}",
+            numTrees=len(range(grove, settings.trees, GROVES)),
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            # MLlib adds the partition's number to the seed, so the groves' seeds must lie far apart.
+            seed=settings.seed + grove * 2**24,
+            featureSubsetStrategy="all",
+        )
+        for grove in range(min(GROVES, settings.trees))
+    ]
+
 
 @dataclass(frozen=True)
 class VolumeModel:
@@ -61,26 +79,20 @@ class VolumeModel:
         cls, train: DataFrame, row_count: int, medians: Mapping[str, float], settings: ForestSettings = DEFAULT_FOREST
     ) -> "VolumeModel":
         """Fit on at most ``row_count`` rows of a `Split`. The same rows give the same model on any cluster."""
-        regressors = [
-            RandomForestRegressor(
-                labelCol=TARGET,
-                predictionCol=f"_grove_{grove}",
-                numTrees=len(range(grove, settings.trees, GROVES)),
-                maxDepth=settings.depth,
-                maxBins=settings.bins,
-                # MLlib adds the partition's number to the seed, so the groves' seeds must lie far apart.
-                seed=settings.seed + grove * 2**24,
-                featureSubsetStrategy="all",
-            )
-            for grove in range(min(GROVES, settings.trees))
-        ]
-        with training_layout(
-            train.select(*FEATURES, TARGET, "draw"), row_count, ["draw", *FEATURES, TARGET]
-        ) as arranged:
-            encoder = fit_encoder(arranged, CATEGORIES, NUMERIC_FEATURES)
-            examples = encoder.transform(arranged)
-            groves = concurrently(train.sparkSession, [partial(regressor.fit, examples) for regressor in regressors])
-        return cls(medians, encoder, groves)
+        [model] = cls.fit_each(train, row_count, medians, [settings])
+        return model
+
+    @classmethod
+    def fit_each(
+        cls, train: DataFrame, row_count: int, medians: Mapping[str, float], candidates: Sequence[ForestSettings]
+    ) -> Iterator["VolumeModel"]:
+        """`fit` one candidate after the other on rows that are laid out and encoded only once."""
+        encoder = fit_encoder(train, CATEGORIES, NUMERIC_FEATURES)
+        encoded = encoder.transform(train).select("features", TARGET, *named(place=_PLACE))
+        with training_layout(encoded, row_count, ["place"]) as examples:
+            for settings in candidates:
+                fits = [partial(regressor.fit, examples) for regressor in _grove_regressors(settings)]
+                yield cls(medians, encoder, concurrently(train.sparkSession, fits))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Prepare raw or prepared feature rows, batch or stream, and add a ``prediction`` of at least 0."""
