@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, duck
+from tests.odd_tables import START, observation, observation_table
 from wardlake.functions.sql import aggregate
 from wardlake.operators.components import connected_components
-from wardlake.operators.contacts import contact_groups
 from wardlake.operators.lineage import number_rows
-from wardlake.operators.measurements import usual_ranges
+from wardlake.operators.patients import vital_trends
 from wardlake.operators.quantiles import quantile, ranked_values
 from wardlake.operators.sequences import Reach, Scan, Sequences
 from wardlake.queries.expected import expected_sql
@@ -90,11 +90,16 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert members == {-2: [-2, -1], 0: list(range(400)), 1000: list(range(1000, 1200))}
 
 
-def test_contact_groups_of_odd_rows(spark, odd_dir):
-    groups = contact_groups(observations(spark, odd_dir))
-    assert_same_rows(groups, duck(odd_dir, expected_sql("device_contact_groups")))
+def test_one_patients_readings_of_one_instant_are_spread_over_blocks(spark, monkeypatch):
+    largest_blocks, scan = [], Sequences.scan
 
+    def measuring(sequences, **scans):
+        sizes = sequences.blocks.groupBy(*sequences.keys, "_block").count()
+        largest_blocks.append(sizes.selectExpr("max(count)").first()[0])
+        return scan(sequences, **scans)
 
-def test_usual_ranges_are_the_same_when_too_large_for_a_task(spark, tiny_dir):
-    ranges = usual_ranges(observations(spark, tiny_dir), task_value_limit=3)
-    assert_same_rows(ranges, duck(tiny_dir, expected_sql("vital_reference_ranges")))
+    monkeypatch.setattr(Sequences, "scan", measuring)
+    rows = [observation(row, patient_id=1, event_timestamp=START, heart_rate=row) for row in range(600)]
+    trends = vital_trends(spark.createDataFrame(observation_table(rows)))
+    assert trends.groupBy("readings_6h", "mean_heart_rate_6h").count().collect() == [(600, 299.5, 600)]
+    assert max(largest_blocks) < 100

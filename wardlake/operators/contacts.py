@@ -6,7 +6,7 @@ from wardlake.functions.clinical import is_high_risk
 from wardlake.functions.sql import aggregate, derive, named
 from wardlake.functions.times import utc_date
 from wardlake.operators.components import connected_components
-from wardlake.operators.sequences import Reach, Sequences, least, total
+from wardlake.operators.sequences import Reach, Sequences, total
 from wardlake.workspace import materialize
 
 
@@ -30,10 +30,6 @@ def contact_groups(observations: DataFrame) -> DataFrame:
     labels = connected_components(materialize(edges)).withColumnRenamed("node", "patient_id")
 
     patients = aggregate(uses, ["patient_id"], high_risk="bool_or(high_risk)").join(labels, "patient_id", "left")
-    groups = Sequences.of(derive(patients, component="coalesce(component, patient_id)"), ["component"], ["patient_id"])
-    measures = {
-        "group_id": least("patient_id", Reach.WHOLE),
-        "group_size": total("1", Reach.WHOLE),
-        "high_risk_patients": total("int(high_risk)", Reach.WHOLE),
-    }
-    return groups.scan(**measures).rows.select("patient_id", *measures)
+    groups = Sequences.of(derive(patients, group_id="coalesce(component, patient_id)"), ["group_id"], ["patient_id"])
+    measures = {"group_size": total("1", Reach.WHOLE), "high_risk_patients": total("int(high_risk)", Reach.WHOLE)}
+    return groups.scan(**measures).rows.select("patient_id", "group_id", *measures)

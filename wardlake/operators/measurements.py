@@ -1,10 +1,9 @@
 """Statistics of the vitals, labs and scores: profile, drift, correlation, percentiles and usual ranges."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.functions.numbers import finite, is_finite
@@ -15,9 +14,6 @@ from wardlake.schema import MEASUREMENTS, VITALS
 from wardlake.session import small_frame
 from wardlake.workspace import materialize, materialize_counted
 
-# The most distinct values of one group that a single task is given to trim: 16 MB.
-TASK_VALUE_LIMIT = 1_000_000
-
 _RANGE_KEYS = ("department", "vital")
 
 
@@ -123,73 +119,32 @@ def daily_percentiles(observations: DataFrame, rank_error: float = 0.002) -> Dat
     )
 
 
-def usual_ranges(observations: DataFrame, sigmas: float = 3, task_value_limit: int = TASK_VALUE_LIMIT) -> DataFrame:
+def usual_ranges(observations: DataFrame, sigmas: float = 3) -> DataFrame:
     """Each department's range of every vital after dropping outliers until none is left.
 
-    The observations are read once and reduced to counts per distinct value. Monitors report few
-    decimals, so a group's counts normally fit one task, which runs all its passes. Groups with more
-    than ``task_value_limit`` distinct values are trimmed by one distributed job per pass instead.
+    The observations are read once and reduced to counts per distinct value. What a group keeps is
+    always an interval, so a pass hands only one row per group to the next, and a group from which
+    a pass dropped nothing takes no part in later ones.
     """
     values = _finite_values(observations, ["department"], VITALS, "vital")
-    counts, distinct_values = materialize_counted(aggregate(values, [*_RANGE_KEYS, "value"], copies="count(*)"))
-    if distinct_values <= task_value_limit:
-        return _trim_in_tasks(counts, sigmas)
-    sizes = aggregate(counts, _RANGE_KEYS, distinct_values="count(*)", value_count="sum(copies)")
-    large = materialize(sizes.where(f"distinct_values > {task_value_limit}").drop("distinct_values"))
-    small_ranges = _trim_in_tasks(join_on(counts, large, _RANGE_KEYS, "left_anti"), sigmas)
-    return small_ranges.unionByName(_trim_across_tasks(counts, large, sigmas))
-
-
-def _trim_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    def trim(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values, copies = group["value"].to_numpy(), group["copies"].to_numpy()
-        value_count = copies.sum()
-        while True:
-            kept_count = copies.sum()
-            mean = np.average(values, weights=copies) if len(values) > 1 else values[0]
-            deviation = np.sqrt((copies * (values - mean) ** 2).sum() / max(kept_count - 1, 1))
-            outside = np.abs(values - mean) > sigmas * deviation
-            if not outside.any():
-                break
-            values, copies = values[~outside], copies[~outside]
-        return pa.table(
-            {
-                "department": group["department"][:1],
-                "vital": group["vital"][:1],
-                "value_count": [value_count],
-                "kept_count": [kept_count],
-                "kept_min": values[:1],
-                "kept_max": values[-1:],
-                "kept_mean": [mean],
-                "kept_stddev": pa.array([deviation if kept_count > 1 else None], pa.float64()),
-            }
-        )
-
-    return counts.groupBy(*_RANGE_KEYS).applyInArrow(
-        trim,
-        "department string, vital string, value_count bigint, kept_count bigint, "
-        "kept_min double, kept_max double, kept_mean double, kept_stddev double",
-    )
-
-
-def _trim_across_tasks(counts: DataFrame, groups: DataFrame, sigmas: float) -> DataFrame:
-    """What a group keeps is always an interval, so a pass hands only one row per group to the next."""
-    ranges = derive(
-        groups,
+    counts = materialize(aggregate(values, [*_RANGE_KEYS, "value"], copies="count(*)"))
+    ranges = aggregate(
+        counts,
+        _RANGE_KEYS,
+        value_count="sum(copies)",
         kept_count="0L",
-        kept_min="double('-Infinity')",
-        kept_max="double('Infinity')",
-        kept_mean="0D",
+        kept_min="min(value)",
+        kept_max="max(value)",
+        kept_mean="max_by(value, struct(copies, value))",
         kept_stddev="double('Infinity')",
     )
     inside = f"value BETWEEN kept_min AND kept_max AND abs(value - kept_mean) <= {sigmas} * coalesce(kept_stddev, 0)"
-    # Moments are taken about the previous mean, which keeps the variance from cancelling out.
+    # Moments are taken about the previous centre, which keeps the variance from cancelling out.
     size = "sum(copies)"
     shift = f"sum(copies * (value - kept_mean)) / {size}"
     squares = f"greatest(0, sum(copies * pow(value - kept_mean, 2)) - {size} * pow({shift}, 2))"
     constant = "min(value) = max(value)"
-    changed_groups = 1
+    settled, changed_groups = [], 1
     while changed_groups:
         trimmed = aggregate(
             join_on(counts, ranges, _RANGE_KEYS).where(inside),
@@ -201,5 +156,7 @@ def _trim_across_tasks(counts: DataFrame, groups: DataFrame, sigmas: float) -> D
             kept_stddev=f"sqrt(try_divide(IF({constant}, 0, {squares}), {size} - 1))",
             changed=f"{size} <> max(kept_count)",
         )
-        ranges, changed_groups = materialize_counted(trimmed, "changed")
-    return ranges.drop("changed")
+        trimmed, changed_groups = materialize_counted(trimmed, "changed")
+        settled.append(trimmed.where("NOT changed").drop("changed"))
+        ranges = trimmed.where("changed")
+    return reduce(DataFrame.union, settled)

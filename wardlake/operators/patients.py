@@ -1,4 +1,4 @@
-"""Patient timelines: stays, episodes, trends, carried labs, band changes and monitoring gaps.
+"""Patient timelines: stays, episodes, trends, carried labs, band changes, monitoring gaps and outcomes.
 
 A *reading* is the last delivered version of a source row. A patient's readings are ordered by
 event time, then by source row. One patient id can be shared by very many people, so everything that
@@ -16,10 +16,13 @@ from wardlake.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_
 from wardlake.operators.sequences import Reach, Sequences, nearest, runs, total
 from wardlake.operators.versions import latest_versions
 from wardlake.schema import LABS
+from wardlake.workspace import materialize
 
 READING_ORDER = ("event_timestamp", "sim_patient_id")
 _PLACE = "struct(event_timestamp, sim_patient_id)"
 _READING = ("sim_patient_id", "patient_id", "event_timestamp")
+# The order, within one instant of `vital_trends`, of its totals, its readings and the echo of the tile before.
+_TOTAL, _READER, _ECHO = range(3)
 
 
 def _all_known(columns: Sequence[str]) -> str:
@@ -85,46 +88,43 @@ def abnormal_episodes(observations: DataFrame) -> DataFrame:
     return ordered.scan(episode_no=total("1", Reach.THROUGH)).rows.select("patient_id", "episode_no", *measures)
 
 
-def _echo_into_next_tile(readings: DataFrame, hours: int) -> DataFrame:
-    """Every reading twice: in its own ``tile`` of time, and as an echo at the same offset in the next."""
+def _in_tiles(rows: DataFrame, hours: int) -> DataFrame:
+    """Place rows by their time in a ``tile``, or in the next one if they are an echo, at a ``tile_offset``."""
     length = hours * MICROS_PER_HOUR
     offset = f"pmod(unix_micros(event_timestamp), {length})"
-    doubled = derive(readings, is_echo="explode(array(false, true))")
-    return derive(
-        doubled, tile=f"unix_micros(event_timestamp) - {offset} + IF(is_echo, {length}, 0)", tile_offset=offset
-    )
+    tile = f"unix_micros(event_timestamp) - {offset} + IF(role = {_ECHO}, {length}, 0)"
+    return derive(rows, tile=tile, tile_offset=offset)
 
 
 def vital_trends(observations: DataFrame, hours: int = 6) -> DataFrame:
     """For every reading, the patient's means over the last ``hours`` and the change of heart rate.
 
     A sliding frame would add up its whole window again for every row. Time is tiled by the window's
-    length instead, so that a window is the head of one tile plus the tail of the tile before. Each
-    reading is echoed into the next tile, and two running sums give both parts in linear time.
+    length instead, so that a window is the head of one tile plus the tail of the tile before. The
+    totals of each instant are put just before its readings and echoed into the next tile, and two
+    running sums give both parts in linear time, however many readings share the instant.
     """
     values = {"heart_rate": "heart_rate", "spo2_pct": "spo2_pct", "sepsis_score": "sepsis_risk_score"}
     readings = timed_readings(observations, **{name: finite(column) for name, column in values.items()})
     paired = timelines(readings, observations).scan(previous=nearest("struct(heart_rate)", Reach.BEFORE)).rows
-    changed = derive(paired, heart_rate_change="heart_rate - previous.heart_rate").drop("previous")
-    tiles = Sequences.of(
-        _echo_into_next_tile(changed, hours),
-        ["patient_id", "tile"],
-        ["tile_offset"],
-        like=_echo_into_next_tile(observations.where(_all_known(_READING)), hours),
-    )
+    changed = materialize(derive(paired, heart_rate_change="heart_rate - previous.heart_rate").drop("previous"))
 
-    terms = {"readings": "1"}
+    terms = {"readings": "count(*)"}
     for name in values:
-        terms |= {f"sum_{name}": name, f"count_{name}": f"int({name} IS NOT NULL)"}
+        terms |= {f"sum_{name}": f"sum({name})", f"count_{name}": f"count({name})"}
+    instants = aggregate(changed, ["patient_id", "event_timestamp"], **terms)
+    askers = derive(changed.drop(*values), role=f"{_READER}")
+    rows = askers.unionByName(derive(instants, role=f"explode(array({_TOTAL}, {_ECHO}))"), allowMissingColumns=True)
+    tiles = Sequences.of(_in_tiles(rows, hours), ["patient_id", "tile"], ["tile_offset", "role", "sim_patient_id"])
     summed = tiles.scan(
-        **{f"head_{name}": total(f"IF(is_echo, NULL, {term})", Reach.THROUGH) for name, term in terms.items()},
-        **{f"tail_{name}": total(f"IF(is_echo, {term}, NULL)", Reach.ONWARD) for name, term in terms.items()},
+        **{f"head_{name}": total(f"IF(role = {_TOTAL}, {name}, NULL)", Reach.THROUGH) for name in terms},
+        **{f"tail_{name}": total(f"IF(role = {_ECHO}, {name}, NULL)", Reach.ONWARD) for name in terms},
     )
     window = {name: f"head_{name} + tail_{name}" for name in terms}
     trends = {f"readings_{hours}h": window["readings"]} | {
         f"mean_{name}_{hours}h": f"try_divide({window[f'sum_{name}']}, {window[f'count_{name}']})" for name in values
     }
-    return summed.rows.where("NOT is_echo").select(*_READING, *named(**trends), "heart_rate_change")
+    return summed.rows.where(f"role = {_READER}").select(*_READING, *named(**trends), "heart_rate_change")
 
 
 def carry_labs_forward(observations: DataFrame, max_age_hours: int = 24) -> DataFrame:
@@ -167,3 +167,23 @@ def silence_gaps(observations: DataFrame, hours: int = 2) -> DataFrame:
     return paired.where(f"{silence} > {hours * MICROS_PER_HOUR}").select(
         *keys, "silent_from", *named(resumed_at="event_timestamp", silent_minutes=f"{silence} / {MICROS_PER_MINUTE}")
     )
+
+
+def event_free_curves(observations: DataFrame) -> DataFrame:
+    """Per admission type, the Kaplan-Meier share of patients still free of deterioration at each hour of a stay.
+
+    A patient's last reading with a usable outcome decides: an event at its hour, or else censoring at
+    the end of the stay. The windows run over hours of a stay, so they do not grow with the patients.
+    """
+    hour = "CASE deterioration_event WHEN 1 THEN deterioration_hour WHEN 0 THEN los_hours END"
+    outcome = f"struct(admission_type, {hour} AS stay_hour, deterioration_event = 1 AS is_event)"
+    readings = latest_versions(derive(observations, outcome=outcome), ["patient_id", "event_timestamp", "outcome"])
+    usable = readings.where("patient_id IS NOT NULL AND outcome.stay_hour >= 0")
+    patients = aggregate(usable, ["patient_id"], outcome=f"max_by(outcome, {_PLACE})").select("outcome.*")
+    counts = {"event_count": "count_if(is_event)", "censored_count": "count_if(NOT is_event)"}
+    hours = aggregate(patients, ["admission_type", "stay_hour"], **counts)
+
+    curve = "PARTITION BY admission_type ORDER BY stay_hour"
+    at_risk = derive(hours, at_risk=f"sum(event_count + censored_count) OVER ({curve} DESC)")
+    share = f"IF(event_count = at_risk, 0D, exp(sum(log1p(-event_count / at_risk)) OVER ({curve})))"
+    return at_risk.select("admission_type", "stay_hour", "at_risk", *counts, *named(event_free_share=share))

@@ -59,3 +59,8 @@ def sepsis_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 def deterioration_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose 12-hour label is missing or wrong."""
     return signals.label_disagreements(observations(spark, data_dir))
+
+
+def time_to_deterioration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission type, the share of patients still free of deterioration at each hour since admission."""
+    return patients.event_free_curves(observations(spark, data_dir))
