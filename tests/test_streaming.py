@@ -79,8 +79,7 @@ def test_late_readings_are_diverted_and_none_is_lost(spark, replay, delivered, o
     in_order = delivered.sort_by([("ingestion_time", "ascending"), ("event_timestamp", "descending")])
     replay(
         in_order,
-        lambda stream,
-        checkpoint: silver.divert_late_readings(stream, on_time, late, checkpoint),
+        lambda stream, checkpoint: silver.divert_late_readings(stream, on_time, late, checkpoint),
         (0.003, 0.02),
     )
 
@@ -137,9 +136,7 @@ def test_bronze_files_reach_silver_once(spark, tmp_path):
 
 
 def test_a_reloaded_model_scores_a_stream_as_it_scores_a_batch(spark, replay, odd_dir, tmp_path):
-    features, saved, table = load_table(
-        spark, odd_dir, "feature_rows"
-    ), str(tmp_path / "model"), str(tmp_path / "table")
+    features, saved, table = load_table(spark, odd_dir, "feature_rows"), f"{tmp_path}/model", f"{tmp_path}/table"
     model = volume.train(features, SMALL_FOREST).model
     model.save(spark, saved)
     replay(features.toArrow(), lambda stream, checkpoint: models.score_features(stream, saved, table, checkpoint))
@@ -147,17 +144,33 @@ def test_a_reloaded_model_scores_a_stream_as_it_scores_a_batch(spark, replay, od
     assert_same_rows(spark.read.parquet(table).select(in_batch.columns), in_batch.dropna())
 
 
+def test_streamed_forecasts_beat_the_mean_and_stay_within_the_training_targets(spark, small_dir):
+    scored = streams.stream_score_features(spark, small_dir).toArrow().to_pandas().set_index("row_id")
+    labelled = duck(small_dir, expected_sql("prepare_training_rows")).to_pandas().set_index("row_id")
+    actual, forecast = scored.actual_deterioration_cases, scored.forecasted_deterioration_cases
+    assert len(scored) == load_table(spark, small_dir, "feature_rows").count()
+    assert actual.dropna().to_dict() == labelled.deterioration_cases.to_dict()
+    assert forecast.between(0, actual.max()).all() and (forecast == forecast.round(2)).all()
+    assert (actual - forecast).abs().mean() <= 0.7 * (actual - actual.mean()).abs().mean()
+
+
 def test_every_version_is_trained_on_all_observations_so_far(spark, replay, delivered, odd_dir, tmp_path):
-    output = str(tmp_path / "versions")
+    output, in_order = str(tmp_path / "versions"), delivered.sort_by("ingestion_time")
     replay(
-        delivered,
+        in_order,
         lambda stream, checkpoint: models.retrain_volume_model(stream, output, checkpoint, SMALL_FOREST, every=None),
         cuts=(0.005, 0.3),
     )
     published = {f"version={number}/{name}.csv" for number in (1, 2) for name in ("metrics", "predictions")}
-    assert data_files(tmp_path / "versions") == published
-    used = dict(
-        models.read_version_metrics(spark, output).where("metric = 'Rows used'").select("version", "value").collect()
-    )
+    assert {file for file in data_files(tmp_path / "versions") if file.endswith(".csv")} == published
+
+    def rows_used(reports):
+        return reports.where("metric = 'Rows used'").orderBy("version").drop("version").toArrow().to_pylist()
+
+    versions = rows_used(models.read_version_metrics(spark, output))
+    for version, share in zip(versions, (0.3, 1), strict=True):
+        seen = in_order[: int(share * len(in_order))].to_pandas().dropna(subset="hour_from_admission")
+        assert (version["cutoff_time"], version["observations"]) == (seen.ingestion_time.max(), len(seen))
     hours = duck(odd_dir, expected_sql("export_hourly_features"))["deterioration_cases"].drop_null()
-    assert used[1] < used[2] == len(hours)
+    assert versions[0]["value"] < versions[1]["value"] == len(hours)
+    assert rows_used(streams.stream_retrain_volume_model(spark, odd_dir)) == versions[1:]

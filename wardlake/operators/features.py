@@ -21,8 +21,8 @@ def add_time_index(silver: DataFrame) -> DataFrame:
     return derive(silver.where("hour_from_admission IS NOT NULL"), time_index="int(hour_from_admission)")
 
 
-def hourly_features(silver: DataFrame) -> DataFrame:
-    """Case counts and mean vitals per hour since admission, department and admission type."""
+def hourly_features(silver: DataFrame, **more: str) -> DataFrame:
+    """Case counts, mean vitals and any ``more`` aggregates per hour since admission, department and admission type."""
     return aggregate(
         add_time_index(complete_silver(silver)),
         FEATURE_KEYS,
@@ -32,6 +32,7 @@ def hourly_features(silver: DataFrame) -> DataFrame:
         nurse_alert_cases="sum(nurse_alert)",
         high_sepsis_risk_cases="count_if(sepsis_risk_category = 'HIGH')",
         **{f"avg_{name}": rounded_mean(name, report_places(name)) for name in _AVERAGED},
+        **more,
     )
 
 

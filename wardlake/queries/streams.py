@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.times import epoch_hour
 from wardlake.models import volume
 from wardlake.operators.gold import HEADLINE_COLUMNS
 from wardlake.operators.uploads import describe_events
@@ -13,7 +12,6 @@ from wardlake.queries.inputs import (
     lake_with_bronze,
     landing_folder,
     observation_stream,
-    observations,
 )
 from wardlake.schema import DELIVERY_KEYS, EVENT_FIELDS, SILVER_DERIVED
 from wardlake.sources.bronze import read_bronze_lines
@@ -110,17 +108,10 @@ def stream_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @keeps_only_its_result
 def stream_retrain_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the last two hourly retrainings, and return the report that each version published.
+    """The report, cut-off time and size of every model version that the stream of observations led to.
 
-    The first sees everything delivered before the final hour of ingestion. The second restarts from
-    the checkpoint and reads only that hour.
+    Each trigger makes one version from all that has arrived, so a table that is already complete gives one.
     """
-    arrived, output, checkpoint = _paths(spark, "arrived", "versions", "checkpoint")
-    delivered = observations(spark, data_dir)
-    hour = epoch_hour("ingestion_time")
-    (final_hour,) = delivered.selectExpr(f"coalesce(max({hour}), 0)").first()
-    for arrival in (f"{hour} < {final_hour}", f"{hour} = {final_hour}"):
-        delivered.where(arrival).write.parquet(arrived, mode="append")
-        stream = stream_parquet(spark, arrived, delivered.schema)
-        models.retrain_volume_model(stream, output, checkpoint, every=None).awaitTermination()
+    output, checkpoint = _paths(spark, "versions", "checkpoint")
+    models.retrain_volume_model(observation_stream(spark, data_dir), output, checkpoint, every=None).awaitTermination()
     return models.read_version_metrics(spark, output)

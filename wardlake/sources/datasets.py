@@ -7,6 +7,8 @@ from wardlake.files import Files, escape_glob
 
 # By default a stream skips files that are a week older than its newest, such as those of a backfill.
 NEVER_TOO_OLD = "36500d"
+# A backlog is worked off in micro-batches of at most this size.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,7 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Parquet files as a stream. Without ``schema`` at least one must already be there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("maxFileAge", NEVER_TOO_OLD)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = reader.options(maxFileAge=NEVER_TOO_OLD, maxBytesPerTrigger=BYTES_PER_BATCH)
     if Files(spark, path).is_file(path):
         # The file source accepts a folder or a glob, so a single file is named by a glob.
         folder, slash, name = path.rpartition("/")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.files import Files, escape_glob
-from wardlake.functions.sql import derive
+from wardlake.functions.sql import aggregate, derive
 from wardlake.models.training_rows import FEATURES, TARGET, NotEnoughData, coerce_numeric
 from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel, forecast_results
 from wardlake.operators.features import hourly_features
@@ -17,7 +17,9 @@ from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_VERSION_METRICS_SCHEMA = "metric string, value double, description string, version bigint"
+_COVERAGE = "coverage"
+_COVERAGE_SCHEMA = "cutoff_time timestamp_ltz, observations bigint"
+_METRICS_SCHEMA = "metric string, value double, description string"
 
 
 def score_features(
@@ -27,9 +29,8 @@ def score_features(
 
     Columns that are not features pass through. The target may be null or absent.
     """
-    labelled = coerce_numeric(features, [TARGET]) if TARGET in features.columns else derive(
-        features, **{TARGET: "double(NULL)"}
-    )
+    absent = {} if TARGET in features.columns else {TARGET: "double(NULL)"}
+    labelled = coerce_numeric(derive(features, **absent), [TARGET])
     scored = VolumeModel.load(features.sparkSession, model).predict(labelled)
     others = [name for name in features.columns if name not in (*FEATURES, TARGET)]
     return append_to_parquet(forecast_results(scored, others), table, checkpoint, every=every)
@@ -44,25 +45,32 @@ def retrain_volume_model(
 ) -> StreamingQuery:
     """Whenever observations have arrived, train on all so far and publish under ``output/version=<n>``.
 
-    The hourly features are the stream's state, so no version reads old observations again. While
-    there are too few for a model, no version is published.
+    A version has its predictions, its metrics and its coverage: the ``cutoff_time``, which is the latest
+    delivery that it learned from, and its number of ``observations``. The hourly features are the stream's
+    state, so no version reads old observations again. While there are too few for a model, none is published.
     """
 
     def retrain(features: DataFrame, batch: BatchId) -> None:
+        features, version = materialize(features), f"{output}/version={batch.number}"
         try:
-            publish_model(materialize(features), f"{output}/version={batch.number}", settings)
+            publish_model(features, version, settings)
         except NotEnoughData as reason:
             logger.warning("Version %d is skipped: %s", batch.number, reason)
+            return
+        coverage = aggregate(features, [], cutoff_time="max(last_delivery)", observations="sum(total_records)")
+        coverage.write.parquet(f"{version}/{_COVERAGE}", mode="overwrite")
 
-    return for_each_batch(hourly_features(observations), retrain, checkpoint, every, mode="complete")
+    features = hourly_features(observations, last_delivery="max(ingestion_time)")
+    return for_each_batch(features, retrain, checkpoint, every, mode="complete")
 
 
 def read_version_metrics(spark: SparkSession, output: str) -> DataFrame:
-    """The published reports of all versions."""
-    pattern = f"version=*/{METRICS_FILE}"
-    if Files(spark, output).find(output, pattern):
-        reader = spark.read.option("basePath", output)
-        reports = reader.csv(f"{escape_glob(output)}/{pattern}", _VERSION_METRICS_SCHEMA, header=True)
-    else:
-        reports = small_frame(spark, [], _VERSION_METRICS_SCHEMA)
-    return reports.select("version", "metric", "value", "description")
+    """The published reports of all complete versions, each with its coverage."""
+    if not Files(spark, output).find(output, f"version=*/{_COVERAGE}"):
+        return small_frame(spark, [], f"version bigint, {_COVERAGE_SCHEMA}, {_METRICS_SCHEMA}")
+
+    def read(name: str, file_format: str, schema: str) -> DataFrame:
+        path = f"{escape_glob(output)}/version=*/{name}"
+        return spark.read.load(path, file_format, f"{schema}, version bigint", basePath=output, header=True)
+
+    return read(_COVERAGE, "parquet", _COVERAGE_SCHEMA).join(read(METRICS_FILE, "csv", _METRICS_SCHEMA), "version")

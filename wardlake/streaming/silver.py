@@ -1,11 +1,11 @@
 """Streams that feed silver: cleaning bronze, dropping repeated deliveries and diverting late readings."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.files import Files
@@ -52,17 +52,17 @@ def pass_once(observations: DataFrame, table: str, checkpoint: str, every: str |
     """Append to ``table`` one delivery of every source row and cycle, however far apart its copies arrive.
 
     Streaming deduplication has no step before its shuffle, so all copies of a row would reach one
-    task. Dropping the repeats within each Arrow batch first keeps a retry storm from doing that.
+    task. Dropping the repeats within each Arrow batch first keeps a retry storm from doing that. Only
+    the keys go through Python for it; a streaming aggregate would keep whole rows in its state for ever.
     """
-    keys = list(DELIVERY_KEYS)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*keys: pa.Array) -> pa.Array:
+        names, rows = [f"key_{number}" for number in range(len(keys))], np.arange(len(keys[0]))
+        firsts = pa.table([*keys, rows], [*names, "row"]).group_by(names, use_threads=False).aggregate([("row", "min")])
+        return pa.array(np.isin(rows, firsts["row_min"]))
 
-    passed = observations.mapInArrow(thin, observations.schema).dropDuplicates(keys)
+    passed = observations.where(is_first(*DELIVERY_KEYS)).dropDuplicates(list(DELIVERY_KEYS))
     return append_to_parquet(passed, table, checkpoint, every=every)
 
 
