@@ -61,7 +61,7 @@ def test_random_quoting_is_read_like_pythons_csv(spark, tmp_path, whole_file_byt
 
 def test_a_single_compressed_file_is_read(spark, tmp_path):
     (tmp_path / "ward [1].csv.gz").write_bytes(gzip.compress(numbers(3).encode()))
-    records = read_uploads(spark, str(tmp_path / "ward [1].csv.gz")).dropna()
+    records = read_uploads(spark, str(tmp_path / "ward [1].csv.gz")).dropna(subset="record")
     assert sorted(records.select("csv_row_number", "record").collect()) == [(0, "0"), (1, "1"), (2, "2")]
 
 

@@ -5,7 +5,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, duck
 from tests.odd_tables import START, observation, observation_table
 from wardlake.functions.sql import aggregate
 from wardlake.operators.components import connected_components
@@ -13,8 +12,6 @@ from wardlake.operators.lineage import number_rows
 from wardlake.operators.patients import vital_trends
 from wardlake.operators.quantiles import quantile, ranked_values
 from wardlake.operators.sequences import Reach, Scan, Sequences
-from wardlake.queries.expected import expected_sql
-from wardlake.queries.inputs import observations
 from wardlake.session import small_frame
 
 pytestmark = pytest.mark.usefixtures("small_blocks")
