@@ -1,2 +1,2 @@
--- with: records, headers, cells, ingested, fields=cell_fields, converted, cast_events, typed=identified_events, flagged, daily, dashboard
+-- with: records, headers, cells, ingested, fields=cell_fields, converted, cast_events, typed=identified_events, as_sent=flagged, flagged=with_fallbacks, daily, dashboard
 SELECT * FROM dashboard
