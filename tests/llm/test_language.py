@@ -57,7 +57,7 @@ def test_a_mixed_text_is_cut_into_spans(spark, model):
 
 
 def test_odd_texts(spark, model):
-    texts = ["щ", None, "", "12 … !", "́", "λόγος", (SENTENCES["de"] + " ") * 3000, "the" * 100_000]
+    texts = ["щ", None, "", "12 … !", "\u0301", "λόγος", (SENTENCES["de"] + " ") * 3000, "the" * 100_000]
     found = [(row["lang"], round(row["score"], 3)) for row in predictions(spark, model, texts)]
     assert found == [("ru", 1), *[("und", 0)] * 4, ("en", 0), ("de", 1), ("en", 1)]
 
@@ -75,7 +75,8 @@ def test_empty_tables(spark, model):
 
 
 def test_held_out_accuracy(spark, small_dir):
-    docs, found = by_id(load_table(spark, small_dir, "documents")), by_id(queries.language_predictions(spark, small_dir))
+    docs = by_id(load_table(spark, small_dir, "documents"))
+    found = by_id(queries.language_predictions(spark, small_dir))
     held_out = {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert found.keys() == docs.keys() and {doc_id for doc_id in found if found[doc_id]["held_out"]} == held_out
     assert np.mean([found[doc_id]["lang_pred"] == docs[doc_id]["lang"] for doc_id in held_out]) >= 0.98

@@ -37,7 +37,8 @@ def test_every_payload_comes_back(spark, archive):
     pages = by_id(warc.read_pages(warc.read_index(spark, str(archive)), str(archive)), "page_id")
     assert {n: page["payload"] for n, page in pages.items()} == {n: (html or "").encode() for n, _, html in PAGES}
     assert {n: page["refers_to"] for n, page in pages.items() if page["record_type"] == "revisit"} == {1: -9, 2: -9}
-    assert [pages[n]["target_uri"] for n in (2, 3)] == ["about:blank", "https://example.org/a%20b%0D%0AWARC-Type:%20forged"]
+    assert pages[2]["target_uri"] == "about:blank"
+    assert pages[3]["target_uri"] == "https://example.org/a%20b%0D%0AWARC-Type:%20forged"
 
 
 def test_a_selected_revisit_is_resolved_without_its_response_being_selected(spark, archive):

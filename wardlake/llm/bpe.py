@@ -109,8 +109,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``, replacing a column of that name.
 
-    Special tokens are ordinary text. A null or empty text has no ids. Rows are encoded one by one,
-    so repeated rows stay repeated and the other columns, null or not, are left as they are.
+    Special tokens are ordinary text, and bytes that are no UTF-8 count as U+FFFD. A null or empty text
+    has no ids. Rows are encoded one by one, so repeated rows stay repeated, an empty table stays empty,
+    and the other columns, null or not, are left as they are.
     """
 
     @F.arrow_udf("array<int>")
@@ -119,7 +120,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in batches:
                 yield from map(codec.encode, text_slices(batch, _SLICE_BYTES))
 
-    return docs.withColumn("token_ids", token_ids("text"))
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -148,7 +149,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 for ids in map(codec.encode, text_slices(batch, _SLICE_BYTES)):
                     yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    both = round_trip("text")
+    both = round_trip(F.make_valid_utf8("text"))
     return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
 
 

@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its share of the letters times the model's confidence in it. A text that is null or has no letter
     is ``und`` with score 0 and no spans, as is every text if the model knows no language. A text
     wholly in scripts that no language uses gets the most frequent language with score 0.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated, an empty table stays empty, and the other columns are left as they are.
     """
     return docs.withColumn("language", _language(model))
 
@@ -133,7 +133,7 @@ def _language(model: LanguageModel) -> Column:
         labelled = [_label(part, model) for part in text_slices(texts.take(by_length), slice_bytes)]
         return pa.concat_arrays(labelled).take(np.argsort(by_length))
 
-    return language("text")
+    return language(F.make_valid_utf8("text"))
 
 
 @cache
