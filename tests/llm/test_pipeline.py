@@ -4,8 +4,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tests.llm.corpus import with_clashing_columns
+from wardlake.llm.__main__ import main
+from wardlake.session import small_frame
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, removed_lines int, token_ids int"
 
 
 def test_each_stage_takes_effect(spark, tiny_dir, tmp_path, monkeypatch):
@@ -16,7 +22,7 @@ def test_each_stage_takes_effect(spark, tiny_dir, tmp_path, monkeypatch):
     # Planted for the test: no letters, no text, a passage, its copy, its near copy, and the passage after a new line.
     texts = ["12 34 !", None, passage, passage, f"{passage} {words[0]}", f"{' '.join(words[::-1])}\n{passage}"]
     planted = [model | {"doc_id": 10**6 + number, "text": text} for number, text in enumerate(texts)]
-    pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(planted, given.schema)]), tmp_path / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(given.to_pylist() + planted, given.schema), tmp_path / "documents.parquet")
 
     stored, materialize = [], corpus_pipeline.materialize
     monkeypatch.setattr(corpus_pipeline, "materialize", lambda docs: stored.append(materialize(docs)) or stored[-1])
@@ -24,11 +30,37 @@ def test_each_stage_takes_effect(spark, tiny_dir, tmp_path, monkeypatch):
     assert all(docs.dtypes == stored[0].dtypes and docs.columns == given.column_names for docs in stored[:-1])
 
     identified, cleaned, distinct, mixed = (docs.collect() for docs in stored[:-1])
-    left = [sorted(doc.doc_id - 10**6 for doc in docs if doc.doc_id >= 10**6) for docs in (identified, cleaned, distinct)]
-    assert left == [[2, 3, 4, 5], [2, 4, 5], [2, 5]]
+    left = [{doc.doc_id - 10**6 for doc in docs if doc.doc_id >= 10**6} for docs in (identified, cleaned, distinct)]
+    assert left == [{2, 3, 4, 5}, {2, 4, 5}, {2, 5}]
     assert len(identified) >= 0.97 * given.num_rows
     [shortened] = [doc for doc in distinct if doc.doc_id == 10**6 + 5]
     assert (shortened.text, shortened.n_chars) == (" ".join(words[::-1]), len(passage))
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) in (2, 3)
     assert Counter(row.doc_id for row in tokens) == Counter(doc.doc_id for doc in mixed)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [1, 1, 4, None]),
+        ("line_dedup", [1, 2, 3]),
+        ("near_dedup", [1, 2, 3]),
+        ("source_mix", [1, 2, 3, 4]),
+        ("tokenize", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_odd_rows_and_no_rows(spark, stage, kept):
+    texts = {1: "many long words " * 20_000, 2: None, 3: "", 4: "many long words " * 20_000, None: "words"}
+    rows = [(doc_id, text, "en" if doc_id == 1 else None, None, None, 7, 7) for doc_id, text in texts.items()]
+    docs = with_clashing_columns(small_frame(spark, [rows[0], *rows], SCHEMA))
+    apply = dict(corpus_pipeline.STAGES)[stage]
+    result = apply(spark, docs, "").collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept)
+    assert all(row.round_trips for row in result) if stage == "tokenize" else set(result) <= set(docs.collect())
+    assert apply(spark, docs.limit(0), "").collect() == []
+
+
+def test_the_command_line(spark, tiny_dir, tmp_path):
+    main(["archived_pages", tiny_dir, f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == pq.read_table(f"{tiny_dir}/pages.parquet").num_rows
