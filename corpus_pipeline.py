@@ -1,12 +1,13 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``.
+last return the columns that they were given, extra ones of any name included. Texts are handled whole,
+whatever their length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.sql import derive
+from wardlake.functions.sql import identifier, named
 from wardlake.llm import bpe, jaccard, language, line_dedup, mixing
 from wardlake.llm.queries import IS_HELD_OUT, SOURCE_WEIGHTS
 from wardlake.sources.datasets import load_table
@@ -14,28 +15,44 @@ from wardlake.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no learned language clearly prevails."""
+    """Drop the documents that are null or have no letter, or in which no learned language clearly prevails.
+
+    A document without ``lang`` is judged like any other, but if none has one, all go. Repeated rows stay.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs.where(f"NOT {IS_HELD_OUT}")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occur earlier, and drop the documents of which that leaves nothing."""
-    cleaned = line_dedup.remove_repeated_runs(docs).where(r"size(removed_lines) = 0 OR text RLIKE '\\S'")
-    return derive(cleaned, n_chars="IF(size(removed_lines) = 0, n_chars, length(text))").drop("removed_lines")
+    """Delete the runs of lines that occur earlier, and drop the documents of which that leaves nothing.
+
+    ``n_chars`` follows a shortened text. Null and empty texts stay. A row without ``doc_id`` goes, and
+    of rows that share one, one stays.
+    """
+    others = ", ".join(identifier(name) for name in docs.columns if name != "text")
+    cleaned = line_dedup.remove_repeated_runs(docs.selectExpr("doc_id", "text", f"struct({others}) AS doc"))
+    kept = cleaned.where(r"size(removed_lines) = 0 OR text RLIKE r'\S'")
+    edited = {"text": "text", "n_chars": "IF(size(removed_lines) = 0, doc.n_chars, length(text))"}
+    return kept.select(*named(**{name: edited.get(name, f"doc.{identifier(name)}") for name in docs.columns}))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts stay. A row without ``doc_id`` goes, and of rows that share one, one stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until the sources have their target weights. A repeat keeps its ``doc_id``."""
+    """Repeat and drop documents until the sources have their target weights. A repeat keeps its ``doc_id``.
+
+    Null is a source, and a null text has no words. A row without ``doc_id`` goes, and rows that share one count once.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and confirm that its ids decode to its text."""
+    """Encode every row of the mix, repeats too, and confirm that its ids decode to its text. A null text has none."""
     return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "lang",
