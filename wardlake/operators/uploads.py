@@ -6,7 +6,7 @@ unsplit ``record``. Every file also has one row with a null record, so that a fi
 still shows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,7 @@ SOURCE_COLUMNS = (
 # Where an event came from. No clean column name starts with an underscore, so no file can overwrite these.
 UPLOAD_NAME = "_upload_name"
 UPLOAD_ROW = "_upload_row"
+_DESCRIBED = ("source_dataset", "batch_id", "sim_patient_id", "patient_id", "heart_rate", "admission_type")
 
 # The counts of a row's cells by type, each with the kinds of JSON value that it covers.
 CELL_COUNTS = {
@@ -145,31 +146,34 @@ def event_lines(records: DataFrame, now: datetime | None = None) -> DataFrame:
     return records.where("record IS NOT NULL").select(*named(raw_line=line))
 
 
-def describe_events(lines: DataFrame, *carried: str) -> DataFrame:
-    """What stored `event_lines` say: their origin, their keys and three of their cells, then ``carried``."""
+def describe_events(lines: DataFrame) -> DataFrame:
+    """What stored `event_lines` say: their origin, their keys and three of their cells."""
+    return parse_events(lines, [UPLOAD_NAME, UPLOAD_ROW, *_DESCRIBED]).select(*named(**_descriptions(identifier)))
 
-    def number(name: str, kind: str, *accepted: str) -> str:
-        return f"IF({value_kinds(f'array({name})')}[0] IN ({literals(accepted)}), try_cast({name} AS {kind}), NULL)"
-
-    fields = ("source_dataset", "batch_id", "sim_patient_id", "patient_id", "heart_rate", "admission_type")
-    described = named(
-        dataset_name=f"string({UPLOAD_NAME})",
-        csv_row_number=f"bigint({UPLOAD_ROW})",
-        source_dataset="string(source_dataset)",
-        batch_id=number("batch_id", "bigint", "integer"),
-        sim_patient_id="string(sim_patient_id)",
-        patient_id=number("patient_id", "bigint", "integer"),
-        heart_rate=number("heart_rate", "double", *CELL_COUNTS["number_cells"]),
-        admission_type="string(admission_type)",
-    )
-    return parse_events(lines, [UPLOAD_NAME, UPLOAD_ROW, *fields]).select(*described, *carried)
 
-
-def count_cells(lines: DataFrame) -> DataFrame:
-    """Add the `CELL_COUNTS` to stored `event_lines`, whose cells are the fields before the lineage."""
+def describe_events_and_cells(lines: DataFrame) -> DataFrame:
+    """`describe_events` and the `CELL_COUNTS`, from one parse. The cells are the fields before the lineage."""
     cells = f"slice(map_values(fields), 1, int(array_position(map_keys(fields), '{UPLOAD_NAME}')) - 1)"
     counts = {name: f"size(filter(kinds, kind -> kind IN ({literals(kinds)})))" for name, kinds in CELL_COUNTS.items()}
-    return derive(with_fields(lines), kinds=once(value_kinds(cells))).select(*lines.columns, *named(**counts))
+    described = _descriptions(lambda name: f"fields['{name}']")
+    return derive(with_fields(lines), kinds=once(value_kinds(cells))).select(*named(**described, **counts))
+
+
+def _descriptions(field: Callable[[str], str]) -> dict[str, str]:
+    def number(name: str, kind: str, *accepted: str) -> str:
+        is_accepted = f"{value_kinds(f'array({field(name)})')}[0] IN ({literals(accepted)})"
+        return f"IF({is_accepted}, try_cast({field(name)} AS {kind}), NULL)"
+
+    return {
+        "dataset_name": f"string({field(UPLOAD_NAME)})",
+        "csv_row_number": f"bigint({field(UPLOAD_ROW)})",
+        "source_dataset": f"string({field('source_dataset')})",
+        "batch_id": number("batch_id", "bigint", "integer"),
+        "sim_patient_id": f"string({field('sim_patient_id')})",
+        "patient_id": number("patient_id", "bigint", "integer"),
+        "heart_rate": number("heart_rate", "double", *CELL_COUNTS["number_cells"]),
+        "admission_type": f"string({field('admission_type')})",
+    }
 
 
 def normalize_column_names(table: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = scratch_path(spark, "bronze")
     with scratch_scope(spark):
         ingest_uploads(spark, landing_folder(spark, data_dir), bronze, now=RUN_TIME)
-    return uploads.describe_events(uploads.count_cells(read_bronze_lines(spark, bronze)), *uploads.CELL_COUNTS)
+    return uploads.describe_events_and_cells(read_bronze_lines(spark, bronze))
 
 
 def _stored_state(spark: SparkSession, data_dir: str) -> str:
