@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardlake.files import Files
 from wardlake.functions.sql import named
+from wardlake.session import default_settings
 
 # Small row groups let the next step use many tasks even where few wrote the table.
 _ROW_GROUP_BYTES = 16 * 2**20
+# Once a table is written, nothing needs the shuffles that led to it. Spark would keep them until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -62,7 +65,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a new table, by default a scratch one."""
     path = path or scratch_path(rows.sparkSession, "table")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
