@@ -13,12 +13,24 @@ from wardlake.llm.queries import IS_HELD_OUT, SOURCE_WEIGHTS
 from wardlake.sources.datasets import load_table
 from wardlake.workspace import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Leave room for the Python workers beside a heap that the shuffling stages have filled.
+
+    A stage's result is computed after it returns, so the setting stays. One that the session has chosen is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null or have no letter, or in which no learned language clearly prevails.
 
     A document without ``lang`` is judged like any other, but if none has one, all go. Repeated rows stay.
     """
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs.where(f"NOT {IS_HELD_OUT}")))
 
 
@@ -53,6 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row of the mix, repeats too, and confirm that its ids decode to its text. A null text has none."""
+    _use_small_batches(spark)
     return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "lang",
