@@ -20,7 +20,8 @@ def test_every_required_parameter_can_be_given(command, job, capsys):
 
 def test_load_then_stream_then_query(spark, tmp_path, tiny_dir):
     # A made-up upload.
-    write_file(tmp_path / "landing/ward.csv", "Department,Heart Rate\nICU,130\nICU,70\n")
+    header = "Department,Heart Rate,Respiratory Rate,SpO2 pct,Temperature (C),Systolic BP"
+    write_file(tmp_path / "landing/ward.csv", f"{header}\nICU,130\nICU,70\n")
     with scratch_database(spark) as database:
         cli.main(["load", f"{tmp_path}/landing", f"{tmp_path}/lake", database, "--batch-size=1", "--now=2024-01-01"])
     assert [event["batch_id"] for event in stored_events(tmp_path / "lake/bronze")] == [1, 2]
