@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import derive
 from wardlake.llm.batches import pack_lists, unpack_lists
-from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, only_originals, summarise_links
-from wardlake.llm.rows import one_per_id
+from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, summarise_links
+from wardlake.llm.rows import attach, one_per_id
 from wardlake.llm.tiles import Side, compare_in_tiles, fair_block_rows
 from wardlake.llm.vectors import IS_USABLE, as_matrix, bounded_sample, unit_rows
 from wardlake.workspace import materialize
@@ -43,7 +43,7 @@ def embedding_groups(
     rows = one_per_id(embeddings, "vec_id").selectExpr("bigint(vec_id) AS id", "label", "embedding AS vector")
     usable = rows.where(f"label IS NOT NULL AND {IS_USABLE}")
     copies = find_copies(usable, "label, vector")
-    originals = materialize(only_originals(usable, copies))
+    originals = materialize(attach(usable, copies.where("id = original").select("id", "copies"), "id"))
     count, dimension = originals.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
 
     sample_rows = min(_SAMPLED_PER_CELL * math.isqrt(count), max(1, max_sample_bytes // (8 * dimension)))

@@ -5,7 +5,7 @@ Under any one order of all shingles, two similar sets share a shingle among thei
 (Rong et al., "Efficient and scalable processing of string similarity join", TKDE 2013).
 
 1. **Hash order**, which needs no statistics. A document drops out if too few of its first shingles
-   are among the first of any other. Most documents end here. Exact copies then become one.
+   are among the first of any other text. Most documents end here, and exact copies go on as one.
 2. **Rarity order**, by exact counts over the documents left. Its prefixes propose the candidates.
 3. **Scrambled orders** and the set sizes filter the candidates, and the rest is verified exactly.
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import aggregate, derive
 from wardlake.llm.batches import concatenated_ranges, offsets_of, pack_lists, text_slices, unpack_lists
-from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, only_originals, summarise_links
-from wardlake.llm.rows import one_per_id, with_group_first
+from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, summarise_links
+from wardlake.llm.rows import attach, one_per_id, with_group_first
 from wardlake.llm.tiles import Side, compare_in_tiles, fair_block_rows
 from wardlake.workspace import materialize, materialize_counted
 
@@ -75,14 +75,13 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
     so the work then grows with the square of the largest group of near copies.
     """
     texts = one_per_id(docs, "doc_id").selectExpr("bigint(doc_id) AS id", "text")
-    sets = _shingle_sets(texts, rule)
-    candidates = sets.where("shingles IS NOT NULL")
-    copies = find_copies(candidates, "shingles")
-    profiles, profile_count = materialize_counted(_profiles(materialize(only_originals(candidates, copies)), rule))
+    copies = find_copies(texts.where(r"text RLIKE r'[^\x20\x09-\x0D]'"), "text")
+    sets = _shingle_sets(texts, copies, rule)
+    profiles, profile_count = materialize_counted(_profiles(sets.where("may_link").drop("may_link"), rule))
 
     parties = materialize(_parties(profiles, rule, settle=not count_links))
     compared = compare_in_tiles(
-        materialize(_meetings(parties, rule)).join(profiles, "id"),
+        materialize(attach(profiles, _meetings(parties, rule), "id")),
         lambda left, right: summarise_links(_links_between(left, right, rule), left, right),
         LINKS_SCHEMA,
         fair_block_rows(profiles, profile_count),
@@ -104,8 +103,8 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     return packed.join(dropped, "doc_id", "left_anti").select("doc.*")
 
 
-def _shingle_sets(texts: DataFrame, rule: JaccardRule) -> DataFrame:
-    """A stored table of each ``id`` and ``size``, with its ``shingles`` unless the hash order rules out any link.
+def _shingle_sets(texts: DataFrame, copies: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A stored table of each ``id`` and ``size``, with the ``shingles`` of the originals that ``may_link``.
 
     The first shingles that two similar sets share come before the end of both prefixes plus as many more
     places (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012). So a set that probes
@@ -119,15 +118,17 @@ def _shingle_sets(texts: DataFrame, rule: JaccardRule) -> DataFrame:
         return f"(({rule.least_overlap(size)} - 1) DIV {_OVERLAP_PER_EXTRA_PROBE})"
 
     size = "size(shingles)"
-    hashed = texts.select("id", _shingles(rule.words).alias("shingles"))
-    probed = hashed.selectExpr("id", f"explode(slice(shingles, 1, {probes(size)})) AS shingle")
-    holders = aggregate(probed, ["shingle"], id="min(id)", holders="count(*)")
-    lonely = materialize(aggregate(holders.where("holders = 1"), ["id"], lonely="count(*)"))
+    shingles = _shingles(rule.words).alias("shingles")
+    probed = texts.select("id", shingles).selectExpr("id", f"explode(slice(shingles, 1, {probes(size)})) AS shingle")
+    holders = aggregate(probed, ["shingle"], id="min(id)", copies="count(*)")
+    # A shingle is lonely if it has no more holders than the first of them has copies.
+    lonely = aggregate(holders, ["id", "copies"], lonely="count(*)")
+    originals = materialize(copies.where("id = original").join(lonely, ["id", "copies"], "left"))
 
-    counted = texts.join(lonely, "id", "left").select("id", "lonely", _shingles(rule.words).alias("shingles"))
-    may_link = f"{probes(size)} - coalesce(lonely, 0) > {extra_probes(rule.least_overlap(size))}"
-    sets = counted.selectExpr("id", f"bigint({size}) AS size", f"IF({may_link}, shingles, NULL) AS shingles")
-    return materialize(sets)
+    counted = attach(texts, originals, "id", "left").select("id", "copies", "lonely", shingles)
+    found_enough = f"{probes(size)} - coalesce(lonely, 0) > {extra_probes(rule.least_overlap(size))}"
+    judged = derive(counted, size=f"bigint({size})", may_link=f"copies IS NOT NULL AND {found_enough}")
+    return materialize(derive(judged, shingles="IF(may_link, shingles, NULL)").drop("lonely"))
 
 
 def _shingles(words: int) -> Column:
@@ -176,7 +177,8 @@ def _profiles(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     postings = sets.selectExpr("id", "explode(shingles) AS shingle")
     counts = materialize(aggregate(postings, ["shingle"], holders="count(*)").where("holders > 1"))
     by_rarity = "sort_array(collect_list(struct(holders, shingle))).shingle"
-    shared = aggregate(postings.join(counts, "shingle"), ["id"], shared=by_rarity).join(sets.drop("shingles"), "id")
+    shared = aggregate(attach(postings, counts, "shingle"), ["id"], shared=by_rarity)
+    shared = attach(shared, sets.drop("shingles"), "id")
 
     length = f"int({rule.prefix_length('size')} - (size - size(shared)))"
     scrambled = [f"sort_array(transform(shared, s -> xxhash64(s, {seed})))" for seed in range(rule.scrambled_orders)]
@@ -189,7 +191,7 @@ def _parties(profiles: DataFrame, rule: JaccardRule, settle: bool) -> DataFrame:
     postings = profiles.selectExpr("id", "1 - size(shared) / size AS oddness", "explode(prefixes[0]) AS shingle")
     proposed = with_group_first(postings, ["shingle"], "struct(oddness, id)").where("group_size > 1")
     anchors = aggregate(proposed, ["id"], anchor="min(group_first).id")
-    pairs = profiles.join(anchors, "id").join(profiles.selectExpr("id AS anchor", "struct(*) AS other"), "anchor")
+    pairs = attach(profiles, anchors, "id").join(profiles.selectExpr("id AS anchor", "struct(*) AS other"), "anchor")
 
     in_all_orders = F.expr("array_min(zip_with(prefixes, other.prefixes, (a, b) -> size(array_intersect(a, b)))) > 0")
     common = F.expr("bigint(size(array_intersect(shared, other.shared)))")

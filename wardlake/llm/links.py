@@ -23,11 +23,6 @@ def find_copies(rows: DataFrame, content: str) -> DataFrame:
     return materialize(grouped.selectExpr("id", "group_first AS original", "group_size AS copies"))
 
 
-def only_originals(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows that `find_copies` named as originals, each with its number of ``copies``."""
-    return rows.join(copies.where("id = original").drop("original"), "id")
-
-
 def summarise_links(linked: np.ndarray, left: pa.Table, right: pa.Table) -> pa.Table:
     """Turn a tile's matrix of links into rows of `LINKS_SCHEMA`. Both blocks have ``id`` and ``copies``."""
     rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
