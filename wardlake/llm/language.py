@@ -81,7 +81,8 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 4000, switch_pe
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
     A language with more than ``docs_per_language`` rows is sampled down to about that many, by a
-    hash of the text. ``switch_penalty`` is in nats. Without any row the model knows no language.
+    hash of the text, and copies of a text count once. ``switch_penalty`` is in nats. Without any row
+    the model knows no language.
     """
     spark = docs.sparkSession
     labelled = docs.select("text", "lang").where(F.col("lang") != UNDETERMINED).where("text <> ''")
@@ -90,7 +91,8 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 4000, switch_pe
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     rates = [(lang, number, docs_per_language / size) for number, (lang, size) in enumerate(sizes)]
     rated = labelled.join(F.broadcast(small_frame(spark, rates, "lang string, language int, rate double")), "lang")
-    sample = rated.where("pmod(xxhash64(text), 4294967296) < rate * 4294967296").select("language", "text")
+    drawn = rated.where(f"pmod(xxhash64(text), {2**32}) < rate * {2**32}").select("language", "text")
+    sample = drawn.distinct().repartition(2 * len(sizes) or 1)
 
     script_table = _script_table()
     counts = _count_features(sample, len(sizes), script_table)
