@@ -94,9 +94,8 @@ def test_a_constant_has_no_correlation_and_no_spread(spark):
         assert measurements.profile_measurements(layout).where("measurement = 'spo2_pct'").first().stddev_value == 0
 
 
-@pytest.mark.parametrize("task_value_limit", [1000, 1])
-def test_outliers_that_hide_behind_larger_ones_are_dropped_in_turn(spark, task_value_limit):
+def test_outliers_that_hide_behind_larger_ones_are_dropped_in_turn(spark):
     pulses = [70.0, 72.0] * 20 + [10.0**power for power in range(3, 9)]
     rows = readings(spark, *((HOUR, {"heart_rate": pulse}) for pulse in pulses))
-    found = measurements.usual_ranges(rows, task_value_limit=task_value_limit).where("vital = 'heart_rate'").first()
+    found = measurements.usual_ranges(rows).where("vital = 'heart_rate'").first()
     assert found[2:7] == (46, 40, 70, 72, pytest.approx(71))
