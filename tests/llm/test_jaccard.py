@@ -55,7 +55,7 @@ def test_edited_copies_and_odd_texts(spark, rule, count_links):
     check(similarity_groups(documents(spark, texts), rule, count_links), dict(enumerate(texts)), rule)
 
 
-def test_a_large_group_of_near_copies_needs_no_tile(spark, monkeypatch):
+def test_near_copies_and_pages_that_only_share_a_template_need_no_tile(spark, monkeypatch):
     tiled_rows, compare_in_tiles = [], jaccard.compare_in_tiles
 
     def counting(rows, *arguments, **options):
@@ -65,9 +65,10 @@ def test_a_large_group_of_near_copies_needs_no_tile(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "compare_in_tiles", counting)
     words = [f"w{number}" for number in range(200)]
     copies = [" ".join([*words[: number % 200], f"own{number}", *words[number % 200 :]]) for number in range(600)]
-    docs = documents(spark, [None, *copies, "something else"])
+    pages = [" ".join(f"template{n}" if n < 170 else f"page{page}-{n}" for n in range(200)) for page in range(100)]
+    docs = documents(spark, [None, *copies, *pages])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(by_id(kept)) == [0, 1, 601] and tiled_rows == [0]
+    assert kept.columns == docs.columns and sorted(by_id(kept)) == [0, 1, *range(601, 701)] and tiled_rows == [0]
 
 
 def test_an_empty_table(spark):

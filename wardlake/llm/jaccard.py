@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.sql import aggregate, derive
+from wardlake.functions.sql import aggregate, derive, named
 from wardlake.llm.batches import concatenated_ranges, offsets_of, pack_lists, text_slices, unpack_lists
 from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, summarise_links
 from wardlake.llm.rows import attach, one_per_id, with_group_first
@@ -197,16 +197,20 @@ def _parties(profiles: DataFrame, rule: JaccardRule, settle: bool) -> DataFrame:
     common = F.expr("bigint(size(array_intersect(shared, other.shared)))")
     verified = rule.is_met(common, F.col("size"), F.col("other.size"))
     party = F.struct("anchor", (F.lit(settle) & in_all_orders & verified).alias("settled"))
-    return pairs.select("id", "size", F.col("prefixes")[0].alias("prefix"), party.alias("party"))
+    return pairs.select("id", "size", party.alias("party"), *named(prefix="prefixes[0]", shared_count="size(shared)"))
 
 
 def _meetings(parties: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Send each set to one ``cell`` per party in which it has a candidate, but for its own if that is settled."""
-    postings = parties.selectExpr("id", "size", "party", "explode(prefix) AS shingle")
-    present = aggregate(postings, ["shingle", "party"], smallest="min(size)", largest="max(size)", members="count(*)")
+    """Send each set to one ``cell`` per party in which it has a candidate, but for its own if that is settled.
+
+    Two sets overlap by no more than what follows their first shared shingle, which bounds the size of a
+    partner that each shingle can bring: its ``reach``. So pages that only share a template never meet.
+    """
+    listed = parties.selectExpr("id", "size", "party", "shared_count", "posexplode(prefix) AS (place, shingle)")
+    postings = derive(listed, reach=f"(shared_count - place) * {100 + rule.percent}L DIV {rule.percent} - size")
+    present = aggregate(postings, ["shingle", "party"], smallest="min(size)", farthest="max(reach)", members="count(*)")
     met = postings.join(materialize(present.withColumnRenamed("party", "other")), "shingle").where(
-        "(party <> other OR NOT party.settled AND members > 1)"
-        f" AND 100 * largest >= {rule.percent} * size AND 100 * size >= {rule.percent} * smallest"
+        "(party <> other OR NOT party.settled AND members > 1) AND reach >= smallest AND farthest >= size"
     )
     cell = "struct(least(party, other) AS one, greatest(party, other) AS two) AS cell"
     side = f"CASE WHEN party < other THEN {Side.LEFT} WHEN party > other THEN {Side.RIGHT} ELSE {Side.BOTH} END AS side"
