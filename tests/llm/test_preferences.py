@@ -26,7 +26,7 @@ def test_random_pairs_across_parts(spark, monkeypatch):
 
     openings = [[("system", "be brief"), *messages()] for _ in range(150)]
     pairs = [(opening + messages(), opening + messages()) for opening in openings]
-    sides = [[(n, turn, *said) for n, pair in enumerate(pairs) for turn, said in enumerate(pair[s])] for s in (0, 1)]
+    sides = [[(n, t * (s + 1), *said) for n, pair in enumerate(pairs) for t, said in enumerate(pair[s])] for s in (0, 1)]
     formatted = format_preferences(*(turns(spark, rng.sample(rows, len(rows))) for rows in sides))
     assert_no_python(formatted)
 
@@ -54,5 +54,11 @@ def test_odd_turns(spark):
     }
 
 
+def test_a_crowded_conversation_is_cut_into_parts_although_its_turns_tie(spark):
+    crowd = turns(spark, [(1, 0, "assistant", str(number)) for number in range(2500)])
+    parts = format_preferences(crowd, crowd).select("part", "prompt_turns")
+    assert sorted(parts.collect()) == [(0, 1024), (1, 1024), (2, 452)]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []

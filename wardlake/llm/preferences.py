@@ -9,10 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive, literal, once
+from wardlake.operators.sequences import Reach, Sequences, total
+from wardlake.workspace import materialize
 
 # Bounds a row. A longer conversation continues in further rows, so no task ever holds more of it than this.
 TURNS_PER_PART = 1024
 
+# The order of a conversation's messages, by values that are short however long a text is.
+_ORDER = {"turn": "turn", "speaker": "said.role", "opening": "left(said.text, 16)", "hash": "xxhash64(said)"}
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -45,7 +50,7 @@ class ChatTemplate:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Pair two tables of ``conv_id``, ``turn`` (from 0), ``role`` and ``text`` by their ``conv_id``.
+    """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by their ``conv_id``.
 
     Returns ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``, ``rejected`` and
     ``rejected_mask``. A mask lists spans of its completion in code points, the end exclusive; the prompt is
@@ -54,17 +59,18 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
 
     Equal conversations are all prompt, and one without a partner is all completion. A null text is empty, a
     null role is ``missing_role``, and a null turn comes first. Messages of one turn are sorted by role and
-    text, and repeated rows count once. A row without ``conv_id`` is left out, and other columns are ignored.
+    by how their text begins, and repeated rows count once. A row without ``conv_id`` is left out, other
+    columns are ignored, and empty tables give no row.
     """
-    message = f"""struct(bigint(turn) AS turn,
-        struct(coalesce(role, {literal(template.missing_role)}) AS role, coalesce(text, '') AS text) AS said)"""
-    columns = ["conv_id", f"greatest(turn DIV {TURNS_PER_PART}, 0) AS part", f"{message} AS message"]
+    said = f"struct(coalesce(role, {literal(template.missing_role)}) AS role, coalesce(text, '') AS text) AS said"
+    columns = ["conv_id", "bigint(turn) AS turn", said]
     turns = chosen.selectExpr(*columns, "true AS is_chosen").union(rejected.selectExpr(*columns, "false"))
+    message = f"struct({', '.join(_ORDER)}, said)"
     sides = aggregate(
-        turns.where("conv_id IS NOT NULL"),
+        _with_parts(derive(turns.where("conv_id IS NOT NULL"), **_ORDER)),
         ["conv_id", "part"],
-        good="sort_array(collect_set(IF(is_chosen, message, NULL))).said",
-        bad="sort_array(collect_set(IF(is_chosen, NULL, message))).said",
+        good=f"sort_array(collect_set(IF(is_chosen, {message}, NULL))).said",
+        bad=f"sort_array(collect_set(IF(is_chosen, NULL, {message}))).said",
     )
 
     earlier = "OVER (PARTITION BY conv_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -85,3 +91,14 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
         f"{template.render(bad)} AS rejected",
         f"{template.mask(bad)} AS rejected_mask",
     )
+
+
+def _with_parts(turns: DataFrame) -> DataFrame:
+    """Add each message's ``part``. Only the conversations that can have a second one need to be numbered."""
+    side = ["conv_id", "is_chosen"]
+    sizes = aggregate(turns, side, messages="count(*)")
+    long = materialize(sizes.where(f"messages > {TURNS_PER_PART}").select("conv_id"))
+    numbered = Sequences.of(turns.join(long, "conv_id", "left_semi").distinct(), side, list(_ORDER))
+    counted = numbered.scan(part=total("1", Reach.BEFORE)).rows
+    short = derive(turns.join(long, "conv_id", "left_anti"), part="0L")
+    return short.unionByName(derive(counted, part=f"part DIV {TURNS_PER_PART}"))
