@@ -26,7 +26,10 @@ def test_random_pairs_across_parts(spark, monkeypatch):
 
     openings = [[("system", "be brief"), *messages()] for _ in range(150)]
     pairs = [(opening + messages(), opening + messages()) for opening in openings]
-    sides = [[(n, t * (s + 1), *said) for n, pair in enumerate(pairs) for t, said in enumerate(pair[s])] for s in (0, 1)]
+    sides = [
+        [(n, place * (side + 1), *said) for n, pair in enumerate(pairs) for place, said in enumerate(pair[side])]
+        for side in (0, 1)
+    ]
     formatted = format_preferences(*(turns(spark, rng.sample(rows, len(rows))) for rows in sides))
     assert_no_python(formatted)
 

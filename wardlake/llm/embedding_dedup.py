@@ -36,6 +36,7 @@ def embedding_groups(
     ``kept``, which is true for that one representative. A vector links with nothing if its label is null,
     or if it is null, empty, zero or has a null or non-finite component. A shorter vector is padded with
     zeros. A row without ``vec_id`` is left out, of rows that share one, one stays, and other columns are ignored.
+    An empty table gives no row.
 
     There are as many cells as the square root of the number of vectors, as far as the sample that
     ``max_sample_bytes`` bounds can fit them. The broadcast centroids take a sixteenth of that bound at most.

@@ -69,7 +69,7 @@ def similarity_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle
     is one shingle. A null text or one without words has none and links with nothing. Shingles are compared
     by 64-bit hashes. A row without ``doc_id`` is left out, of rows that share one, one stays, and other
-    columns are ignored.
+    columns are ignored. A very long text is shingled whole, and an empty table gives no row.
 
     ``count_links`` adds ``n_links``, the number of documents linked directly. It rules out the anchors,
     so the work then grows with the square of the largest group of near copies.

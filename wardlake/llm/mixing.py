@@ -26,7 +26,8 @@ DEFAULT_MERIT = "ln(1 + size)"
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size``, the number of words; a null text has none.
 
-    A row without ``doc_id`` is left out, and of rows that share one, one stays.
+    A row without ``doc_id`` is left out, and of rows that share one, one stays. A very long text is
+    counted whole, and other columns are ignored.
     """
     size = f"bigint(regexp_count(coalesce(text, ''), {literal(WORD_PATTERN)})) AS size"
     return materialize(one_per_id(docs, "doc_id").selectExpr("doc_id", "source", size))
@@ -71,7 +72,8 @@ def pareto_sample(sizes: DataFrame, targets: DataFrame, merit: str = DEFAULT_MER
 
     Within a source, inclusion probabilities are proportional to ``merit``, an SQL expression over the
     columns of ``sizes`` that is positive for every document with words. A source misses its target by
-    at most half of one document. A document without words gets only its source's whole copies.
+    at most half of one document. A document without words gets only its source's whole copies, and
+    of equal ranks the lesser ``doc_id`` goes first.
     """
     docs = join_on(sizes.selectExpr("doc_id", "source", "size", f"{merit} AS merit"), targets, ["source"])
     docs = derive(docs, copies="int(coalesce(floor(try_divide(target, source_size)), 0))")

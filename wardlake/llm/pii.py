@@ -77,6 +77,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     Spans are sorted by start, then by kind in that order. A revealing term is hidden throughout each document
     in which it is near its entity, and a document without an entity is never changed. A null text counts as
     empty. A row without ``doc_id`` is left out, of rows that share one, one stays, and other columns are ignored.
+    A very long text is searched whole, and an empty table gives no row.
     """
     texts = one_per_id(docs, "doc_id").selectExpr("doc_id", "coalesce(text, '') AS text")
     has_kind = [f"exists({_all_matches(kind.pattern)}, found -> {kind.is_valid})" for kind in KINDS.values()]

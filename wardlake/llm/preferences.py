@@ -60,7 +60,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     Equal conversations are all prompt, and one without a partner is all completion. A null text is empty, a
     null role is ``missing_role``, and a null turn comes first. Messages of one turn are sorted by role and
     by how their text begins, and repeated rows count once. A row without ``conv_id`` is left out, other
-    columns are ignored, and empty tables give no row.
+    columns are ignored, a very long text is rendered whole, and empty tables give no row.
     """
     said = f"struct(coalesce(role, {literal(template.missing_role)}) AS role, coalesce(text, '') AS text) AS said"
     columns = ["conv_id", "bigint(turn) AS turn", said]

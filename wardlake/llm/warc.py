@@ -74,7 +74,7 @@ def write_warc(
     others revisit it. A null ``html`` is an empty payload. The index keeps the ``url`` as it is; in the
     record, white space and control characters are percent-encoded and a missing one is ``about:blank``.
     A row without ``page_id`` is left out, of rows that share one, one stays, and other columns are ignored.
-    An empty table gives an empty index.
+    A very long page is stored whole, even beyond ``max_file_bytes``, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
     files = Files(spark, root)
