@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import aggregate, derive
-from wardlake.llm.batches import concatenated_ranges, offsets_of, pack_lists, unpack_lists
+from wardlake.llm.batches import bounded_ranges, concatenated_ranges, offsets_of, pack_lists, unpack_lists
 from wardlake.llm.rows import one_per_id
 from wardlake.llm.tiles import Side, compare_in_tiles
 from wardlake.llm.vectors import IS_USABLE, as_matrix, bounded_sample, unit_rows
@@ -33,6 +33,7 @@ MAX_PROBES = 256
 _ROWS_PER_BUCKET = 32
 _BLOCK_BYTES = 2**24
 _MATRIX_CELLS = 2**20
+_SCORED_PAIRS = 2**21
 _HITS_SCHEMA = "query_id bigint, id bigint, score double"
 
 
@@ -103,7 +104,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own
     id, ties go to the smaller id, and with ``k`` candidates or fewer it finds them all. A vector that is
     null, empty, zero or has a null or non-finite component takes no part, and a shorter one is padded
-    with zeros. A row without ``vec_id`` is left out, and of rows that share one, one stays.
+    with zeros. A row without ``vec_id`` is left out, and of rows that share one, one stays. If either table
+    is empty, so is the result.
 
     ``sampled_queries`` bounds the sample on which the probes are tuned to reach ``recall``.
     """
@@ -214,20 +216,17 @@ def _shortlists(queries: pa.Table, members: pa.Table, dimension: int, k: int) ->
     """For each query of a tile, the best ``k`` members of the buckets that it probes there."""
     members = members.sort_by("id")
     ids, vectors = np.asarray(members["id"]), as_matrix(members["vector"], dimension)
-    filed_under, filings = unpack_lists(members["buckets"])
-    by_bucket = np.argsort(filed_under)
-    filed_under, member = filed_under[by_bucket], np.repeat(np.arange(len(ids)), filings)[by_bucket]
-    probed, probe_counts = unpack_lists(queries["buckets"])
-    starts = np.searchsorted(filed_under, probed)
-    sizes = np.searchsorted(filed_under, probed, side="right") - starts
-
-    best_ids, best_scores, borders = [], [], offsets_of(probe_counts)
-    asked = zip(np.asarray(queries["id"]), as_matrix(queries["vector"], dimension), pairwise(borders), strict=True)
-    for query_id, query, (first, last) in asked:
-        is_candidate = np.zeros(len(ids), bool)
-        is_candidate[member[concatenated_ranges(starts[first:last], sizes[first:last])]] = True
-        candidates = np.flatnonzero(is_candidate)
-        candidates = candidates[ids[candidates] != query_id]
+    query_vectors = as_matrix(queries["vector"], dimension)
+    # A member turns up once for each of its buckets that is probed, and may be the query itself.
+    needed = (k + 1) * unpack_lists(members["buckets"])[1].max(initial=1)
+
+    best_ids, best_scores = [], []
+    scored = _score_buckets(queries["buckets"], query_vectors, members["buckets"], vectors)
+    for query_id, query, (candidates, scores) in zip(np.asarray(queries["id"]), query_vectors, scored, strict=True):
+        if len(scores) > needed:
+            least = np.partition(scores, -needed)[-needed]
+            candidates = candidates[scores >= least - 1e-9 * abs(least)]
+        candidates = np.array(sorted(set(candidates[ids[candidates] != query_id].tolist())), np.int64)
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors[candidates], query)
         best = np.argsort(-scores, stable=True)[:k]
@@ -237,6 +236,34 @@ def _shortlists(queries: pa.Table, members: pa.Table, dimension: int, k: int) ->
     return pa.table({"query_id": queries["id"], **lists})
 
 
+def _score_buckets(
+    probes: pa.ChunkedArray, queries: np.ndarray, filings: pa.ChunkedArray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the members of its buckets and their inner products, from one matrix product per bucket."""
+    filed_under, filing_counts = unpack_lists(filings)
+    by_bucket = np.argsort(filed_under)
+    filed_under, member = filed_under[by_bucket], np.repeat(np.arange(len(vectors)), filing_counts)[by_bucket]
+    probed, probe_counts = unpack_lists(probes)
+    starts = np.searchsorted(filed_under, probed)
+    sizes = np.searchsorted(filed_under, probed, side="right") - starts
+    asker = np.repeat(np.arange(len(queries)), probe_counts)
+    first_probe, first_pair = offsets_of(probe_counts), offsets_of(sizes)
+
+    for some in bounded_ranges(np.diff(first_pair[first_probe]), _SCORED_PAIRS):
+        own = np.arange(first_probe[some.start], first_probe[some.stop])
+        borders = first_pair[first_probe[some.start : some.stop + 1]]
+        candidates = member[concatenated_ranges(starts[own], sizes[own])]
+        scores = np.empty(len(candidates))
+        hits = own[sizes[own] > 0]
+        hits = hits[np.argsort(starts[hits])]
+        for same_bucket in np.split(hits, np.flatnonzero(np.diff(starts[hits], prepend=-1)))[1:]:
+            start, size = starts[same_bucket[0]], sizes[same_bucket[0]]
+            places = first_pair[same_bucket, None] - borders[0] + np.arange(size)
+            scores[places] = queries[asker[same_bucket]] @ vectors[member[start : start + size]].T
+        for start, stop in pairwise(borders - borders[0]):
+            yield candidates[start:stop], scores[start:stop]
+
+
 def _merge_shortlists(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The best ``k`` distinct hits of each query in a batch of shortlists."""
     (ids, lengths), (scores, _) = unpack_lists(batch["ids"]), unpack_lists(batch["scores"])
