@@ -35,18 +35,12 @@ def rounded_mean(value: str, places: int) -> str:
     Values are summed exactly to 18 places and the sum is divided in whole half-units, so nothing is
     rounded twice. Only glitches of 1e10 and more, which that sum has no room for, are added as doubles.
     """
-    is_usual = f"abs({value}) < 1e10"
-    millionths = f"rint({value} * 1e6)"
-    # A plain cast prints the double and parses it again, which few readings need.
-    decimal = f"""IF({millionths} / 1e6 = {value},
-        CAST(CAST(bigint({millionths}) AS DECIMAL(17)) * 0.000001 AS DECIMAL(28, 18)),
-        CAST({value} AS DECIMAL(28, 18)))"""
-    usual_sum, count = f"sum(IF({is_usual}, {decimal}, NULL))", f"nullif(count({finite(value)}), 0)"
+    usual_sum, count = f"sum(try_cast({value} AS DECIMAL(28, 18)))", f"greatest(count({finite(value)}), 1)"
     half_units = f"({usual_sum} DIV ({count} * 0.{'0' * places}5))"
     exact = f"({half_units} - {half_units} DIV 2) / 1e{places}"
 
     # Scaling by a power of two loses nothing and keeps the sum from overflowing.
-    glitch_sum = f"sum(IF({is_usual}, NULL, {finite(value)}) / {2**64}D)"
+    glitch_sum = f"sum(IF(abs({value}) < 1e10, NULL, {finite(value)}) / {2**64}D)"
     with_glitches = f"round({glitch_sum} / {count} * {2**64}D + coalesce(double({usual_sum}), 0) / {count}, {places})"
     return f"coalesce({with_glitches}, {exact})"
 
