@@ -15,6 +15,8 @@ TABLES = (
     "ingest_state",
     "ingest_runs",
     "feature_rows",
+    "documents",
+    "pages",
 )
 
 

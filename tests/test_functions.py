@@ -106,6 +106,23 @@ def test_means_stay_exact_with_many_decimals_large_totals_and_glitches(spark):
         assert large.selectExpr(rounded_mean("v", 4)).first() == (120_000_000.0001,)
 
 
+def test_means_of_short_and_long_decimals_together_are_exact(spark):
+    rng = Random(2)
+
+    def reading() -> Decimal:
+        return Decimal(rng.randrange(-(10**9), 10**9)).scaleb(-rng.choice([0, 2, 3, 6, 7, 12]))
+
+    groups = [[reading() for _ in range(rng.randint(1, 5))] for _ in range(500)]
+    ties = [["999999.999999", "1000000.000101"], ["-0.000099", "-0.00000050", "-0.0000505"], ["2.5", "-2.4999"]]
+    groups += [list(map(Decimal, tie)) for tie in ties]
+    values = [(key, float(value)) for key, group in enumerate(groups) for value in group]
+    rows = small_frame(spark, values, "k int, v double")
+    means = dict(aggregate(rows.repartition(3), ["k"], mean=rounded_mean("v", 4)).collect())
+    exact = [(sum(group) / len(group)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for group in groups]
+    assert means == dict(enumerate(map(float, exact)))
+    assert rows.where("false").selectExpr(rounded_mean("v", 4)).first() == (None,)
+
+
 def test_ratios_round_half_up(spark):
     ratios = spark.range(1, 2000, 2).selectExpr("id", rounded_ratio("id", "20000", 4)).collect()
     assert all(ratio == (count + 1) // 2 / 10000 for count, ratio in ratios)
