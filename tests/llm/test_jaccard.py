@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tests.compare import assert_same_rows, duck
 from tests.llm.corpus import by_id, documents, least_reachable
 from wardlake.llm import jaccard, queries
 from wardlake.llm.jaccard import JaccardRule, drop_near_duplicates, similarity_groups
@@ -78,3 +79,9 @@ def test_an_empty_table(spark):
 def test_the_sample_documents(spark, tiny_dir):
     texts = dict(load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
     check(queries.document_duplicates(spark, tiny_dir), texts, JaccardRule())
+
+
+def test_more_documents_against_plain_sql(spark, small_dir):
+    expected = duck(small_dir, queries.DOCUMENT_DUPLICATES_SQL)
+    assert expected["doc_id"] != expected["component_id"]
+    assert_same_rows(queries.document_duplicates(spark, small_dir), expected)

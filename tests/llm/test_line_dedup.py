@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from tests.compare import assert_same_rows, duck
 from tests.llm.corpus import assert_no_python, by_id, documents
 from wardlake.llm import queries
 from wardlake.llm.line_dedup import remove_repeated_runs
@@ -64,3 +65,9 @@ def test_an_empty_table(spark):
 def test_the_sample_documents(spark, tiny_dir):
     texts = dict(load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
     check(by_id(queries.deduplicated_lines(spark, tiny_dir)), texts, 3, 200)
+
+
+def test_more_documents_against_plain_sql(spark, small_dir):
+    expected = duck(small_dir, queries.DEDUPLICATED_LINES_SQL)
+    assert any(expected["n_removed"].to_pylist())
+    assert_same_rows(queries.deduplicated_lines(spark, small_dir), expected)

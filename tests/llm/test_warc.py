@@ -3,10 +3,9 @@
 import gzip
 import re
 
-import duckdb
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 from tests.llm.corpus import by_id, with_clashing_columns
 from wardlake.llm import queries, warc
 from wardlake.session import small_frame
@@ -85,7 +84,4 @@ def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, tm
 
 
 def test_the_sample_pages(spark, small_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_dir}/pages.parquet").create_view("pages")
-        expected = connection.sql(queries.ARCHIVED_PAGES_SQL).to_arrow_table()
-    assert_same_rows(queries.archived_pages(spark, small_dir), expected)
+    assert_same_rows(queries.archived_pages(spark, small_dir), duck(small_dir, queries.ARCHIVED_PAGES_SQL))

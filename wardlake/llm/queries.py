@@ -1,5 +1,7 @@
 """The corpus operators, with their production settings, as functions of ``(spark, data_dir)``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import literal, literals
@@ -23,6 +25,63 @@ SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response',
 FROM payloads
 """
 
+# What `deduplicated_lines` returns, from all runs of up to three lines and without any hash.
+DEDUPLICATED_LINES_SQL = """
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INTEGER AS number
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), triples AS (
+    SELECT doc_id, number, list(trimmed) OVER ahead AS texts, list(number) OVER ahead AS numbers
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
+    WHERE trimmed <> ''
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, numbers[1:size] AS numbers
+    FROM (SELECT *, generate_subscripts(texts, 1) AS size FROM triples)
+    WHERE size = 3 OR length(array_to_string(texts[1:size], '')) >= 200
+    QUALIFY row_number() OVER (PARTITION BY texts[1:size] ORDER BY doc_id, number) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_removed FROM repeats
+), edited AS (
+    SELECT doc_id,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_removed IS NULL), '') AS kept,
+           list(number ORDER BY number) FILTER (is_removed) AS numbers
+    FROM lines LEFT JOIN removed USING (doc_id, number)
+    GROUP BY doc_id
+)
+SELECT doc_id, kept AS text, coalesce(len(numbers), 0) AS n_removed, coalesce(numbers, []) AS removed_lines
+FROM documents LEFT JOIN edited USING (doc_id)
+"""
+
+# What `document_duplicates` returns, from all pairs that share a shingle and without any filter or hash.
+DOCUMENT_DUPLICATES_SQL = rf"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents
+), words AS (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place, len(found) AS word_count
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS found FROM lowered)
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(word_count - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id AS reached, b.doc_id AS partner
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, partner FROM reachable JOIN links USING (reached)
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``pages`` as WARC files, read them back through the index, and describe each page's record."""
