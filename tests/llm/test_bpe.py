@@ -52,6 +52,14 @@ def test_the_leftmost_of_equal_pairs_merges_first(spark):
     assert dict(bpe.encode(texts, bpe.Vocabulary.of(ranks)).collect()) == {"aaa": [257, 97], "abc": [97, 256]}
 
 
+def test_an_added_word_that_no_merges_build_is_one_token_as_in_tiktoken(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"abcd": 257}
+    encoding = tiktoken.Encoding("added", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = {text: encoding.encode_ordinary(text) for text in ("abcd", "abcde", "ab abcd.abcd", "")}
+    texts = small_frame(spark, [(text,) for text in expected], "text string")
+    assert expected["abcd"] == [257] and dict(bpe.encode(texts, bpe.Vocabulary.of(ranks)).collect()) == expected
+
+
 def test_decoding_odd_lists(spark, vocabulary, expected_ids):
     lists = [expected_ids("one 😀"), [], None, [0, 10**6], [0, None]]
     rows = small_frame(spark, list(enumerate(lists)), "n int, token_ids array<int>")

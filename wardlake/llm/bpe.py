@@ -190,7 +190,13 @@ class _Codec:
         usual = self._contract([words[index] for index in np.flatnonzero(~is_long)])
         long = [_contract_by_heap(words[index], self._ranks) for index in np.flatnonzero(is_long)]
         places = np.argsort(np.argsort(is_long, stable=True))
-        return pa.concat_arrays([usual, pa.array(long, usual.type)]).take(places)
+        return self._keep_whole(words, pa.concat_arrays([usual, pa.array(long, usual.type)]).take(places))
+
+    def _keep_whole(self, words: list[bytes], contracted: pa.ListArray) -> pa.ListArray:
+        """A word that was added to a vocabulary is one token, even if no chain of merges builds it."""
+        in_pieces = zip(words, (np.diff(contracted.offsets) > 1).tolist(), strict=True)
+        added = [[self._ranks[word]] if is_split and word in self._ranks else None for word, is_split in in_pieces]
+        return pc.coalesce(pa.array(added, contracted.type), contracted) if any(added) else contracted
 
     def _contract(self, words: list[bytes]) -> pa.ListArray:
         lengths = np.array([len(word) for word in words], np.int64)
