@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, least_reachable, with_clashing_columns
-from wardlake.llm import neighbours, queries
+from wardlake.llm import neighbours, queries, tiles
 from wardlake.llm.embedding_dedup import embedding_groups
 from wardlake.llm.neighbours import HashTables, nearest_neighbours
 from wardlake.session import small_frame
@@ -96,6 +96,29 @@ def test_groups_equal_those_of_all_pairs(spark):
     }
 
 
+def assert_all_links_are_counted(spark, vectors: np.ndarray, threshold: float) -> None:
+    vectors = vectors.astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.concatenate([(part @ units.T >= threshold).sum(axis=1) - 1 for part in np.array_split(units, 20)])
+    groups = by_id(embedding_groups(embeddings(spark, vectors), threshold), "vec_id")
+    found = np.array([groups[n]["n_links"] for n in range(len(vectors))])
+    assert found.sum() == expected.sum() > 0
+    assert (found == expected).all()
+
+
+def test_a_crowd_of_near_copies_that_spans_many_cells_keeps_all_links(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(21_000, 64))
+    vectors[:7000] = vectors[0] + rng.normal(size=(7000, 64)) * 0.05
+    assert_all_links_are_counted(spark, vectors, 0.98)
+
+
+@pytest.mark.parametrize(("dimension", "threshold"), [(3, 0.98), (32, 0.4)])
+def test_links_across_cell_borders_are_counted_once(spark, monkeypatch, dimension, threshold):
+    monkeypatch.setattr(tiles, "MAX_BLOCK_ROWS", tiles.MIN_BLOCK_ROWS)
+    assert_all_links_are_counted(spark, np.random.default_rng(5).normal(size=(3000, dimension)), threshold)
+
+
 def test_the_sample_embeddings_each_get_a_group(spark, tiny_dir):
     groups = by_id(queries.embedding_duplicates(spark, tiny_dir), "vec_id")
     assert groups.keys() == by_id(load_table(spark, tiny_dir, "embeddings"), "vec_id").keys()

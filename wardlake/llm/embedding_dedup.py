@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means.
 
-Centroids are fitted on a bounded sample. Every vector is then filed under its few nearest centroids,
-so that a pair on both sides of a border still meets, and the vectors of each cell and label are
-compared by blocked matrix products (after Abbas et al., "SemDeDup", 2023). Exact copies are compared
-only once, and a crowded cell is cut into tiles.
+Centroids are fitted on a bounded sample. Every vector is at home in the cell of its nearest centroid,
+and the vectors of each cell and label are compared by blocked matrix products (after Abbas et al.,
+"SemDeDup", 2023). A vector also visits every cell of a lower number whose border is near enough for a
+link to cross it, and is compared with those at home there. So every linked pair meets exactly once,
+and the centroids decide only how much work that takes. Exact copies are compared only once, and a
+crowded cell is cut into tiles.
 """
 
 import math
@@ -14,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.sql import derive
-from wardlake.llm.batches import pack_lists, unpack_lists
+from wardlake.functions.sql import aggregate, derive
+from wardlake.llm.batches import pack_lists
 from wardlake.llm.links import LINKS_SCHEMA, find_copies, link_groups, summarise_links
 from wardlake.llm.rows import attach, one_per_id
 from wardlake.llm.tiles import Side, compare_in_tiles, fair_block_rows
@@ -25,12 +27,12 @@ from wardlake.workspace import materialize
 _SAMPLED_PER_CELL = 16
 _ITERATIONS = 8
 _MATRIX_CELLS = 2**22
+# Far above the rounding error of a cosine, so that rounding can add a visit but never lose one.
+_SLACK = 1e-9
 
 
-def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, cells_per_vector: int = 4, max_sample_bytes: int = 2**27
-) -> DataFrame:
-    """Link the vectors of equal ``label`` that share a cell and whose cosine, in doubles, reaches ``threshold``.
+def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, *, max_sample_bytes: int = 2**27) -> DataFrame:
+    """Link all vectors of equal ``label`` whose cosine, in doubles, reaches ``threshold``.
 
     Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and
     ``kept``, which is true for that one representative. A vector links with nothing if its label is null,
@@ -38,35 +40,42 @@ def embedding_groups(
     zeros. A row without ``vec_id`` is left out, of rows that share one, one stays, and other columns are ignored.
     An empty table gives no row.
 
-    There are as many cells as the square root of the number of vectors, as far as the sample that
-    ``max_sample_bytes`` bounds can fit them. The broadcast centroids take a sixteenth of that bound at most.
+    There are as many cells as the largest label fills blocks, since smaller cells would only add visits, but
+    no more than the square root of the number of vectors, or than the sample that ``max_sample_bytes`` bounds
+    can fit. The broadcast centroids take a sixteenth of that bound at most. No result depends on the cells.
     """
     rows = one_per_id(embeddings, "vec_id").selectExpr("bigint(vec_id) AS id", "label", "embedding AS vector")
     usable = rows.where(f"label IS NOT NULL AND {IS_USABLE}")
     copies = find_copies(usable, "label, vector")
     originals = materialize(attach(usable, copies.where("id = original").select("id", "copies"), "id"))
-    count, dimension = originals.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    labels = aggregate(originals, ["label"], members="count(*)", dimension="max(size(vector))")
+    sizes = labels.selectExpr("coalesce(sum(members), 0)", "coalesce(max(members), 0)", "coalesce(max(dimension), 1)")
+    count, largest_label, dimension = sizes.first()
 
-    sample_rows = min(_SAMPLED_PER_CELL * math.isqrt(count), max(1, max_sample_bytes // (8 * dimension)))
+    cells = min(math.isqrt(count), math.ceil(largest_label / fair_block_rows(originals, count)))
+    sample_rows = min(_SAMPLED_PER_CELL * cells, max(1, max_sample_bytes // (8 * dimension)))
     sample = unit_rows(as_matrix(bounded_sample(originals, count, sample_rows)["vector"], dimension))
     centroids = spherical_k_means(sample, len(sample) // _SAMPLED_PER_CELL) if len(sample) else np.eye(1, dimension)
-    visits = min(cells_per_vector, len(centroids))
     shared = rows.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def reached_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            cells = _nearest(unit_rows(as_matrix(vectors, dimension)), shared.value, visits)
-            yield pack_lists(cells.ravel(), np.full(len(cells), visits))
+            for units in _slices(unit_rows(as_matrix(vectors, dimension)), shared.value):
+                yield _cells_in_reach(units, shared.value, threshold)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         units = [unit_rows(as_matrix(block["vector"], dimension)) for block in (left, right)]
-        linked = units[0] @ units[1].T >= threshold
-        return summarise_links(linked & ~_met_in_lower_cell(left, right, visits), left, right)
-
-    filed = materialize(originals.withColumn("cells", nearest_cells("vector")))
-    visiting = derive(derive(filed, centroid="explode(cells)"), cell="struct(label, centroid)", side=f"{Side.BOTH}")
-    links = compare_in_tiles(visiting.drop("label"), compare, LINKS_SCHEMA, fair_block_rows(filed, count * visits))
+        return summarise_links(units[0] @ units[1].T >= threshold, left, right)
+
+    filed = materialize(originals.withColumn("cells", reached_cells("vector")))
+    (parts,) = filed.selectExpr("coalesce(sum(size(cells) + 1), 0)").first()
+    # At home a vector plays two parts: it meets the others of its cell, and it receives the visitors.
+    placed = filed.selectExpr("*", "posexplode(array_prepend(cells, cells[0])) AS (place, centroid)")
+    side = f"CASE place WHEN 0 THEN {Side.BOTH} WHEN 1 THEN {Side.RIGHT} ELSE {Side.LEFT} END"
+    meeting = derive(placed, cell="struct(label, centroid, place = 0 AS is_within)", side=side)
+    meeting = meeting.select("id", "vector", "copies", "cell", "side")
+    links = compare_in_tiles(meeting, compare, LINKS_SCHEMA, fair_block_rows(filed, parts))
     grouped = rows.select("id").join(link_groups(copies, materialize(links)), "id", "left")
     grouped = derive(grouped, n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, id)")
     return grouped.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
@@ -77,27 +86,33 @@ def spherical_k_means(units: np.ndarray, cells: int) -> np.ndarray:
     centroids = units[: max(cells, 1)].copy()
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(units, centroids, 1)[:, 0], units)
+        for part in _slices(units, centroids):
+            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
         filled = sums.any(axis=1)
         centroids[filled] = unit_rows(sums[filled])
     return centroids
 
 
-def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(units), count), np.int32)
+def _slices(units: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    """``units`` in order, so few at a time that their cosines with all centroids take bounded memory."""
     step = max(1, _MATRIX_CELLS // len(centroids))
-    for start in range(0, len(units), step):
-        cosines = units[start : start + step] @ centroids.T
-        nearest[start : start + step] = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-    return nearest
-
-
-def _met_in_lower_cell(left: pa.Table, right: pa.Table, visits: int) -> np.ndarray:
-    """Which pairs also share a cell of a lower number, and so are counted there."""
-    left_cells, right_cells = (unpack_lists(block["cells"])[0].reshape(-1, visits) for block in (left, right))
-    lower_cells = np.where(left_cells < np.asarray(left["centroid"])[:, None], left_cells, -1)
-    met = np.zeros((left.num_rows, right.num_rows), bool)
-    for own in lower_cells.T:
-        for other in right_cells.T:
-            met |= own[:, None] == other
-    return met
+    return (units[start : start + step] for start in range(0, len(units), step))
+
+
+def _cells_in_reach(units: np.ndarray, centroids: np.ndarray, threshold: float) -> pa.ListArray:
+    """For each vector its home, and then every cell of a lower number that may hold a vector linked with it.
+
+    A vector x with the home centroid h is at least (x.h - x.c) / |h - c| away from all that is nearer to c.
+    """
+    cosines = units @ centroids.T
+    homes = cosines.argmax(axis=1)
+    leads = cosines.max(axis=1, keepdims=True) - cosines
+    in_reach = leads <= _distance(threshold) * _distance(centroids[homes] @ centroids.T)
+    in_reach &= np.arange(len(centroids)) <= homes[:, None]
+    descending = len(centroids) - 1 - np.nonzero(in_reach[:, ::-1])[1]
+    return pack_lists(descending.astype(np.int32), in_reach.sum(axis=1))
+
+
+def _distance(cosine: np.ndarray | float) -> np.ndarray:
+    """The distance between two unit vectors with this cosine, rounded up."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0) + _SLACK)
