@@ -1,7 +1,9 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
 import re
+from collections import defaultdict
 from hashlib import sha256
+from math import log
 from random import Random
 
 from tests.llm.corpus import assert_no_python, by_id, documents
@@ -61,12 +63,45 @@ def test_revealing_terms_are_hidden_and_very_long_texts_are_searched_whole(spark
         "a" * 200_000 + " " + "1 " * 100_000 + "x" + "; 10.0.0.1" * 5000 + " b@c" + ".d" * 50_000,
     ]
     found = {doc_id: row["sanitised"] for doc_id, row in by_id(sanitise(documents(spark, texts))).items()}
-    assert found[0] == f"Ask [REMOVED], the har*: [EMAIL]{far} Faraway [REMOVED]"
-    assert found[1] == f"the har* [REMOVED] is [EMAIL]{far} faraway"
+    assert found[0] == f"Ask [REMOVED], the har*: [EMAIL]{far} [REMOVED] [REMOVED]"
+    assert found[1] == f"the har* [REMOVED] is [EMAIL]{far} [REMOVED]"
     assert found[2] == "Quorble is the name at [EMAIL]" and found[3] == texts[3]
     assert found[33].endswith("1 1 x" + "; [IP]" * 5000 + " [EMAIL]")
 
 
+def test_hidden_terms_equal_those_of_counts_over_whole_documents(spark):
+    rng = Random(6)
+    texts = []
+    for _ in range(300):
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 2]))
+        names = [f"name{n}" for n in people if rng.random() < 0.8] + [f"name{rng.randrange(400)}"]
+        addresses = [f"name{n}@example.com" if n % 3 else f"p{n}@example.com, 192.0.2.{n};" for n in people]
+        texts.append(" ".join([*names, *["the"] * rng.choice([1, 100]), *addresses]))
+
+    term_docs, entity_docs = defaultdict(set), defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for term in re.findall(r"\w+", text):
+            term_docs[term].add(doc_id)
+        for _, start, end in plain_spans(text):
+            entity_docs[text[start:end]].add(doc_id)
+
+    def reveals(term: str, entity: str) -> bool:
+        both, rarity = len(term_docs[term] & entity_docs[entity]), len(texts) / len(entity_docs[entity])
+        return both >= 2 and log(rarity * both / len(term_docs[term])) >= 0.8 * log(rarity)
+
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        spans = plain_spans(text)
+        for term in re.finditer(r"\w+", text):
+            is_free = not any(start <= term.start() < end for _, start, end in spans)
+            if is_free and any(reveals(term[0], text[start:end]) for _, start, end in spans):
+                expected.add((doc_id, *term.span()))
+    found = by_id(sanitise(documents(spark, texts)))
+    hidden = [(n, s["start"], s["end"]) for n, row in found.items() for s in row["spans"] if s["kind"] not in PATTERNS]
+    assert len(hidden) == len(expected) > 0
+    assert set(hidden) == expected
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 

@@ -1,7 +1,7 @@
-"""Find personal data, and the terms around it that would give it away, in Spark SQL alone.
+"""Find personal data, and the terms that come with it and would give it away, in Spark SQL alone.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. Each distinct
-value is a protected *entity*. Hiding it is not enough if a word nearby, such as a rare name, points
+value is a protected *entity*. Hiding it is not enough if another word, such as a rare name, points
 to it. How much a term t reveals about an entity c is estimated from document counts over the corpus
 (Sánchez and Batet, "C-sanitized", JASIST 2016):
 
@@ -9,7 +9,8 @@ to it. How much a term t reveals about an entity c is estimated from document co
 
 It is 1 where the term never occurs apart from the entity. A term that reaches the threshold is
 generalised to its stem if the stem itself holds too little information to reach it, else removed.
-n(t, c) counts documents with the term near the entity, so the pairs grow only with the mentions.
+All three counts are of whole documents. A term is not paired with an entity if it is too common to
+reach the threshold even with n(t, c) = n(c), and entities that are in the same documents are scored once.
 """
 
 from dataclasses import dataclass
@@ -59,13 +60,12 @@ _SPAN_ORDER = f"start, array_position(array({literals([*KINDS, 'generalised', 'r
 class DisclosurePolicy:
     """When a term is hidden.
 
-    It is *near* a mention within ``context_chars`` characters. It must be near the entity in at least
-    ``min_documents`` documents, since one coincidence is no evidence, and reach ``threshold``.
+    It must share at least ``min_documents`` documents with an entity, since one coincidence is no
+    evidence, and reach ``threshold``. Where in a document the two stand does not matter.
     """
 
     threshold: float = 0.8
     min_documents: int = 2
-    context_chars: int = 200
     stem_chars: int = 3
 
 
@@ -75,7 +75,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and its ``replacement``. The kinds
     are those of `KINDS`, whose spans may overlap each other, and ``generalised`` and ``removed`` for terms.
     Spans are sorted by start, then by kind in that order. A revealing term is hidden throughout each document
-    in which it is near its entity, and a document without an entity is never changed. A null text counts as
+    that also holds its entity, and a document without an entity is never changed. A null text counts as
     empty. A row without ``doc_id`` is left out, of rows that share one, one stays, and other columns are ignored.
     A very long text is searched whole, and an empty table gives no row.
     """
@@ -120,22 +120,22 @@ def _mentions(exposed: DataFrame) -> DataFrame:
 
 def _hidden_terms(texts: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The spans of the terms that reveal too much."""
-    holders = with_group_first(mentions.select("entity", "doc_id").distinct(), ["entity"], "doc_id")
-    holders = holders.selectExpr("entity", "doc_id", "group_size AS entity_docs")
-    holders = holders.where(f"entity_docs >= {policy.min_documents}")
-    recurring = materialize(mentions.join(holders, ["entity", "doc_id"]))
-    terms = materialize(_free_terms(exposed.join(recurring, "doc_id", "left_semi"), mentions))
-
-    near = materialize(_terms_near(terms, recurring, policy.context_chars))
-    supported = with_group_first(near, ["entity", "term"], "doc_id").where(f"group_size >= {policy.min_documents}")
-    counted = supported.join(_term_counts(texts, near.select("term").distinct(), policy.stem_chars), "term")
-
     corpus = double(texts.count())
     allowed = f"{double(policy.threshold)} * ln({corpus} / entity_docs) - 1E-9D"
-    revealed = f"ln({corpus} / entity_docs * (group_size / term_docs))"
-    revealing = counted.where(f"entity_docs < {corpus} AND {revealed} >= {allowed}")
+
+    def reveals(shared_docs: str) -> str:
+        revealed = f"ln({corpus} / entity_docs * ({shared_docs} / term_docs))"
+        return f"{shared_docs} >= {policy.min_documents} AND {revealed} >= {allowed}"
+
+    holders = _holders(mentions, f"entity_docs >= {policy.min_documents} AND entity_docs < {corpus}")
+    postings = materialize(_postings(exposed.join(holders, "doc_id", "left_semi")))
+    counted = postings.join(_term_counts(texts, postings.select("term").distinct(), policy.stem_chars), "term")
+    pairs = materialize(counted.join(holders, "doc_id").where(reveals("least(entity_docs, term_docs)")))
+    revealing = with_group_first(pairs, ["entity", "term"], "doc_id").where(reveals("group_size"))
+
     stem_is_safe = f"length(term) > {policy.stem_chars} AND ln({corpus} / stem_docs) < {allowed}"
-    verdicts = aggregate(revealing, ["doc_id", "term"], generalise=f"bool_and({stem_is_safe})")
+    verdicts = materialize(aggregate(revealing, ["doc_id", "term"], generalise=f"bool_and({stem_is_safe})"))
+    terms = _free_terms(exposed.join(verdicts, "doc_id", "left_semi"), mentions)
     return terms.join(verdicts, ["doc_id", "term"]).selectExpr(
         "doc_id",
         "IF(generalise, 'generalised', 'removed') AS kind",
@@ -153,21 +153,29 @@ def _free_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     return derive(both, covered=covered).where("term IS NOT NULL AND end > covered").drop("covered")
 
 
-def _terms_near(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """The distinct terms of each document that start within ``reach`` of an entity, by a join on stretches of text."""
-    stretches = f"explode(sequence(greatest(start - {reach}, 0) DIV {reach}, (end + {reach}) DIV {reach})) AS stretch"
-    contexts = mentions.selectExpr(
-        "doc_id", "entity", "entity_docs", f"start - {reach} AS opens", f"end + {reach} AS closes", stretches
-    )
-    met = derive(terms, stretch=f"start DIV {reach}").join(contexts, ["doc_id", "stretch"])
-    return met.where("start >= opens AND start < closes").select("doc_id", "entity", "entity_docs", "term").distinct()
+def _holders(mentions: DataFrame, where: str) -> DataFrame:
+    """The ``doc_id`` of each document with an ``entity`` whose number of them, ``entity_docs``, satisfies ``where``.
+
+    Entities in exactly the same documents score alike with every term, so one stands for them all. A copied
+    list of addresses then costs no more than one address.
+    """
+    held = materialize(mentions.select("entity", "doc_id").distinct())
+    digests = {"hash": "bit_xor(xxhash64(doc_id))", "check": "bit_xor(xxhash64(1, doc_id))"}
+    entities = aggregate(held, ["entity"], entity_docs="count(*)", **digests).where(where)
+    scored = aggregate(entities, ["entity_docs", *digests], entity="min(entity)")
+    return materialize(held.join(materialize(scored.drop(*digests)), "entity"))
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    """The distinct lower-cased terms of each whole document, as ``doc_id`` and ``term``."""
+    distinct_terms = f"array_distinct(transform({_all_matches(TERM_PATTERN)}, found -> lower(found)))"
+    return texts.selectExpr("doc_id", f"explode({distinct_terms}) AS term")
 
 
 def _term_counts(texts: DataFrame, wanted: DataFrame, stem_chars: int) -> DataFrame:
     """How many documents of the whole corpus hold each ``wanted`` term, and at least how many hold its stem."""
-    distinct_terms = f"array_distinct(transform({_all_matches(TERM_PATTERN)}, found -> lower(found)))"
-    postings = texts.selectExpr(f"explode({distinct_terms}) AS term")
-    counts = derive(materialize(aggregate(postings, ["term"], term_docs="count(*)")), stem=f"left(term, {stem_chars})")
+    counts = materialize(aggregate(_postings(texts), ["term"], term_docs="count(*)"))
+    counts = derive(counts, stem=f"left(term, {stem_chars})")
     stems = materialize(aggregate(counts, ["stem"], stem_docs="max(term_docs)"))
     return materialize(counts.join(wanted, "term").join(stems, "stem").drop("stem"))
 
