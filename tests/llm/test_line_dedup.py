@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tests.compare import assert_same_rows, duck
 from tests.llm.corpus import assert_no_python, by_id, documents
 from wardlake.llm import queries
@@ -62,9 +63,18 @@ def test_an_empty_table(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []
 
 
+def test_short_boilerplate_stays_only_where_it_first_occurs(spark, tmp_path):
+    texts = [f"Menu\nstory {number}\nAll rights reserved." for number in range(3)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    reported = queries.deduplicated_lines(spark, str(tmp_path))
+    for cleaned in (reported, corpus_pipeline.remove_repeated_lines(spark, docs, "")):
+        assert {n: row["text"] for n, row in by_id(cleaned).items()} == {0: texts[0], 1: "story 1", 2: "story 2"}
+
+
 def test_the_sample_documents(spark, tiny_dir):
     texts = dict(load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
-    check(by_id(queries.deduplicated_lines(spark, tiny_dir)), texts, 3, 200)
+    check(by_id(queries.deduplicated_lines(spark, tiny_dir)), texts, 1, 1)
 
 
 def test_more_documents_against_plain_sql(spark, small_dir):
