@@ -1,26 +1,29 @@
-"""A random forest for every group of rows, all grown together by one aggregation per level.
-
-MLlib fits one forest at a time, which thousands of groups can't afford. Here every row is paired
-with each tree of its group and carries the node that it has reached. A level is one histogram over
-group, tree, node, feature and bin, and one join that sends the rows on. Test rows travel along
-with weight 0, so no tree is ever stored, and no task holds a whole group however large it is.
+"""A random forest for every group of rows, all grown together.
+
+MLlib fits one forest at a time, which thousands of groups can't afford, and it shuffles a histogram per
+partition and node, which deep trees can't. Here only the *trunk*, the nodes with more rows than a task
+should hold, is split by shuffled histograms, one level at a time. The rows are then shuffled to the nodes
+where they leave the trunk, and the *branches* below are grown by the same rule, so the trees don't depend
+on where the trunk ends. Test rows travel along with weight 0. No branch is stored, no row is stored once
+per tree, and a task's rows are bounded however large a group is.
 """
 
-import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from wardlake.functions.sql import aggregate, derive, double
+from wardlake.functions.sql import aggregate, derive, named, once
+from wardlake.models.forest_blocks import HISTOGRAMS, PARCELS, SPLITS, VOTES, Blocks
 from wardlake.models.training_rows import CATEGORIES, NUMERIC_FEATURES, TARGET
 from wardlake.models.volume import ForestSettings
 from wardlake.operators.sequences import Reach, Sequences, total
-from wardlake.session import shuffle_partitions
+from wardlake.session import shuffle_partitions, small_frame
 from wardlake.workspace import materialize, materialize_counted
 
-# How often a bootstrap draws a row is Poisson distributed with mean 1. These are the cumulative probabilities.
-_POISSON_BOUNDS = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+# A node that more rows reach belongs to the trunk.
+BRANCH_ROWS = 2**18
+# A row may leave the trunk at another node in every tree, so rows are sent on in smaller blocks.
+_SENT_ROWS = 2**15
 _NODE = ("forest", "tree", "node")
 
 
@@ -29,25 +32,62 @@ def predict_held_out(split: DataFrame, group: Sequence[str], settings: ForestSet
 
     A group's predictions depend on its own rows only, and not on how they are partitioned.
     """
-    rows = _binned(derive(split, forest=f"xxhash64({', '.join(group)})"), settings.bins)
-    uniform = f"shiftrightunsigned(xxhash64(row_id, tree, {settings.seed}), 11) / {2**53}D"
-    draws = " + ".join(f"int(uniform > {double(bound)})" for bound in _POISSON_BOUNDS)
-    # A fixed count keeps adaptive execution from merging rows that are small in bytes but not in work.
-    spread = rows.repartition(shuffle_partitions(split.sparkSession), "row_id")
-    paired = derive(derive(spread, tree=f"explode(sequence(1, {settings.trees}))"), uniform=uniform)
-    walking = derive(paired, weight=f"IF(is_test, 0, {draws})", node="1L", estimate="double(NULL)")
-    walking = materialize(walking.where("is_test OR weight > 0").drop("uniform", "is_test"))
-
-    for _ in range(settings.depth):
-        splits = materialize(_best_splits(walking.where("weight > 0")))
-        walking, training = materialize_counted(_descend(walking, splits), "weight > 0")
-        if not training:
+    return predict_at_depths(split, group, settings, [settings.depth]).drop("depth")
+
+
+def predict_at_depths(
+    split: DataFrame, group: Sequence[str], settings: ForestSettings, depths: Sequence[int]
+) -> DataFrame:
+    """`predict_held_out` for each ``depth`` of ``depths``. A shallow tree is the top of a deep one, so one is grown."""
+    spark = split.sparkSession
+    blocks = Blocks(len(NUMERIC_FEATURES), len(CATEGORIES), settings.bins, settings.trees, settings.seed, depths)
+    rows = materialize(_binned(derive(split, forest=f"xxhash64({', '.join(group)})"), settings.bins))
+    sizes, crowded = materialize_counted(aggregate(rows, ["forest"], size="count(*)"), f"size > {BRANCH_ROWS}")
+    large = sizes.where(f"size > {BRANCH_ROWS}")
+
+    trunk = small_frame(spark, [], SPLITS)
+    for level in range(max(depths) if crowded else 0):
+        shares = materialize(_per_block(rows, large, BRANCH_ROWS, trunk, blocks.histograms, HISTOGRAMS))
+        nodes = aggregate(shares, _NODE, size="sum(members)").where(f"size > {BRANCH_ROWS}")
+        chosen = shares.join(materialize(nodes), list(_NODE), "left_semi")
+        splits = _spread(chosen, _NODE).applyInArrow(lambda key, node: blocks.split(key, node), SPLITS)
+        trunk, added = materialize_counted(trunk.union(splits), f"node >= {2**level}")
+        if not added:
             break
-    return aggregate(walking.where("weight = 0"), ["row_id"], prediction="greatest(avg(estimate), 0D)")
+
+    parcels = _per_block(rows, sizes, _SENT_ROWS, trunk, blocks.parcels, PARCELS)
+    branches = _spread(parcels, ["forest", "grove", "node"])
+    votes = branches.applyInArrow(lambda key, branch: blocks.branch_votes(key, branch), VOTES)
+    if crowded:
+        votes = votes.union(_per_block(rows.where("is_test"), large, BRANCH_ROWS, trunk, blocks.trunk_votes, VOTES))
+    means = materialize(aggregate(votes, ["row_key", "depth"], mean="sum(total) / sum(trees)"))
+    asked = derive(
+        split.where("is_test").select("row_id").distinct(),
+        row_key="xxhash64(row_id)",
+        depth=f"explode(array({', '.join(map(str, blocks.depths))}))",
+    )
+    answered = asked.join(means, ["row_key", "depth"], "left")
+    return answered.select("row_id", "depth", *named(prediction="greatest(mean, 0D)"))
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """A fixed count keeps adaptive execution from merging groups that are small in bytes but not in work."""
+    return rows.repartition(4 * shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _per_block(
+    rows: DataFrame, sizes: DataFrame, block_rows: int, trunk: DataFrame, work: Callable, schema: str
+) -> DataFrame:
+    """Cut the forests in ``sizes`` into blocks of about ``block_rows`` rows, and give ``work`` each with its trunk."""
+    counts = sizes.select("forest", *named(blocks=f"ceil(size / {block_rows})"))
+    placed = derive(rows.join(counts, "forest"), block="pmod(place, blocks)").drop("place", "blocks")
+    copies = derive(trunk.join(counts, "forest"), block="explode(sequence(0, blocks - 1))").drop("blocks")
+    paired = _spread(placed, ["forest", "block"]).cogroup(_spread(copies, ["forest", "block"]))
+    return paired.applyInArrow(lambda key, block, splits: work(key, block, splits), schema)
 
 
 def _binned(rows: DataFrame, bins: int) -> DataFrame:
-    """Give each row its ``codes``: the bin of every number among its group's training rows, then each category."""
+    """Give each row its codes: the bin of every number among its group's training rows, then each category."""
     numbers = f"array({', '.join(NUMERIC_FEATURES)})"
     values = rows.where("NOT is_test").selectExpr("forest", f"posexplode({numbers}) AS (feature, value)")
     counts = aggregate(values, ["forest", "feature", "value"], copies="count(*)")
@@ -61,43 +101,19 @@ def _binned(rows: DataFrame, bins: int) -> DataFrame:
     per_feature = f"sort_array(collect_list(struct(feature, {midpoints} AS borders))).borders"
     thresholds = materialize(aggregate(spans, ["forest"], thresholds=per_feature))
 
-    bin_numbers = f"zip_with({numbers}, thresholds, (x, borders) -> bigint(size(filter(borders, b -> x > b))))"
-    categories = ", ".join(f"xxhash64({name})" for name in CATEGORIES)
-    # Multiples of a power of two add up exactly, so rounding noise never decides between two splits.
-    target = f"IF(abs({TARGET}) < 1e9, rint({TARGET} * {2**20}) / {2**20}, {TARGET}) AS target"
-    codes = f"concat({bin_numbers}, array({categories})) AS codes"
-    return rows.join(thresholds, "forest").selectExpr("forest", "row_id", "is_test", target, codes)
-
-
-def _best_splits(training: DataFrame) -> DataFrame:
-    """Per node, the ``feature`` and ``code`` whose split removes the most squared error, and the means on both sides.
-
-    A number goes left up to its code and a category at its code. ``gain`` is 0 where nothing can be removed.
-    """
-    cells = training.selectExpr(*_NODE, "weight", "target", "posexplode(codes) AS (feature, code)")
-    histograms = aggregate(cells, [*_NODE, "feature", "code"], rows="sum(weight)", mass="sum(weight * target)")
-    feature = f"PARTITION BY {', '.join(_NODE)}, feature ORDER BY code ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    sums = {}
-    for name in ("rows", "mass"):
-        sums[f"all_{name}"] = f"sum({name}) OVER ({feature} UNBOUNDED FOLLOWING)"
-        sums[name] = f"IF(feature < {len(NUMERIC_FEATURES)}, sum({name}) OVER ({feature} CURRENT ROW), {name})"
-    sides = derive(
-        derive(histograms.repartition(*_NODE), **sums),
-        left_mean="mass / rows",
-        right_mean="IF(rows < all_rows, (all_mass - mass) / (all_rows - rows), mass / rows)",
-    )
-    scored = derive(sides, gain="pow(left_mean - right_mean, 2) * rows * (all_rows - rows)")
-    # Small nodes have many equally good splits, among which each tree makes its own choice.
-    choice = "gain, xxhash64(tree, node, feature) AS luck, feature, code, left_mean, right_mean"
-    return aggregate(scored, _NODE, split=f"max(struct({choice}))").select(*_NODE, "split.*").drop("luck")
-
-
-def _descend(walking: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move every row to its child. At a leaf the training rows are done with, and test rows keep their estimate."""
-    goes_left = f"IF(feature < {len(NUMERIC_FEATURES)}, codes[feature] <= code, codes[feature] = code)"
-    moved = derive(
-        walking.join(splits, list(_NODE), "left"),
-        node=f"IF(gain > 0, 2 * node + int(NOT {goes_left}), node)",
-        estimate=f"coalesce(IF({goes_left}, left_mean, right_mean), estimate)",
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(bins.bit_length())))
+    binary_search = f"""aggregate(array({strides}), 0,
+        (passed, stride) -> passed + IF(try_element_at(borders, passed + stride) < x, stride, 0))"""
+    bin_numbers = f"zip_with({numbers}, thresholds, (x, borders) -> {binary_search})"
+    binned = derive(rows.join(thresholds, "forest"), bins=once(bin_numbers))
+    codes = [f"bins[{feature}]" for feature in range(len(NUMERIC_FEATURES))]
+    codes += [f"xxhash64({name})" for name in CATEGORIES]
+    columns = named(
+        row_key="xxhash64(row_id)",
+        # This spreads even the copies of a row over the blocks.
+        place="hash(monotonically_increasing_id())",
+        # Multiples of a power of two add up exactly, so rounding noise never decides between two splits.
+        target=f"IF(abs({TARGET}) < 1e9, rint({TARGET} * {2**20}) / {2**20}, {TARGET})",
+        **{f"code_{feature}": code for feature, code in enumerate(codes)},
     )
-    return moved.where("weight = 0 OR gain > 0").select(*walking.columns)
+    return binned.select("forest", "is_test", *columns)
