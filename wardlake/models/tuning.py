@@ -1,15 +1,14 @@
 """Choosing the depth of the volume forest by cross-validation."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import derive, named
+from wardlake.models.grouped_forest import predict_at_depths
 from wardlake.models.metrics import regression_metrics
-from wardlake.models.training_rows import TARGET, prepare_and_split
-from wardlake.models.volume import DEFAULT_FOREST, ForestSettings, VolumeModel
+from wardlake.models.training_rows import FEATURES, TARGET, prepare_and_split
+from wardlake.models.volume import DEFAULT_FOREST, ForestSettings
 from wardlake.workspace import materialize
 
 
@@ -19,20 +18,17 @@ def cross_validate_depth(
     """The error of each depth over all training rows, each predicted by a forest fitted on the other folds.
 
     Held-out rows play no part. MLlib's ``CrossValidator`` would draw folds that depend on the
-    partitioning, and reports only one metric.
+    partitioning, and reports only one metric. The forests of all folds are grown together, and only
+    to the greatest depth, since the shallower trees are their tops.
     """
     split = prepare_and_split(features)
     # The holdout is decided by the leading digits of the draw, so its last ones are still uniform.
     rows = derive(split.train, fold=f"pmod(bigint(conv(right(draw, 8), 16, 10)), {folds})")
+    rows = materialize(derive(rows, row_id=f"xxhash64(draw, {', '.join(FEATURES)}, {TARGET})").drop("draw"))
 
-    candidates = [replace(settings, depth=depth) for depth in depths]
-    scored = []
-    for fold in range(folds):
-        models = VolumeModel.fit_each(rows.where(f"fold <> {fold}"), split.train_count, split.medians, candidates)
-        for depth, model in zip(depths, models, strict=True):
-            predicted = model.predict(rows.where(f"fold = {fold}"))
-            scored.append(materialize(predicted.select(TARGET, "prediction", *named(max_depth=str(depth)))))
-    errors = materialize(regression_metrics(reduce(DataFrame.union, scored), ["max_depth"]))
+    copies = derive(derive(rows, left_out=f"explode(sequence(0, {folds - 1}))"), is_test="fold = left_out")
+    predictions = predict_at_depths(copies, ["left_out"], settings, depths).withColumnRenamed("depth", "max_depth")
+    errors = materialize(regression_metrics(rows.select("row_id", TARGET).join(predictions, "row_id"), ["max_depth"]))
     best = errors.orderBy("rmse", "max_depth").first().max_depth
     verdict = named(validated_rows="test_rows", cv_mae="mae", cv_rmse="rmse", is_best=f"max_depth = {best}")
     return errors.select("max_depth", *verdict)
