@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import identifier, named
 from wardlake.llm import bpe, jaccard, language, line_dedup, mixing
-from wardlake.llm.queries import IS_HELD_OUT, MIN_RUN_LINES, SOURCE_WEIGHTS
+from wardlake.llm.queries import BOILERPLATE_COPIES, IS_HELD_OUT, SOURCE_WEIGHTS
 from wardlake.sources.datasets import load_table
 from wardlake.workspace import materialize
 
@@ -35,14 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that occur earlier, and drop the documents of which that leaves nothing.
+    """Delete the runs and boilerplate that occur earlier, and drop the documents of which that leaves nothing.
 
     ``n_chars`` follows a shortened text. Null and empty texts stay. A row without ``doc_id`` goes, and
     of rows that share one, one stays.
     """
     others = ", ".join(identifier(name) for name in docs.columns if name != "text")
     packed = docs.selectExpr("doc_id", "text", f"struct({others}) AS doc")
-    cleaned = line_dedup.remove_repeated_runs(packed, MIN_RUN_LINES)
+    cleaned = line_dedup.remove_repeated_runs(packed, boilerplate_copies=BOILERPLATE_COPIES)
     kept = cleaned.where(r"size(removed_lines) = 0 OR text RLIKE r'\S'")
     edited = {"text": "text", "n_chars": "IF(size(removed_lines) = 0, doc.n_chars, length(text))"}
     return kept.select(*named(**{name: edited.get(name, f"doc.{identifier(name)}") for name in docs.columns}))

@@ -1,5 +1,6 @@
 """Line deduplication against a search through all runs."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -28,8 +29,18 @@ def repeated_lines(texts: dict[int, str | None], min_lines: int, min_chars: int)
     return removed
 
 
-def check(found: dict, texts: dict[int, str | None], min_lines: int, min_chars: int) -> None:
+def boilerplate_lines(texts: dict[int, str | None], copies: int) -> dict[int, list[int]]:
+    lines = {doc_id: [line.strip(" \t\r") for line in (text or "").split("\n")] for doc_id, text in texts.items()}
+    counts = Counter(line for own in lines.values() for line in own)
+    later = repeated_lines(texts, 1, 1)
+    return {doc_id: [n for n in later[doc_id] if counts[own[n]] >= copies] for doc_id, own in lines.items()}
+
+
+def check(found: dict, texts: dict[int, str | None], min_lines: int, min_chars: int, copies: int | None = None) -> None:
     expected = repeated_lines(texts, min_lines, min_chars)
+    if copies:
+        common = boilerplate_lines(texts, copies)
+        expected = {doc_id: sorted({*numbers, *common[doc_id]}) for doc_id, numbers in expected.items()}
     assert any(expected.values()) and {doc_id: row["removed_lines"] for doc_id, row in found.items()} == expected
     for doc_id, text in texts.items():
         kept = text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in expected[doc_id])
@@ -72,9 +83,18 @@ def test_short_boilerplate_stays_only_where_it_first_occurs(spark, tmp_path):
         assert {n: row["text"] for n, row in by_id(cleaned).items()} == {0: texts[0], 1: "story 1", 2: "story 2"}
 
 
+def test_a_copied_run_goes_and_a_chance_repeat_stays(spark, tmp_path):
+    texts = ["a\nb\nc\nd\nYes.", "Yes.\nx\na\nb\nc\ny"]
+    docs = documents(spark, texts).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    reported = queries.deduplicated_lines(spark, str(tmp_path))
+    for cleaned in (reported, corpus_pipeline.remove_repeated_lines(spark, docs, "")):
+        assert {n: row["text"] for n, row in by_id(cleaned).items()} == {0: texts[0], 1: "Yes.\nx\ny"}
+
+
 def test_the_sample_documents(spark, tiny_dir):
     texts = dict(load_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
-    check(by_id(queries.deduplicated_lines(spark, tiny_dir)), texts, 1, 1)
+    check(by_id(queries.deduplicated_lines(spark, tiny_dir)), texts, 3, 200, copies=3)
 
 
 def test_more_documents_against_plain_sql(spark, small_dir):

@@ -11,6 +11,8 @@ A run of consecutive lines is *long* if it has ``min_lines`` lines or ``min_char
    that is in every document costs no more than a rare one. Overlapping extensions cover a longer run.
 4. **Delete** every extension that has an earlier twin.
 
+Boilerplate can be shorter than any run. It is told from a chance repeat by its number of copies.
+
 All steps are Spark SQL, and all but the last work on hashes instead of text.
 """
 
@@ -21,7 +23,9 @@ from wardlake.llm.rows import attach, integers, let, one_per_id, with_group_firs
 from wardlake.workspace import materialize
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, boilerplate_copies: int | None = None
+) -> DataFrame:
     """Delete from ``text`` every line of a long run that also starts at a lesser ``(doc_id, line)``.
 
     Adds ``removed_lines``, their sorted numbers from 0, replacing a column of that name; the other
@@ -29,6 +33,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     Blank lines are skipped when forming runs and are never deleted. A null or empty text, or table, stays
     as it is. A row without ``doc_id`` is left out, and of rows that share one, one stays. A very long text
     is searched whole, also for runs that it repeats itself.
+
+    A line that occurs ``boilerplate_copies`` times or more stays only where it first occurs, however short it is.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be at least 1")
@@ -41,6 +47,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     extensions = materialize(anchors.selectExpr("doc_id", f"inline({_extensions(min_lines, min_chars)})"))
     start = "struct(doc_id, numbers[0] AS number)"
     repeats = with_group_first(extensions, ["hash", "check"], start).where(f"group_first < {start}")
+    if boilerplate_copies is not None:
+        repeats = repeats.select("doc_id", "numbers").union(_boilerplate(hashed, boilerplate_copies))
     removals = aggregate(repeats, ["doc_id"], removed="sort_array(array_distinct(flatten(collect_list(numbers))))")
 
     joined = attach(docs.selectExpr("doc_id", "struct(*) AS doc"), removals, "doc_id", "left")
@@ -51,6 +59,14 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     return joined.select(*named(**columns))
 
 
+def _boilerplate(hashed: DataFrame, copies: int) -> DataFrame:
+    """The later occurrences of the lines that have at least so many ``copies``."""
+    place = "struct(doc_id, number)"
+    lines = with_group_first(hashed.selectExpr("doc_id", "inline(lines)"), ["hash", "check"], place)
+    later = lines.where(f"group_size >= {copies} AND group_first < {place}")
+    return later.selectExpr("doc_id", "array(number) AS numbers")
+
+
 def _hashed_lines(text: str) -> str:
     """The lines that are not blank, each with its number, its length and two independent hashes."""
     trimmed = rf"transform(split(coalesce({text}, ''), '\n'), line -> btrim(line, ' \t\r'))"

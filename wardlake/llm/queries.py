@@ -13,8 +13,8 @@ from wardlake.workspace import scratch_path
 IS_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
-# Boilerplate can be as short as one word, so a single repeated line is a run, whatever its length.
-MIN_RUN_LINES = 1
+# A line too short for a run of its own may occur twice by chance. From this many copies it is boilerplate.
+BOILERPLATE_COPIES = 3
 
 # What `archived_pages` returns, in plain DuckDB SQL and without any archive.
 ARCHIVED_PAGES_SQL = """
@@ -32,11 +32,19 @@ DEDUPLICATED_LINES_SQL = """
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INTEGER AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), removed AS (
-    SELECT doc_id, number, true AS is_removed
+), triples AS (
+    SELECT doc_id, number, list(trimmed) OVER ahead AS texts, list(number) OVER ahead AS numbers,
+           count(*) OVER (PARTITION BY trimmed) AS copies
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
     WHERE trimmed <> ''
-    QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, number) > 1
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, numbers[1:size] AS numbers
+    FROM (SELECT *, generate_subscripts(texts, 1) AS size FROM triples)
+    WHERE size = 3 OR length(array_to_string(texts[1:size], '')) >= 200 OR (size = 1 AND copies >= 3)
+    QUALIFY row_number() OVER (PARTITION BY texts[1:size] ORDER BY doc_id, number) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_removed FROM repeats
 ), edited AS (
     SELECT doc_id,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_removed IS NULL), '') AS kept,
@@ -102,9 +110,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that occur earlier, and the numbers of the lines removed."""
+    """Every document's text without the runs and boilerplate that occur earlier, and the numbers of the lines removed."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = line_dedup.remove_repeated_runs(docs, MIN_RUN_LINES)
+    cleaned = line_dedup.remove_repeated_runs(docs, boilerplate_copies=BOILERPLATE_COPIES)
     return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines")
 
 
