@@ -5,7 +5,7 @@ Values are held as ``VARIANT``, which keeps apart what text would blur: ``true``
 """
 
 from wardlake.functions.numbers import text_to_double, text_to_integer
-from wardlake.functions.sql import literals, matches
+from wardlake.functions.sql import literal, literals, matches
 
 VALUE_KINDS = ("null", "boolean", "integer", "float", "text")
 
@@ -14,6 +14,33 @@ EXACT_JSON_OPTIONS = "map({})".format(
     literals(["ignoreNullFields", "false", "timeZone", "UTC", "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"])
 )
 
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# One field after the other from the start of a line, so that no match begins inside a string.
+_SIMPLE_FIELD = (
+    rf'\G([{{,] ?"{_PLAIN_TEXT}": ?)(?:-?(?:0|[1-9][0-9]{{0,17}}+)(?:(\.)[0-9]{{1,18}}+)?|(null|true|false)'
+    rf'|("){_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT}){{0,32}}+")(?=[,}}])'
+)
+_LEFT_OUT = "\x01"
+# What is left of each kind of value in an outline, and what completes it again.
+_EXAMPLES = {'"': '""', ".": "1.5", "l": "l", "e": "e", "": "1"}
+
+
+def can_outline(line: str) -> str:
+    """Whether `outline` may be used on ``line``."""
+    return f"(octet_length({line}) < {2**20} AND NOT contains({line}, '{_LEFT_OUT}'))"
+
+
+def outline(line: str) -> str:
+    """``line`` with only the kinds of its values, up to the first field that is nested, unusual or malformed."""
+    return f"regexp_replace({line}, {literal(_SIMPLE_FIELD)}, {literal(f'$1$2$3$4{_LEFT_OUT}')})"
+
+
+def example_line(outlined: str) -> str:
+    """A line with this `outline`. It has the keys, the kinds and the faults of every other such line."""
+    for rest, value in _EXAMPLES.items():
+        outlined = f"replace({outlined}, '{rest}{_LEFT_OUT}', '{value}')"
+    return outlined
+
 
 def is_blank(line: str) -> str:
     """Whether ``line`` is empty or only white space."""

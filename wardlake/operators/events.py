@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from wardlake.functions.csv_text import without_byte_order_mark
-from wardlake.functions.json_values import VALUE_KINDS, is_blank, value_kinds
+from wardlake.functions.json_values import VALUE_KINDS, can_outline, example_line, is_blank, outline, value_kinds
 from wardlake.functions.sql import aggregate, derive, distinct_names, named
 from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS, WORKING_COLUMNS
 from wardlake.workspace import materialize
@@ -56,13 +56,17 @@ def known_events(lines: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS))
 def _field_counts(lines: DataFrame) -> DataFrame:
     """Per ``field_name``, its values by kind and its merged type. A row with a null name counts all lines.
 
-    Lines are first counted by their keys and kinds, of which feeds use few combinations, so the
-    fields are unnested once per combination and not once per line.
+    Lines are first counted by their keys and kinds, of which feeds use few combinations, so they
+    are parsed and unnested once per combination and not once per line.
     """
+    marked = derive(lines.select("raw_line").where(f"NOT {is_blank('raw_line')}"), is_outline=can_outline("raw_line"))
+    text = named(text=f"IF(is_outline, {outline('raw_line')}, raw_line)")
+    outlines = aggregate(marked, ["is_outline", *text], lines="count(*)")
+    examples = outlines.select("lines", *named(raw_line=f"IF(is_outline, {example_line('text')}, text)"))
     shapes = aggregate(
-        with_fields(lines.select("raw_line").where(f"NOT {is_blank('raw_line')}")),
+        with_fields(examples),
         named(keys="reverse(map_keys(fields))", kinds=value_kinds("reverse(map_values(fields))")),
-        lines="count(*)",
+        lines="sum(lines)",
     )
     unique = derive(shapes, has_repeats="size(array_distinct(keys)) < size(keys)")
     fields = unique.selectExpr(

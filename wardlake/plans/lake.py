@@ -1,6 +1,7 @@
 """The scheduled refresh: bronze to silver to gold, the catalog tables and the dashboard."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -17,12 +18,11 @@ from wardlake.operators.gold import to_gold
 from wardlake.operators.silver import to_silver
 from wardlake.plans.ingest import ingest_uploads
 from wardlake.schema import DASHBOARD_KEYS, DEFAULT_BATCH_SIZE, SILVER_COLUMNS
-from wardlake.session import concurrently
+from wardlake.session import concurrently, default_settings, small_file_settings
 from wardlake.sources import catalog
 from wardlake.sources.bronze import BronzeZone, hour_folder, lines_of
 from wardlake.sources.exports import publish_csv
 from wardlake.sources.partitioned import BY_DATE, BY_DATE_AND_DEPARTMENT, daily_table, silver_table
-from wardlake.sources.text_files import TextFiles
 from wardlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -120,18 +120,19 @@ def register_lake(spark: SparkSession, root: str, database: str, zone: BronzeZon
 def update_bronze_table(spark: SparkSession, root: str, database: str, landed: str) -> list[ColumnChange]:
     """Bring the bronze catalog table up to date after files have landed, and return the columns that changed.
 
-    Only the files in ``landed``, a folder relative to bronze, are read. Types change in place, and no
-    column or partition is ever removed. Updating again for the same files changes nothing.
+    Only the files in ``landed``, a folder relative to bronze, are read and added. Types change in place,
+    and no column or partition is ever removed. Updating again for the same files changes nothing.
     """
     lake, table = Lake(root), catalog.table_name(database, BRONZE_TABLE)
     catalog.create_database(spark, database, lake.database)
-    found = EventSchema.discover(lines_of(TextFiles.below(spark, f"{lake.bronze}/{landed}")))
+    zone = BronzeZone(spark, lake.bronze, only=[landed])
 
     def held_types() -> dict[str, str]:
         return {field: kind or "string" for field, kind in catalog.bronze_field_types(spark, table).items()}
 
     before = held_types()
-    catalog.register_bronze_table(table, BronzeZone(spark, lake.bronze), found.merged_types)
+    with default_settings(spark, small_file_settings(spark)):
+        catalog.register_bronze_table(table, zone, EventSchema.discover(lines_of(zone.files)).merged_types)
     changes = [ColumnChange(field, before.get(field), kind) for field, kind in held_types().items()]
     changes = [change for change in changes if change.previous_type != change.column_type]
     for change in changes:
@@ -139,12 +140,13 @@ def update_bronze_table(spark: SparkSession, root: str, database: str, landed: s
     return changes
 
 
-def bronze_inventory(spark: SparkSession, root: str, database: str) -> DataFrame:
+def bronze_inventory(spark: SparkSession, root: str, database: str, only: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of every ``hour_folder`` in the partitions that the catalog holds for bronze.
 
-    The lines are counted as text, since the JSON reader would expand one that is an array.
+    The lines are counted as text, since the JSON reader would expand one that is an array. A caller
+    that keeps a running total names the folders it has yet to count as ``only``.
     """
-    zone = BronzeZone(spark, Lake(root).bronze)
+    zone = BronzeZone(spark, Lake(root).bronze, only=only)
     known = catalog.bronze_folders(spark, catalog.table_name(database, BRONZE_TABLE))
     registered = zone.folders().join(known, "folder")
     sizes = aggregate(lines_of(zone.files).where(f"NOT {is_blank('raw_line')}"), ["file_path"], lines="count(*)")

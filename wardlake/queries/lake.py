@@ -16,7 +16,7 @@ from wardlake.queries.inputs import (
     scratch_database,
 )
 from wardlake.schema import GOLD_KEYS, OBSERVATION_COLUMNS, SILVER_COLUMNS
-from wardlake.session import small_frame
+from wardlake.session import default_settings, small_file_settings, small_frame
 from wardlake.sources.datasets import load_table, table_path
 from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.workspace import materialize, scratch_path, scratch_scope
@@ -50,11 +50,14 @@ def register_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 @keeps_only_its_result
 def evolve_catalog_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the bronze catalog table as each day's files land, and list its new and retyped columns."""
-    root, history = scratch_path(spark, "lake"), []
-    with scratch_database(spark) as database:
+    root, history, uncounted, table_rows = scratch_path(spark, "lake"), [], [], 0
+    with scratch_database(spark) as database, default_settings(spark, small_file_settings(spark)):
         for day_folder, landed in land_bronze_by_day(spark, data_dir, Lake(root).bronze):
+            uncounted.append(landed)
             if changes := lake.update_bronze_table(spark, root, database, landed):
-                (table_rows,) = lake.bronze_inventory(spark, root, database).selectExpr("sum(row_count)").first()
+                inventory = lake.bronze_inventory(spark, root, database, uncounted)
+                table_rows += inventory.selectExpr("coalesce(sum(row_count), 0)").first()[0]
+                uncounted = []
                 history += [(day_folder, *change, table_rows) for change in changes]
     schema = "day_folder string, field_name string, previous_type string, column_type string, table_rows bigint"
     return small_frame(spark, history, schema)

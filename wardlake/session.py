@@ -38,6 +38,11 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """`listing_settings`, and up to a thousand small files for a task to read. Spark's default is 32."""
+    return listing_settings(spark) | {"spark.sql.files.openCostInBytes": "128k"}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

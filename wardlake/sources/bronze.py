@@ -10,7 +10,7 @@ anything in the hour changes the originals count again.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from hashlib import sha256
 from typing import NamedTuple
@@ -39,13 +39,19 @@ class CompactedHour(NamedTuple):
 
 
 class BronzeZone:
-    """The zone at ``path`` as of one listing, which all steps of a job can share."""
+    """The zone at ``path`` as of one listing, which all steps of a job can share.
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+    With ``only``, nothing but those folders, relative to ``path``, is listed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, only: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.compacted_root = f"{path}/_compacted"
-        self.files = TextFiles.below(spark, path, whole_file_bytes=whole_file_bytes)
+        self.is_partial = bool(only)
+        self.files = TextFiles.below(spark, path, [f"{path}/{folder}" for folder in only], whole_file_bytes)
         self._manifest = f"{self.compacted_root}/manifest.json"
 
     @cached_property

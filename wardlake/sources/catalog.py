@@ -18,6 +18,7 @@ from wardlake.sources.partitioned import (
     merged_parquet_schema,
     with_exact_partition_values,
 )
+from wardlake.task_files import folders_with_files
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +62,8 @@ def register_bronze_table(table: str, zone: BronzeZone, found: Mapping[str, str
 
     The types ``found`` are merged with those that the table has seen before, so they may be those of
     the newest files alone. Several writes can have a folder for the same hour, at different depths,
-    which Spark's own discovery refuses. Each is added with its location.
+    which Spark's own discovery refuses. Each is added with its location. If only part of the zone is
+    listed, tasks look whether the table's other partitions still have files.
     """
     spark = zone.spark
     names = {column.metadata["field"]: column.name for column in _field_columns(spark, table)}
@@ -74,8 +76,10 @@ def register_bronze_table(table: str, zone: BronzeZone, found: Mapping[str, str
     # A table needs one column besides its partitions, even before the first event.
     columns = columns or [StructField("sim_patient_id", StringType())]
     _define_table(spark, table, "json", zone.path, columns, dict.fromkeys(BRONZE_PARTITIONS, StringType()))
-    folders = zone.folders().select("folder").distinct()
-    _add_partitions(table, zone.path, folders, bronze_folders(spark, table), _bronze_partition)
+    folders, known = zone.folders().select("folder"), bronze_folders(spark, table)
+    if zone.is_partial:
+        folders = folders.union(folders_with_files(known, Files(spark, zone.path).qualified(zone.path)))
+    _add_partitions(table, zone.path, folders.distinct(), known, _bronze_partition)
 
 
 def bronze_field_types(spark: SparkSession, table: str) -> dict[str, str | None]:

@@ -14,7 +14,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,22 @@ def file_heads(locations: DataFrame, size: int) -> DataFrame:
     return locations.select("location").mapInArrow(read, "location string, head binary")
 
 
+def folders_with_files(folders: DataFrame, root: str) -> DataFrame:
+    """Each ``folder``, relative to the qualified ``root``, that holds a file which is neither hidden nor empty."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_location(root)
+
+        def has_files(folder: str) -> bool:
+            entries = file_system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+            return any(entry.size and not entry.base_name.startswith(("_", ".")) for entry in entries)
+
+        for batch in batches:
+            yield batch.filter(pa.array(map(has_files, batch["folder"].to_pylist()), pa.bool_()))
+
+    return folders.select("folder").mapInArrow(keep, "folder string")
+
+
 def _draft_beside(file_system: FileSystem, path: str) -> str:
     file_system.create_dir(dirname(path))
     return f"{dirname(path)}/.{uuid4().hex}.draft"
