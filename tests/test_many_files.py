@@ -2,12 +2,13 @@
 
 from unittest import mock
 
-from tests.helpers import write_events
+from tests.helpers import write_events, write_file
 from wardlake.functions.json_values import example_line, outline
 from wardlake.plans import lake
 from wardlake.queries.inputs import scratch_database
 from wardlake.session import small_frame
 from wardlake.sources.text_files import TextFiles
+from wardlake.streaming.ingest import ingest_landing, read_ledger
 
 
 def test_a_catalog_update_lists_only_what_has_landed(spark, tmp_path, caplog):
@@ -32,3 +33,16 @@ def test_an_outline_keeps_keys_kinds_and_faults(spark):
         examples[line] = line
     lines = small_frame(spark, [(line,) for line in examples], "line string")
     assert dict(lines.selectExpr("line", example_line(outline("line"))).collect()) == examples
+
+
+def test_a_stream_starts_no_task_per_file(spark, tmp_path):
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        write_file(tmp_path / f"landing/{number}.csv", f"n\n{number}\n")
+    settings = spark.conf.getAll
+    query = ingest_landing(spark, *(f"{tmp_path}/{name}" for name in ("landing", "bronze", "ledger", "checkpoint")))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < files / 2
+    assert read_ledger(spark, f"{tmp_path}/ledger").first().total_sent == files and spark.conf.getAll == settings

@@ -39,8 +39,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """`listing_settings`, and up to a thousand small files for a task to read. Spark's default is 32."""
-    return listing_settings(spark) | {"spark.sql.files.openCostInBytes": "128k"}
+    """`listing_settings`, and up to a thousand small files for a task to read. Spark's default is 32.
+
+    So many files have no host in common, so their block locations are not fetched.
+    """
+    reading = {"spark.sql.files.openCostInBytes": "128k", "spark.sql.sources.ignoreDataLocality": "true"}
+    return listing_settings(spark) | reading
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

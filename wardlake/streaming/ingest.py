@@ -9,12 +9,12 @@ from wardlake.files import Files
 from wardlake.functions.times import run_time, run_timestamp
 from wardlake.operators.uploads import event_lines, in_first_batches
 from wardlake.schema import DEFAULT_BATCH_SIZE
-from wardlake.session import small_frame
+from wardlake.session import default_settings, small_file_settings, small_frame
 from wardlake.sources.bronze import write_bronze_lines
 from wardlake.sources.datasets import NEVER_TOO_OLD
 from wardlake.sources.text_files import TextFiles, whole_file
 from wardlake.sources.uploads import records_of_files
-from wardlake.streaming.runner import BatchId, for_each_batch
+from wardlake.streaming.runner import BatchId, for_each_batch, small_file_stream
 
 FILES_PER_RUN = 10_000
 
@@ -42,12 +42,8 @@ def ingest_landing(
     """
     for folder in (landing, bronze):
         Files(spark, folder).make_folder(folder)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .load(landing, maxFilesPerTrigger=files_per_run, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD)
-        .select("path")
-    )
+    options = {"maxFilesPerTrigger": files_per_run, "recursiveFileLookup": True, "maxFileAge": NEVER_TOO_OLD}
+    arrivals = small_file_stream(spark, lambda reader: reader.load(landing, "binaryFile", _FILE_SCHEMA, **options))
 
     def ingest(files: DataFrame, batch: BatchId) -> None:
         session, run_at = files.sparkSession, run_time(now)
@@ -60,7 +56,8 @@ def ingest_landing(
         entry = small_frame(session, [(run_at, len(uploads), sent, earlier + sent)], _LEDGER_SCHEMA)
         entry.write.parquet(f"{ledger}/run={batch.number}", mode="overwrite")
 
-    return for_each_batch(arrivals, ingest, checkpoint, every)
+    with default_settings(spark, small_file_settings(spark)):
+        return for_each_batch(arrivals.select("path"), ingest, checkpoint, every)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:

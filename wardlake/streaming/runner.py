@@ -3,12 +3,13 @@
 import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from wardlake.files import Files
-from wardlake.session import default_settings, listing_settings
+from wardlake.session import default_settings, listing_settings, small_file_settings
 from wardlake.workspace import scratch_scope
 
 # State that never expires must not live on the heap.
@@ -30,6 +31,22 @@ class BatchId(NamedTuple):
         return f"{self.query}-{self.number:08d}"
 
 
+def small_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], DataFrame]) -> DataFrame:
+    """The file stream that ``read`` opens, with `small_file_settings` for as long as it runs.
+
+    A file source consults the session that opened it at every batch, and not its query's copy of the
+    settings. It is therefore opened in a session of its own and handed over through a view.
+    """
+    own, view = spark.newSession(), f"stream_{uuid4().hex}"
+    for key, value in (small_file_settings(spark) | spark.conf.getAll).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    read(own.readStream).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, BatchId], None],
