@@ -7,6 +7,7 @@ from wardlake.functions.json_values import example_line, outline
 from wardlake.plans import lake
 from wardlake.queries.inputs import scratch_database
 from wardlake.session import small_frame
+from wardlake.sources import partitioned
 from wardlake.sources.text_files import TextFiles
 from wardlake.streaming.ingest import ingest_landing, read_ledger
 
@@ -46,3 +47,16 @@ def test_a_stream_starts_no_task_per_file(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
     assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < files / 2
     assert read_ledger(spark, f"{tmp_path}/ledger").first().total_sent == files and spark.conf.getAll == settings
+
+
+def test_sparse_fields_become_columns_only_after_the_shuffle(spark, tmp_path):
+    lines = [f'{{"sim_patient_id": "P-{n}", "extra_{n}": -1, "extra_{n}": {n}, "_extra_keys": 1}}' for n in range(40)]
+    write_file(tmp_path / "bronze/a.json", "\n".join(lines))
+    with mock.patch.object(partitioned, "write_partitioned", wraps=partitioned.write_partitioned) as written:
+        lake.build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
+    assert len(written.call_args.args[0].columns) < 20
+    stored = partitioned.silver_table(spark, f"{tmp_path}/silver").read().toArrow().to_pylist()
+    assert {
+        row["sim_patient_id"]: {name: value for name, value in row.items() if "extra" in name and value is not None}
+        for row in stored
+    } == {f"P-{n}": {f"extra_{n}": n, "_extra_keys": 1} for n in range(40)}

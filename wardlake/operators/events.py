@@ -14,12 +14,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from wardlake.functions.csv_text import without_byte_order_mark
 from wardlake.functions.json_values import VALUE_KINDS, can_outline, example_line, is_blank, outline, value_kinds
-from wardlake.functions.sql import aggregate, derive, distinct_names, named
+from wardlake.functions.sql import aggregate, derive, distinct_names, literal, literals, named
 from wardlake.schema import EVENT_FIELDS, SILVER_COLUMNS, WORKING_COLUMNS
 from wardlake.workspace import materialize
 
 # A key that no line can know.
 _SENTINEL = f"end_{uuid4().hex}"
+_PACKED = ("_extra_keys", "_extra_values")
 
 
 def _parse(lines: DataFrame, shape: DataType) -> DataFrame:
@@ -149,11 +150,38 @@ class EventSchema:
 
     def events(self, lines: DataFrame) -> DataFrame:
         """The events with the columns that were found: known fields as variants, others in their merged type."""
-        known = [name for name in self.field_types if name in EVENT_FIELDS] or ["source_dataset"]
-        extras = extra_columns(self.field_types)
-        slots = {key: f"_extra_{position}" for position, key in enumerate(extras)}
-        parsed = parse_events(lines.select("raw_line"), {name: name for name in known} | slots).where("is_event")
-        typed = [
-            F.expr(f"try_cast({slots[key]} AS {self.field_types[key]})").alias(name) for key, name in extras.items()
+        return self.unpack(self.packed_events(lines))
+
+    def packed_events(self, lines: DataFrame) -> DataFrame:
+        """`events` with each line's unknown fields in two arrays, so that a row is only as wide as its line."""
+        parsed = with_fields(lines.select("raw_line")).where("fields IS NOT NULL")
+        pairs = "struct(reverse(map_keys(fields)) AS keys, reverse(map_values(fields)) AS contents)"
+        known = {name: _value_of(literal(name), "keys", "contents") for name in self._known_fields}
+        others = f"filter(arrays_zip(keys, contents), field -> field.keys NOT IN ({literals(EVENT_FIELDS)}))"
+        split = parsed.selectExpr(f"inline(array({pairs}))").select(*named(**known, others=others))
+        return split.select(*known, *named(_extra_keys="others.keys", _extra_values="others.contents"))
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Give every unknown field of `packed_events` its own column, after the known fields."""
+        extras, by_type, typed = extra_columns(self.field_types), {}, []
+        for key, name in extras.items():
+            keys = by_type.setdefault(self.field_types[key], [])
+            typed.append(F.expr(f"get(_extra_{self.field_types[key]}, {len(keys)})").alias(name))
+            keys.append(key)
+        derived = [name for name in rows.columns if name not in (*self._known_fields, *_PACKED)]
+        # One loop per type; a search and a cast of its own for each of hundreds of columns is too much code to compile.
+        loops = [
+            f"transform(array({literals(keys)}), key -> try_cast({_value_of('key', *_PACKED)} AS {kind})) _extra_{kind}"
+            for kind, keys in by_type.items()
         ]
-        return parsed.select(*known, *typed)
+        if loops:
+            rows = rows.selectExpr("*", f"inline(array(struct({', '.join(loops)})))")
+        return rows.select(*self._known_fields, *typed, *derived)
+
+    @property
+    def _known_fields(self) -> list[str]:
+        return [name for name in self.field_types if name in EVENT_FIELDS] or ["source_dataset"]
+
+
+def _value_of(key: str, keys: str, values: str) -> str:
+    return f"get({values}, int(array_position({keys}, {key})) - 1)"

@@ -87,7 +87,9 @@ def build_silver(
     A caller that has listed ``bronze`` already passes it as ``zone``.
     """
     zone = zone or BronzeZone(spark, bronze)
-    kept = silver_table(spark, silver).overwrite(to_silver(zone.events(), run_time(now)))
+    with default_settings(spark, small_file_settings(spark)):
+        cleaned = to_silver(zone.schema.packed_events(zone.lines), run_time(now))
+        kept = silver_table(spark, silver).overwrite(cleaned, zone.schema.unpack)
     logger.info("Silver keeps %d of %d bronze rows", kept, zone.schema.line_count)
     return {"bronze": zone.schema.line_count, "silver": kept}
 
@@ -114,7 +116,8 @@ def register_lake(spark: SparkSession, root: str, database: str, zone: BronzeZon
         lambda: catalog.register_parquet_table(silver, silver_table(spark, lake.silver)),
         lambda: catalog.register_parquet_table(gold, daily_table(spark, lake.gold)),
     ]
-    concurrently(spark, registrations)
+    with default_settings(spark, small_file_settings(spark)):
+        concurrently(spark, registrations)
 
 
 def update_bronze_table(spark: SparkSession, root: str, database: str, landed: str) -> list[ColumnChange]:

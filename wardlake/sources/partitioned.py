@@ -5,7 +5,7 @@ a time, and a reader that runs during an update may see only part of it.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -51,16 +51,22 @@ def write_partitioned(
     file_format: str = "parquet",
     keep_other_partitions: bool = False,
     rebalance: bool = True,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int:
     """Overwrite ``path``, or only the partitions that ``rows`` have, and return the number of rows.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. A projection
+    that makes rows much larger is given as ``expand``, and follows the shuffle and the sort.
     """
     if rebalance:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
+    # Above the sort, the count would hide the order from the writer, which would then sort again.
+    rows = rows.observe(written, *named(rows="count(*)"))
+    if expand:
+        rows = expand(rows.sortWithinPartitions(*partition_by))
     with default_settings(rows.sparkSession, MANY_FILES_SETTINGS):
-        rows.observe(written, *named(rows="count(*)")).write.save(
+        rows.write.save(
             path,
             format=file_format,
             mode="overwrite",
@@ -114,11 +120,14 @@ class PartitionedTable:
         if new := [field for field in schema if field.name not in known]:
             self._files.write_text(self._schema_file, StructType([*known.values(), *new]).json())
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, leaving no stale partition, and return the number of rows."""
+    def overwrite(self, rows: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Replace the whole table, leaving no stale partition, and return the number of rows.
+
+        ``expand`` is that of `write_partitioned`, and must pass on the columns that it doesn't know.
+        """
         rows = self._stored_form(rows)
-        written = write_partitioned(rows, self.path, self.partition_by)
-        self._files.write_text(self._schema_file, rows.schema.json())
+        written = write_partitioned(rows, self.path, self.partition_by, expand=expand)
+        self._files.write_text(self._schema_file, (expand(rows) if expand else rows).schema.json())
         return written
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
