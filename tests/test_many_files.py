@@ -6,12 +6,14 @@ from unittest import mock
 
 from tests.helpers import data_files, observations, write_events, write_file
 from tests.odd_tables import observation
+from wardlake import task_files
 from wardlake.functions.json_values import example_line, outline
 from wardlake.plans import lake
 from wardlake.queries import ingest
 from wardlake.queries.inputs import scratch_database
 from wardlake.session import small_frame
 from wardlake.sources import partitioned
+from wardlake.sources.line_files import restore_files
 from wardlake.sources.text_files import TextFiles
 from wardlake.streaming.ingest import ingest_landing, read_ledger
 
@@ -75,3 +77,16 @@ def test_a_backfill_stores_whole_lines_in_a_fraction_of_their_size(spark, tmp_pa
     text = gzip.decompress(stored)
     assert [list(json.loads(line)) for line in text.splitlines()] == [rows.columns] * 200
     assert len(stored) < len(text) / 4
+
+
+def test_files_are_restored_from_small_batches(spark, tmp_path, monkeypatch):
+    def bounded_rows(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from zip(*batch.to_pydict().values(), strict=True)
+
+    monkeypatch.setattr(task_files, "_rows", bounded_rows)
+    lines = spark.range(2000).selectExpr("'a.json' AS file_path", "id AS line_no", "lpad(id, 5000, ' ') AS raw_line")
+    restore_files(lines, str(tmp_path))
+    assert (tmp_path / "a.json").read_text().splitlines() == [f"{number:5000}" for number in range(2000)]

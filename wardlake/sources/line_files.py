@@ -6,10 +6,11 @@ The data decides the files' names, which Spark's own writers can't do, so tasks
 from pyspark.sql import DataFrame
 
 from wardlake.files import Files
-from wardlake.functions.sql import aggregate, derive, literal, named
+from wardlake.functions.sql import derive, literal, named
 from wardlake.session import MANY_FILES_SETTINGS, default_settings
 from wardlake.sources.text_files import ENCODED_NAMES_MARKER, PARTS_SUFFIX
 from wardlake.task_files import write_files
+from wardlake.workspace import materialize
 
 LINES_PER_CHUNK = 1024
 CHUNKS_PER_PART = 256
@@ -18,29 +19,28 @@ CHUNKS_PER_PART = 256
 def restore_files(lines: DataFrame, root: str, line_end: str = r"'\n'") -> None:
     """Recreate, below ``root``, the files of a table of ``(file_path, line_no, raw_line)``.
 
-    Lines are ordered and joined in chunks on all executors. A file of more than `CHUNKS_PER_PART`
-    chunks is written by many tasks, as the numbered parts that `TextFiles` reads as one file. Characters
+    Lines are shuffled once and streamed into their files. A file of more than `CHUNKS_PER_PART` chunks of
+    lines is written by many tasks, as the numbered parts that `TextFiles` reads as one file. Characters
     that would hide a file from Spark, upset Hadoop or lead out of ``root`` are percent-encoded, and a
     marker tells the readers so. ``line_end`` is SQL for what follows each line.
     """
-    chunks = aggregate(
-        derive(lines, text=f"concat(raw_line, {line_end})"),
-        ["file_path", *named(chunk=f"floor(line_no / {LINES_PER_CHUNK})")],
-        content="binary(array_join(sort_array(collect_list(struct(line_no, text))).text, ''))",
+    chunks = derive(lines, chunk=f"floor(line_no / {LINES_PER_CHUNK})").select(
+        "file_path", "chunk", "line_no", *named(content=f"binary(coalesce(concat(raw_line, {line_end}), ''))")
     )
     numbered = derive(
-        chunks.select("file_path", "chunk"),
+        chunks.select("file_path", "chunk").distinct(),
         part=f"(row_number() OVER (PARTITION BY file_path ORDER BY chunk) - 1) DIV {CHUNKS_PER_PART}",
         chunks="count(*) OVER (PARTITION BY file_path)",
     )
-    placed = chunks.join(numbered.where(f"chunks > {CHUNKS_PER_PART}"), ["file_path", "chunk"], "left")
+    placed = chunks.join(materialize(numbered.where(f"chunks > {CHUNKS_PER_PART}")), ["file_path", "chunk"], "left")
     placed = derive(placed, file_path=f"concat_ws('{PARTS_SUFFIX}/', {_encoded('file_path')}, part)")
+    ordered = placed.repartition("file_path").sortWithinPartitions("file_path", "line_no", "content")
 
     spark = lines.sparkSession
     files = Files(spark, root)
     files.write_text(f"{root}/{ENCODED_NAMES_MARKER}", "")
     with default_settings(spark, MANY_FILES_SETTINGS):
-        write_files(placed.repartition("file_path").sortWithinPartitions("file_path", "chunk"), files.qualified(root))
+        write_files(ordered, files.qualified(root))
 
 
 def restore_uploads(lines: DataFrame, landing: str, line_end: str = r"'\n'") -> None:

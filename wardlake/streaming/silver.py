@@ -18,7 +18,7 @@ from wardlake.schema import DELIVERY_KEYS
 from wardlake.sources.datasets import NEVER_TOO_OLD
 from wardlake.sources.partitioned import daily_table, silver_table
 from wardlake.sources.snapshots import SnapshotTable
-from wardlake.streaming.runner import BatchId, append_to_parquet, for_each_batch
+from wardlake.streaming.runner import BatchId, append_to_parquet, for_each_batch, small_file_stream
 from wardlake.workspace import materialize
 
 _MOMENT = ["source_dataset", "ingestion_time", "event_timestamp"]
@@ -36,9 +36,8 @@ def clean_bronze(
 ) -> StreamingQuery:
     """Append the events of new bronze files to silver, under the declared schema of known fields."""
     Files(spark, bronze).make_folder(bronze)
-    lines = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD).text(
-        bronze, lineSep="\n", recursiveFileLookup=True
-    )
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": NEVER_TOO_OLD}
+    lines = small_file_stream(spark, lambda reader: reader.options(**options).text(bronze, lineSep="\n"))
     cleaned = to_silver(known_events(lines.toDF("raw_line")), now)
     silver_table(spark, silver).add_columns(cleaned.schema)
 

@@ -18,10 +18,14 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.session import default_settings
+
 # Tasks then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 2**20
+# A worker holds several copies of a batch, and keeps the memory that its largest batch took.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # The suffixes of Hadoop's codecs whose framing Arrow shares.
 _CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 
@@ -41,12 +45,13 @@ def write_files(pieces: DataFrame, root: str) -> None:
         file_system, base = open_location(root)
         for file_path, contents in groupby(rows, itemgetter(0)):
             draft = _draft_beside(file_system, f"{base}/{file_path}")
-            with file_system.open_output_stream(draft) as stream:
+            with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
                 for _, content in contents:
                     stream.write(content)
             file_system.move(draft, f"{base}/{file_path}")
 
-    _run_in_tasks(pieces.select("file_path", "content"), write)
+    with default_settings(pieces.sparkSession, _SMALL_BATCHES):
+        _run_in_tasks(pieces.select("file_path", "content"), write)
 
 
 def move_files(paths: DataFrame, source: str, target: str) -> None:
